@@ -1,4 +1,8 @@
-"""Strict readers for the text fields of a call record. Unreadable text gives null, never a guess."""
+"""Strict readers for the text fields of a call record. Unreadable text gives null, never a guess.
+
+Spark's casts accept far more than the data dictionary does (``60d``, ``NaN``, a date without a time), so
+a pattern picks out the valid text first.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,31 +11,35 @@ from callfloor.functions.columns import ColumnLike, as_column
 from callfloor.functions.text import nfc, or_empty, strip
 from callfloor.vocabulary import BLANK_NOTE
 
-_START_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)\z"
-_PLAIN_NUMBER = r"\A\d{1,9}\z"
-_DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*\z"
+_START_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
+# Fractions that a double would lose: a tenth significant digit, or an exponent of -100 or below.
+_TOO_FINE = r"[+-]?[0.]*+[1-9](?:(?:\.?\d){8}[0.]*+[1-9]|[\d.]*+[eE]-0*+\d{3})"
+
 _SECONDS_LIMIT = 1_000_000_000
 
 
-def parse_start(stripped: ColumnLike) -> Column:
+def _if_valid(text: ColumnLike, pattern: str) -> Column:
+    """The text without surrounding white space if the pattern covers all of that, else null."""
+    valid = F.regexp_extract(text, rf"\A(?U:\s)*+({pattern})(?U:\s)*+\z", 1)
+    return F.nullif(valid, F.lit(""))
+
+
+def parse_start(text: ColumnLike) -> Column:
     """The clock reading in ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ssZ``, without any shift."""
-    text = as_column(stripped)
-    return F.when(text.rlike(_START_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return _if_valid(text, _START_TIME).try_cast("timestamp_ntz")
 
 
-def parse_seconds(text: ColumnLike) -> Column:
-    """A whole number below a billion in size, however it is written: ``60``, ``-60.0`` or ``6e1``."""
-    text = as_column(text)
-    value = F.regexp_substr(text, F.lit(_DECIMAL_NUMBER))
-    number = strip(value).try_cast("double")
-    whole = F.when(F.abs(number) < _SECONDS_LIMIT, number.cast("bigint"))
-    # Comparing digits rather than doubles also catches fractions too small for a double to hold.
-    nothing_cut = _significant_digits(value) == _significant_digits(whole.cast("string"))
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("bigint")).when(nothing_cut, whole)
+def parse_number(text: ColumnLike) -> Column:
+    """A decimal number of up to nine significant digits, however it is written: ``60``, ``-60.0`` or ``6e1``."""
+    return _if_valid(text, f"(?!{_TOO_FINE}){_DECIMAL}").try_cast("double")
 
 
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+def whole_seconds(number: ColumnLike) -> Column:
+    """The number if it is whole and below a billion in size, else null."""
+    number = as_column(number)
+    return F.when((F.abs(number) < _SECONDS_LIMIT) & (number == F.rint(number)), F.floor(number))
 
 
 def normalize_note(note: ColumnLike) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfloor.sources.partitioned import read_partitions, replace_partitions
+from callfloor.sources.partitioned import in_ranges, read_partitions, replace_partitions
 from callfloor.sources.scratch import materialize
 
 SCHEMA = (
@@ -14,7 +14,7 @@ SCHEMA = (
 
 def close_months(records: DataFrame, path: str) -> None:
     """Store monthly attendance records. Closing a month again replaces that month and no other."""
-    replace_partitions(materialize(records), path, "month", ["employee_id"], "parquet")
+    replace_partitions(in_ranges(materialize(records), "month", ["employee_id"]), path, "month", "parquet")
 
 
 def read_closed_months(spark: SparkSession, path: str) -> DataFrame:

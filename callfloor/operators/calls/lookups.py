@@ -72,7 +72,8 @@ def calendar_lookup(projects: DataFrame) -> Lookup:
 def night_cutoff(shift_catalog: DataFrame) -> int:
     """The second of the day at which the last overnight shift ends; 0 if there is none."""
     overnight = shift_catalog.where(F.col("overnight") == OVERNIGHT)
-    return overnight.agg(F.max(parse_time_of_day("end_time"))).first()[0] or 0
+    latest = overnight.select(parse_time_of_day("end_time").alias("end_s")).orderBy(F.desc("end_s")).first()
+    return (latest and latest.end_s) or 0
 
 
 @dataclass(frozen=True)

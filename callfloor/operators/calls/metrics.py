@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.columns import first_label, ratio, total
+from callfloor.functions.columns import first_label, holds, ratio, total
 from callfloor.functions.grading import DEFAULT_BANDS, KpiBands
 from callfloor.functions.text import or_empty
 from callfloor.vocabulary import ABANDONED, ANSWERED, CONNECTED, SALE, SALES, SUPPORT
@@ -154,4 +154,4 @@ def outside_period(calls: DataFrame, first_day: date, last_day: date) -> DataFra
     """The calls whose shift day is unknown or lies outside the period, with the ``problem``."""
     day = F.col("shift_date")
     problem = first_label({"unreadable": day.isNull(), "before": day < first_day, "after": day > last_day})
-    return calls.withColumn("problem", problem).where("problem IS NOT NULL")
+    return calls.where(~holds(day.between(first_day, last_day))).withColumn("problem", problem)

@@ -8,10 +8,10 @@ steps that need no lookup; the others build on its output and can be applied as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.call_fields import normalize_note, parse_seconds, parse_start
+from callfloor.functions.call_fields import normalize_note, parse_number, parse_start, whole_seconds
 from callfloor.functions.clock import HOUR_S, add_seconds, date_of, second_of_day
-from callfloor.functions.columns import any_of, first_label, holds
-from callfloor.functions.text import canonical_code, is_filled, or_empty, strip
+from callfloor.functions.columns import first_label, holds
+from callfloor.functions.text import canonical_code, is_filled, or_empty
 from callfloor.operators.calls.dedup import TABLE_LINEAGE, Lineage
 from callfloor.operators.core.joins import Lookup
 from callfloor.settings import DEFAULT_RULES, CleaningRules
@@ -34,21 +34,15 @@ def parse_calls(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 def normalize_times(calls: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """QT-02: add the local ``started_at`` with its date and hour, shifting times given in UTC."""
-    text = strip("started_raw")
-    was_utc = F.col("_as_written").isNotNull() & F.col("started_raw").contains("Z")
-    local = F.when(was_utc, add_seconds("_as_written", rules.utc_offset_hours * HOUR_S)).otherwise(F.col("_as_written"))
-    return (
-        calls.withColumn("_text", text)
-        .withColumn("_as_written", parse_start("_text"))
-        .withColumns({"was_utc": was_utc, "started_at": local})
-        .withColumns(
-            {
-                "call_date": date_of("started_at"),
-                "call_hour": F.hour("started_at"),
-                "date_moved": holds(date_of("started_at") != date_of("_as_written")),
-            }
-        )
-        .drop("_text", "_as_written")
+    offset_s = rules.utc_offset_hours * HOUR_S
+    shift_s = F.expr(f"IF(contains(started_raw, 'Z'), {offset_s}, 0)")
+    return calls.withColumn("started_at", add_seconds(parse_start("started_raw"), shift_s)).withColumns(
+        {
+            "call_date": date_of("started_at"),
+            "call_hour": F.hour("started_at"),
+            "was_utc": F.expr("started_at IS NOT NULL AND contains(started_raw, 'Z')"),
+            "date_moved": holds(date_of("started_at") != date_of(add_seconds("started_at", -shift_s))),
+        }
     )
 
 
@@ -63,21 +57,21 @@ def parse_durations(calls: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     The readings before clamping stay available as ``signed_<name>``. ``handle_s`` is talk, hold and
     after-call work together, and ``aht_eligible`` says whether it counts for average handle time.
     """
-    signed = {name: F.col(f"signed_{name}") for name in DURATIONS}
-    talk = signed["talk_s"]
-    connected = holds(F.col("status").isin(*rules.connected_statuses))
-    unreadable = any_of(value.isNull() for value in signed.values())
+    signed = [f"signed_{name}" for name in DURATIONS]
+    unreadable = " OR ".join(f"{name} IS NULL" for name in signed)
+    usable = f"connected AND NOT ({unreadable}) AND signed_talk_s BETWEEN 1 AND {rules.stuck_line_s}"
+    readings = {f"signed_{name}": whole_seconds(name) for name in DURATIONS}
+    clamped = {name: F.expr(f"IF(signed_{name} < 0, 0, signed_{name})") for name in DURATIONS}
     flags = {
-        "connected": connected,
-        "unreadable": unreadable,
-        "was_negative": holds(F.least(*signed.values()) < 0),
-        "zero_talk": connected & talk.eqNullSafe(0),
-        "is_stuck_line": holds(talk > rules.stuck_line_s),
-        "aht_eligible": holds(connected & ~unreadable & talk.between(1, rules.stuck_line_s)) & is_filled("agent_raw"),
+        "unreadable": F.expr(unreadable),
+        "was_negative": F.expr(f"least({', '.join(signed)}, 0) < 0"),
+        "zero_talk": F.expr("connected AND signed_talk_s <=> 0"),
+        "is_stuck_line": holds(F.col("signed_talk_s") > rules.stuck_line_s),
+        "aht_eligible": F.expr(usable) & is_filled("agent_raw"),
     }
-    clamped = {name: F.expr(f"IF(signed_{name} < 0, 0, signed_{name})") for name in DURATIONS}
     return (
-        calls.withColumns({f"signed_{name}": parse_seconds(name) for name in DURATIONS})
+        calls.withColumns({name: parse_number(name) for name in DURATIONS})
+        .withColumns({**readings, "connected": holds(F.col("status").isin(*rules.connected_statuses))})
         .withColumns({**clamped, **flags})
         .withColumn("handle_s", F.expr("talk_s + hold_s + acw_s"))
     )
@@ -91,9 +85,8 @@ def flag_midnight_crossing(calls: DataFrame) -> DataFrame:
 
 def assign_shift_dates(calls: DataFrame, night_cutoff_s: int) -> DataFrame:
     """QT-07: a call before the night shift's end belongs to the day on which that shift began."""
-    return calls.withColumn("early_morning", holds(second_of_day("started_at") < night_cutoff_s)).withColumn(
-        "shift_date", F.expr("IF(early_morning, date_sub(call_date, 1), call_date)")
-    )
+    dated = calls.withColumn("shift_date", date_of(add_seconds("started_at", -night_cutoff_s)))
+    return dated.withColumn("early_morning", holds(F.expr("shift_date < call_date")))
 
 
 def normalize_agent_codes(calls: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.columns import all_labels, any_of
+from callfloor.functions.columns import any_of
 from callfloor.functions.text import matches_whole
 from callfloor.settings import DEFAULT_RULES, CleaningRules
 
@@ -46,10 +46,16 @@ def check_failures(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
-def list_violations(calls: DataFrame, columns: list[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def validate_calls(calls: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``failed_checks``: the ``check_no`` and ``check_name`` of each check that the call fails."""
+    failures = [
+        F.when(failed, F.expr(f"named_struct('check_no', {number}, 'check_name', '{name}')"))
+        for number, (name, failed) in enumerate(check_failures(rules).items(), start=1)
+    ]
+    return calls.withColumn("failed_checks", F.array_compact(F.array(*failures)))
+
+
+def list_violations(validated: DataFrame, *columns: str) -> DataFrame:
     """One row per call and failed check: the given columns with ``check_no`` and ``check_name``."""
-    failures = check_failures(rules)
-    check_no = F.array_position(F.lit(list(failures)), F.col("check_name")).cast("int")
-    return calls.select(*columns, F.explode(all_labels(failures)).alias("check_name")).select(
-        *columns, check_no.alias("check_no"), "check_name"
-    )
+    # With a plain inline, Spark would infer a filter and evaluate every check a second time for it.
+    return validated.select(*columns, F.inline_outer("failed_checks")).where("check_no IS NOT NULL")

@@ -23,6 +23,7 @@ SALT = "_salt"
 SALTS = "_salts"
 _SALT_COUNT = 64
 _FIELD_BYTES = 16
+_SHORT_LIST_ROWS = 5000
 
 
 def salted(facts: DataFrame, *spread_by: ColumnLike) -> DataFrame:
@@ -58,8 +59,13 @@ class Lookup:
     @classmethod
     def unique(cls, rows: DataFrame, keys: Sequence[str], name: str) -> "Lookup":
         """Measure the rows and refuse them if a key repeats, as that would multiply the facts."""
-        per_key = rows.groupBy(*keys).agg(F.count("*").alias("copies"), F.sum(_row_bytes(rows)).alias("size"))
-        repeated_key = F.when(F.col("copies") > 1, F.to_json(F.struct(*keys)))
+        entries = rows.select(F.to_json(F.struct(*keys)).alias("key"), _row_bytes(rows).alias("size"))
+        # A short list without repeats, which is the usual case, is checked without a shuffle.
+        head = entries.take(_SHORT_LIST_ROWS + 1)
+        if len(dict(head)) == len(head) <= _SHORT_LIST_ROWS:
+            return cls(rows, keys, sum(size for _, size in head) <= _broadcast_limit(rows))
+        per_key = entries.groupBy("key").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
+        repeated_key = F.expr("IF(copies > 1, key, NULL)")
         size, repeats, example = per_key.agg(total("size"), F.count(repeated_key), F.min(repeated_key)).first()
         if repeats:
             raise InputError(f"{name} has {repeats} repeated key(s), such as {example}")
@@ -69,9 +75,11 @@ class Lookup:
         """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        facts = salted(facts, *spread_by)
+        # The facts may carry salt columns of the caller's own, which have to survive this join.
+        parked = {name: f"_outer{name}" for name in (SALT, SALTS)}
+        facts = salted(facts.withColumnsRenamed(parked), *spread_by)
         wanted = facts.groupBy(*self.keys).agg(salts_seen()).join(self.rows, list(self.keys))
-        return join_salted(facts, wanted, self.keys, how)
+        return join_salted(facts, wanted, self.keys, how).withColumnsRenamed({new: old for old, new in parked.items()})
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -6,32 +6,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfloor.functions.columns import ColumnLike
-from callfloor.operators.core.joins import join_salted, salted, salts_seen
+from callfloor.operators.core.joins import Lookup, join_salted, salted, salts_seen
 from callfloor.sources.scratch import materialize
 
+_PIECE = ["_group", "_range"]
+
+
+def _sorted_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """The rows cut into sorted ranges of similar size. The cuts come from a sample, so they are checkpointed."""
+    marks = {
+        "_group": F.struct(F.lit(0), *within),
+        "_range": F.spark_partition_id(),
+        "_index": F.monotonically_increasing_id(),
+    }
+    return materialize(rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order).withColumns(marks))
+
+
+def count_before(rows: DataFrame, within: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:
+    """Add the number of earlier rows in the same group: a row number from 0 with a single shuffle.
+
+    ``order`` must be unique in a group. Each range counts its own rows, and only one count per range
+    and group meets in a single task.
+    """
+    ranged = _sorted_ranges(rows, within, order)
+    offsets = (
+        ranged.groupBy(*_PIECE)
+        .agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
+        .select(*_PIECE, (_sum_before("_rows", ["_group"], ["_range"]) - F.col("_first")).alias("_offset"))
+    )
+    placed = Lookup.measured(materialize(offsets), _PIECE).attach(ranged, "_index")
+    return placed.withColumn(name, F.expr("_index + _offset")).drop(*_PIECE, "_index", "_offset")
+
 
 def total_before(
     rows: DataFrame, within: Sequence[str], order: Sequence[ColumnLike], weight: ColumnLike, name: str
 ) -> DataFrame:
     """Add the summed weight of the earlier rows of the same group.
 
-    ``order`` must be unique in a group; without ``within``, all rows form one group. The rows are
-    cut into sorted ranges of similar size and each range is summed on its own. Only one subtotal per
-    range meets in a single task. The ranges come from a sample, so they are fixed by a checkpoint.
+    ``order`` must be unique in a group; without ``within``, all rows form one group. Each range is
+    summed on its own, and only one subtotal per range meets in a single task.
     """
-    marks = {"_group": F.struct(F.lit(0), *within), "_range": F.spark_partition_id()}
-    ranged = materialize(rows.repartitionByRange(*within, *order).withColumns(marks))
-    piece = ["_group", "_range"]
+    ranged = _sorted_ranges(rows, within, order).drop("_index")
     offsets = (
-        ranged.groupBy(*piece)
+        ranged.groupBy(*_PIECE)
         .agg(F.sum(weight).alias("_subtotal"))
-        .select(*piece, _sum_before("_subtotal", ["_group"], ["_range"]).alias("_offset"))
+        .select(*_PIECE, _sum_before("_subtotal", ["_group"], ["_range"]).alias("_offset"))
     )
     return (
-        ranged.withColumn(name, _sum_before(weight, piece, order))
-        .join(offsets, piece)
+        ranged.withColumn(name, _sum_before(weight, _PIECE, order))
+        .join(offsets, _PIECE)
         .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop(*piece, "_offset")
+        .drop(*_PIECE, "_offset")
     )
 
 

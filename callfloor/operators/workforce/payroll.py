@@ -53,10 +53,14 @@ def pay_adjustments(assessed: DataFrame, rates: PayRates = DEFAULT_PAY) -> DataF
 
 
 def _night_seconds(rates: PayRates) -> Column:
-    """Clocked night time inside the shift and its approved overtime; null unless both sides are punched."""
-    paid = ("shift_start", add_seconds("shift_end", F.col("approved_min") * 60))
+    """Clocked night time inside the shift and its approved overtime; null unless both sides are punched.
+
+    The time of the break is not recorded, so it is taken from the daytime part first.
+    """
+    paid = [("entry_at", "exit_at"), ("shift_start", add_seconds("shift_end", F.col("approved_min") * 60))]
+    worked_s = F.greatest(overlap_seconds(*paid) - F.col("break_s"), F.lit(0))
     dusk_s = rates.night_start_hour * HOUR_S
     length_s = (rates.night_end_hour - rates.night_start_hour) % 24 * HOUR_S
     dusks = [add_seconds(midnight("shift_date"), dusk_s + day * DAY_S) for day in (-1, 0, 1)]
-    nights = [overlap_seconds(("entry_at", "exit_at"), paid, (dusk, add_seconds(dusk, length_s))) for dusk in dusks]
-    return F.when(F.col("punch_status") == "complete", F.least(reduce(add, nights), F.col("presence_s")))
+    nights = [overlap_seconds(*paid, (dusk, add_seconds(dusk, length_s))) for dusk in dusks]
+    return F.when(F.col("punch_status") == "complete", F.least(reduce(add, nights), worked_s))

@@ -8,7 +8,7 @@ from callfloor.operators.workforce import attendance, checks, payroll, shifts, t
 from callfloor.operators.workforce.shifts import SHIFT
 from callfloor.plans.dataset import Dataset
 from callfloor.settings import DEFAULT_PAY, PayRates
-from callfloor.sources.partitioned import replace_partitions
+from callfloor.sources.partitioned import in_ranges, replace_partitions
 from callfloor.sources.scratch import materialize, scratch_folder
 
 
@@ -28,7 +28,7 @@ def build_timesheet(spark: SparkSession, data_dir: str, output: str | None = Non
     data = Dataset(spark, data_dir)
     strays = timesheet.unattached_punches(data.punch_groups, data.windows).withColumn("month", month_of("first_at"))
     folder = output or scratch_folder(spark, "unattached-punches")
-    replace_partitions(materialize(strays), folder, "month", ["employee_id", "first_at"], "csv")
+    replace_partitions(in_ranges(materialize(strays), "month", ["employee_id", "first_at"]), folder, "month", "csv")
     return data.timesheet.select(*SHIFT, "punch_groups", "entry_at", "exit_at", "presence_s", "punch_status")
 
 

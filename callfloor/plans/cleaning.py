@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callfloor.jobs.clean_store import CleanStore
 from callfloor.operators.calls import audit
 from callfloor.operators.calls.cleaning import clean_calls
 from callfloor.operators.calls.dedup import TABLE_LINEAGE, rejected_records
@@ -13,7 +14,6 @@ from callfloor.operators.calls.tags import review_lists
 from callfloor.operators.calls.validation import list_violations
 from callfloor.plans.dataset import Dataset
 from callfloor.sources.call_files import batch_of_day
-from callfloor.sources.partitioned import replace_partitions, with_blank_rows
 from callfloor.sources.scratch import materialize, scratch_folder
 
 # Stuck lines, unconfirmed, unlisted and missing agents, and calls outside operating hours.
@@ -30,10 +30,9 @@ def reject_duplicate_calls(spark: SparkSession, data_dir: str, output: str | Non
     """The records whose call id came earlier in the same file. They are written out whole as evidence."""
     raw = Dataset(spark, data_dir)["call_log"]
     rejects = materialize(rejected_records(raw).withColumnRenamed("kept_position", "kept_row_id"))
-    evidence = rejects.select(batch_of_day(), *raw.columns, "record_no", "kept_row_id", "differs")
-    if output:
-        evidence = with_blank_rows(evidence, raw.select(*TABLE_LINEAGE.file).distinct().select(batch_of_day()))
-    replace_partitions(evidence, output or scratch_folder(spark, "rejects"), "batch", ["record_no"], "csv")
+    store = CleanStore(spark, output or scratch_folder(spark, "rejects"), extra_columns=["row_id"])
+    batches = raw.select(*TABLE_LINEAGE.file).distinct().select(batch_of_day())
+    store.write_rejects(rejects.select("*", batch_of_day()), batches)
     return rejects.select("row_id", "site_id", "file_date", "call_id", "record_no", "kept_row_id", "differs")
 
 
@@ -74,7 +73,7 @@ def out_of_hours_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per kept call and data-dictionary check that it fails."""
-    return list_violations(Dataset(spark, data_dir).examined_calls.where("NOT is_repeat"), ["row_id"])
+    return list_violations(Dataset(spark, data_dir).examined_calls.where("NOT is_repeat"), "row_id")
 
 
 def tagged_call_lists(spark: SparkSession, data_dir: str, tags: Sequence[str] = REVIEW_TAGS) -> DataFrame:

@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from callfloor.operators.calls.customers import outbound_attempts
 from callfloor.operators.models import contact_chance, forecast, outcome_codes, proxy_punching, unusual_shifts
 from callfloor.plans.dataset import Dataset
-from callfloor.sources.partitioned import replace_partitions
+from callfloor.sources.partitioned import in_ranges, replace_partitions
 from callfloor.sources.scratch import materialize, scratch_folder
 
 TRAINING_PERIOD = (date(2025, 3, 17), date(2025, 3, 30))
-FIRST_PREDICTED_DAY = TRAINING_PERIOD[1] + timedelta(days=1)
 
 
 def learn_outcome_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A likely code for each note that the outcome map misses, written out by status for a person to approve."""
     data = Dataset(spark, data_dir)
     suggestions = materialize(outcome_codes.suggest_outcome_codes(data.with_outcomes(data["call_log"]), data.outcomes))
-    replace_partitions(suggestions, output or scratch_folder(spark, "suggestions"), "status", ["note"], "csv")
+    folder = output or scratch_folder(spark, "suggestions")
+    replace_partitions(in_ranges(suggestions, "status", ["note"]), folder, "status", "csv")
     return suggestions
 
 
-def forecast_inbound_volume(spark: SparkSession, data_dir: str, training: tuple[date, date] = TRAINING_PERIOD) -> DataFrame:
-    """Support calls per site and hour for the week after the training days, for drawing up the roster."""
-    return forecast.forecast_support_calls(Dataset(spark, data_dir).kept_calls, *training)
+def forecast_inbound_volume(spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD) -> DataFrame:
+    """Support calls per site and hour for the week after the training period, for drawing up the roster."""
+    return forecast.forecast_support_calls(Dataset(spark, data_dir).kept_calls, *period)
 
 
-def predict_contact_chance(spark: SparkSession, data_dir: str, from_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
-    """The chance that each outbound attempt connects, from its hour and the customer's earlier attempts."""
-    return contact_chance.predict_contact_chance(outbound_attempts(Dataset(spark, data_dir).kept_calls), from_day)
+def predict_contact_chance(spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD) -> DataFrame:
+    """The chance that each outbound attempt after the period connects, learned from all attempts up to its end."""
+    attempts = outbound_attempts(Dataset(spark, data_dir).kept_calls)
+    return contact_chance.predict_contact_chance(attempts, from_day=period[1] + timedelta(days=1))
 
 
 def detect_unusual_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

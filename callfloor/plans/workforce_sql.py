@@ -40,7 +40,7 @@ spans (agent_code, since, until, is_personal) AS (
 scheduled AS (FROM attended WHERE day_leave <> 'approved' AND login_s IS NOT NULL),
 inside AS (
     SELECT employee_id, is_personal, date_diff('second', greatest(since, shift_start), least(until, shift_end)) AS seconds
-    FROM spans JOIN links USING (agent_code) JOIN scheduled USING (employee_id) WHERE seconds > 0
+    FROM spans JOIN links USING (agent_code) JOIN scheduled USING (employee_id) WHERE employee_id <> '' AND seconds > 0
 ),
 adherences AS (
     SELECT employee_id, shifts, window_s, coalesce(logged_in, 0)::BIGINT AS logged_in_s,

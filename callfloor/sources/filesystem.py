@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -59,17 +60,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The parsed content of a small JSON file."""
+def read_json(spark: SparkSession, path: str, key_aliases: Mapping[str, str] | None = None) -> dict[str, Any]:
+    """The object in a small JSON file, with keys at any depth replaced by their aliases."""
+
+    def rename(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+        return {(key_aliases or {}).get(key, key): value for key, value in pairs}
+
     try:
-        return json.loads(read_text(spark, path))
+        content = json.loads(read_text(spark, path), object_pairs_hook=rename)
     except json.JSONDecodeError as error:
         raise InputError(f"{path} is not valid JSON: {error}") from error
+    if not isinstance(content, dict):
+        raise InputError(f"{path} does not hold a JSON object")
+    return content
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document as one readable file."""
+    """Write a small JSON document as one file that a person can read and edit."""
     filesystem, hadoop_path = _resolve(spark, path)
+    if filesystem.getUri().getScheme() == "file":
+        # The usual local file system keeps a checksum, and would refuse the file after an edit.
+        filesystem = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(filesystem.getConf()).getRaw()
     stream = filesystem.create(hadoop_path)
     try:
         stream.write((json.dumps(content, ensure_ascii=False, indent=2) + "\n").encode())

@@ -36,10 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage_table(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and read them back, for the state of a loop.
+    """Write the rows to a scratch Parquet table and read them back.
 
-    A checkpoint inherits the size estimate of its plan, which a loop of joins squares on every
-    pass. A written table starts again from its real size.
+    This costs more than a checkpoint and pays off in two cases: wide rows whose readers each need a few
+    columns, and the state of a loop. A checkpoint inherits its plan's size estimate, which a loop of
+    joins squares on every pass, while a table starts again from its real size.
     """
     path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
     rows.write.parquet(path)

@@ -2,7 +2,9 @@
 
 import csv
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callfloor.operators.core.joins import BROADCAST_SETTING
 from callfloor.sources.tables import CALL_COLUMNS, SCHEMAS
 
 # A made-up outbound call that breaks no rule, on a Tuesday morning.
@@ -33,6 +36,38 @@ PLAIN_CALL = {
 }
 INBOUND_CALL = {"direction": "IN", "queue": "IB-CSKH", "project": "CS-VT", "status": "ANSWERED", "note": "xong"}
 
+LOOKUP_ROWS = {
+    "agent_crosswalk": [
+        ("EXT1", "NV1", "Khớp"),
+        (" ext 2", " NV2 ", "Khớp\u00a0"),
+        ("EXT3", "NV3", "Đề xuất"),
+        ("EXT4", " ", None),
+        ("EXT5", "NV1", "Khớp"),
+    ],
+    "projects": [
+        {"project": "TS-BH", "open_hours": "08:00–21:00, T2–T7"},
+        {"project": "CS-VT", "open_hours": "24/7"},
+        {"project": "KS-HL", "open_hours": "9:00 - 16:30"},
+    ],
+    "shift_catalog": [
+        ("DAY", "08:00", "17:00", 60, "Không"),
+        ("NIGHT", "22:00", "06:00", 30, "Có"),
+        ("LATE", "17:30", "02:00", 30, "Có"),
+    ],
+    "outcome_map": [
+        ("chê phí cao", "CONNECTED", "Không tham gia"),
+        ("đã ký hồ sơ ", "CONNECTED", "Thành công"),
+        ("gọi lại sau", " CONNECTED", "Đặt lịch gọi"),
+        ("xóa số", "CONNECTED", "Chặn liên hệ"),
+        ("rồi", "CONNECTED", "Chưa xác định"),
+        ("số lỗi", "CONNECTED", "Không đúng chủ số"),
+        ("số lỗi", "FAILED", "Số không dùng được"),
+        ("(trống)", "NO_ANSWER", "Không ai nhấc"),
+        ("(trống)", "ABANDONED", "Rời hàng chờ"),
+        ("xong", "ANSWERED", "Đã xử lý"),
+    ],
+}
+
 
 def data_dir(size: str) -> str:
     """One of the folders of sample tables."""
@@ -88,6 +123,41 @@ def values(rows: DataFrame, *columns: str, order: str | Sequence[str] | None = N
     return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
 
 
+def read_copy(folder: Path, output_name: str) -> list[str]:
+    """The content of each part of an anonymized copy, in order."""
+    parts = sorted(Path(folder, "copies", "output_name=" + output_name.replace("%", "%25")).glob("part-*"))
+    return [part.read_bytes().decode() for part in parts]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change some settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def nothing_fits_a_broadcast(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make every join take the path that it would take on large data."""
+    return session_settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def run_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[SparkSession, str], DataFrame]], folder: str
+) -> dict[str, Future[pa.Table]]:
+    """Run reports to their end side by side, since on small tables one alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: run(spark, folder).toArrow(), report) for name, report in reports.items()}
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

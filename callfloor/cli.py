@@ -140,7 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
     cleaning.add_argument("--settings", required=True, help="JSON file with the rule settings and lookup lists")
     cleaning.add_argument("--output", required=True, help="folder for clean rows, rejects and the audit")
     cleaning.add_argument("--format", choices=FORMATS, default="csv")
-    cleaning.add_argument("--keep", action="append", default=[], metavar="COLUMN", help="an extra column to carry along")
+    cleaning.add_argument(
+        "--keep", action="append", default=[], metavar="COLUMN", help="an extra column to carry along"
+    )
     cleaning.add_argument("--vietnamese-headers", action="store_true", help="name the clean columns in Vietnamese")
 
     secret = argparse.ArgumentParser(add_help=False)
@@ -157,7 +159,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(watch, cleaning)
     options.add_argument("--input", required=True, help="folder in which the files land")
-    options.add_argument("--every", help='keep running at this interval, such as "5 minutes" (default: catch up and stop)')
+    options.add_argument(
+        "--every", help='keep running at this interval, such as "5 minutes" (default: catch up and stop)'
+    )
 
     command(restate, cleaning)
 

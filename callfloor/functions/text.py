@@ -48,9 +48,18 @@ def nfc(text: ColumnLike) -> Column:
     Spark has no function for this, but it ships with ICU, which keeps the rows out of Python.
     Spark does not move filters past a reflective call, so filter before projecting this column.
     """
-    text = as_column(text)
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    return _normalized(as_column(text), "compose")
+
+
+def nfd(text: ColumnLike) -> Column:
+    """The text in Unicode normal form D, with accents as separate characters."""
+    return _normalized(as_column(text), "decompose")
+
+
+def _normalized(text: Column, method: str) -> Column:
+    normal = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(False))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(beyond_ascii, normal).otherwise(text)
 
 
 def identity_key(text: ColumnLike, fold: bool = True) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callfloor.operators.calls.dedup import content_fingerprint
 from callfloor.operators.core.joins import Lookup
 from callfloor.sources.scratch import materialize
-from callfloor.sources.tables import SCHEMAS
+from callfloor.sources.tables import CALL_COLUMNS, SCHEMAS
 from callfloor.sources.versioned import VersionedTable
 
 _FILE = ["site_id", "file_date"]
@@ -45,31 +45,39 @@ class PeriodTable:
         fresh = (
             Lookup.measured(new_files.select(*_FILE), _FILE)
             .attach(raw, "row_id", how="left_semi")
-            .selectExpr(f"{_CALL_ENTRY} AS entry", *raw.columns, "1L AS deliveries", "false AS conflicting")
+            .selectExpr("*", f"{_CALL_ENTRY} AS entry", "1L AS deliveries", "1L AS files", "false AS conflicting")
         )
         known = stored.join(fresh.select("entry").distinct(), "entry", "left_semi")
         self._table.write(_merge(fresh, materialize(known)).unionByName(new_files, allowMissingColumns=True), version)
 
 
 def _merge(fresh: DataFrame, known: DataFrame) -> DataFrame:
-    """Combine new records with the stored rows of the same ids.
+    """Combine new records with each other and with the stored rows of the same ids.
 
-    The tallies are aggregated from a few fixed-width columns, so many copies of one call shrink before
-    the shuffle. The full records are then fetched by their unique ``row_id``.
+    Most ids occur once, and those records pass straight through. The others are aggregated, so many
+    copies of one call shrink before the shuffle.
     """
-    records = fresh.unionByName(known, allowMissingColumns=True)
-    per_file = records.groupBy("entry", *_FILE).agg(
-        F.min("row_id").alias("row_id"),
-        F.sum("deliveries").alias("deliveries"),
-        F.expr("coalesce(max(files), 1) AS files"),
-        F.bool_or("conflicting").alias("conflicting"),
-        F.min(content_fingerprint()).alias("lowest"),
-        F.max(content_fingerprint()).alias("highest"),
-    )
-    tallies = per_file.groupBy("entry").agg(
-        F.expr("min(struct(file_date, row_id)).row_id AS row_id"),
-        F.sum("deliveries").alias("deliveries"),
-        F.sum("files").alias("files"),
-        F.expr("bool_or(conflicting) OR min(lowest) <> max(highest) AS conflicting"),
+    records = fresh.unionByName(known)
+    counts = records.groupBy("entry").count()
+    repeated = Lookup.measured(materialize(counts.where("count > 1").select("entry")), ["entry"])
+    merged = (
+        repeated.attach(records, "row_id", how="left_semi")
+        .groupBy("entry", *_FILE)
+        .agg(
+            F.min(F.struct("file_date", "row_id", "site_id", *CALL_COLUMNS)).alias("first"),
+            F.sum("deliveries").alias("deliveries"),
+            F.max("files").alias("files"),
+            F.bool_or("conflicting").alias("conflicting"),
+            F.min(content_fingerprint()).alias("lowest"),
+            F.max(content_fingerprint()).alias("highest"),
+        )
+        .groupBy("entry")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("files").alias("files"),
+            F.expr("bool_or(conflicting) OR min(lowest) <> max(highest) AS conflicting"),
+        )
+        .select("entry", "first.*", "deliveries", "files", "conflicting")
     )
-    return records.drop("deliveries", "files", "conflicting").join(tallies, ["entry", "row_id"])
+    return repeated.attach(records, "row_id", how="left_anti").unionByName(merged)

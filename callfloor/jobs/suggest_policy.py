@@ -18,9 +18,11 @@ def profile_files(spark: SparkSession, patterns: Sequence[str], first_records: i
     if first_records is not None:
         records = records.where(F.col("record_no") <= first_records + 1)
     # A row without cells for each file lists the columns of those that have no records.
-    rows = records.unionByName(scanned.files.selectExpr("file_name", "header", "array() AS cells"), allowMissingColumns=True)
-    cells = rows.selectExpr(
-        "file_name AS table_order", "file_name AS table_name", "inline(arrays_zip(header, cells)) AS (column_name, cell)"
+    headers = scanned.files.selectExpr("file_name", "header", "array() AS cells")
+    cells = records.unionByName(headers, allowMissingColumns=True).selectExpr(
+        "file_name AS table_order",
+        "file_name AS table_name",
+        "inline(arrays_zip(header, cells)) AS (column_name, cell)",
     )
     return profile_cells(cells.where("column_name IS NOT NULL"))
 

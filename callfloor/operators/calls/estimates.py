@@ -45,7 +45,11 @@ def duration_percentiles(calls: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     Each percentile is a value that occurs, off by at most ``1 / accuracy`` in rank.
     """
-    measures = {"wait": "wait_s", "talk": "IF(aht_eligible, talk_s, NULL)", "handle": "IF(aht_eligible, handle_s, NULL)"}
+    measures = {
+        "wait": "wait_s",
+        "talk": "IF(aht_eligible, talk_s, NULL)",
+        "handle": "IF(aht_eligible, handle_s, NULL)",
+    }
     fractions = [percentile / 100 for percentile in PERCENTILES]
     summaries = [
         F.struct(

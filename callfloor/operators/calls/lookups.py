@@ -1,6 +1,6 @@
 """The hand-kept lists that cleaning consults, normalized and checked before they meet any call."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def normalize_crosswalk(crosswalk: DataFrame) -> DataFrame:
 def agent_lookup(crosswalk: DataFrame) -> Lookup:
     """The employee behind each extension. Refuses a crosswalk in which a canonical code repeats."""
     checked = Lookup.unique(normalize_crosswalk(crosswalk), ["agent_code"], "the agent crosswalk")
-    return Lookup(checked.rows.where("agent_code <> ''"), checked.keys, checked.fits_broadcast)
+    return replace(checked, rows=checked.rows.where("agent_code <> ''"))
 
 
 def outcome_lookup(outcome_map: DataFrame) -> Lookup:

@@ -20,7 +20,9 @@ def note_frequencies(raw: DataFrame) -> DataFrame:
     """Every spelling of a note with its ``call_rows`` and ``frequency_rank``; ties share a rank."""
     note = F.when(F.col("note") != "", F.col("note")).otherwise(BLANK_NOTE)
     counts = materialize(raw.groupBy(note.alias("note")).agg(F.count("*").alias("call_rows")))
-    return rank_descending(counts, [], "call_rows", "note", "frequency_rank").select("note", "call_rows", "frequency_rank")
+    return rank_descending(counts, [], "call_rows", "note", "frequency_rank").select(
+        "note", "call_rows", "frequency_rank"
+    )
 
 
 def unmapped_notes(coded: DataFrame) -> DataFrame:

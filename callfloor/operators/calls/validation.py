@@ -1,61 +1,67 @@
 """The twelve constraints of the data dictionary. A call that breaks one is reported, not repaired."""
 
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callfloor.functions.columns import any_of
 from callfloor.functions.text import matches_whole
-from callfloor.settings import DEFAULT_RULES, CleaningRules
+from callfloor.settings import DEFAULT_RULES, CleaningRules, Direction
 
 UNKNOWN_AGENT_CHECK = "ma_agent_la"
 
 
-def check_failures(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
-    """When a call fails each check, by the name used in tags and reports, in check order."""
-    direction, queue, project, status = map(F.col, ("direction", "queue", "project", "status"))
-    directions = rules.directions.items()
-    return {
-        # Malformed call id.
-        "ma_cuoc_goi_sai_mau": ~matches_whole("call_id", rules.call_id_pattern),
-        # Unreadable start time.
-        "thoi_diem_sai_dinh_dang": F.expr("started_at IS NULL"),
-        # Unknown direction.
-        "huong_la": ~direction.isin(*rules.directions),
-        # Queue or project does not fit the direction.
-        "huong_hang_doi_du_an_khong_khop": any_of(
-            (direction == name) & ((queue != due.queue) | (project != due.project)) for name, due in directions
-        ),
-        # Unknown project.
-        "du_an_la": F.expr("NOT known_project"),
-        # Status does not fit the direction.
-        "trang_thai_khong_thuoc_huong": any_of(
-            (direction == name) & ~status.isin(*due.statuses) for name, due in directions
-        ),
-        # Malformed customer id.
-        "ma_khach_hang_sai_mau": ~matches_whole("customer_id", rules.customer_id_pattern),
-        # A duration is no whole number.
-        "thoi_luong_khong_phai_so_nguyen": F.col("unreadable"),
-        # No waiting time.
-        "thoi_gian_cho_bang_0": F.expr("signed_wait_s <=> 0"),
-        # Talk or hold time without a connection.
-        "dam_giu_khi_khong_ket_noi": F.expr("NOT connected AND greatest(talk_s, hold_s, 0) > 0"),
-        # Extension missing from the crosswalk.
-        UNKNOWN_AGENT_CHECK: F.col("unknown_code"),
-        # Note missing from the outcome map.
-        "ghi_chu_chua_co_mapping": F.expr("NOT mapped"),
-    }
+def _unfit_for_direction(rules: CleaningRules, unfit: Callable[[Direction], Column]) -> Column:
+    return any_of((F.col("direction") == name) & unfit(due) for name, due in rules.directions.items())
+
+
+def _wrong_queue_or_project(due: Direction) -> Column:
+    return (F.col("queue") != due.queue) | (F.col("project") != due.project)
+
+
+def _wrong_status(due: Direction) -> Column:
+    return ~F.col("status").isin(*due.statuses)
+
+
+# The checks in order, under the Vietnamese names that tags and reports use, with when a call fails them.
+_CHECKS: dict[str, Callable[[CleaningRules], Column]] = {
+    "ma_cuoc_goi_sai_mau": lambda rules: ~matches_whole("call_id", rules.call_id_pattern),
+    "thoi_diem_sai_dinh_dang": lambda _: F.expr("started_at IS NULL"),
+    "huong_la": lambda rules: ~F.col("direction").isin(*rules.directions),
+    "huong_hang_doi_du_an_khong_khop": lambda rules: _unfit_for_direction(rules, _wrong_queue_or_project),
+    "du_an_la": lambda _: F.expr("NOT known_project"),
+    "trang_thai_khong_thuoc_huong": lambda rules: _unfit_for_direction(rules, _wrong_status),
+    "ma_khach_hang_sai_mau": lambda rules: ~matches_whole("customer_id", rules.customer_id_pattern),
+    "thoi_luong_khong_phai_so_nguyen": lambda _: F.expr("unreadable"),
+    "thoi_gian_cho_bang_0": lambda _: F.expr("signed_wait_s <=> 0"),
+    "dam_giu_khi_khong_ket_noi": lambda _: F.expr("NOT connected AND greatest(talk_s, hold_s, 0) > 0"),
+    UNKNOWN_AGENT_CHECK: lambda _: F.expr("unknown_code"),
+    "ghi_chu_chua_co_mapping": lambda _: F.expr("NOT mapped"),
+}
+CHECK_NAMES = tuple(_CHECKS)
 
 
 def validate_calls(calls: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``failed_checks``: the ``check_no`` and ``check_name`` of each check that the call fails."""
-    failures = [
-        F.when(failed, F.expr(f"named_struct('check_no', {number}, 'check_name', '{name}')"))
-        for number, (name, failed) in enumerate(check_failures(rules).items(), start=1)
-    ]
-    return calls.withColumn("failed_checks", F.array_compact(F.array(*failures)))
+    """Add ``failed_checks``, a number with one bit per check, the lowest for the first. It is 0 if all pass."""
+    bits = [F.when(fails(rules), 1 << index).otherwise(0) for index, fails in enumerate(_CHECKS.values())]
+    return calls.withColumn("failed_checks", reduce(add, bits))
+
+
+def failed_check(name: str) -> str:
+    """An SQL condition for the validated calls that fail one check."""
+    return f"failed_checks & {1 << CHECK_NAMES.index(name)} > 0"
 
 
 def list_violations(validated: DataFrame, *columns: str) -> DataFrame:
     """One row per call and failed check: the given columns with ``check_no`` and ``check_name``."""
-    # With a plain inline, Spark would infer a filter and evaluate every check a second time for it.
-    return validated.select(*columns, F.inline_outer("failed_checks")).where("check_no IS NOT NULL")
+    names = ", ".join(f"IF({failed_check(name)}, '{name}', NULL)" for name in CHECK_NAMES)
+    return (
+        validated.selectExpr(
+            *columns, f"posexplode(IF(failed_checks > 0, array({names}), NULL)) AS (index, check_name)"
+        )
+        .where("check_name IS NOT NULL")
+        .selectExpr(*columns, "index + 1 AS check_no", "check_name")
+    )

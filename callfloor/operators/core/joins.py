@@ -44,11 +44,16 @@ def join_salted(facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A keyed table whose size has been measured: broadcast if small, else joined with salt."""
+    """A keyed table whose size has been measured: broadcast if small, else joined with salt.
+
+    Finding the salts that each key has takes a second pass over the facts. A hand-kept list is tiny next
+    to its facts even when it is too large to broadcast, so one that ``is_list`` is repeated for all salts.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     fits_broadcast: bool
+    is_list: bool = False
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -58,18 +63,18 @@ class Lookup:
 
     @classmethod
     def unique(cls, rows: DataFrame, keys: Sequence[str], name: str) -> "Lookup":
-        """Measure the rows and refuse them if a key repeats, as that would multiply the facts."""
+        """Measure a hand-kept list and refuse it if a key repeats, as that would multiply the facts."""
         entries = rows.select(F.to_json(F.struct(*keys)).alias("key"), _row_bytes(rows).alias("size"))
         # A short list without repeats, which is the usual case, is checked without a shuffle.
         head = entries.take(_SHORT_LIST_ROWS + 1)
         if len(dict(head)) == len(head) <= _SHORT_LIST_ROWS:
-            return cls(rows, keys, sum(size for _, size in head) <= _broadcast_limit(rows))
+            return cls(rows, keys, sum(size for _, size in head) <= _broadcast_limit(rows), is_list=True)
         per_key = entries.groupBy("key").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
         repeated_key = F.expr("IF(copies > 1, key, NULL)")
         size, repeats, example = per_key.agg(total("size"), F.count(repeated_key), F.min(repeated_key)).first()
         if repeats:
             raise InputError(f"{name} has {repeats} repeated key(s), such as {example}")
-        return cls(rows, keys, size <= _broadcast_limit(rows))
+        return cls(rows, keys, size <= _broadcast_limit(rows), is_list=True)
 
     def attach(self, facts: DataFrame, *spread_by: ColumnLike, how: str = "left") -> DataFrame:
         """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key."""
@@ -78,7 +83,10 @@ class Lookup:
         # The facts may carry salt columns of the caller's own, which have to survive this join.
         parked = {name: f"_outer{name}" for name in (SALT, SALTS)}
         facts = salted(facts.withColumnsRenamed(parked), *spread_by)
-        wanted = facts.groupBy(*self.keys).agg(salts_seen()).join(self.rows, list(self.keys))
+        if self.is_list:
+            wanted = self.rows.withColumn(SALTS, F.expr("~0L"))
+        else:
+            wanted = facts.groupBy(*self.keys).agg(salts_seen()).join(self.rows, list(self.keys))
         return join_salted(facts, wanted, self.keys, how).withColumnsRenamed({new: old for old, new in parked.items()})
 
 

@@ -19,7 +19,9 @@ def _sorted_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[Colum
         "_range": F.spark_partition_id(),
         "_index": F.monotonically_increasing_id(),
     }
-    return materialize(rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order).withColumns(marks))
+    return materialize(
+        rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order).withColumns(marks)
+    )
 
 
 def count_before(rows: DataFrame, within: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:

@@ -62,9 +62,8 @@ def as_of_join(facts: DataFrame, events: DataFrame, key: str, time: str, spread_
     """
     facts = materialize(salted(facts, spread_by))
     event = F.struct(time, *[column for column in events.columns if column not in (key, time)])
-    moments = materialize(
-        facts.groupBy(key, time).agg(salts_seen()).join(events.select(key, time, event.alias(name)), [key, time], "full")
-    )
+    asked = facts.groupBy(key, time).agg(salts_seen())
+    moments = materialize(asked.join(events.select(key, time, event.alias(name)), [key, time], "full"))
     in_force = (
         look_around(moments, key, time, max_before={"_earlier": F.col(name)}, min_after={})
         .where(F.col(SALTS).isNotNull())

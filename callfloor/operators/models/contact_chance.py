@@ -37,7 +37,9 @@ def predict_contact_chance(attempts: DataFrame, from_day: date, factors: Sequenc
     scored = examples.withColumn("chance", F.lit(base_rate))
     for factor in factors:
         effects = _fit_effects(scored.where("is_training"), factor)
-        scored = effects.attach(scored, "row_id").withColumn("chance", F.expr("chance + coalesce(effect, 0)")).drop("effect")
+        scored = (
+            effects.attach(scored, "row_id").withColumn("chance", F.expr("chance + coalesce(effect, 0)")).drop("effect")
+        )
     lowest, highest = map(F.lit, CHANCE_RANGE)
     chance = F.round(F.least(F.greatest("chance", lowest), highest), 6)
     return scored.where("NOT is_training").select("row_id", "connected", chance.alias("chance"))

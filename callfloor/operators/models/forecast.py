@@ -16,7 +16,7 @@ PROFILE_PRIOR_CALLS = 100
 def forecast_support_calls(calls: DataFrame, first_day: date, last_day: date, horizon_days: int = 7) -> DataFrame:
     """Train on the days from ``first_day`` to ``last_day`` and forecast each hour of the days after.
 
-    ``actual`` and the flat hourly ``baseline`` are there to judge the forecast by; calls after the
+    ``actual`` and the flat hourly ``baseline`` are there to compare the forecast with; calls after the
     training days have no influence on it. The calls are read once, into hourly counts.
     """
     horizon = [F.lit(last_day + timedelta(days=offset)) for offset in (1, horizon_days)]

@@ -50,7 +50,9 @@ def suggest_outcome_codes(coded: DataFrame, outcomes: Lookup) -> DataFrame:
     labels = outcomes.rows.select("status", "outcome_l2", fold_spelling("note_key").alias("label")).distinct()
     neighbors = (
         _trigram_index(labels)
-        .attach(pairs.select("pair_id", "status", F.explode(_trigrams("folded")).alias("trigram")), "pair_id", how="inner")
+        .attach(
+            pairs.select("pair_id", "status", F.explode(_trigrams("folded")).alias("trigram")), "pair_id", how="inner"
+        )
         .groupBy("pair_id", "label", "outcome_l2")
         .agg((F.sum("weight") / F.max("label_weight")).alias("coverage"))
     )

@@ -17,10 +17,31 @@ PROFILED_TYPES = {"email_pct": "EMAIL", "phone_pct": "PHONE", "cccd_pct": "CCCD"
 # Parts of Vietnamese and English column names that suggest a method, the first match winning.
 NAME_HINTS = {
     "pseudonym": ("ten", "name", "nguoi_lien_he"),
-    "mask": ("sdt", "dien_thoai", "phone", "mobile", "tel", "cccd", "cmnd", "so_giay_to", "stk", "so_tai_khoan", "account_no"),
+    "mask": (
+        "sdt",
+        "dien_thoai",
+        "phone",
+        "mobile",
+        "tel",
+        "cccd",
+        "cmnd",
+        "so_giay_to",
+        "stk",
+        "so_tai_khoan",
+        "account_no",
+    ),
     "redact": ("email", "dia_chi", "address", "ip"),
     "year": ("ngay_sinh", "dob", "birth"),
-    "token": ("ma_nv", "ma_nhan_vien", "employee_id", "ma_tong_dai", "ma_agent", "ma_khach_hang", "customer_id", "user_id"),
+    "token": (
+        "ma_nv",
+        "ma_nhan_vien",
+        "employee_id",
+        "ma_tong_dai",
+        "ma_agent",
+        "ma_khach_hang",
+        "customer_id",
+        "user_id",
+    ),
     "date_month": ("ngay_vao_lam", "hire_date"),
 }
 
@@ -40,14 +61,18 @@ def table_cells(tables: Mapping[str, DataFrame], text_only: bool = True) -> Data
     """
     parts = []
     for order, (name, table) in enumerate(tables.items()):
-        texts = {index: field.name for index, field in enumerate(table.schema) if isinstance(field.dataType, StringType)}
+        texts = {
+            index: field.name for index, field in enumerate(table.schema) if isinstance(field.dataType, StringType)
+        }
         listed = F.lit(list(texts.values()) if text_only else table.columns).cast("array<string>")
         cells = table.sparkSession.range(1).select(F.explode(listed), F.lit(None).cast("string"))
         if texts:
             pairs = [part for index, column in texts.items() for part in (F.lit(column), F.col(f"_{index}"))]
             by_position = table.toDF(*[f"_{index}" for index in range(len(table.columns))])
             cells = cells.union(by_position.select(F.stack(F.lit(len(texts)), *pairs)))
-        parts.append(cells.toDF("column_name", "cell").withColumns({"table_order": F.lit(order), "table_name": F.lit(name)}))
+        parts.append(
+            cells.toDF("column_name", "cell").withColumns({"table_order": F.lit(order), "table_name": F.lit(name)})
+        )
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -42,7 +42,9 @@ def with_lateness(timesheet: DataFrame, policy: AttendancePolicy = DEFAULT_ATTEN
     )
 
 
-def with_overtime(timesheet: DataFrame, requests: DataFrame, policy: AttendancePolicy = DEFAULT_ATTENDANCE) -> DataFrame:
+def with_overtime(
+    timesheet: DataFrame, requests: DataFrame, policy: AttendancePolicy = DEFAULT_ATTENDANCE
+) -> DataFrame:
     """Add the whole blocks worked after the shift, split into approved, pending and unregistered."""
 
     def in_blocks(minutes: Column) -> Column:

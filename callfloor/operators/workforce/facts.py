@@ -68,7 +68,6 @@ def with_calls(shifts: DataFrame, calls: DataFrame, agents: Lookup) -> DataFrame
     if "outcome_l2" in calls.columns:
         sums["successes"] = F.count_if(is_sale())
     per_extension = calls.groupBy("agent_code", "shift_date").agg(*[value.alias(name) for name, value in sums.items()])
-    per_shift = (
-        of_employees(per_extension, agents, "shift_date").groupBy(*SHIFT).agg(*[F.sum(name).alias(name) for name in sums])
-    )
+    linked = of_employees(per_extension, agents, "shift_date")
+    per_shift = linked.groupBy(*SHIFT).agg(*[F.sum(name).alias(name) for name in sums])
     return shifts.join(per_shift, SHIFT, "left").fillna(0, subset=list(sums))

@@ -63,7 +63,8 @@ def propose_matches(
         .select("agent_code", "site_id", epoch_seconds("started_at").alias("login_s"))
         .withColumn("period", F.floor(F.col("login_s") / lead_s))
     )
-    candidates = staff.select("employee_id", "site_id").join(normalize_crosswalk(crosswalk), "employee_id", "left_anti")
+    linked = normalize_crosswalk(crosswalk).select("employee_id").distinct()
+    candidates = staff.select("employee_id", "site_id").join(linked, "employee_id", "left_anti")
     covers = materialize(_covered_seconds(punches, materialize(candidates), lead_s))
     best = (
         Lookup.measured(covers, ["site_id", "period"])
@@ -72,7 +73,10 @@ def propose_matches(
         .groupBy("agent_code", "employee_id")
         .agg(F.count("*").alias("support"))
         .groupBy("agent_code")
-        .agg(F.expr("min_by(employee_id, struct(-support, employee_id)) AS employee_id"), F.max("support").alias("support"))
+        .agg(
+            F.expr("min_by(employee_id, struct(-support, employee_id)) AS employee_id"),
+            F.max("support").alias("support"),
+        )
     )
     login_counts = logins.groupBy("agent_code").agg(F.count("*").alias("logins"))
     return login_counts.join(best, "agent_code", "left").fillna(0, subset=["support"])
@@ -108,11 +112,15 @@ def identity_clusters(crosswalk: DataFrame, staff: DataFrame) -> DataFrame:
     code, employee = canonical_code("agent_code"), strip("employee_id")
     pair = [F.nullif(code, F.lit("")).alias("extension"), F.nullif(employee, F.lit("")).alias("employee")]
     links = materialize(salted(crosswalk.select(*pair).union(staff.select(*pair)).distinct(), "employee"))
-    anchors = links.where("extension IS NOT NULL").groupBy("extension").agg(F.min("employee").alias("anchor"), salts_seen())
+    anchors = (
+        links.where("extension IS NOT NULL").groupBy("extension").agg(F.min("employee").alias("anchor"), salts_seen())
+    )
     edges = join_salted(links, anchors, ["extension"], "inner").selectExpr("employee AS node", "anchor AS target")
     components = Lookup.measured(connected_components(edges).withColumnRenamed("node", "anchor"), ["anchor"])
 
-    employees = links.where("employee IS NOT NULL").selectExpr("'employee' AS kind", "employee AS node", "employee AS anchor")
+    employees = links.where("employee IS NOT NULL").selectExpr(
+        "'employee' AS kind", "employee AS node", "employee AS anchor"
+    )
     nodes = employees.distinct().union(anchors.selectExpr("'extension'", "extension", "anchor"))
     placed = components.attach(nodes, "node").selectExpr(
         "kind", "node", "coalesce(component, anchor, node) AS cluster_id", "anchor IS NOT NULL AS staffed"
@@ -120,7 +128,9 @@ def identity_clusters(crosswalk: DataFrame, staff: DataFrame) -> DataFrame:
     placed = materialize(salted(placed, "node"))
     cluster = ["cluster_id", "staffed"]
     sizes = placed.groupBy(*cluster).agg(
-        F.expr("count_if(kind = 'employee') AS employees"), F.expr("count_if(kind = 'extension') AS extensions"), salts_seen()
+        F.expr("count_if(kind = 'employee') AS employees"),
+        F.expr("count_if(kind = 'extension') AS extensions"),
+        salts_seen(),
     )
     return join_salted(placed, sizes, cluster).selectExpr(
         "kind", "node", "cluster_id", "employees", "extensions", "employees > 1 AS ambiguous"

@@ -106,7 +106,9 @@ def with_schedule_overlap(facts: DataFrame, windows: DataFrame, intervals: DataF
         F.when(is_session, F.col("logout_at")).otherwise(F.col("ended_at")).alias("ended_at"),
         is_session.alias("is_session"),
     )
-    spans = of_employees(spans, agents, "started_at").withColumn("day", F.explode(dates_between("started_at", "ended_at")))
+    spans = of_employees(spans, agents, "started_at").withColumn(
+        "day", F.explode(dates_between("started_at", "ended_at"))
+    )
     day = (midnight("day"), midnight(F.date_add("day", 1)))
     overlap = overlap_seconds(("started_at", "ended_at"), ("shift_start", "shift_end"), day)
     per_shift = (

@@ -36,7 +36,8 @@ WHERE agent_state IS DISTINCT FROM 'READY'"""
 STAFFING_VS_DEMAND = f"""{WITH_FACTS},
 supply AS (
     SELECT site_id, slot_start, count(DISTINCT agent_code) AS agents,
-        sum(date_diff('second', greatest(started_at, slot_start), least(ended_at, slot_start + INTERVAL 30 MINUTE))) AS ready
+        sum(date_diff('second', greatest(started_at, slot_start), least(ended_at, slot_start + INTERVAL 30 MINUTE)))
+            AS ready
     FROM (
         SELECT *, unnest(range(time_bucket(INTERVAL 30 MINUTE, started_at), ended_at, INTERVAL 30 MINUTE)) AS slot_start
         FROM session_intervals WHERE agent_state = 'READY'
@@ -69,7 +70,8 @@ FROM spellings LEFT JOIN links l ON l.agent_code = nullif(code, '')"""
 
 PROPOSE_CROSSWALK_MATCHES = f"""{WITH_FACTS},
 unlinked AS (
-    FROM intervals WHERE agent_state = 'LOGIN' AND agent_code NOT IN (SELECT agent_code FROM links WHERE employee_id <> '')
+    FROM intervals WHERE agent_state = 'LOGIN'
+        AND agent_code NOT IN (SELECT agent_code FROM links WHERE employee_id <> '')
 ),
 best AS (
     SELECT u.agent_code, s.employee_id, count(DISTINCT u.row_id) AS supporting

@@ -25,7 +25,8 @@ lateness AS (
         IF(late_min BETWEEN 5 AND 30, late_min, 0) + IF(early_min BETWEEN 5 AND 30, early_min, 0) AS deducted_min,
         coalesce(late_min > 30 OR early_min > 30, false) AS half_workday
     FROM (
-        SELECT *, date_diff('second', shift_start, entry_at) AS late_s, date_diff('second', exit_at, shift_end) AS early_s
+        SELECT *, date_diff('second', shift_start, entry_at) AS late_s,
+            date_diff('second', exit_at, shift_end) AS early_s
         FROM timesheet WHERE entry_at IS NOT NULL OR exit_at IS NOT NULL
     )
 ),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfloor.operators.calls import customers, estimates, metrics, notes, transfers
+from callfloor.operators.calls import customers, deliveries, estimates, metrics, notes, transfers
 from callfloor.plans.dataset import Dataset
 
 REPORTING_PERIOD = (date(2025, 3, 17), date(2025, 4, 6))
@@ -55,13 +55,26 @@ def reconcile_switchboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.reconcile_switchboard(data.kept_calls, data["switchboard_totals"])
 
 
-def check_reporting_period(spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD) -> DataFrame:
+def check_reporting_period(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD
+) -> DataFrame:
     """The calls that do not belong to the period. The morning after its last night shift does."""
     data = Dataset(spark, data_dir)
     outside = metrics.outside_period(data.with_shift_dates(data.kept_calls), *period)
     return outside.select("row_id", "file_date", "started_at", "shift_date", "problem")
 
 
+def missing_call_files(spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD) -> DataFrame:
+    """The daily files that a site never delivered, and how many calls the switchboard says are lost with them."""
+    data = Dataset(spark, data_dir)
+    return deliveries.missing_files(data["call_log"], data["switchboard_totals"], *period)
+
+
+def late_call_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose figures changed afterwards, because some of their calls came in later files."""
+    return deliveries.late_deliveries(Dataset(spark, data_dir).kept_calls)
+
+
 def do_not_call_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who asked not to be called, and how often they were dialed afterwards."""
     data = Dataset(spark, data_dir)

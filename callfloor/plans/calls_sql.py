@@ -70,6 +70,22 @@ SELECT row_id, file_date, started_at, shift_date,
         WHEN shift_date > DATE '2025-04-06' THEN 'after' END AS problem
 FROM clean WHERE problem IS NOT NULL"""
 
+MISSING_CALL_FILES = """
+SELECT site_id, file_date, (
+    SELECT sum(calls)::BIGINT FROM (SELECT DISTINCT * FROM switchboard_totals) s
+    WHERE s.site_id = owed.site_id AND call_date = file_date
+) AS reported_calls
+FROM (
+    SELECT site_id, DATE '2025-03-17' + unnest(range(21))::INT AS file_date
+    FROM (SELECT site_id FROM call_log UNION SELECT site_id FROM switchboard_totals)
+    EXCEPT SELECT site_id, file_date FROM call_log
+) owed"""
+
+LATE_CALL_DELIVERIES = f"""{WITH_CALLS}
+SELECT site_id, call_date, count(*) AS calls, count(*) FILTER (file_date > call_date) AS late_calls,
+    max(file_date) AS complete_on
+FROM clean GROUP BY ALL HAVING late_calls > 0"""
+
 _WITH_ATTEMPTS = f"""{WITH_CALLS},
 attempts AS (
     SELECT row_id, customer_id, started_at, status, outcome_l2 FROM clean
@@ -108,7 +124,8 @@ reached AS (
         SELECT call_id, parent AS stop FROM firsts WHERE parent <> ''
         UNION SELECT w.call_id, f.parent FROM walk w JOIN firsts f ON f.call_id = w.stop WHERE f.parent <> ''
     )
-    SELECT w.call_id, count(*) AS stops, bool_or(f.call_id IS NULL) AS broken, max(IF(f.parent = '', stop, NULL)) AS root
+    SELECT w.call_id, count(*) AS stops, bool_or(f.call_id IS NULL) AS broken,
+        max(IF(f.parent = '', stop, NULL)) AS root
     FROM walk w LEFT JOIN firsts f ON f.call_id = w.stop GROUP BY w.call_id
 )
 SELECT call_id, CASE WHEN broken THEN 'orphan' WHEN root IS NULL THEN 'cycle' ELSE 'root' END AS ending,

@@ -10,7 +10,7 @@ from callfloor.operators.calls import audit
 from callfloor.operators.calls.cleaning import clean_calls
 from callfloor.operators.calls.dedup import TABLE_LINEAGE, rejected_records
 from callfloor.operators.calls.rules import DURATIONS, flag_out_of_hours, normalize_agent_codes, resolve_agents
-from callfloor.operators.calls.tags import review_lists
+from callfloor.operators.calls.tags import collect_rule_tags, review_lists
 from callfloor.operators.calls.validation import list_violations
 from callfloor.plans.dataset import Dataset
 from callfloor.sources.call_files import batch_of_day
@@ -73,13 +73,18 @@ def out_of_hours_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per kept call and data-dictionary check that it fails."""
-    return list_violations(Dataset(spark, data_dir).examined_calls.where("NOT is_repeat"), "row_id")
+    data = Dataset(spark, data_dir)
+    return list_violations(data.with_failed_checks(data.kept_calls), "row_id")
 
 
 def tagged_call_lists(spark: SparkSession, data_dir: str, tags: Sequence[str] = REVIEW_TAGS) -> DataFrame:
     """The clean calls that need a second look, by rule tag and with the agent's team."""
     data = Dataset(spark, data_dir)
-    listed = review_lists(clean_calls(data["call_log"], data.lookups), data["staff"], tags)
+    if set(tags) <= set(REVIEW_TAGS):
+        tagged = collect_rule_tags(data.with_agents_and_hours(data.kept_calls), REVIEW_TAGS)
+    else:
+        tagged = clean_calls(data["call_log"], data.lookups)
+    listed = review_lists(tagged, data["staff"], tags)
     return listed.select("tag", "row_id", "call_id", "started_at", "agent_code", "employee_id", "team")
 
 
@@ -87,20 +92,24 @@ def cleaning_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that cleaning lost nothing: raw, rejected and clean rows for each file and for all together."""
     data = Dataset(spark, data_dir)
     raw_counts = data["call_log"].groupBy(*TABLE_LINEAGE.file).agg(F.count("*").alias("raw_rows"))
-    return audit.with_grand_total(audit.control_totals(raw_counts, data.examined_calls).select("*", batch_of_day()))
+    totals = audit.control_totals(raw_counts, data.with_failed_checks(data.marked_calls))
+    return audit.with_grand_total(totals.select("*", batch_of_day()))
 
 
 def rule_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the ten rules touched in each file."""
     data = Dataset(spark, data_dir)
-    return audit.rule_impact(data.examined_calls).withColumn("rule_version", F.lit(data.rules.version))
+    impact = audit.rule_impact(data.with_rule_flags(data.marked_calls))
+    return impact.withColumn("rule_version", F.lit(data.rules.version))
 
 
 def rule_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's rows per file, broken down by project, direction, column, kind or agent."""
-    return audit.rule_details(Dataset(spark, data_dir).examined_calls)
+    data = Dataset(spark, data_dir)
+    return audit.rule_details(data.with_rule_flags(data.marked_calls))
 
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the failed checks with counts and example ids, for whoever writes the next rule version."""
-    return audit.summarize_violations(Dataset(spark, data_dir).examined_calls)
+    data = Dataset(spark, data_dir)
+    return audit.summarize_violations(data.with_failed_checks(data.marked_calls))

@@ -26,7 +26,8 @@ SELECT row_id, agent_code, employee_id, reformatted, proposed, no_employee, unkn
 CODE_CALL_OUTCOMES = f"{WITH_CALLS} SELECT row_id, outcome_l1, outcome_l2, mapped FROM calls"
 
 OUT_OF_HOURS_CALLS = f"""{WITH_CALLS}
-SELECT row_id, project, agent_code, started_at, wrong_time, wrong_weekday FROM clean WHERE wrong_time OR wrong_weekday"""
+SELECT row_id, project, agent_code, started_at, wrong_time, wrong_weekday FROM clean
+WHERE wrong_time OR wrong_weekday"""
 
 VALIDATE_CALLS = f"{WITH_CALLS} SELECT row_id, check_no, check_name FROM violations"
 
@@ -83,7 +84,8 @@ details (site_id, file_date, rule, detail, item) AS (
     UNION ALL SELECT site_id, file_date, 'QT-10', 'wrong_weekday', '' FROM clean WHERE wrong_weekday
 )
 SELECT *, count(*) AS amount FROM details GROUP BY ALL
-UNION ALL SELECT site_id, file_date, 'QT-06', 'longest_talk', '', max(talk_s) FROM clean WHERE is_stuck_line GROUP BY 1, 2"""
+UNION ALL SELECT site_id, file_date, 'QT-06', 'longest_talk', '', max(talk_s) FROM clean WHERE is_stuck_line
+GROUP BY 1, 2"""
 
 VIOLATION_SUMMARY = f"""{WITH_CALLS}
 SELECT site_id, file_date, check_name, count(*) AS failed_rows, list(call_id ORDER BY row_id)[:3] AS examples

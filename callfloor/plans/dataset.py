@@ -4,8 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfloor.operators.calls.cleaning import examine_calls
-from callfloor.operators.calls.dedup import keep_first
+from callfloor.operators.calls.dedup import keep_first, mark_repeats
 from callfloor.operators.calls.lookups import (
     CleaningLookups,
     agent_lookup,
@@ -13,7 +12,14 @@ from callfloor.operators.calls.lookups import (
     night_cutoff,
     outcome_lookup,
 )
-from callfloor.operators.calls.rules import assign_shift_dates, code_outcomes, parse_calls
+from callfloor.operators.calls.rules import (
+    assign_shift_dates,
+    code_outcomes,
+    flag_out_of_hours,
+    parse_calls,
+    resolve_agents,
+)
+from callfloor.operators.calls.validation import validate_calls
 from callfloor.operators.core.joins import Lookup
 from callfloor.operators.workforce import facts
 from callfloor.operators.workforce.attendance import assess_shifts
@@ -77,9 +83,21 @@ class Dataset:
         return parse_calls(keep_first(self["call_log"]), self.rules)
 
     @cached_property
-    def examined_calls(self) -> DataFrame:
-        """Every delivered record after all rules and checks."""
-        return examine_calls(self["call_log"], self.lookups, self.rules)
+    def marked_calls(self) -> DataFrame:
+        """Every delivered record, parsed, with the repeats marked."""
+        return parse_calls(mark_repeats(self["call_log"]), self.rules)
+
+    def with_agents_and_hours(self, calls: DataFrame) -> DataFrame:
+        """Parsed calls with their employee and whether they were made outside operating hours."""
+        return flag_out_of_hours(resolve_agents(calls, self.agents), self.calendar)
+
+    def with_rule_flags(self, calls: DataFrame) -> DataFrame:
+        """Parsed calls with the flags of all cleaning rules."""
+        return self.with_agents_and_hours(self.with_shift_dates(calls))
+
+    def with_failed_checks(self, calls: DataFrame) -> DataFrame:
+        """Parsed calls with the data-dictionary checks that they fail."""
+        return validate_calls(self.with_agents_and_hours(self.with_outcomes(calls)), self.rules)
 
     def with_shift_dates(self, calls: DataFrame) -> DataFrame:
         """Parsed calls with their shift day."""

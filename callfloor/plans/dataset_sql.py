@@ -48,7 +48,8 @@ numbered AS (
 readings AS (
     SELECT * EXCLUDE (wait_s, talk_s, hold_s, acw_s),
         row_id = kept_row_id AS is_kept,
-        CASE WHEN regexp_full_match(start_text, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d|T([01]\d|2[0-3]):\d\d:\d\dZ)')
+        CASE WHEN regexp_full_match(start_text,
+                '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d|T([01]\d|2[0-3]):\d\d:\d\dZ)')
             THEN try_strptime(replace(start_text[:19], 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS written_at,
         {_seconds("wait_s")} AS wait, {_seconds("talk_s")} AS talk,
         {_seconds("hold_s")} AS hold, {_seconds("acw_s")} AS acw,
@@ -99,7 +100,8 @@ calls AS (
         coalesce(l.employee_id <> '' AND NOT confirmed, false) AS proposed,
         p.agent_code <> '' AND coalesce(l.employee_id, '') = '' AS no_employee,
         p.agent_code <> '' AND l.agent_code IS NULL AS unknown_code,
-        CASE WHEN p.agent_code <> '' THEN '' WHEN p.status = 'ABANDONED' THEN 'HOP_LE' ELSE 'GAN_CO' END AS missing_agent,
+        CASE WHEN p.agent_code <> '' THEN '' WHEN p.status = 'ABANDONED' THEN 'HOP_LE' ELSE 'GAN_CO' END
+            AS missing_agent,
         o.project IS NOT NULL AS known_project,
         direction = 'OUT' AND started_at IS NOT NULL AND coalesce(hours.opens, '') <> '' AS restricted,
         restricted AND (started_at::TIME < try_cast(hours.opens AS TIME)
@@ -181,13 +183,16 @@ windows AS (
 ),
 punch_times AS (
     SELECT employee_id, punched_at,
-        punched_at >= lag(punched_at) OVER (PARTITION BY employee_id ORDER BY punched_at) + INTERVAL 300 SECOND AS is_new
+        punched_at >= lag(punched_at) OVER (PARTITION BY employee_id ORDER BY punched_at) + INTERVAL 300 SECOND
+            AS is_new
     FROM (SELECT DISTINCT employee_id, punched_at FROM clock_punches)
     WHERE {filled("employee_id")} AND punched_at IS NOT NULL
 ),
 punch_groups AS (
     SELECT employee_id, min(punched_at) AS first_at, max(punched_at) AS last_at, count(*) AS punches
-    FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY employee_id ORDER BY punched_at) AS nth FROM punch_times)
+    FROM (
+        SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY employee_id ORDER BY punched_at) AS nth FROM punch_times
+    )
     GROUP BY employee_id, nth
 ),
 attached_groups AS (
@@ -265,7 +270,8 @@ attended AS (
     ) USING (employee_id, shift_date)
 ),
 facts AS (
-    SELECT a.*, coalesce(handled, 0) AS calls, coalesce(sold, 0) AS successes, coalesce(worked, 0)::BIGINT AS productive_s
+    SELECT a.*, coalesce(handled, 0) AS calls, coalesce(sold, 0) AS successes,
+        coalesce(worked, 0)::BIGINT AS productive_s
     FROM attended a LEFT JOIN (
         SELECT employee_id, shift_date, count(*) FILTER (NOT is_transfer_leg) AS handled,
             count(*) FILTER (NOT is_transfer_leg AND outcome_l2 = 'Thành công' AND NOT zero_talk) AS sold,

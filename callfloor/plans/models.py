@@ -22,12 +22,16 @@ def learn_outcome_codes(spark: SparkSession, data_dir: str, output: str | None =
     return suggestions
 
 
-def forecast_inbound_volume(spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD) -> DataFrame:
+def forecast_inbound_volume(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD
+) -> DataFrame:
     """Support calls per site and hour for the week after the training period, for drawing up the roster."""
     return forecast.forecast_support_calls(Dataset(spark, data_dir).kept_calls, *period)
 
 
-def predict_contact_chance(spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD) -> DataFrame:
+def predict_contact_chance(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD
+) -> DataFrame:
     """The chance that each outbound attempt after the period connects, learned from all attempts up to its end."""
     attempts = outbound_attempts(Dataset(spark, data_dir).kept_calls)
     return contact_chance.predict_contact_chance(attempts, from_day=period[1] + timedelta(days=1))

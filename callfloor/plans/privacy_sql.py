@@ -18,7 +18,8 @@ def _token(prefix: str, key: str) -> str:
 PSEUDONYMIZE_CUSTOMERS = f"""
 WITH keyed AS (SELECT *, {identity_key("customer_id")} AS id_key FROM call_log),
 numbers AS (SELECT id_key, rank() OVER (ORDER BY min(row_id)) AS n FROM keyed WHERE id_key IS NOT NULL GROUP BY id_key)
-SELECT row_id, coalesce(printf('KH_%03d', n), customer_id) AS customer_alias FROM keyed LEFT JOIN numbers USING (id_key)"""
+SELECT row_id, coalesce(printf('KH_%03d', n), customer_id) AS customer_alias
+FROM keyed LEFT JOIN numbers USING (id_key)"""
 
 TOKENIZE_IDENTIFIERS = f"""
 WITH identifiers (prefix, cell) AS (
@@ -27,7 +28,8 @@ WITH identifiers (prefix, cell) AS (
     UNION ALL SELECT 'NV', employee_id FROM staff UNION ALL SELECT 'NV', employee_id FROM clock_punches
 ),
 keys AS (
-    SELECT prefix, {identity_key("cell")} AS id_key, count(*) AS cells FROM identifiers WHERE {filled("cell")} GROUP BY ALL
+    SELECT prefix, {identity_key("cell")} AS id_key, count(*) AS cells
+    FROM identifiers WHERE {filled("cell")} GROUP BY ALL
 )
 SELECT prefix, id_key, {_token("prefix", "id_key")} AS token, cells, count(*) OVER (PARTITION BY token) > 1 AS collides
 FROM keys"""

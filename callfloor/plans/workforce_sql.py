@@ -39,7 +39,8 @@ spans (agent_code, since, until, is_personal) AS (
 ),
 scheduled AS (FROM attended WHERE day_leave <> 'approved' AND login_s IS NOT NULL),
 inside AS (
-    SELECT employee_id, is_personal, date_diff('second', greatest(since, shift_start), least(until, shift_end)) AS seconds
+    SELECT employee_id, is_personal,
+        date_diff('second', greatest(since, shift_start), least(until, shift_end)) AS seconds
     FROM spans JOIN links USING (agent_code) JOIN scheduled USING (employee_id) WHERE employee_id <> '' AND seconds > 0
 ),
 adherences AS (
@@ -49,7 +50,8 @@ adherences AS (
         SELECT employee_id, count(*) AS shifts, sum(date_diff('second', shift_start, shift_end))::BIGINT AS window_s
         FROM scheduled GROUP BY ALL
     ) LEFT JOIN (
-        SELECT employee_id, sum(seconds) FILTER (NOT is_personal) AS logged_in, sum(seconds) FILTER (is_personal) AS personal
+        SELECT employee_id, sum(seconds) FILTER (NOT is_personal) AS logged_in,
+            sum(seconds) FILTER (is_personal) AS personal
         FROM inside GROUP BY ALL
     ) USING (employee_id)
 ),

@@ -35,7 +35,9 @@ class QueueMonitor(StreamingJob):
         self.rules, self.bands = rules, bands
         slot = "site_id bigint, slot_start timestamp_ntz"
         self.ledger = self.table("calls", f"{slot}, day date, call_key string, answered boolean, abandoned boolean")
-        self.slots = self.table("slots", f"{slot}, offered bigint, answered bigint, abandoned bigint, alert boolean", self.SLOT)
+        self.slots = self.table(
+            "slots", f"{slot}, offered bigint, answered bigint, abandoned bigint, alert boolean", self.SLOT
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         calls = original_calls(parse_calls(stream.where(F.col("project") == SUPPORT), self.rules))
@@ -72,12 +74,16 @@ class ComplianceAlerts(StreamingJob):
 
     ALERT = ("agent_code", "project", "day")
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: Lookup, rules: CleaningRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, calendar: Lookup, rules: CleaningRules = DEFAULT_RULES
+    ) -> None:
         super().__init__(spark, folder)
         self.calendar, self.rules = calendar, rules
         alert = "agent_code string, project string, day date"
         self.ledger = self.table("calls", f"{alert}, call_key string, started_at timestamp_ntz")
-        self.alerts = self.table("alerts", f"{alert}, calls bigint, first_at timestamp_ntz, last_at timestamp_ntz", self.ALERT)
+        self.alerts = self.table(
+            "alerts", f"{alert}, calls bigint, first_at timestamp_ntz, last_at timestamp_ntz", self.ALERT
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         columns = ["row_id", "agent_code", "project", "direction", "started_at", "call_date"]
@@ -104,11 +110,17 @@ class TransferPairs(StreamingJob):
     """Transfer legs paired with the calls they came from, whichever of the two arrives first."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES, max_handover_s: int = MAX_HANDOVER_S
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        max_handover_s: int = MAX_HANDOVER_S,
     ) -> None:
         super().__init__(spark, folder)
         self.rules, self.max_handover_s = rules, max_handover_s
-        self.ledger = self.table("calls", "site_id bigint, call_id string, started_at timestamp_ntz, parent_call_id string, day date")
+        self.ledger = self.table(
+            "calls", "site_id bigint, call_id string, started_at timestamp_ntz, parent_call_id string, day date"
+        )
         self.pairs = self.table("pairs", "site_id bigint, leg_call_id string, parent_call_id string, handover_s bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ class AgentStatusBoard(StreamingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = F.struct("changed_at", F.bitwise_not("row_id").alias("earliest_row"), "site_id", "agent_state", "reason")
+        newest = F.struct(
+            "changed_at", F.bitwise_not("row_id").alias("earliest_row"), "site_id", "agent_state", "reason"
+        )
         login_at = F.when(F.col("agent_state") == LOGIN, F.col("changed_at"))
         return (
             keyed_states(stream.where(F.col("agent_state").isin(*AGENT_STATES)))
@@ -77,7 +79,9 @@ class SessionRecorder(StreamingJob):
         added = self.ledger.write_once(batch, version)
         events = added.unionByName(self._earlier_events(added, version))
         # Every LOGIN row gets an entry, so that one which no longer makes a session blanks its old one.
-        logins = events.where(F.col("agent_state") == LOGIN).selectExpr("agent_code", "changed_at AS login_at").distinct()
+        logins = (
+            events.where(F.col("agent_state") == LOGIN).selectExpr("agent_code", "changed_at AS login_at").distinct()
+        )
         sessions = logins.join(login_sessions(state_intervals(events)), list(self.SESSION), "left")
         self.sessions.write_once(sessions, version)
 

@@ -14,7 +14,9 @@ from tests.support import LOOKUP_ROWS, frame, nothing_fits_a_broadcast
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone whose clocks change during the sample period."""
-    session = local_session_builder(cores=4, memory="4g").config("spark.sql.session.timeZone", "Europe/Berlin").getOrCreate()
+    session = (
+        local_session_builder(cores=4, memory="4g").config("spark.sql.session.timeZone", "Europe/Berlin").getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -22,8 +22,34 @@ DAYS = 7
 EMPLOYEES = [f"NV{number}" for number in range(1, 13)]
 EXTENSIONS = [f"EXT{number}" for number in range(1, 12)]
 NAMES = ["Lỡm Vân", "Lỡm Vân Bưỡn", "LỠM VÂN", " Trẹm Hoẽ ", "TrẹmHoẽ", "Vân Bưỡn Dỉm", "Hoẽ", "Khẵn Văn A", "", None]
-DURATIONS = ["0", "7200", "7201", "90000", "-5", "-0", "60.0", "6e1", " 45\t", "+7", ".5e1", "1.5", "NaN", "60d", "1e9", "", None]
-ODD_TIMES = ["2025-02-30 10:00:00", "2025-03-28 24:00:00", "2025-03-28T10:00:00", "28/03/2025 10:00", "2025-03-28", "", None]
+DURATIONS = [
+    "0",
+    "7200",
+    "7201",
+    "90000",
+    "-5",
+    "-0",
+    "60.0",
+    "6e1",
+    " 45\t",
+    "+7",
+    ".5e1",
+    "1.5",
+    "NaN",
+    "60d",
+    "1e9",
+    "",
+    None,
+]
+ODD_TIMES = [
+    "2025-02-30 10:00:00",
+    "2025-03-28 24:00:00",
+    "2025-03-28T10:00:00",
+    "28/03/2025 10:00",
+    "2025-03-28",
+    "",
+    None,
+]
 PERSONAL = [
     "ai@thu.example",
     "0312 000 111",
@@ -34,7 +60,15 @@ PERSONAL = [
     "192.0.2.7",
     "０３１２０００１１１",
 ]
-NOTES = [row[0] for row in LOOKUP_ROWS["outcome_map"]] + ["Chuyển tiếp", "che phi cao", "NA", 'a "b",\nc\\', " ", "", None]
+NOTES = [row[0] for row in LOOKUP_ROWS["outcome_map"]] + [
+    "Chuyển tiếp",
+    "che phi cao",
+    "NA",
+    'a "b",\nc\\',
+    " ",
+    "",
+    None,
+]
 
 
 class MessyTables:
@@ -83,7 +117,7 @@ class MessyTables:
         return FIRST_DAY + timedelta(seconds=self.random.randrange(0, DAYS * 86400, step_s))
 
     def _respelled(self, text: str | None) -> str | None:
-        return text and self.mostly(text, text.lower(), f" {text} ", unicodedata.normalize("NFD", text))
+        return text and self.mostly(text, text.lower(), f"\u00a0{text} ", unicodedata.normalize("NFD", text))
 
     def _extension(self) -> str | None:
         return self.mostly(self._respelled(self.hot(EXTENSIONS)), "EXT\t2", " ", "", None)
@@ -114,31 +148,48 @@ class MessyTables:
             "agent_raw": self._extension(),
             "queue": self.mostly(queue, "IB-CSKH", None),
             "project": self.mostly(project, "KS-HL", "ZZ", "", None),
-            "customer_id": self.mostly(self._respelled(f"KH{self.hot(list(range(10000, 10040)))}"), "KHỎ1", " ", "", None),
-            **{name: self.mostly(str(self.random.randrange(400)), *DURATIONS) for name in ("wait_s", "talk_s", "hold_s", "acw_s")},
+            "customer_id": self.mostly(
+                self._respelled(f"KH{self.hot(list(range(10000, 10040)))}"), "KHỎ1", " ", "", None
+            ),
+            **{
+                name: self.mostly(str(self.random.randrange(400)), *DURATIONS)
+                for name in ("wait_s", "talk_s", "hold_s", "acw_s")
+            },
             "status": self.mostly(status, "CONNECTED ", "BUSY", None),
             "note": self.mostly(self._respelled(self.pick(*NOTES)), self._text()),
             "parent_call_id": self.mostly(self.pick(None, "", " "), self._respelled(self._call_id())),
         }
 
     def _state(self, row_id: int) -> tuple[Any, ...]:
-        state = self.mostly(self.pick("LOGIN", "LOGOUT", "LOGOUT", "READY", "READY", "NOT_READY"), "NOT_READY", "ready", None)
+        state = self.mostly(
+            self.pick("LOGIN", "LOGOUT", "LOGOUT", "READY", "READY", "NOT_READY"), "NOT_READY", "ready", None
+        )
         reason = self.pick("Nghỉ giữa ca", "Việc riêng", "Việc riêng ", " ", None)
-        return row_id, self.pick(1, 2), self._extension(), self.mostly(self._time(1200), self._time(1), None), state, reason
+        return row_id, self.pick(1, 2), self._extension(), self.mostly(
+            self._time(1200), self._time(1), None
+        ), state, reason
 
     def _punch(self) -> tuple[Any, ...]:
         time = self._time(7200) + timedelta(seconds=self.pick(0, 0, 1, 299, 300, 598, 1800, 1860, 3600))
-        return self.mostly(self.hot(EMPLOYEES), "nv1", " ", None), self.mostly(time, time, None), self.mostly("MCC-01", "MCC-02", "X", None)
+        return self.mostly(self.hot(EMPLOYEES), "nv1", " ", None), self.mostly(time, time, None), self.mostly(
+            "MCC-01", "MCC-02", "X", None
+        )
 
     def _roster(self) -> list[tuple[Any, ...]]:
         days = [FIRST_DAY.date() + timedelta(days=offset) for offset in range(-1, DAYS + 1)]
-        return [(who, when, self.mostly(self.pick("DAY", "NIGHT", "LATE"), "OFF", "day", None)) for who in ["", *EMPLOYEES] for when in days]
+        return [
+            (who, when, self.mostly(self.pick("DAY", "NIGHT", "LATE"), "OFF", "day", None))
+            for who in ["", *EMPLOYEES]
+            for when in days
+        ]
 
     def _request(self) -> tuple[Any, ...]:
         kind = self.pick("OT", "OT", "OT", "PHEP_NGAY", "PHEP_NUA_NGAY_SANG", "PHEP_NUA_NGAY_CHIEU", None)
         hours = self.pick(*map(Decimal, ("0.4", "0.5", "1.9", "2.0", "-1.0")), None)
         approval = self.mostly(self.pick("Đã duyệt", "Chờ duyệt"), "Bác đơn", None)
-        return self.mostly(self.hot(EMPLOYEES), None), self.mostly(self._time(86400).date(), None), kind, hours, approval, self._text()
+        return self.mostly(self.hot(EMPLOYEES), None), self.mostly(
+            self._time(86400).date(), None
+        ), kind, hours, approval, self._text()
 
     def _employee(self, employee_id: str) -> dict[str, Any]:
         return {
@@ -150,9 +201,11 @@ class MessyTables:
             "project": self.mostly(self.pick("TS-BH", "CS-VT"), "KS-HL", None),
             "hire_date": self.pick(date(2022, 5, 9), date(2023, 12, 31), date(2024, 1, 1), date(2025, 3, 29), None),
             "contract": "Chính thức",
-            "phone": self.pick("0312 000 111", "12", " ", None),
+            "phone": self.pick("0312 000\u00a0111", "12", " ", None),
             "email": self.pick(PERSONAL[0], "", None),
-            "birth_date": self.pick("1990-02-28", " 1990/12/01", "02/13/1991", "13/02/1992", "1990-02-30", "1990-2-3", "?", None),
+            "birth_date": self.pick(
+                "1990-02-28", " 1990/12/01", "02/13/1991", "13/02/1992", "1990-02-30", "1990-2-3", "?", None
+            ),
             "address": "1 ngõ Sỡm",
             "citizen_no": self.pick("000123456789", "123456789", None),
             "backup_contact": self.pick(*PERSONAL[:2], None),

@@ -105,7 +105,9 @@ def call_log(spark: SparkSession, *changes: Mapping[str, Any]) -> DataFrame:
 
 
 def write_csv(
-    path: Path, records: Iterable[Mapping[str, Any]], columns: Sequence[str] = CALL_COLUMNS, encoding: str = "utf-8", **dialect: Any
+    path: Path, records: Iterable[
+        Mapping[str, Any]
+    ], columns: Sequence[str] = CALL_COLUMNS, encoding: str = "utf-8", **dialect: Any
 ) -> None:
     """Write a headed CSV file with Python's own writer."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -178,7 +180,9 @@ def assert_same_rows(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sq
     assert actual_types == expected_types
     columns = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in expected_types)
     unexpected, missing = (
-        connection.sql(f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right} ORDER BY ALL LIMIT 3").fetchall()
+        connection.sql(
+            f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right} ORDER BY ALL LIMIT 3"
+        ).fetchall()
         for left, right in (("actual", "expected"), ("expected", "actual"))
     )
     assert not unexpected and not missing, f"unexpected rows {unexpected}; missing rows {missing}"

@@ -84,7 +84,9 @@ def test_pay_adjustments(assessed):
 
 def test_double_punches_chain_across_midnight_and_break_at_exactly_five_minutes(spark):
     times = ["18 23:52:00", "18 23:56:59", "18 23:56:59", "19 00:01:58", "19 00:06:58"]
-    groups = collapse_double_punches(frame(spark, "clock_punches", [("a", at(time)) for time in times] + [(" ", at("18 08:00"))]))
+    groups = collapse_double_punches(
+        frame(spark, "clock_punches", [("a", at(time)) for time in times] + [(" ", at("18 08:00"))])
+    )
     assert values(groups) == [("a", at(times[0]), at(times[3]), 3), ("a", at(times[4]), at(times[4]), 1)]
 
 

@@ -29,8 +29,14 @@ def test_daily_output_counts_legs_for_time_but_not_for_volume(calls):
 def test_answer_rate_is_graded_from_its_edges(calls):
     lost = {**INBOUND_CALL, "status": "ABANDONED"}
     sites = {1: (9, 1), 2: (17, 3), 3: (16, 3)}
-    changes = [{**call, "site_id": site} for site, (ok, no) in sites.items() for call in [INBOUND_CALL] * ok + [lost] * no]
-    assert values(metrics.answer_rate(calls(*changes), ["site_id"]), "grade", order="site_id") == ["green", "yellow", "red"]
+    changes = [
+        {**call, "site_id": site} for site, (ok, no) in sites.items() for call in [INBOUND_CALL] * ok + [lost] * no
+    ]
+    assert values(metrics.answer_rate(calls(*changes), ["site_id"]), "grade", order="site_id") == [
+        "green",
+        "yellow",
+        "red",
+    ]
 
 
 def test_close_rate_leaves_out_silent_calls_and_is_null_without_contacts(calls):
@@ -41,7 +47,11 @@ def test_close_rate_leaves_out_silent_calls_and_is_null_without_contacts(calls):
 
 def test_a_projects_handle_time_is_not_a_mean_of_means(calls):
     times = metrics.average_handle_time(calls({}, {}, {}, {"agent_raw": "EXT2", "talk_s": "490"}))
-    assert values(times, "agent_code", "aht_s", "grade") == [("", 220, "green"), ("EXT1", 120, "red"), ("EXT2", 520, "red")]
+    assert values(times, "agent_code", "aht_s", "grade") == [
+        ("", 220, "green"),
+        ("EXT1", 120, "red"),
+        ("EXT2", 520, "red"),
+    ]
 
 
 def test_reconciliation_shows_gaps_on_both_sides(spark, calls):
@@ -60,7 +70,9 @@ def test_reconciliation_shows_gaps_on_both_sides(spark, calls):
 
 def test_only_strictly_later_calls_breach_or_follow_up(calls):
     later = {"started_raw": "2025-03-25 10:00:30"}
-    attempts = calls({"note": "xóa số"}, {"note": "gọi lại sau"}, {**later, "note": "gọi lại sau"}, {**later, "status": "BUSY"})
+    attempts = calls(
+        {"note": "xóa số"}, {"note": "gọi lại sau"}, {**later, "note": "gọi lại sau"}, {**later, "status": "BUSY"}
+    )
     assert values(customers.do_not_call_breaches(attempts)) == [("KH20001", at("18 10:00"), 2, 1, at("25 10:00:30"))]
     follow_ups = values(customers.callback_follow_ups(attempts), "row_id", "next_row_id", "delay_s", "next_outcome")
     assert follow_ups == [(2, 3, 7 * 86400 + 30, "Đặt lịch gọi"), (3, None, None, None)]
@@ -69,7 +81,10 @@ def test_only_strictly_later_calls_breach_or_follow_up(calls):
 def test_transfers_find_roots_orphans_and_cycles(spark):
     links = [("a", ""), ("b", " a "), ("c", "b"), ("d", "A"), ("e", "d"), ("f", "f"), ("g", "f"), ("a", "c")]
     raw = call_log(
-        spark, *[{"call_id": call, "parent_call_id": parent, "note": "x" if parent else "Chuyển tiếp "} for call, parent in links]
+        spark, *[
+            {"call_id": call, "parent_call_id": parent, "note": "x" if parent else "Chuyển tiếp "}
+            for call, parent in links
+        ]
     )
     assert values(transfers.transfer_chains(raw)) == [
         ("b", "root", "a", 1),

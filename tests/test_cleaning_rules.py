@@ -28,13 +28,13 @@ CASES = [
         {"started_raw": "2025-03-18T19:00:00Z\t"},
         {"call_date": day(19), "shift_date": day(18), "date_moved": True, "rule_tags": "QT-02;QT-07;QT-10"},
     ),
-    ({**INBOUND_CALL, "started_raw": " 2025-03-30 02:30:00"}, {"started_at": at("30 02:30"), "call_hour": 2}),
+    ({**INBOUND_CALL, "started_raw": "\u00a02025-03-30 02:30:00"}, {"started_at": at("30 02:30"), "call_hour": 2}),
     *[
         ({"started_raw": text}, BAD_TIME)
         for text in (None, "2025-02-29T10:00:00Z", "2025-03-18 10:00:60", "2025-03-18T10:00:00", "0000-01-01 10:00:00")
     ],
     ({"parent_call_id": " CG000001"}, {"is_transfer_leg": True, "aht_eligible": True, "rule_tags": "QT-03"}),
-    ({"parent_call_id": " "}, {"is_transfer_leg": False}),
+    ({"parent_call_id": "\u00a0"}, {"is_transfer_leg": False}),
     ({"talk_s": "0"}, {"rule_tags": "QT-04", "aht_eligible": False}),
     ({"talk_s": "0", "status": "NO_ANSWER", "note": None}, {"rule_tags": "", "outcome_l2": "Không ai nhấc"}),
     ({"talk_s": "-4"}, {"talk_s": 0, "rule_tags": "QT-05", "aht_eligible": False}),
@@ -53,7 +53,7 @@ CASES = [
     ({**INBOUND_CALL, "started_raw": "2025-03-19 06:00:00"}, {"shift_date": day(19), "rule_tags": ""}),
     ({**INBOUND_CALL, "started_raw": "2025-03-18 23:58:22"}, {"shift_date": day(18), "rule_tags": "QT-07"}),
     ({**INBOUND_CALL, "started_raw": "2025-03-18 23:58:21"}, {"rule_tags": ""}),
-    ({"agent_raw": "ext 2"}, {"agent_code": "EXT2", "employee_id": "NV2", "rule_tags": "QT-08:DINH_DANG"}),
+    ({"agent_raw": "ext\u00a02"}, {"agent_code": "EXT2", "employee_id": "NV2", "rule_tags": "QT-08:DINH_DANG"}),
     ({"agent_raw": "EXT3"}, {"employee_id": "NV3", "rule_tags": "QT-08:NOI_DE_XUAT"}),
     ({"agent_raw": "EXT4"}, {"employee_id": "", "rule_tags": "QT-08:NGOAI_DS"}),
     ({"agent_raw": "EXT9"}, {"aht_eligible": True, "rule_tags": f"QT-08:NGOAI_DS;{NO_RULE}ma_agent_la"}),
@@ -125,7 +125,9 @@ def test_lookups_whose_keys_repeat_after_normalizing_are_refused(spark):
     with pytest.raises(InputError, match="crosswalk.*EXT1"):
         agent_lookup(frame(spark, "agent_crosswalk", [("EXT1", "NV1"), ("ext 1", "NV2")]))
     with pytest.raises(InputError, match="outcome map"):
-        outcome_lookup(frame(spark, "outcome_map", [("rồi", "BUSY", "a"), (unicodedata.normalize("NFD", "rồi "), "BUSY ", "b")]))
+        outcome_lookup(
+            frame(spark, "outcome_map", [("rồi", "BUSY", "a"), (unicodedata.normalize("NFD", "rồi "), "BUSY ", "b")])
+        )
 
 
 def test_rules_come_from_settings(spark, lookups):

@@ -49,7 +49,9 @@ def test_unique_lookup_refuses_a_repeated_key(spark, size):
 def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, many_partitions):
     facts = spark.range(12_000).selectExpr("id", "IF(id < 8000, 0, id) AS key")
     with nothing_fits_a_broadcast(spark):
-        joined = Lookup.measured(spark.range(12_000).selectExpr("id AS key", "-id AS value"), ["key"]).attach(facts, "id")
+        joined = (
+            Lookup.measured(spark.range(12_000).selectExpr("id AS key", "-id AS value"), ["key"]).attach(facts, "id")
+        )
         rows_per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "value").collect())
     assert sum(rows_per_task.values()) == 12_000
     assert max(rows_per_task.values()) < 2000

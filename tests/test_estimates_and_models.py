@@ -78,8 +78,12 @@ def test_customer_reach_is_within_five_percent(results):
 
 
 def test_customer_reach_beyond_the_sketch_size_ignores_order_and_repeats(spark):
-    raw = spark.range(200_000).selectExpr("'P' AS project", "DATE '2025-03-17' + int(id % 3) AS file_date", "string(id) AS customer_id")
-    once, twice = (values(customer_reach(rows), "level", "bucket", "customers") for rows in (raw, raw.union(raw).repartition(7)))
+    raw = spark.range(200_000).selectExpr(
+        "'P' AS project", "DATE '2025-03-17' + int(id % 3) AS file_date", "string(id) AS customer_id"
+    )
+    once, twice = (
+        values(customer_reach(rows), "level", "bucket", "customers") for rows in (raw, raw.union(raw).repartition(7))
+    )
     assert once == twice
     assert once[-1][-1] == pytest.approx(200_000, rel=0.05)
 
@@ -127,7 +131,9 @@ def is_variant(note, label):
     """Whether the note starts with the label or is one typo away from it."""
     short, long = sorted((note, label), key=len)
     cuts = range(len(long)) if len(long) - len(short) < 2 else ()
-    return note.startswith(label) or any(short[:cut] == long[:cut] and long[cut + 1 :] in (short[cut:], short[cut + 1 :]) for cut in cuts)
+    return note.startswith(label) or any(
+        short[:cut] == long[:cut] and long[cut + 1 :] in (short[cut:], short[cut + 1 :]) for cut in cuts
+    )
 
 
 def test_suggested_codes_are_right_for_misspelled_and_extended_notes(results):
@@ -202,17 +208,32 @@ def test_pay_adjustments_add_up(results):
 def test_a_planted_shift_is_unusual_only_against_its_own_project(spark):
     draw = random.Random(6)
     shift = partial(dict, login_s=28000, presence_s=28800, ready_s=25000, personal_s=300, productive_s=18000)
-    rows = [shift(project=project, calls=usual + draw.randrange(8)) for project, usual in (("A", 60), ("B", 180)) for _ in range(40)]
-    rows += [shift(employee_id="hasty", project="A", calls=180), shift(employee_id="away", project="B", calls=183, personal_s=9000)]
+    rows = [
+        shift(project=project, calls=usual + draw.randrange(8))
+        for project, usual in (("A", 60), ("B", 180))
+        for _ in range(40)
+    ]
+    rows += [
+        shift(employee_id="hasty", project="A", calls=180),
+        shift(employee_id="away", project="B", calls=183, personal_s=9000),
+    ]
     rows += [shift(employee_id="alone", project="C", calls=999)]
-    schema = "employee_id string, shift_date date, team string, project string, calls int, " + ", ".join(f"{name} int" for name in shift())
+    schema = "employee_id string, shift_date date, team string, project string, calls int, " + ", ".join(
+        f"{name} int" for name in shift()
+    )
     unusual = score_shifts(frame(spark, schema, rows)).where("unusual")
     assert values(unusual, "employee_id", "feature") == [("away", "personal_pct"), ("hasty", "calls_per_login_hour")]
 
 
 def test_a_planted_proxy_is_suspected_but_a_car_pool_and_a_slow_starter_are_not(spark):
     # Employee -> site, second of the entry punch after 08:00, and minutes from then until the login.
-    people = {"absent": (1, 31, 90), "helper": (1, 25, 2), "pool 1": (1, 300, 2), "pool 2": (1, 305, 2), "slow": (2, 28, 90)}
+    people = {
+        "absent": (1, 31, 90),
+        "helper": (1, 25, 2),
+        "pool 1": (1, 300, 2),
+        "pool 2": (1, 305, 2),
+        "slow": (2, 28, 90),
+    }
     shifts = []
     for name, (_, second, minutes) in people.items():
         for entry in (at(f"{number} 08:00") + timedelta(seconds=second) for number in range(17, 21)):
@@ -223,4 +244,7 @@ def test_a_planted_proxy_is_suspected_but_a_car_pool_and_a_slow_starter_are_not(
         frame(spark, "clock_punches", [(name, entry, "MCC-01") for name, _, entry, _ in shifts]),
         frame(spark, "employee_id string, site_id int", [(name, site) for name, (site, *_) in people.items()]),
     )
-    assert values(found, "employee_id", "partner_id", "suspected") == [("absent", "helper", True), ("slow", None, False)]
+    assert values(found, "employee_id", "partner_id", "suspected") == [
+        ("absent", "helper", True),
+        ("slow", None, False),
+    ]

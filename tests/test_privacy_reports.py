@@ -51,7 +51,9 @@ def test_text_files_are_scrubbed_and_written_in_order(report, folder, output):
         path = PurePath(line["file_name"])
         if path.suffix.lower() in (".txt", ".log", ".md", ".json"):
             text, _ = scan(line["line_text"], names)
-            expected.append({"row_id": line["row_id"], "output_name": f"{path.stem}_anon{path.suffix}", "clean_text": text})
+            expected.append(
+                {"row_id": line["row_id"], "output_name": f"{path.stem}_anon{path.suffix}", "clean_text": text}
+            )
         else:
             skipped.add(path.name)
     assert bag(report("anonymize_text_files")) == bag(expected)
@@ -65,7 +67,9 @@ def test_text_files_are_scrubbed_and_written_in_order(report, folder, output):
 
 def test_scrubbed_documents(report, folder):
     scanned = {row["doc_id"]: scan(row["text"]) for row in read_rows(folder, "documents")}
-    expected = [{"doc_id": doc_id, "clean_text": text, "hits": hits.total()} for doc_id, (text, hits) in scanned.items()]
+    expected = [
+        {"doc_id": doc_id, "clean_text": text, "hits": hits.total()} for doc_id, (text, hits) in scanned.items()
+    ]
     assert bag(report("scrub_documents")) == bag(expected)
 
 

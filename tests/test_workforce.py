@@ -100,7 +100,9 @@ def test_group_rates_are_ratios_of_sums_over_shifts_with_known_presence(spark):
 
 
 def test_one_shift_never_offsets_anothers_wasted_time(spark):
-    shifts = [{"team": "T", "shift_date": day(23), "presence_s": 9000, "login_s": 9000 - gap} for gap in (901, 901, -5000)]
+    shifts = [
+        {"team": "T", "shift_date": day(23), "presence_s": 9000, "login_s": 9000 - gap} for gap in (901, 901, -5000)
+    ]
     wasted = kpis.wasted_hours(frame(spark, FACTS, shifts), hourly_cost=Decimal(9))
     assert values(wasted) == [("T", day(17), 3, 2, Decimal("0.01"), "green")]
 
@@ -123,7 +125,11 @@ def test_a_shared_band_edge_takes_the_better_color(spark, metric, project, grade
 
 def test_bands_come_from_settings(spark):
     bands = KpiBands.from_dict({"version": "v2", "bands": [{"metric": "m", "green": [2, None], "yellow": [1, None]}]})
-    assert values(spark.range(3).withColumn("grade", bands.grade("m", "id"))) == [(0, "red"), (1, "yellow"), (2, "green")]
+    assert values(spark.range(3).withColumn("grade", bands.grade("m", "id"))) == [
+        (0, "red"),
+        (1, "yellow"),
+        (2, "green"),
+    ]
     with pytest.raises(InputError):
         KpiBands.from_dict({"bands": []})
 

@@ -114,6 +114,8 @@ def _secret(spark: SparkSession, args: Arguments) -> str:
 
 
 def _show(run: CleaningRun) -> ExitCode:
+    if run.files.isEmpty():
+        raise InputError("there is no file to clean")
     cleaned = with_grand_total(run.files.where("balanced IS NOT NULL"))
     cleaned.orderBy(cleaned.batch != "TOTAL", "batch").show(SHOWN_ROWS, truncate=False)
     if run.exit_code != ExitCode.OK:

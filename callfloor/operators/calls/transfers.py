@@ -76,7 +76,7 @@ def call_links(calls: DataFrame) -> DataFrame:
     """The facts that pairing needs: site, id, start and the stripped parent id of a leg."""
     parent = F.when(F.col("is_transfer_leg"), strip("parent_call_id"))
     usable = calls.where(is_filled("call_id") & F.col("started_at").isNotNull())
-    return usable.select("site_id", "call_id", "started_at", parent.alias("parent_call_id"))
+    return usable.select("row_id", "site_id", "call_id", "started_at", parent.alias("parent_call_id"))
 
 
 def transfer_pairs(legs: DataFrame, parents: DataFrame, max_handover_s: int = MAX_HANDOVER_S) -> DataFrame:
@@ -86,16 +86,16 @@ def transfer_pairs(legs: DataFrame, parents: DataFrame, max_handover_s: int = MA
     """
     key = ["site_id", "parent_call_id", "bucket"]
     bucket = period_of("started_at", max_handover_s)
-    searching = materialize(legs.where("parent_call_id <> call_id").distinct()).select(
+    searching = materialize(legs.where("parent_call_id <> call_id").drop("row_id").distinct()).select(
         "site_id",
         "parent_call_id",
         F.explode(F.array(bucket, bucket - 1)).alias("bucket"),
         F.col("call_id").alias("leg_call_id"),
         F.col("started_at").alias("leg_started_at"),
     )
-    offered = parents.select("site_id", F.col("call_id").alias("parent_call_id"), bucket.alias("bucket"), "started_at")
+    offered = parents.withColumns({"parent_call_id": F.col("call_id"), "bucket": bucket})
     wanted = Lookup.measured(searching.select(*key).distinct(), key)
-    found = materialize(wanted.attach(offered, "started_at", how="left_semi").distinct())
+    found = materialize(wanted.attach(offered, "row_id", how="left_semi").select(*key, "started_at").distinct())
     return (
         Lookup.measured(found, key)
         .attach(searching, "leg_call_id", "leg_started_at", how="inner")

@@ -34,7 +34,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number for the next write, from 1."""
-        return max(self._folders(_CHANGES), default=0) + 1
+        return max(self._folders("*"), default=0) + 1
 
     def has_version(self, version: int) -> bool:
         """Whether that version has been written in full."""
@@ -57,8 +57,12 @@ class VersionedTable:
         return self._current(before).drop("_version")
 
     def compact(self) -> None:
-        """Write the current rows to one folder, from which reads then start. Older folders stay."""
-        self._write(_SNAPSHOT, (version := self.next_version()) - 1, self._current(version))
+        """Write the current rows to one folder, from which reads then start.
+
+        Folders with a lower version than that one stay, but are no longer needed.
+        """
+        upcoming = self.next_version()
+        self._write(_SNAPSHOT, upcoming - 1, self._current(before=upcoming))
 
     @property
     def _columns(self) -> list[str]:

@@ -119,7 +119,8 @@ class TransferPairs(StreamingJob):
         super().__init__(spark, folder)
         self.rules, self.max_handover_s = rules, max_handover_s
         self.ledger = self.table(
-            "calls", "site_id bigint, call_id string, started_at timestamp_ntz, parent_call_id string, day date"
+            "calls",
+            "row_id bigint, site_id bigint, call_id string, started_at timestamp_ntz, parent_call_id string, day date",
         )
         self.pairs = self.table("pairs", "site_id bigint, leg_call_id string, parent_call_id string, handover_s bigint")
 

@@ -1,7 +1,5 @@
 """Streaming jobs over agent states and clock punches: a live board, sessions and the timesheet."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from callfloor.operators.workforce.timesheet import build_timesheet, collapse_do
 from callfloor.settings import DEFAULT_ATTENDANCE, AttendancePolicy
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import SCHEMAS
-from callfloor.streaming.base import StreamingJob
+from callfloor.streaming.base import StreamingJob, day_range
 from callfloor.vocabulary import AGENT_STATES, LOGIN
 
 
@@ -98,10 +96,10 @@ class SessionRecorder(StreamingJob):
             .groupBy("agent_code", "first_new")
             .agg(F.coalesce(last_login, "first_new").alias("restart_at"))
         )
-        first_day = restarts.agg(date_of(F.min("restart_at"))).first()[0]
+        first_day, _ = day_range(restarts, "restart_at")
         return materialize(
             Lookup.measured(restarts, ["agent_code"])
-            .attach(earlier.where(F.col("day") >= F.lit(first_day)), "row_id", how="inner")
+            .attach(earlier.where(F.col("day") >= first_day), "row_id", how="inner")
             .where("changed_at >= restart_at")
             .select(*added.columns)
         )
@@ -131,20 +129,18 @@ class LiveTimesheet(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.ledger.write_once(batch, version)
-        first_day, last_day = added.agg(F.min("day"), F.max("day")).first()
-        if first_day is None:
-            return
         touched = Lookup.measured(added.select("employee_id").distinct(), ["employee_id"])
         punches = touched.attach(self.ledger.read(before=version + 1), "punched_at", how="left_semi")
         windows = touched.attach(self.windows, "shift_date", how="left_semi")
 
         # A shift lasts under two days. So unless a chain of double punches lasts longer than a day,
         # new punches affect only shifts within the margin, and those only need punches within two.
-        margin = timedelta(days=5, seconds=self.policy.reach_s)
-        nearby = punches.where(F.col("day").between(first_day - 2 * margin, last_day + 2 * margin))
+        margin = 5 + self.policy.reach_s // DAY_S
+        first_day, last_day = day_range(added, "day", margin)
+        nearby = punches.where(F.col("day").between(first_day - margin, last_day + margin))
         groups = materialize(collapse_double_punches(nearby, self.policy))
         if groups.where(seconds_between("first_at", "last_at") > DAY_S).isEmpty():
-            affected = F.col("shift_date").between(first_day - margin, last_day + margin)
+            affected = F.col("shift_date").between(first_day, last_day)
             shifts = build_timesheet(groups, windows, self.policy).where(affected)
         else:
             shifts = build_timesheet(collapse_double_punches(punches, self.policy), windows, self.policy)

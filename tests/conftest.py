@@ -14,9 +14,12 @@ from tests.support import LOOKUP_ROWS, frame, nothing_fits_a_broadcast
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone whose clocks change during the sample period."""
-    session = (
-        local_session_builder(cores=4, memory="4g").config("spark.sql.session.timeZone", "Europe/Berlin").getOrCreate()
-    )
+    settings = {
+        "spark.sql.session.timeZone": "Europe/Berlin",
+        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = local_session_builder(cores=4, memory="6g").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -38,6 +38,7 @@ def frequent_unmapped_notes(coded: DataFrame, min_share: float = 0.002) -> DataF
     that can be frequent, and only those are then counted.
     """
     pairs = materialize(unmapped_notes(coded).withColumn("pair", F.xxhash64("note", "status")))
+    # There are at most 2 / min_share candidates.
     candidates = pairs.stat.freqItems(["pair"], min_share / 2).select(F.explode("pair_freqItems").alias("pair"))
     return (
         pairs.join(F.broadcast(candidates), "pair", "left_semi")

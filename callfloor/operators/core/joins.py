@@ -38,8 +38,9 @@ def salts_seen() -> Column:
 
 def join_salted(facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join salted facts to rows aggregated from them, which must carry :func:`salts_seen`."""
-    salts = F.expr(f"explode(filter(sequence(0, {_SALT_COUNT - 1}), salt -> getbit({SALTS}, salt) = 1))")
-    return facts.join(per_key.withColumn(SALT, salts), [*keys, SALT], how).drop(SALT, SALTS)
+    every_salt = per_key.withColumn(SALT, F.expr(f"explode(sequence(0, {_SALT_COUNT - 1}))"))
+    per_salt = every_salt.where(f"getbit({SALTS}, {SALT}) = 1")
+    return facts.join(per_salt, [*keys, SALT], how).drop(SALT, SALTS)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ class Lookup:
         parked = {name: f"_outer{name}" for name in (SALT, SALTS)}
         facts = salted(facts.withColumnsRenamed(parked), *spread_by)
         if self.is_list:
-            wanted = self.rows.withColumn(SALTS, F.expr("~0L"))
+            # The hint keeps Spark from broadcasting all the copies because the compressed file looks small.
+            wanted = self.rows.withColumn(SALTS, F.expr("~0L")).hint("merge")
         else:
             wanted = facts.groupBy(*self.keys).agg(salts_seen()).join(self.rows, list(self.keys))
         return join_salted(facts, wanted, self.keys, how).withColumnsRenamed({new: old for old, new in parked.items()})

@@ -10,6 +10,7 @@ from callfloor.operators.calls.lookups import agent_lookup, normalize_crosswalk
 from callfloor.operators.calls.rules import resolve_agents
 from callfloor.operators.core.graphs import connected_components
 from callfloor.operators.core.joins import Lookup, join_salted, salted, salts_seen
+from callfloor.operators.core.parallelism import spread_out
 from callfloor.operators.workforce.states import state_events
 from callfloor.sources.scratch import materialize
 from callfloor.vocabulary import LOGIN
@@ -68,7 +69,7 @@ def propose_matches(
     covers = materialize(_covered_seconds(punches, materialize(candidates), lead_s))
     best = (
         Lookup.measured(covers, ["site_id", "period"])
-        .attach(logins, "agent_code", "login_s", how="inner")
+        .attach(spread_out(logins, "agent_code", "login_s"), "agent_code", "login_s", how="inner")
         .where("login_s >= covered_from OR login_s <= covered_until")
         .groupBy("agent_code", "employee_id")
         .agg(F.count("*").alias("support"))

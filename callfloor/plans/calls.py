@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callfloor.operators.calls import customers, deliveries, estimates, metrics, notes, transfers
 from callfloor.plans.dataset import Dataset
+from callfloor.vocabulary import SALES, SUPPORT
 
 REPORTING_PERIOD = (date(2025, 3, 17), date(2025, 4, 6))
 
@@ -23,14 +24,14 @@ def call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded share of support calls that were answered, per site and day of the call."""
-    rates = metrics.answer_rate(Dataset(spark, data_dir).kept_calls, ["site_id", "call_date"])
+    rates = metrics.answer_rate(Dataset(spark, data_dir).kept_calls_with(project=SUPPORT), ["site_id", "call_date"])
     return rates.where("call_date IS NOT NULL")
 
 
 def close_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded share of contacted customers who bought, per sales agent."""
     data = Dataset(spark, data_dir)
-    return metrics.close_rate(data.with_outcomes(metrics.sales_calls(data.kept_calls)), ["agent_code"])
+    return metrics.close_rate(data.with_outcomes(data.kept_calls_with(project=SALES)), ["agent_code"])
 
 
 def average_handle_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +79,13 @@ def late_call_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def do_not_call_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who asked not to be called, and how often they were dialed afterwards."""
     data = Dataset(spark, data_dir)
-    return customers.do_not_call_breaches(data.with_outcomes(customers.outbound_attempts(data.kept_calls)))
+    return customers.do_not_call_breaches(data.with_outcomes(data.attempts))
 
 
 def callback_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promised callback with the customer's next outbound call, its delay and its outcome."""
     data = Dataset(spark, data_dir)
-    return customers.callback_follow_ups(data.with_outcomes(customers.outbound_attempts(data.kept_calls)))
+    return customers.callback_follow_ups(data.with_outcomes(data.attempts))
 
 
 def check_transfer_parents(spark: SparkSession, data_dir: str) -> DataFrame:

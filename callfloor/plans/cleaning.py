@@ -15,6 +15,7 @@ from callfloor.operators.calls.validation import list_violations
 from callfloor.plans.dataset import Dataset
 from callfloor.sources.call_files import batch_of_day
 from callfloor.sources.scratch import materialize, scratch_folder
+from callfloor.vocabulary import OUTBOUND
 
 # Stuck lines, unconfirmed, unlisted and missing agents, and calls outside operating hours.
 REVIEW_TAGS = ("QT-06", "QT-08:NOI_DE_XUAT", "QT-08:NGOAI_DS", "QT-09:GAN_CO", "QT-10")
@@ -67,7 +68,7 @@ def code_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_hours_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbound calls made outside their project's hours or weekdays."""
     data = Dataset(spark, data_dir)
-    flagged = flag_out_of_hours(data.kept_calls, data.calendar).where("out_of_hours")
+    flagged = flag_out_of_hours(data.kept_calls_with(direction=OUTBOUND), data.calendar).where("out_of_hours")
     return flagged.select("row_id", "project", "agent_code", "started_at", "wrong_time", "wrong_weekday")
 
 

@@ -3,7 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callfloor.operators.calls.customers import outbound_attempts
 from callfloor.operators.calls.dedup import keep_first, mark_repeats
 from callfloor.operators.calls.lookups import (
     CleaningLookups,
@@ -30,6 +32,7 @@ from callfloor.operators.workforce.timesheet import build_timesheet, collapse_do
 from callfloor.settings import DEFAULT_ATTENDANCE, DEFAULT_RULES, AttendancePolicy, CleaningRules
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import read_table
+from callfloor.vocabulary import OUTBOUND
 
 
 class Dataset:
@@ -80,13 +83,25 @@ class Dataset:
     @cached_property
     def kept_calls(self) -> DataFrame:
         """The records that are not repeats, parsed."""
-        return parse_calls(keep_first(self["call_log"]), self.rules)
+        return self.kept_calls_with()
+
+    def kept_calls_with(self, **texts: str) -> DataFrame:
+        """Those of them with exactly these texts. Filtering before parsing lets the filter reach the scan."""
+        kept = keep_first(self["call_log"])
+        for column, text in texts.items():
+            kept = kept.where(F.col(column) == text)
+        return parse_calls(kept, self.rules)
 
     @cached_property
     def marked_calls(self) -> DataFrame:
         """Every delivered record, parsed, with the repeats marked."""
         return parse_calls(mark_repeats(self["call_log"]), self.rules)
 
+    @cached_property
+    def attempts(self) -> DataFrame:
+        """The original outbound calls with a readable start."""
+        return outbound_attempts(self.kept_calls_with(direction=OUTBOUND))
+
     def with_agents_and_hours(self, calls: DataFrame) -> DataFrame:
         """Parsed calls with their employee and whether they were made outside operating hours."""
         return flag_out_of_hours(resolve_agents(calls, self.agents), self.calendar)

@@ -4,11 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfloor.operators.calls.customers import outbound_attempts
 from callfloor.operators.models import contact_chance, forecast, outcome_codes, proxy_punching, unusual_shifts
 from callfloor.plans.dataset import Dataset
 from callfloor.sources.partitioned import in_ranges, replace_partitions
 from callfloor.sources.scratch import materialize, scratch_folder
+from callfloor.vocabulary import SUPPORT
 
 TRAINING_PERIOD = (date(2025, 3, 17), date(2025, 3, 30))
 
@@ -26,14 +26,14 @@ def forecast_inbound_volume(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD
 ) -> DataFrame:
     """Support calls per site and hour for the week after the training period, for drawing up the roster."""
-    return forecast.forecast_support_calls(Dataset(spark, data_dir).kept_calls, *period)
+    return forecast.forecast_support_calls(Dataset(spark, data_dir).kept_calls_with(project=SUPPORT), *period)
 
 
 def predict_contact_chance(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = TRAINING_PERIOD
 ) -> DataFrame:
     """The chance that each outbound attempt after the period connects, learned from all attempts up to its end."""
-    attempts = outbound_attempts(Dataset(spark, data_dir).kept_calls)
+    attempts = Dataset(spark, data_dir).attempts
     return contact_chance.predict_contact_chance(attempts, from_day=period[1] + timedelta(days=1))
 
 

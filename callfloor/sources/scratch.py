@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="callfloor-")
+        folder = make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", f"callfloor-{uuid.uuid4().hex}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

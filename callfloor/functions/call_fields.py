@@ -12,6 +12,7 @@ from callfloor.functions.text import nfc, or_empty, strip
 from callfloor.vocabulary import BLANK_NOTE
 
 _START_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)"
+_PLAIN = r"\d{1,9}+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # Fractions that a double would lose: a tenth significant digit, or an exponent of -100 or below.
@@ -33,7 +34,7 @@ def parse_start(text: ColumnLike) -> Column:
 
 def parse_number(text: ColumnLike) -> Column:
     """A decimal number of up to nine significant digits, however it is written: ``60``, ``-60.0`` or ``6e1``."""
-    return _if_valid(text, f"(?!{_TOO_FINE}){_DECIMAL}").try_cast("double")
+    return _if_valid(text, f"{_PLAIN}|(?!{_TOO_FINE}){_DECIMAL}").try_cast("double")
 
 
 def whole_seconds(number: ColumnLike) -> Column:
@@ -44,4 +45,4 @@ def whole_seconds(number: ColumnLike) -> Column:
 
 def normalize_note(note: ColumnLike) -> Column:
     """A typed note in the form used for lookups: composed, stripped, and empty if marked blank."""
-    return F.regexp_replace(strip(nfc(or_empty(note))), rf"\A\Q{BLANK_NOTE}\E\z", "")
+    return or_empty(F.nullif(strip(nfc(note)), F.lit(BLANK_NOTE)))

@@ -26,6 +26,7 @@ def local_session_builder(cores: int, memory: str = "8g") -> SparkSession.Builde
     """A builder for one machine, sized so that small inputs still use every core."""
     local_settings = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(cores),

@@ -17,7 +17,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.session.timeZone": "Europe/Berlin",
         # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session_builder(cores=4, memory="6g").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

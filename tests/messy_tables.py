@@ -165,15 +165,13 @@ class MessyTables:
             self.pick("LOGIN", "LOGOUT", "LOGOUT", "READY", "READY", "NOT_READY"), "NOT_READY", "ready", None
         )
         reason = self.pick("Nghỉ giữa ca", "Việc riêng", "Việc riêng ", " ", None)
-        return row_id, self.pick(1, 2), self._extension(), self.mostly(
-            self._time(1200), self._time(1), None
-        ), state, reason
+        site_id, extension = self.pick(1, 2), self._extension()
+        return row_id, site_id, extension, self.mostly(self._time(1200), self._time(1), None), state, reason
 
     def _punch(self) -> tuple[Any, ...]:
         time = self._time(7200) + timedelta(seconds=self.pick(0, 0, 1, 299, 300, 598, 1800, 1860, 3600))
-        return self.mostly(self.hot(EMPLOYEES), "nv1", " ", None), self.mostly(time, time, None), self.mostly(
-            "MCC-01", "MCC-02", "X", None
-        )
+        employee = self.mostly(self.hot(EMPLOYEES), "nv1", " ", None)
+        return employee, self.mostly(time, time, None), self.mostly("MCC-01", "MCC-02", "X", None)
 
     def _roster(self) -> list[tuple[Any, ...]]:
         days = [FIRST_DAY.date() + timedelta(days=offset) for offset in range(-1, DAYS + 1)]
@@ -187,9 +185,8 @@ class MessyTables:
         kind = self.pick("OT", "OT", "OT", "PHEP_NGAY", "PHEP_NUA_NGAY_SANG", "PHEP_NUA_NGAY_CHIEU", None)
         hours = self.pick(*map(Decimal, ("0.4", "0.5", "1.9", "2.0", "-1.0")), None)
         approval = self.mostly(self.pick("Đã duyệt", "Chờ duyệt"), "Bác đơn", None)
-        return self.mostly(self.hot(EMPLOYEES), None), self.mostly(
-            self._time(86400).date(), None
-        ), kind, hours, approval, self._text()
+        employee = self.mostly(self.hot(EMPLOYEES), None)
+        return employee, self.mostly(self._time(86400).date(), None), kind, hours, approval, self._text()
 
     def _employee(self, employee_id: str) -> dict[str, Any]:
         return {

@@ -20,7 +20,7 @@ NO_RULE = "CHUA-CO-QT:"
 BAD_TIME = {"started_at": None, "shift_date": None, "rule_tags": f"{NO_RULE}thoi_diem_sai_dinh_dang"}
 BAD_WAIT = {"wait_s": None, "aht_eligible": False, "rule_tags": f"{NO_RULE}thoi_luong_khong_phai_so_nguyen"}
 
-# What is changed in the plain call, and what its clean row must then say.
+# What is changed in the plain call, and what its clean row must then say. The faulty values are made up.
 CASES = [
     ({}, {"rule_tags": "", "aht_eligible": True, "employee_id": "NV1", "outcome_l1": "Liên hệ được"}),
     ({"started_raw": "2025-03-18T01:30:00Z"}, {"started_at": at("18 08:30"), "call_hour": 8, "rule_tags": "QT-02"}),

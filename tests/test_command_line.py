@@ -125,9 +125,8 @@ def test_load_a_table_and_save_a_report(spark, tmp_path, capsys):
     load = ["load", f"{tmp_path}/punches.csv", "--table", "clock_punches", "--tables", str(tmp_path)]
     assert [main(load), main(load)] == [ExitCode.OK, ExitCode.BAD_INPUT]
 
-    assert main(
-        ["report", "collapse_double_punches", "--tables", str(tmp_path), "--save", f"{tmp_path}/saved"]
-    ) == ExitCode.OK
+    report = ["report", "collapse_double_punches", "--tables", str(tmp_path), "--save", f"{tmp_path}/saved"]
+    assert main(report) == ExitCode.OK
     assert values(spark.read.parquet(f"{tmp_path}/saved")) == [("NV1", at("18 08:00"), at("18 08:01"), 2)]
     assert main(["report", "call_volume", "--tables", str(tmp_path)]) == ExitCode.BAD_INPUT
     assert "call_log.parquet" in capsys.readouterr().err

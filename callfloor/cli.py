@@ -173,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--aliases", required=True, help="private folder that keeps pseudonyms stable between runs")
 
     options = command(suggest_policy, files)
-    options.add_argument("--output", required=True, help="JSON file for the draft")
+    options.add_argument("--output", required=True, help="new JSON file for the draft")
     options.add_argument("--first-records", type=int, help="look at only this many records of each file")
 
     options = command(load, files)

@@ -1,4 +1,4 @@
-"""Employees compared with their targets and with each other, never across projects."""
+"""Employees and teams compared with their targets and with each other, never across projects."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,24 +25,24 @@ MIN_RANKED_SHIFTS = 8
 _SHARES_OF_TIME = (LOGIN_RATE, PRODUCTIVE_RATE, OCCUPANCY)
 
 
-def _employee_rates(facts: DataFrame, *rates: Rate) -> DataFrame:
+def _rates_by(facts: DataFrame, unit: str, *rates: Rate) -> DataFrame:
     return (
         facts.where(F.col("project").isin(SALES, SUPPORT))
-        .groupBy("employee_id", "project")
+        .groupBy(unit, "project")
         .agg(F.expr("count_if(presence_s > 0) AS shifts"), *[rate.aggregate().alias(rate.name) for rate in rates])
     )
 
 
-def grade_kpis(facts: DataFrame, bands: KpiBands = DEFAULT_BANDS) -> DataFrame:
-    """One graded row per employee and ``metric`` that has a value. All rates come from one aggregation."""
+def grade_kpis(facts: DataFrame, bands: KpiBands = DEFAULT_BANDS, unit: str = "employee_id") -> DataFrame:
+    """One graded row per employee or team and ``metric`` that has a value. All rates come from one aggregation."""
     rates = (CALLS_PER_HOUR, SUCCESSES_PER_HOUR, *_SHARES_OF_TIME, ADHERENCE)
     metrics = [rate.name for rate in rates]
     grade = F.coalesce(*[F.when(F.col("metric") == metric, bands.grade(metric, "kpi_value")) for metric in metrics])
     return (
-        _employee_rates(facts, *rates)
-        .unpivot(["employee_id", "project"], metrics, "metric", "kpi_value")
+        _rates_by(facts, unit, *rates)
+        .unpivot([unit, "project"], metrics, "metric", "kpi_value")
         .where("kpi_value IS NOT NULL")
-        .select("employee_id", "metric", "project", "kpi_value")
+        .select(unit, "metric", "project", "kpi_value")
         .withColumns({"grade": grade, "kpi_version": F.lit(bands.version)})
     )
 
@@ -66,7 +66,7 @@ def rank_agents(
         }
     )
     employees = (
-        _employee_rates(facts, CALLS_PER_HOUR, SUCCESSES_PER_HOUR, *_SHARES_OF_TIME)
+        _rates_by(facts, "employee_id", CALLS_PER_HOUR, SUCCESSES_PER_HOUR, *_SHARES_OF_TIME)
         .join(unconfirmed, "employee_id", "left")
         .join(first_punches, "employee_id", "left")
         .join(staff.select("employee_id", "hire_date"), "employee_id", "left")

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfloor.functions.clock import month_of
 from callfloor.jobs.monthly_close import close_months, read_closed_months
 from callfloor.operators.workforce import attendance, checks, payroll, shifts, timesheet
 from callfloor.operators.workforce.shifts import SHIFT
 from callfloor.plans.dataset import Dataset
 from callfloor.settings import DEFAULT_PAY, PayRates
-from callfloor.sources.partitioned import in_ranges, replace_partitions
+from callfloor.sources.reports import csv_writer, new_run_id
 from callfloor.sources.scratch import materialize, scratch_folder
 
 
@@ -24,12 +23,12 @@ def collapse_double_punches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_timesheet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Entry, exit and presence time of each shift. Punches that fit no shift are written out by month."""
-    data = Dataset(spark, data_dir)
-    strays = timesheet.unattached_punches(data.punch_groups, data.windows).withColumn("month", month_of("first_at"))
-    folder = output or scratch_folder(spark, "unattached-punches")
-    replace_partitions(in_ranges(materialize(strays), "month", ["employee_id", "first_at"]), folder, "month", "csv")
-    return data.timesheet.select(*SHIFT, "punch_groups", "entry_at", "exit_at", "presence_s", "punch_status")
+    """Entry, exit and presence time of each shift. Punches that fit no shift are written out as CSV."""
+    data, folder = Dataset(spark, data_dir), output or scratch_folder(spark, "unattached-punches")
+    groups = materialize(data.punch_groups)
+    csv_writer(timesheet.unattached_punches(groups, data.windows)).save(f"{folder}/{new_run_id()}")
+    sheet = timesheet.build_timesheet(groups, data.windows)
+    return sheet.select(*SHIFT, "punch_groups", "entry_at", "exit_at", "presence_s", "punch_status")
 
 
 def unattached_punches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callfloor.operators.models import contact_chance, forecast, outcome_codes, proxy_punching, unusual_shifts
 from callfloor.plans.dataset import Dataset
-from callfloor.sources.partitioned import in_ranges, replace_partitions
+from callfloor.sources.reports import csv_writer, new_run_id
 from callfloor.sources.scratch import materialize, scratch_folder
 from callfloor.vocabulary import SUPPORT
 
@@ -14,11 +14,11 @@ TRAINING_PERIOD = (date(2025, 3, 17), date(2025, 3, 30))
 
 
 def learn_outcome_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A likely code for each note that the outcome map misses, written out by status for a person to approve."""
+    """A likely code for each note that the outcome map misses, written out as CSV for a person to approve."""
     data = Dataset(spark, data_dir)
     suggestions = materialize(outcome_codes.suggest_outcome_codes(data.with_outcomes(data["call_log"]), data.outcomes))
     folder = output or scratch_folder(spark, "suggestions")
-    replace_partitions(in_ranges(suggestions, "status", ["note"]), folder, "status", "csv")
+    csv_writer(suggestions.orderBy(suggestions.call_rows.desc(), "note")).save(f"{folder}/{new_run_id()}")
     return suggestions
 
 

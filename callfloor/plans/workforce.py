@@ -79,6 +79,12 @@ def grade_kpis(spark: SparkSession, data_dir: str, bands: KpiBands = DEFAULT_BAN
     return scorecard.grade_kpis(data.with_schedule_overlap(data.shift_facts), bands)
 
 
+def grade_team_kpis(spark: SparkSession, data_dir: str, bands: KpiBands = DEFAULT_BANDS) -> DataFrame:
+    """The same scorecard for each team, from the team's sums rather than from its members' rates."""
+    data = Dataset(spark, data_dir)
+    return scorecard.grade_kpis(data.with_schedule_overlap(data.shift_facts), bands, unit="team")
+
+
 def rank_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees ranked within their project, leaving out those with doubtful data or few shifts."""
     data = Dataset(spark, data_dir)

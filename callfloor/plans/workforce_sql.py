@@ -100,22 +100,37 @@ SELECT team, date_trunc('week', shift_date)::DATE AS week_start, count(*) AS shi
     CASE WHEN wasted_s <= 7200 THEN 'green' WHEN wasted_s <= 18000 THEN 'yellow' ELSE 'red' END AS grade
 FROM attended WHERE presence_s IS NOT NULL AND login_s IS NOT NULL GROUP BY 1, 2"""
 
-GRADE_KPIS = f"""{_WITH_RATES},
+_WITH_BANDS = f"""{_WITH_RATES},
 bands (metric, projects, green_from, green_to, red_below, red_above) AS (
     VALUES ('calls_per_hour', ['TS-BH'], 21, 27, 18, NULL), ('calls_per_hour', ['CS-VT'], 6.5, NULL, 5.5, NULL),
         ('successes_per_hour', ['TS-BH'], 1.1, NULL, 0.8, NULL),
         ('login_rate', ['TS-BH', 'CS-VT'], 95, NULL, 90, NULL), ('adherence', ['TS-BH', 'CS-VT'], 95, NULL, 90, NULL),
         ('productive_rate', ['TS-BH'], 57, NULL, 50, NULL), ('productive_rate', ['CS-VT'], 60, NULL, 55, NULL),
         ('occupancy', ['TS-BH'], 60, 80, 55, 88), ('occupancy', ['CS-VT'], 75, 85, 65, 90)
-)
-SELECT employee_id, metric, project, kpi_value,
-    CASE WHEN metric NOT LIKE '%per_hour' AND kpi_value > 100 THEN 'check'
-        WHEN kpi_value BETWEEN green_from AND coalesce(green_to, kpi_value) THEN 'green'
-        WHEN kpi_value < red_below OR kpi_value > red_above THEN 'red' ELSE 'yellow' END AS grade,
-    'v1' AS kpi_version
+)"""
+
+_GRADE = """CASE WHEN metric NOT LIKE '%per_hour' AND kpi_value > 100 THEN 'check'
+    WHEN kpi_value BETWEEN green_from AND coalesce(green_to, kpi_value) THEN 'green'
+    WHEN kpi_value < red_below OR kpi_value > red_above THEN 'red' ELSE 'yellow' END"""
+
+GRADE_KPIS = f"""{_WITH_BANDS}
+SELECT employee_id, metric, project, kpi_value, {_GRADE} AS grade, 'v1' AS kpi_version
 FROM employee_rates JOIN staff USING (employee_id) JOIN bands b USING (metric)
 WHERE kpi_value IS NOT NULL AND list_contains(b.projects, project)"""
 
+GRADE_TEAM_KPIS = f"""{_WITH_BANDS},
+team_rates (team, metric, project, kpi_value) AS (
+    SELECT unit, 'calls_per_hour', project, calls_per_hour FROM call_rates WHERE level = 'team'
+    UNION ALL SELECT unit, 'successes_per_hour', project, successes_per_hour FROM sales_rates WHERE level = 'team'
+    UNION ALL SELECT unit, 'login_rate', project, login_pct FROM login_rates WHERE level = 'team'
+    UNION ALL SELECT unit, 'productive_rate', project, productive_pct FROM productive_rates WHERE level = 'team'
+    UNION ALL SELECT unit, 'occupancy', project, occupancy_pct FROM occupancies WHERE level = 'team'
+    UNION ALL SELECT coalesce(team, ''), 'adherence', project, 100 * sum(logged_in_s - personal_s) / sum(window_s)
+    FROM adherences JOIN staff USING (employee_id) GROUP BY 1, 3
+)
+SELECT team, metric, project, kpi_value, {_GRADE} AS grade, 'v1' AS kpi_version
+FROM team_rates JOIN bands b USING (metric) WHERE kpi_value IS NOT NULL AND list_contains(b.projects, project)"""
+
 RANK_AGENTS = f"""{_WITH_RATES},
 employees AS (
     SELECT e.employee_id, e.project, shifts, kpi_value AS score,

@@ -76,8 +76,10 @@ def read_json(spark: SparkSession, path: str, key_aliases: Mapping[str, str] | N
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document as one file that a person can read and edit."""
+    """Write a small JSON document as a new file that a person can read and edit."""
     filesystem, hadoop_path = _resolve(spark, path)
+    if filesystem.exists(hadoop_path):
+        raise InputError(f"{path} exists already")
     if filesystem.getUri().getScheme() == "file":
         # The usual local file system keeps a checksum, and would refuse the file after an edit.
         filesystem = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(filesystem.getConf()).getRaw()

@@ -59,9 +59,10 @@ def test_anonymize_keeps_joins_and_aliases_and_leaks_nothing(spark, tmp_path, ex
     ]
     assert read_copy(tmp_path / "out", "ca trực_anon.log") == ["Agent_001 [IP]\r\n\r\nxong\r\n"]
 
-    summary = json.loads((tmp_path / "out" / "anon_report.json").read_text())
+    (report,) = (tmp_path / "out" / "reports").iterdir()
+    summary = json.loads((report / "summary.json").read_text())
     assert summary["replacements"] == {"NAME": 2, "EMAIL": 0, "CCCD": 0, "CARD": 0, "PHONE": 1, "IP": 1}
-    parts = (tmp_path / "out" / summary["files"]).glob("part-*")
+    parts = report.glob("files/part-*")
     entries = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert {entry["file_name"]: entry.get("skipped", entry.get("total_rows")) for entry in entries} == {
         "a.v1.CSV": 2,
@@ -99,20 +100,20 @@ def test_suggest_policy_writes_a_draft_from_all_or_the_first_records(spark, tmp_
     (tmp_path / "a.csv").write_text("so_user_id,ghi_chu\n1,x\n2,x\n3,ai@thu.example\n")
     (tmp_path / "b.csv").write_text("sdt\n")
     drafts = []
-    for options in ([], ["--first-records", "2"]):
-        assert (
-            main(["suggest-policy", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/draft.json", *options]) == ExitCode.OK
-        )
-        drafts.append(Policy.from_dict(json.loads((tmp_path / "draft.json").read_text())).to_dict()["columns"])
+    for name, options in (("all.json", []), ("first.json", ["--first-records", "2"])):
+        assert main(["suggest-policy", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/{name}", *options]) == ExitCode.OK
+        drafts.append(Policy.from_dict(json.loads((tmp_path / name).read_text())).to_dict()["columns"])
     by_name = {"so_user_id": {"method": "token", "prefix": "USERID"}, "sdt": {"method": "mask", "keep_last": 3}}
     assert drafts == [{**by_name, "ghi_chu": {"method": "scan"}}, by_name]
 
 
-def test_an_edited_draft_can_be_used(spark, tmp_path, monkeypatch):
+def test_an_edited_draft_is_kept_and_can_be_used(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text("sdt\n0312000111\n")
     draft = tmp_path / "draft.json"
-    assert main(["suggest-policy", f"{tmp_path}/a.csv", "--output", str(draft)]) == ExitCode.OK
+    suggest = ["suggest-policy", f"{tmp_path}/a.csv", "--output", str(draft)]
+    assert main(suggest) == ExitCode.OK
     draft.write_text(draft.read_text().replace('"keep_last": 3', '"keep_last": 1'))
+    assert main(suggest) == ExitCode.BAD_INPUT
     monkeypatch.setenv(SECRET_VARIABLE, SECRET)
     assert anonymize(tmp_path, tmp_path / "a.csv", policy=draft) == ExitCode.OK
     assert copied_table(tmp_path, "a_anon.csv") == [["sdt"], ["*********1"]]

@@ -38,7 +38,8 @@ def mark_repeats(raw: DataFrame, lineage: Lineage = TABLE_LINEAGE) -> DataFrame:
     survive the aggregation, so the side that is joined back is a small part of the log, and many
     copies of one call are spread by salt instead of being sorted in one task.
     """
-    key = [*lineage.file, "call_id"]
+    # A sort compares the first key cheaply, so the most selective one leads.
+    key = ["call_id", *lineage.file]
     records = salted(raw, lineage.position)
     repeated_ids = (
         records.where("call_id <> ''")

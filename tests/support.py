@@ -151,7 +151,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
 
 def nothing_fits_a_broadcast(spark: SparkSession) -> AbstractContextManager[None]:
     """Make every join take the path that it would take on large data."""
-    return session_settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    return session_settings(spark, dict.fromkeys([BROADCAST_SETTING, *limits], -1))
 
 
 def run_reports(

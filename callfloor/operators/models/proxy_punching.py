@@ -61,13 +61,15 @@ def detect_proxy_punching(
     away_s: int = 1800,
     min_repeats: int = 3,
     min_share: float = 0.5,
+    habit_share: float = 0.4,
 ) -> DataFrame:
     """One row per employee with ``unbacked_punches``, naming the colleague most often next to them.
 
     ``shifts`` is a timesheet with sessions. An entry or exit is unbacked if the shift has no login, or
     if the first login comes ``away_s`` after the entry or the last logout that long before the exit.
     ``suspected`` means that one colleague was next to at least ``min_repeats`` of those punches and
-    to at least ``min_share`` of them.
+    to at least ``min_share`` of them. ``habitual`` is the weaker lead that there are that many, making up
+    ``habit_share`` of the person's punches, whoever was nearby.
     """
     absent = F.col("sessions") == 0
     sides = {"entry_at": ("entry_at", "first_login_at"), "exit_at": ("last_logout_at", "exit_at")}
@@ -75,9 +77,9 @@ def detect_proxy_punching(
         F.struct(F.col(side).alias("punched_at"), (absent | holds(seconds_between(*gap) >= away_s)).alias("unbacked"))
         for side, gap in sides.items()
     ]
-    judged = materialize(shifts.select("employee_id", F.inline(F.array(*edges))).where("punched_at IS NOT NULL"))
+    rated = materialize(shifts.select("employee_id", F.inline(F.array(*edges))).where("punched_at IS NOT NULL"))
     closest = (
-        judged.join(back_to_back_punches(punches, sites, within_s), ["employee_id", "punched_at"])
+        rated.join(back_to_back_punches(punches, sites, within_s), ["employee_id", "punched_at"])
         .groupBy("employee_id", "partner_id")
         .agg(F.count_if("unbacked").alias("unbacked_together"), F.count("*").alias("punches_together"))
         .where("unbacked_together > 0")
@@ -85,12 +87,14 @@ def detect_proxy_punching(
         .agg(F.max(F.struct("unbacked_together", "punches_together", "partner_id")).alias("closest"))
         .select("employee_id", "closest.partner_id", "closest.punches_together", "closest.unbacked_together")
     )
+    unbacked = F.col("unbacked_punches")
     return (
-        judged.groupBy("employee_id")
+        rated.groupBy("employee_id")
         .agg(F.count("*").alias("punches"), F.count_if("unbacked").alias("unbacked_punches"))
         .where("unbacked_punches > 0")
         .join(closest, "employee_id", "left")
         .fillna(0, subset=["punches_together", "unbacked_together"])
         .withColumn("partner_share", ratio("unbacked_together", "unbacked_punches"))
         .withColumn("suspected", (F.col("unbacked_together") >= min_repeats) & (F.col("partner_share") >= min_share))
+        .withColumn("habitual", (unbacked >= min_repeats) & (ratio(unbacked, "punches") >= habit_share))
     )

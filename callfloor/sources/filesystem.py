@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -90,11 +91,18 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that did not exist before and that goes away when the application ends."""
-    filesystem, hadoop_path = _resolve(spark, f"{parent}/{name}")
-    if filesystem.exists(hadoop_path):
-        raise FileExistsError(hadoop_path.toString())
-    filesystem.mkdirs(hadoop_path)
-    filesystem.deleteOnExit(hadoop_path)
-    return filesystem.makeQualified(hadoop_path).toString()
+class TemporaryFolder:
+    """A newly made folder. It goes away at the end of a ``with`` block, or else with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self._filesystem, self._folder = _resolve(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._folder)
+        self._filesystem.deleteOnExit(self._folder)
+        self.path: str = self._filesystem.makeQualified(self._folder).toString()
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._filesystem.cancelDeleteOnExit(self._folder)
+        self._filesystem.delete(self._folder, True)

@@ -1,12 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callfloor.errors import InputError
-from callfloor.sources.filesystem import escape_glob, make_temporary_folder
+from callfloor.sources.filesystem import TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = make_temporary_folder(spark, f"file:{tempfile.gettempdir()}", f"callfloor-{uuid.uuid4().hex}")
+        folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "callfloor").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for output that is needed only while the application runs."""
-    return make_temporary_folder(spark, shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,6 +43,17 @@ def stage_table(rows: DataFrame) -> DataFrame:
     columns, and the state of a loop. A checkpoint inherits its plan's size estimate, which a loop of
     joins squares on every pass, while a table starts again from its real size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage_table` for the length of a block, so that a long-running stream does not pile up tables."""
+    with TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "staged") as folder:
+        yield _through_parquet(rows, folder)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

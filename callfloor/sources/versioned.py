@@ -32,6 +32,10 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return bool(self._folders("*"))
+
     def next_version(self) -> int:
         """The number for the next write, from 1."""
         return max(self._folders("*"), default=0) + 1

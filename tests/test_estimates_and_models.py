@@ -244,7 +244,7 @@ def test_a_planted_proxy_is_suspected_but_a_car_pool_and_a_slow_starter_are_not(
         frame(spark, "clock_punches", [(name, entry, "MCC-01") for name, _, entry, _ in shifts]),
         frame(spark, "employee_id string, site_id int", [(name, site) for name, (site, *_) in people.items()]),
     )
-    assert values(found, "employee_id", "partner_id", "suspected") == [
-        ("absent", "helper", True),
-        ("slow", None, False),
+    assert values(found, "employee_id", "partner_id", "suspected", "habitual") == [
+        ("absent", "helper", True, True),
+        ("slow", None, False, True),
     ]

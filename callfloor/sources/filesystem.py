@@ -78,6 +78,11 @@ def read_json(spark: SparkSession, path: str, key_aliases: Mapping[str, str] | N
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document as a new file that a person can read and edit."""
+    write_bytes(spark, path, (json.dumps(content, ensure_ascii=False, indent=2) + "\n").encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     filesystem, hadoop_path = _resolve(spark, path)
     if filesystem.exists(hadoop_path):
         raise InputError(f"{path} exists already")
@@ -86,7 +91,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         filesystem = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(filesystem.getConf()).getRaw()
     stream = filesystem.create(hadoop_path)
     try:
-        stream.write((json.dumps(content, ensure_ascii=False, indent=2) + "\n").encode())
+        stream.write(content)
     finally:
         stream.close()
 

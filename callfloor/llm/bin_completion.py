@@ -5,6 +5,7 @@ Items of one size are interchangeable, so bins are lists of sizes, and sets of s
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 
@@ -16,7 +17,7 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     rooms = 0
     for size in sorted(sizes, reverse=True):
         if sufficient := rooms >> size:
-            room = size + (sufficient & -sufficient).bit_length() - 1
+            room = size + _lowest_member(sufficient)
             chosen = bins_with_room[room].pop()
             if not bins_with_room[room]:
                 rooms ^= 1 << room
@@ -37,6 +38,10 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[l
     return _Search(sizes, capacity, max_steps).run()
 
 
+def _lowest_member(sizes: int) -> int:
+    return (sizes & -sizes).bit_length() - 1
+
+
 class _Search:
     """Depth-first branch and bound, in which each level fills the bin of the largest item left.
 
@@ -85,20 +90,32 @@ class _Search:
         self._restock(largest, 1)
 
     def _subsets(self, total: int, max_size: int) -> Iterator[list[int]]:
-        """Every choice from the stock that adds up to ``total``, large items first."""
+        """Every choice from the stock that adds up to ``total``, those of few items first."""
         self._steps_left -= 1
-        if total == 0:
-            yield []
-        choices = self._in_stock & ((2 << min(total, max_size)) - 1)
+        for count in range(ceil(total / max_size), total // self._smallest() + 1):
+            if self._steps_left > 0:
+                yield from self._subsets_of(count, total, max_size)
+
+    def _subsets_of(self, count: int, total: int, max_size: int) -> Iterator[list[int]]:
+        """Those of ``count`` items. Even ones come first, which saves the small items for closing later gaps."""
+        self._steps_left -= 1
+        if count == 0:
+            yield from [[]] * (total == 0)
+            return
+        low, high = max(ceil(total / count), 1), max(min(max_size, total - (count - 1) * self._smallest()), 0)
+        choices = (self._in_stock & ((2 << high) - 1)) >> low << low
         while choices and self._steps_left > 0:
-            size = choices.bit_length() - 1
+            size = _lowest_member(choices)
             choices ^= 1 << size
-            for copies in range(min(self._stock[size], total // size), 0, -1):
+            for copies in range(max(total - count * (size - 1), 1), min(self._stock[size], total // size) + 1):
                 self._restock(size, -copies)
-                for smaller in self._subsets(total - size * copies, size - 1):
+                for smaller in self._subsets_of(count - copies, total - size * copies, size - 1):
                     yield [size] * copies + smaller
                 self._restock(size, copies)
 
+    def _smallest(self) -> int:
+        return _lowest_member(self._in_stock | 2 << self._capacity)
+
     def _is_dominated(self, companions: list[int], spare: int) -> bool:
         """Whether an item in stock could be added, or replace one smaller item or several that are no larger."""
         subset_sums, sums_of_several = 1, 0

@@ -1,5 +1,6 @@
 """Choosing documents that resemble a target corpus by importance resampling (Xie et al., NeurIPS 2023)."""
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import inf, log
@@ -20,14 +21,9 @@ from callfloor.sources.scratch import stage_table
 # Log ratios are whole multiples of this, so that a text's sum is exactly the same in any batch.
 _LOG_UNIT = 2.0**-20
 
-_LOWER, _UPPER, _DIGIT = b"aA0"
-_BYTE_CLASS = np.array(
-    [
-        _LOWER if byte > 127 or chr(byte).islower() else _UPPER if chr(byte).isupper() else byte
-        for byte in bytes(range(256)).translate(bytes.maketrans(b"123456789", bytes([_DIGIT]) * 9))
-    ],
-    np.int64,
-)
+# What each byte stands for in a word's shape. Bytes beyond ASCII count as lower-case letters.
+_ALIKE = (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256))
+_BYTE_CLASS = np.array(list(bytes.maketrans(_ALIKE, b"A" * 26 + b"0" * 10 + b"a" * (26 + 128))))
 
 
 @dataclass(frozen=True)
@@ -64,9 +60,11 @@ def resample(
     """Draw ``size`` documents without replacement, in proportion to their importance weights.
 
     Adds ``log_weight``, ``sampling_key`` (that plus Gumbel noise) and ``selected`` (among the ``size``
-    highest keys). By default as many are drawn as there are documents whose perplexity under the target
-    model is at most ``max_perplexity_ratio`` times that under the raw model, so a clean corpus stays whole.
-    Only the keys are sorted; the documents are scored a second time instead of being shuffled.
+    highest keys). Only the keys are sorted; the documents are scored a second time instead of being shuffled.
+
+    Without a ``size``, this is a filter: each n-gram's ratio is multiplied by ``max_perplexity_ratio``, and as
+    many documents are drawn as then have a weight of 1 or more. So a clean corpus stays whole, and the slight
+    deviations of a long text do not add up to the weight of junk.
 
     A null or wordless text has weight 0 and no key, and is never selected. Long texts count in full. The
     noise comes from ``doc_id`` and ``text``, so null ids need no care, and repeated rows tie; all rows that
@@ -74,17 +72,18 @@ def resample(
     table stays empty.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
+    allowance = log(max_perplexity_ratio) if size is None else 0.0
+    merit = F.when(F.col("ngrams") > 0, F.col("log_weight") + allowance * F.col("ngrams"))
     scored = (
         set_aside(docs, score=model.weigh("text"), noise=-F.log(-F.log(draw)))
         .select("original", "score.*", "noise")
-        .withColumn("sampling_key", F.expr("IF(ngrams > 0, log_weight + noise, NULL)"))
+        .withColumn("sampling_key", merit + F.col("noise"))
     )
-    resembles_target = F.col("log_weight") >= -log(max_perplexity_ratio) * F.col("ngrams")
-    keys = stage_table(scored.select("sampling_key", resembles_target.alias("resembles_target"))).dropna()
+    keys = stage_table(scored.select("sampling_key", merit.alias("merit"))).dropna()
     if size is None:
-        size = keys.where("resembles_target").count()
-    drawn = count_before(keys.select("sampling_key"), [], [F.desc("sampling_key")], "higher").where(F.col("higher") < size)
-    lowest_key = drawn.agg(F.coalesce(F.min("sampling_key"), F.lit(inf))).first()[0]
+        size = keys.where("merit >= 0").count()
+    ranked = count_before(keys.select("sampling_key"), [], [F.desc("sampling_key")], "higher")
+    lowest_key = ranked.where(F.col("higher") < size).agg(F.coalesce(F.min("sampling_key"), F.lit(inf))).first()[0]
     marked = scored.withColumn("selected", holds(F.col("sampling_key") >= lowest_key))
     return bring_back(marked, "log_weight", "sampling_key", "selected")
 

@@ -38,12 +38,13 @@ class WeightedSampler:
         return map_texts(text, self._fingerprints, "string")
 
     def signature(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """One 16-bit hash of the winning term and its weight level per sample, for distinct terms of positive weight."""
+        """Per sample, a 16-bit hash of the winning term and its weight level. Weights must be positive."""
         steps, log_costs, shifts = _variates(self.seed, self.samples)
         every_sample, place = np.arange(self.samples), (1 << _POOL_BITS) - 1
         lowest, winners = np.full(self.samples, np.inf, np.float32), np.zeros(self.samples, np.uint64)
         for start in range(0, len(terms), _TERMS_AT_ONCE):
-            some, log_weights = terms[start:][:_TERMS_AT_ONCE], np.log(weights[start:][:_TERMS_AT_ONCE], dtype=np.float32)
+            part = slice(start, start + _TERMS_AT_ONCE)
+            some, log_weights = terms[part], np.log(weights[part], dtype=np.float32)
             step, shift = steps[some & place], shifts[(some >> _POOL_BITS) & place]
             level = np.floor(log_weights[:, None] / step + shift)
             score = log_costs[(some >> 2 * _POOL_BITS) & place] - step * (level - shift + 1)

@@ -60,7 +60,8 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
 
 def host_of(url: ColumnLike) -> Column:
     """The host name of a URL in lower case, or null."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)", 1)), F.lit(""))
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)", 1)
+    return F.nullif(F.lower(host), F.lit(""))
 
 
 @dataclass
@@ -95,7 +96,8 @@ class _Template:
 
 def _article(tokens: list[Token], template: _Template) -> list[str]:
     blocks = [token for token in tokens if token.text]
-    amounts = {token.role: _Amounts(repeats=token.role.count > 1) for token in tokens if token.token == token.role.token}
+    roles = dict.fromkeys(token.role for token in tokens)
+    amounts = {role: _Amounts(repeats=role.count > 1) for role in roles}
     for block in blocks:
         amounts[block.role].prose += block.prose
         amounts[block.role].linked += block.linked
@@ -104,7 +106,7 @@ def _article(tokens: list[Token], template: _Template) -> list[str]:
     furniture = _furniture(amounts)
     region = _region(amounts, furniture, Counter(block.role for block in blocks))
     inside = {region}
-    for role, amount in amounts.items():
+    for role in amounts:
         if role.parent in inside and role not in furniture:
             inside.add(role)
     inside = {role for role in inside if role.tag == "h1" or not _is_menu(amounts[role])}
@@ -155,7 +157,8 @@ def _region(amounts: dict[Role, _Amounts], furniture: set[Role], blocks: Counter
     sizes = _subtree_totals({role: blocks[role] for role in amounts})
     region = root = next(iter(amounts))
     for role, amount in amounts.items():
-        is_container = role.tag not in TEXT_TAGS and (role.is_named or role.tag in ("article", "main") or sizes[role] > 1)
+        is_distinct = role.is_named or role.tag in ("article", "main") or sizes[role] > 1
+        is_container = is_distinct and role.tag not in TEXT_TAGS
         if is_container and not amount.repeats and expected[role] >= _REGION_SHARE * expected[root] > 0:
             region = role
             if role.tag == "article":

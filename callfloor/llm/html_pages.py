@@ -8,9 +8,12 @@ from html.parser import HTMLParser
 import xxhash
 
 # Block elements that are parts of a running text, and those that lay out a page.
-TEXT_TAGS = frozenset("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split())
+TEXT_TAGS = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split()
+)
 _LAYOUT_TAGS = frozenset(
-    "article aside center details dialog div fieldset footer form header hgroup main menu nav section table td th tr".split()
+    "article aside center details dialog div fieldset footer form header hgroup main menu nav section "
+    "table td th tr".split()
 )
 # Elements whose content is not read as text, and those that have no content.
 _UNREAD_TAGS = frozenset(
@@ -18,7 +21,14 @@ _UNREAD_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # The tags, and the words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -138,7 +148,7 @@ class _PageReader(HTMLParser):
         return open_tag == "p" or open_tag in _ENDED_BY.get(start_tag, ())
 
     def _role_of(self, tag: str, attributes: dict[str, str]) -> Role:
-        """Siblings are told apart by their first class or id without digits, or if they lay out the page, by position."""
+        """Siblings differ by their first class or id without digits; unnamed layout elements by position."""
         parent = self._open[-1]
         labels = [label for key in ("class", "id", "role") for label in attributes.get(key, "").split()]
         name = re.sub(r"\d", "", labels[0]) if labels else ""

@@ -13,8 +13,11 @@ from callfloor.operators.core.joins import Lookup
 from callfloor.sources.scratch import stage_table
 
 _CLASS = ["host", "support", "total", "vector"]
+_CUT = pa.struct({"host": pa.string(), "token": pa.int64()})
 _TOKENS = pa.list_(
-    pa.struct({"token": pa.int64(), "element": pa.int64(), "is_first": pa.bool_(), "prose": pa.int32(), "linked": pa.int32()})
+    pa.struct(
+        {"token": pa.int64(), "element": pa.int64(), "is_first": pa.bool_(), "prose": pa.int32(), "linked": pa.int32()}
+    )
 )
 
 
@@ -46,7 +49,8 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     classes = stage_table(_equivalence_classes(sequences, settings))
     part = F.count("is_cut").over(Window.partitionBy(*_CLASS).orderBy("position", "token"))
     has_tag = F.bool_or(F.col("element").isNull()).over(Window.partitionBy(*_CLASS, "part"))
-    is_widespread = F.col("support") >= F.greatest(F.lit(settings.min_text_pages), settings.min_text_share * F.col("pages"))
+    enough_pages = F.greatest(F.lit(settings.min_text_pages), settings.min_text_share * F.col("pages"))
+    is_widespread = F.col("support") >= enough_pages
     return (
         classes.join(_cuts(sequences, classes), ["host", "token"], "left")
         .withColumn("part", part)
@@ -121,16 +125,16 @@ def _cuts(sequences: DataFrame, classes: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = {
-                (host.as_py(), token)
-                for host, tokens, host_classes in zip(*batch.columns)
-                for token in invalid_joints(tokens.values.to_numpy().tolist(), [members.values.to_numpy().tolist() for members in host_classes])
-            }
-            yield pa.RecordBatch.from_struct_array(pa.array(cuts, pa.struct({"host": pa.string(), "token": pa.int64()})))
+            cuts = set()
+            for host, tokens, host_classes in zip(*batch.columns):
+                members = [each.tolist() for each in host_classes.values.to_numpy(zero_copy_only=False)]
+                cuts.update((host.as_py(), cut) for cut in invalid_joints(tokens.values.to_numpy().tolist(), members))
+            yield pa.RecordBatch.from_struct_array(pa.array(cuts, _CUT))
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
     ordered = classes.groupBy(*_CLASS).agg(in_order.alias("members"))
     per_host = stage_table(ordered.groupBy("host").agg(F.collect_list("members").alias("classes")))
-    paired = Lookup.measured(per_host, ["host"]).attach(sequences.select("host", "page", "tokens.token"), "page", how="inner")
+    tokens = sequences.select("host", "page", "tokens.token")
+    paired = Lookup.measured(per_host, ["host"]).attach(tokens, "page", how="inner")
     cuts = paired.select("host", "token", "classes").mapInArrow(check, "host string, token long")
     return cuts.distinct().withColumn("is_cut", F.lit(True))

@@ -139,7 +139,8 @@ def _first_left_out(docs: DataFrame) -> DataFrame:
         .where("n_tokens > room")
     )
     ending = Lookup.measured(slices.where("room >= 0").select("path", "slice", "room"), ["path", "slice"])
-    tied = ending.attach(docs, "identity", how="inner").groupBy("path", "room", "place").sum("n_tokens")
-    within = total_before(stage_table(tied.toDF("path", "room", "place", "size")), ["path"], ["place"], "size", "before")
-    beyond = within.where("2 * before + size > 2 * room").unionByName(slices.where("room < 0"), allowMissingColumns=True)
-    return beyond.groupBy("path").agg(F.min("place").alias("first_left_out"))
+    tied = ending.attach(docs, "identity", how="inner").groupBy("path", "room", "place")
+    within = total_before(stage_table(tied.agg(F.sum("n_tokens").alias("size"))), ["path"], ["place"], "size", "before")
+    beyond = within.where("2 * before + size > 2 * room").select("path", "place")
+    later = slices.where("room < 0").select("path", "place")
+    return beyond.union(later).groupBy("path").agg(F.min("place").alias("first_left_out"))

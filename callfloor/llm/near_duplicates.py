@@ -128,7 +128,8 @@ def _shared_buckets(sketches: DataFrame, settings: NearDuplicateSettings) -> Dat
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), salts_seen()).where("size > 1")
     neighbors = F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id"))
     rank = F.struct(neighbors.alias("neighbors"), "doc_id", "n_shingles")
-    return join_salted(banded, shared, ["bucket"], "inner").select("bucket", "band", "doc_id", "n_shingles", rank.alias("rank"))
+    members = join_salted(banded, shared, ["bucket"], "inner")
+    return members.select("bucket", "band", "doc_id", "n_shingles", rank.alias("rank"))
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -137,8 +138,8 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     highest = members.groupBy("bucket").agg(F.max("rank").alias("pivot"), salts_seen())
     per_document = join_salted(members, highest, ["bucket"], "inner").groupBy("doc_id", "n_shingles")
     followers = stage_table(per_document.agg(F.max("pivot").alias("pivot")).where("doc_id <> pivot.doc_id"))
-    pivots = followers.selectExpr("pivot.doc_id AS bucket", "pivot.doc_id", "pivot.n_shingles", "0L AS label").distinct()
-    around = pivots.union(followers.selectExpr("pivot.doc_id AS bucket", "doc_id", "n_shingles", "1L AS label"))
+    pivots = followers.selectExpr("pivot.doc_id AS bucket", "pivot.doc_id", "pivot.n_shingles", "0L AS label")
+    around = pivots.distinct().union(followers.selectExpr("pivot.doc_id", "doc_id", "n_shingles", "1L"))
     return around.withColumn("band", F.lit(0))
 
 
@@ -150,12 +151,13 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     """
     members = salted(members.select("bucket", "band", "doc_id", "label", "n_shingles"), "doc_id")
     places = F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE))
+    largest = F.max(F.struct("places", "label"))
     core_places = F.when(F.col("places") > block_size, F.col("largest.places")).otherwise(0)
     layouts = (
         members.groupBy("bucket", "label")
         .agg(places.alias("places"), salts_seen())
         .groupBy("bucket")
-        .agg(F.sum("places").alias("places"), F.max(F.struct("places", "label")).alias("largest"), F.bit_or(SALTS).alias(SALTS))
+        .agg(F.sum("places").alias("places"), largest.alias("largest"), F.bit_or(SALTS).alias(SALTS))
         .where("largest.places < places")
         .select(
             "bucket",
@@ -232,7 +234,8 @@ def _verify(requests: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
         return pa.Table.from_pylist(links, _LINKS)
 
     wanted = filter_by_id(texts, requests.select("doc_id").distinct(), "left_semi").distinct()
-    return stage_table(wanted.join(requests, "doc_id").groupBy("tile").applyInArrow(verify_tile, from_arrow_schema(_LINKS)))
+    tiles = wanted.join(requests, "doc_id").groupBy("tile")
+    return stage_table(tiles.applyInArrow(verify_tile, from_arrow_schema(_LINKS)))
 
 
 def _are_alike(first: np.ndarray, second: np.ndarray, min_percent: int) -> bool:

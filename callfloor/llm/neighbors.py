@@ -69,7 +69,8 @@ def nearest_neighbors(
         index = CollisionIndex(block["vec_id"].to_numpy(), _matrix(block), settings)
         query_ids = asked["vec_id"].to_numpy()
         ids, distances = zip(*[index.search(query, own, k) for query, own in zip(_matrix(asked), query_ids)])
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(distances)], _FOUND)
+        askers = np.repeat(query_ids, list(map(len, ids)))
+        return pa.table([askers, np.concatenate(ids), np.concatenate(distances)], _FOUND)
 
     tiled_vectors = vectors.withColumns({"row_block": _one_of(row_blocks), "query_block": _each_of(query_blocks)})
     tiled_queries = queries.withColumns({"row_block": _each_of(row_blocks), "query_block": _one_of(query_blocks)})
@@ -109,7 +110,8 @@ class CollisionIndex:
         while unverified.any():
             wider = self._keys.searchsorted(_keys(center + np.array([-radius, radius]) * self._half_width))
             strips = np.sort(np.hstack([window, wider])).reshape(-1, 2).tolist()
-            collisions += np.bincount(np.concatenate([self._members[a:b] for a, b in strips]), minlength=len(collisions))
+            newly_covered = np.concatenate([self._members[start:stop] for start, stop in strips])
+            collisions += np.bincount(newly_covered, minlength=len(collisions))
             window = wider
 
             frequent = np.flatnonzero(unverified & ((collisions >= self._min_collisions) | (not radius < inf)))

@@ -38,7 +38,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, group_size: int = 10_000, st
         lengths = group["length"].to_numpy()
         bins = complete_bins(lengths.tolist(), max_tokens, steps_per_piece * len(lengths))
         places = sorted(
-            (size, number, end - size) for number, sizes in enumerate(bins) for size, end in zip(sizes, accumulate(sizes))
+            (size, number, end - size)
+            for number, sizes in enumerate(bins)
+            for size, end in zip(sizes, accumulate(sizes))
         )
         placed = np.empty((len(lengths), 3), np.int64)
         placed[np.lexsort([group["draw"].to_numpy(), lengths])] = places

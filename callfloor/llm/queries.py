@@ -43,7 +43,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts whose five-word shingles are at least 85% alike, and whether it is the one kept."""
+    """Each document's group of texts whose five-word shingles are at least 85% alike, and whether it is kept."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return group_near_duplicates(documents, NearDuplicateSettings(min_percent=85)).drop("n_rows")
 
@@ -98,7 +98,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good, and whether importance resampling selects it."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+    judged = judge_quality(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
     return judged.select("doc_id", "log_weight", "sampling_key", F.col("selected").alias("kept"))
 
 

@@ -50,7 +50,7 @@ class SetSketch:
         return np.maximum(first, second)
 
     def band_size(self, similarity: float, miss_rate: float) -> int:
-        """The longest bands with which a pair that similar agrees in no whole band at most ``miss_rate`` of the time."""
+        """The longest bands with which a pair that similar shares no band at most ``miss_rate`` of the time."""
         sizes = range(1, self.registers + 1)
         return max((n for n in sizes if (1 - similarity**n) ** (self.registers // n) <= miss_rate), default=1)
 

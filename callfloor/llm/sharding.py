@@ -65,7 +65,8 @@ def assign_shards(
     ``shard`` are replaced. An empty table stays empty.
     """
     slotted = set_aside(rows, slot=F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
-    return bring_back(slotted.join(F.broadcast(lookup_table(rows.sparkSession, shards, slots)), "slot"), "slot", "shard")
+    table = F.broadcast(lookup_table(rows.sparkSession, shards, slots))
+    return bring_back(slotted.join(table, "slot"), "slot", "shard")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -47,7 +47,7 @@ def mix_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its place in a sequence and its token ``ids``. Every row is packed, a null text as empty."""
+    """Each piece with its place in a sequence and its token ``ids``. Every row is packed, a null text as empty."""
     packed = pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

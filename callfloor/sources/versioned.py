@@ -5,102 +5,152 @@ that stops halfway therefore leaves the table as it was, and no write touches an
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callfloor.operators.core.joins import Lookup
 from callfloor.sources.filesystem import escape_glob, glob
+from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import empty_table
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+VERSIONS_PER_MERGE = 8
+BUCKETS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another run wrote the same version first. Nothing of this write counts; run again."""
 
 
+def bucket_of(*columns: str) -> Column:
+    """A ``bucket`` to partition by, for tables whose keys have no day."""
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that grows by numbered versions. With ``keys``, a newer row replaces the older one."""
+    """A table that grows by versions, numbered without gaps. With ``keys``, a newer row replaces the older one.
+
+    Every 8 versions are merged into one folder, and so are every 64, and so on. A read thus opens a number of
+    folders, and a row is rewritten a number of times, that grows with the logarithm of the table's age.
+    ``partition`` names a date or number column, never null, by which :meth:`matching` skips files.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    partition: str | None = None
 
     def exists(self) -> bool:
         """Whether any version has been written."""
-        return bool(self._folders("*"))
+        return self.has_version(0) or self.has_version(1)
 
     def next_version(self) -> int:
         """The number for the next write, from 1."""
-        return max(self._folders("*"), default=0) + 1
+        limit = 1
+        while self.has_version(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=lambda version: not self.has_version(version))
 
     def has_version(self, version: int) -> bool:
         """Whether that version has been written in full."""
-        return version in self._folders(_CHANGES)
+        return bool(self._folders(version))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Add the rows as a new version."""
-        folder = self._write(_CHANGES, version, rows.select(*self._columns, F.lit(version).alias("_version")))
-        if not self._folders(_CHANGES)[version].endswith(folder):
+        folder = self._write(rows.select(*self._columns, F.lit(version).alias("_version")), version, version)
+        if not self._folders(version)[version].endswith(folder):
             raise ConcurrentWriteError(f"version {version} of {self.path} was written by another run")
+        span = 1
+        while (version + 1) % (span * VERSIONS_PER_MERGE) == 0:
+            span *= VERSIONS_PER_MERGE
+        if span > 1:
+            self._merge(version + 1 - span, version)
 
     def write_once(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the version unless it exists, as when a stream replays a batch. Returns its stored rows."""
         if not self.has_version(version):
             self.write(rows, version)
-        return self._read([self._folders(_CHANGES)[version]]).drop("_version")
+        return self._read([self._folders(version)[version]]).drop("_version")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a version."""
-        return self._current(before).drop("_version")
+        folders = self._covering(0, (self.next_version() if before is None else before) - 1)
+        return self._newest(self._read(folders), len(folders)).drop("_version")
 
-    def compact(self) -> None:
-        """Write the current rows to one folder, from which reads then start.
+    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows before a version that agree with a wanted row in all of its columns.
 
-        Folders with a lower version than that one stay, but are no longer needed.
+        If the partition column is among those, only the files of the wanted partitions are opened.
         """
-        upcoming = self.next_version()
-        self._write(_SNAPSHOT, upcoming - 1, self._current(before=upcoming))
+        folders, partitions = self._covering(0, before - 1), None
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        wanted = materialize(wanted.distinct())
+        if self.partition in wanted.columns:
+            partitions = {value for (value,) in wanted.select(self._partition_name).distinct().collect()}
+        rows = self._read(folders, partitions)
+        found = Lookup.measured(wanted, wanted.columns).attach(rows, *self.keys or rows.columns, how="left_semi")
+        return self._newest(found, len(folders)).select(*self._columns)
+
+    def compact(self) -> None:
+        """Merge all versions into one folder. Folders of lower versions stay, but are no longer needed."""
+        if self.exists():
+            self._merge(0, self.next_version() - 1)
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _current(self, before: int | None) -> DataFrame:
-        snapshots, changes = (
-            {version: path for version, path in self._folders(kind).items() if before is None or version < before}
-            for kind in (_SNAPSHOT, _CHANGES)
-        )
-        base = max(snapshots, default=-1)
-        folders = [path for version, path in snapshots.items() if version == base]
-        folders += [path for version, path in changes.items() if version > base]
-        rows = self._read(folders)
-        if not self.keys or len(folders) < 2:
+    @property
+    def _partition_name(self) -> Column:
+        return F.col(self.partition).cast("string").alias("part")
+
+    def _newest(self, rows: DataFrame, folders: int) -> DataFrame:
+        if not self.keys or folders < 2:
             return rows
         # A key has at most one row per folder.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: list[str], partitions: set[str] | None = None) -> DataFrame:
+        if partitions is not None:
+            parts = (part.path for folder in folders for part in glob(self.spark, f"{escape_glob(folder)}/part=*"))
+            folders = [part for part in parts if part.rpartition("=")[2] in partitions]
         schema = f"{self.schema}, _version int"
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> str:
-        folder = f"{kind}-{version:010d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(escape_glob, folders))
+
+    def _merge(self, first: int, last: int) -> None:
+        folders = self._covering(first, last)
+        self._write(self._newest(self._read(folders), len(folders)), first, last)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> str:
+        folder = f"{last:010d}/from-{first:010d}-{uuid.uuid4().hex}"
+        writer = rows.write
+        if self.partition:
+            writer = rows.select("*", self._partition_name).hint("rebalance", "part").write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _folders(self, kind: str) -> dict[int, str]:
-        """The finished folders by version. If two runs wrote one version, the first to finish counts."""
-        marks = glob(self.spark, f"{escape_glob(self.path)}/{kind}-*/_SUCCESS")
+    def _covering(self, first: int, last: int) -> list[str]:
+        """The fewest folders that together hold a range of versions."""
+        covering = []
+        while last >= first and (folders := self._folders(last)):
+            start = min(start for start in folders if start >= first)
+            covering.append(folders[start])
+            last = start - 1
+        return covering
+
+    def _folders(self, last: int) -> dict[int, str]:
+        """The finished folders that end at a version, by their first one. Of two alike, the earlier counts."""
+        marks = glob(self.spark, f"{escape_glob(self.path)}/{last:010d}/from-*/_SUCCESS")
         folders: dict[int, str] = {}
         for mark in sorted(marks, key=lambda mark: (mark.modified_ms, mark.path)):
             folder = mark.path.removesuffix("/_SUCCESS")

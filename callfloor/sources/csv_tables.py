@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callfloor.errors import InputError
 from callfloor.operators.core.ordering import total_before
 from callfloor.sources.call_files import batch_of_file, day_of_batch
 from callfloor.sources.csv_files import CsvFiles
@@ -24,22 +23,24 @@ def read_csv_table(spark: SparkSession, patterns: Sequence[str], table: str, sit
     comes from the file's name, and ``site_id`` from a column, the file's name or the argument. Text
     that does not fit its type becomes null. Raises ``InputError`` if a file cannot be used.
     """
+    return typed_records(CsvFiles.read(spark, patterns), table, site_id)
+
+
+def typed_records(scanned: CsvFiles, table: str, site_id: int, last_row_id: int = 0, *per_file: str) -> DataFrame:
+    """:func:`read_csv_table` for scanned files, numbering on from ``last_row_id`` and keeping some file columns."""
     headers, schema = EXPORT_HEADERS[table], StructType.fromDDL(SCHEMAS[table])
     required = [column for column in headers.values() if column not in _OPTIONAL]
-    scanned = CsvFiles.read(spark, patterns).with_headers_renamed(headers).requiring(required)
-    if refused := scanned.files.where("problem IS NOT NULL").first():
-        raise InputError(f"{refused.file_name}: {refused.problem}")
+    scanned = scanned.with_headers_renamed(headers).requiring(required).all_usable()
 
     files = scanned.files.withColumn("earlier_records", F.lit(0))
     if "row_id" in schema.names:
         files = total_before(scanned.files, [], ["file_name", "file_id"], "records", "earlier_records")
-    records = CsvFiles(files, scanned.lines).select(schema.names, batch_of_file(), "earlier_records")
+    records = CsvFiles(files, scanned.rows).select(schema.names, batch_of_file(), "earlier_records", *per_file)
     named = day_of_batch()
     lineage = {
-        "row_id": F.expr("earlier_records + record_no - 1"),
+        "row_id": F.expr("earlier_records + record_no - 1") + last_row_id,
         "site_id": F.coalesce(F.col("site_id").try_cast("bigint"), named["site_id"], F.lit(site_id)),
         "file_date": named["file_date"],
     }
-    return records.select(
-        *[lineage.get(field.name, F.col(field.name)).try_cast(field.dataType).alias(field.name) for field in schema]
-    )
+    typed = [lineage.get(field.name, F.col(field.name)).try_cast(field.dataType).alias(field.name) for field in schema]
+    return records.select(*typed, *per_file)

@@ -49,6 +49,17 @@ def glob(spark: SparkSession, pattern: str) -> list[FileEntry]:
     return [FileEntry(status.getPath().toString(), status.getModificationTime()) for status in statuses]
 
 
+def file_paths(spark: SparkSession, pattern: str, name_filter: str = "*") -> list[str]:
+    """The files that match the pattern or lie directly in a folder that does, empty and hidden ones too."""
+    filesystem, hadoop_path = _resolve(spark, pattern)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    matches = filesystem.globStatus(hadoop_path)
+    if not matches:
+        return []
+    statuses = filesystem.listStatus(hadoop.FileUtil.stat2Paths(matches), hadoop.GlobFilter(name_filter))
+    return [status.getPath().toString() for status in statuses if status.isFile()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a settings file."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -44,6 +44,9 @@ SCHEMAS = {
         "shift_code string, start_time string, end_time string, break_min int, overnight string, description string"
     ),
     "outcome_map": "note string, status string, outcome_l2 string",
+    "site_punches": "row_id bigint, site_id bigint, employee_id string, punched_at timestamp_ntz, device string",
+    "pay_rates": "row_id bigint, employee_id string, valid_from date, hourly_pay decimal(12,2)",
+    "public_holidays": "holiday_date date, holiday_name string",
     "text_lines": "row_id bigint, file_name string, line_text string",
     "documents": "doc_id bigint, text string",
 }

@@ -10,10 +10,9 @@ from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
-import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from tests.support import LOOKUP_ROWS, frame
+from tests.support import LOOKUP_ROWS, write_tables
 
 # A week that holds a month's end and the night in which European clocks skip an hour.
 FIRST_DAY = datetime(2025, 3, 27)
@@ -91,10 +90,11 @@ class MessyTables:
             "staff": [self._employee(employee) for employee in EMPLOYEES[:-1]],
             "text_lines": [(row_id, self._file_name(), self._text()) for row_id in self._serials(150)],
             "documents": [(doc_id, self._text()) for doc_id in range(60)],
+            "site_punches": [(row_id, self.pick(1, 2), *self._punch()) for row_id in self._serials(400)],
+            "pay_rates": [self._pay_rate(row_id) for row_id in self._serials(30)],
+            "public_holidays": [(date(2025, 3, 30), "a"), (date(2025, 3, 30), None)],
         }
-        for name, rows in tables.items():
-            pq.write_table(frame(spark, name, rows).toArrow(), folder / f"{name}.parquet")
-        return str(folder)
+        return write_tables(spark, folder, tables)
 
     def pick(self, *choices: Any) -> Any:
         """One of the choices."""
@@ -173,6 +173,10 @@ class MessyTables:
         employee = self.mostly(self.hot(EMPLOYEES), "nv1", " ", None)
         return employee, self.mostly(time, time, None), self.mostly("MCC-01", "MCC-02", "X", None)
 
+    def _pay_rate(self, row_id: int) -> tuple[Any, ...]:
+        pay = self.pick(*map(Decimal, ("41000.50", "60000", "0", "-5")), None)
+        return row_id, self._respelled(self.hot(EMPLOYEES)), self.mostly(self._time(86400).date(), None), pay
+
     def _roster(self) -> list[tuple[Any, ...]]:
         days = [FIRST_DAY.date() + timedelta(days=offset) for offset in range(-1, DAYS + 1)]
         return [

@@ -11,6 +11,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,6 +92,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any] | Mappi
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def write_tables(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[Any]]) -> str:
+    """Write source tables from their rows, and return the folder's path."""
+    for name, rows in tables.items():
+        pq.write_table(frame(spark, name, rows).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def call_records(changes: Iterable[Mapping[str, Any]]) -> list[dict[str, Any]]:
     """One record of one file per change to the plain call, with ``row_id`` counting from 1."""
     return [

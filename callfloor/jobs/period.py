@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callfloor.operators.calls.dedup import content_fingerprint
+from callfloor.operators.calls.dedup import call_key, content_fingerprint
 from callfloor.operators.core.joins import Lookup
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import CALL_COLUMNS, SCHEMAS
@@ -14,7 +14,6 @@ _FILE = ["site_id", "file_date"]
 # ``entry`` is the key. It names a call, a record without an id, or a file that has been loaded. Keeping
 # the last kind in the same table means that a load and the note of it are stored together or not at all.
 _SCHEMA = f"entry string, {SCHEMAS['call_log']}, deliveries bigint, files bigint, conflicting boolean"
-_CALL_ENTRY = "IF(call_id <> '', concat('call:', call_id), concat('record:', row_id))"
 _FILE_ENTRY = "concat('file:', file_date, '_', site_id)"
 
 
@@ -25,7 +24,7 @@ class PeriodTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, keys=["entry"])
+        self._table = VersionedTable(spark, path, _SCHEMA, keys=["entry"], partition="file_date")
 
     def read(self) -> DataFrame:
         """The staying records, with how many ``deliveries`` in how many ``files`` their id had.
@@ -35,20 +34,25 @@ class PeriodTable:
         return self._table.read().where("NOT startswith(entry, 'file:')").drop("entry")
 
     def load(self, raw: DataFrame) -> None:
-        """Merge whole files of raw calls in. Only the ids that they mention are written."""
+        """Merge whole files of raw calls in. Only the ids that they mention are written.
+
+        Of the stored table, the key column is searched; whole rows are read only from the days with a known id.
+        """
         version = self._table.next_version()
-        stored = self._table.read(before=version)
-        files = raw.select(*_FILE).distinct().withColumn("entry", F.expr(_FILE_ENTRY))
-        new_files = materialize(files.join(stored.where("startswith(entry, 'file:')"), "entry", "left_anti"))
+        files = materialize(raw.select(*_FILE).distinct().withColumn("entry", F.expr(_FILE_ENTRY)))
+        loaded = self._table.matching(files, before=version)
+        new_files = materialize(files.join(loaded, "entry", "left_anti"))
         if new_files.isEmpty():
             return
         fresh = (
             Lookup.measured(new_files.select(*_FILE), _FILE)
             .attach(raw, "row_id", how="left_semi")
-            .selectExpr("*", f"{_CALL_ENTRY} AS entry", "1L AS deliveries", "1L AS files", "false AS conflicting")
+            .withColumn("entry", call_key())
+            .selectExpr("*", "1L AS deliveries", "1L AS files", "false AS conflicting")
         )
-        known = stored.join(fresh.select("entry").distinct(), "entry", "left_semi")
-        self._table.write(_merge(fresh, materialize(known)).unionByName(new_files, allowMissingColumns=True), version)
+        places = self._table.matching(fresh.select("entry"), before=version).select("entry", "file_date")
+        known = materialize(self._table.matching(places, before=version))
+        self._table.write(_merge(fresh, known).unionByName(new_files, allowMissingColumns=True), version)
 
 
 def _merge(fresh: DataFrame, known: DataFrame) -> DataFrame:

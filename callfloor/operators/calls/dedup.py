@@ -31,6 +31,12 @@ def content_fingerprint() -> Column:
     return F.expr("xxhash64({})".format(", ".join(f"coalesce({column}, '')" for column in CALL_COLUMNS)))
 
 
+def call_key() -> Column:
+    """What makes two records of a table the same call: the id, or without an id the file and the place in it."""
+    record = "concat_ws(':', 'record', site_id, file_date, row_id)"
+    return F.expr(f"IF(call_id <> '', concat('call:', call_id), {record}) AS call_key")
+
+
 def mark_repeats(raw: DataFrame, lineage: Lineage = TABLE_LINEAGE) -> DataFrame:
     """Add ``is_repeat`` and, for repeats, ``kept_position`` and whether their content ``differs``.
 

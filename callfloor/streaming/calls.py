@@ -1,25 +1,23 @@
 """Streaming jobs over call records: queue health, compliance alerts and transfer pairs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfloor.functions.clock import DAY_S, HALF_HOUR_S, date_of, period_of, period_start
 from callfloor.functions.columns import ratio
 from callfloor.functions.grading import DEFAULT_BANDS, KpiBands
+from callfloor.operators.calls.dedup import call_key
 from callfloor.operators.calls.metrics import original_calls
 from callfloor.operators.calls.rules import flag_out_of_hours, parse_calls
 from callfloor.operators.calls.transfers import MAX_HANDOVER_S, call_links, transfer_pairs
 from callfloor.operators.core.joins import Lookup
 from callfloor.settings import DEFAULT_RULES, CleaningRules
-from callfloor.streaming.base import StreamingJob, on_days_of, touched_groups
+from callfloor.sources.scratch import materialize
+from callfloor.sources.versioned import bucket_of
+from callfloor.streaming.base import StreamingJob, days_around, touched_groups
 from callfloor.vocabulary import ABANDONED, ANSWERED, SUPPORT
 
 
-def call_key() -> Column:
-    """What makes two records the same call: the id, or without an id nothing but the record itself."""
-    return F.expr("IF(call_id <> '', concat('call:', call_id), concat('record:', row_id)) AS call_key")
-
-
 class QueueMonitor(StreamingJob):
     """Support calls per site and half hour, with an ``alert`` while the answer rate is in the red band.
 
@@ -34,7 +32,8 @@ class QueueMonitor(StreamingJob):
         super().__init__(spark, folder)
         self.rules, self.bands = rules, bands
         slot = "site_id bigint, slot_start timestamp_ntz"
-        self.ledger = self.table("calls", f"{slot}, day date, call_key string, answered boolean, abandoned boolean")
+        facts = "day date, call_key string, answered boolean, abandoned boolean"
+        self.ledger = self.table("calls", f"{slot}, {facts}", partition="day")
         self.slots = self.table(
             "slots", f"{slot}, offered bigint, answered bigint, abandoned bigint, alert boolean", self.SLOT
         )
@@ -80,7 +79,7 @@ class ComplianceAlerts(StreamingJob):
         super().__init__(spark, folder)
         self.calendar, self.rules = calendar, rules
         alert = "agent_code string, project string, day date"
-        self.ledger = self.table("calls", f"{alert}, call_key string, started_at timestamp_ntz")
+        self.ledger = self.table("calls", f"{alert}, call_key string, started_at timestamp_ntz", partition="day")
         self.alerts = self.table(
             "alerts", f"{alert}, calls bigint, first_at timestamp_ntz, last_at timestamp_ntz", self.ALERT
         )
@@ -121,19 +120,23 @@ class TransferPairs(StreamingJob):
         self.ledger = self.table(
             "calls",
             "row_id bigint, site_id bigint, call_id string, started_at timestamp_ntz, parent_call_id string, day date",
+            partition="day",
         )
-        self.pairs = self.table("pairs", "site_id bigint, leg_call_id string, parent_call_id string, handover_s bigint")
+        pair = "site_id bigint, leg_call_id string, parent_call_id string, handover_s bigint"
+        self.pairs = self.table("pairs", f"{pair}, bucket int", partition="bucket")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return call_links(parse_calls(stream, self.rules)).withColumn("day", date_of("started_at"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.ledger.write_once(batch, version)
-        earlier = self.ledger.read(before=version).where(on_days_of(added, margin=self.max_handover_s // DAY_S + 1))
-        pairs = transfer_pairs(added, added.unionByName(earlier), self.max_handover_s)
-        if not earlier.isEmpty():
-            pairs = pairs.unionByName(transfer_pairs(earlier, added, self.max_handover_s))
-        self.pairs.write_once(pairs.subtract(self.pairs.read(before=version)), version)
+        pairs = transfer_pairs(added, added, self.max_handover_s)
+        if version:
+            earlier = self.ledger.matching(days_around(added, "site_id", self.max_handover_s // DAY_S + 1), version)
+            for legs, parents in ((added, earlier), (earlier, added)):
+                pairs = pairs.unionByName(transfer_pairs(legs, parents, self.max_handover_s))
+        pairs = materialize(pairs.select("*", bucket_of("site_id", "leg_call_id")))
+        self.pairs.write_once(pairs.subtract(self.pairs.matching(pairs, before=version)), version)
 
     def read(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().drop("bucket")

@@ -11,7 +11,8 @@ from callfloor.operators.workforce.timesheet import build_timesheet, collapse_do
 from callfloor.settings import DEFAULT_ATTENDANCE, AttendancePolicy
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import SCHEMAS
-from callfloor.streaming.base import StreamingJob, day_range
+from callfloor.sources.versioned import bucket_of
+from callfloor.streaming.base import StreamingJob, days_around
 from callfloor.vocabulary import AGENT_STATES, LOGIN
 
 
@@ -56,13 +57,19 @@ class AgentStatusBoard(StreamingJob):
 
 
 class SessionRecorder(StreamingJob):
-    """Finished login sessions. A late event can change, close or split a session that was recorded before."""
+    """Finished login sessions. A late event can change, close or split a session that was recorded before.
+
+    A calendar per agent lists the days with events and those with a login. A touched day is recomputed
+    from the login day before it to the login day after it.
+    """
 
     SESSION = ("agent_code", "login_at")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = self.table("events", f"{SCHEMAS['agent_states']}, day date")
+        self.ledger = self.table("events", f"{SCHEMAS['agent_states']}, day date", partition="day")
+        calendar = "agent_code string, days array<date>, login_days array<date>, bucket int"
+        self.calendars = self.table("calendars", calendar, ["agent_code"], partition="bucket")
         self.sessions = self.table(
             "sessions",
             "agent_code string, login_at timestamp_ntz, logout_at timestamp_ntz, closed boolean, "
@@ -75,34 +82,36 @@ class SessionRecorder(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.ledger.write_once(batch, version)
-        events = added.unionByName(self._earlier_events(added, version))
-        # Every LOGIN row gets an entry, so that one which no longer makes a session blanks its old one.
-        logins = (
-            events.where(F.col("agent_state") == LOGIN).selectExpr("agent_code", "changed_at AS login_at").distinct()
+        touched = added.groupBy("agent_code", bucket_of("agent_code")).agg(F.collect_set("day").alias("touched"))
+        stored = self.calendars.matching(touched.drop("touched"), before=version)
+        # A login on a touched day may lose a tie to a new event, so only the other days are sure to have one.
+        calendars = materialize(
+            touched.join(stored, ["agent_code", "bucket"], "left")
+            .withColumn("days", F.expr("array_union(touched, coalesce(days, touched))"))
+            .withColumn("login_days", F.expr("array_except(coalesce(login_days, touched), touched)"))
         )
-        sessions = logins.join(login_sessions(state_intervals(events)), list(self.SESSION), "left")
-        self.sessions.write_once(sessions, version)
-
-    def _earlier_events(self, added: DataFrame, version: int) -> DataFrame:
-        """The stored events that matter again: each touched agent's, from the login before its new ones."""
-        earlier = self.ledger.read(before=version)
-        if earlier.isEmpty():
-            return earlier
-        last_login = F.expr("max(IF(login_at < first_new AND closed IS NOT NULL, login_at, NULL))")
-        restarts = materialize(
-            added.groupBy("agent_code")
-            .agg(F.min("changed_at").alias("first_new"))
-            .join(self.sessions.read(before=version), "agent_code", "left")
-            .groupBy("agent_code", "first_new")
-            .agg(F.coalesce(last_login, "first_new").alias("restart_at"))
+        stretches = calendars.withColumn("own", F.explode("touched")).selectExpr(
+            "agent_code",
+            "days",
+            "own",
+            "coalesce(array_max(filter(login_days, day -> day < own)), own) AS first",
+            "coalesce(array_min(filter(login_days, day -> day > own)), array_max(days)) AS last",
         )
-        first_day, _ = day_range(restarts, "restart_at")
-        return materialize(
-            Lookup.measured(restarts, ["agent_code"])
-            .attach(earlier.where(F.col("day") >= first_day), "row_id", how="inner")
-            .where("changed_at >= restart_at")
-            .select(*added.columns)
+        needed, changed = (
+            stretches.selectExpr("agent_code", f"explode(filter(days, day -> day BETWEEN first AND {end})) AS day")
+            for end in ("last", "own")
         )
+        events = added.unionByName(self.ledger.matching(needed, before=version))
+        # Every LOGIN row gets an entry, so that one which no longer makes a session blanks its old one.
+        logins = events.where(F.col("agent_state") == LOGIN).selectExpr("agent_code", "day", "changed_at AS login_at")
+        entries = logins.distinct().join(changed.distinct(), ["agent_code", "day"], "left_semi")
+        sessions = entries.join(login_sessions(state_intervals(events)), list(self.SESSION), "left")
+
+        begun = self.sessions.write_once(sessions, version).where("closed IS NOT NULL")
+        found = begun.groupBy("agent_code").agg(F.collect_set(date_of("login_at")).alias("found"))
+        login_days = F.expr("array_union(login_days, coalesce(found, login_days))")
+        updated = calendars.join(found, "agent_code", "left").withColumn("login_days", login_days)
+        self.calendars.write_once(updated, version)
 
     def read(self) -> DataFrame:
         return self.sessions.read().where("closed").drop("closed")
@@ -116,7 +125,7 @@ class LiveTimesheet(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.windows, self.policy = windows, policy
-        self.ledger = self.table("punches", "employee_id string, punched_at timestamp_ntz, day date")
+        self.ledger = self.table("punches", "employee_id string, punched_at timestamp_ntz, day date", partition="day")
         self.timesheet = self.table(
             "timesheet",
             "employee_id string, shift_date date, entry_at timestamp_ntz, exit_at timestamp_ntz, "
@@ -129,22 +138,24 @@ class LiveTimesheet(StreamingJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.ledger.write_once(batch, version)
-        touched = Lookup.measured(added.select("employee_id").distinct(), ["employee_id"])
-        punches = touched.attach(self.ledger.read(before=version + 1), "punched_at", how="left_semi")
-        windows = touched.attach(self.windows, "shift_date", how="left_semi")
-
         # A shift lasts under two days. So unless a chain of double punches lasts longer than a day,
         # new punches affect only shifts within the margin, and those only need punches within two.
         margin = 5 + self.policy.reach_s // DAY_S
-        first_day, last_day = day_range(added, "day", margin)
-        nearby = punches.where(F.col("day").between(first_day - margin, last_day + margin))
-        groups = materialize(collapse_double_punches(nearby, self.policy))
-        if groups.where(seconds_between("first_at", "last_at") > DAY_S).isEmpty():
-            affected = F.col("shift_date").between(first_day, last_day)
-            shifts = build_timesheet(groups, windows, self.policy).where(affected)
-        else:
-            shifts = build_timesheet(collapse_double_punches(punches, self.policy), windows, self.policy)
+        nearby = days_around(added, "employee_id", 2 * margin)
+        groups = materialize(collapse_double_punches(self.ledger.matching(nearby, before=version + 1), self.policy))
+        shifts = build_timesheet(groups, _on_days(self.windows, nearby), self.policy)
+        shifts = _on_days(shifts, days_around(added, "employee_id", margin))
+
+        jammed = groups.where(seconds_between("first_at", "last_at") > DAY_S).select("employee_id").distinct()
+        if not jammed.isEmpty():
+            all_groups = collapse_double_punches(self.ledger.matching(jammed, before=version + 1), self.policy)
+            all_shifts = build_timesheet(all_groups, self.windows.join(jammed, "employee_id"), self.policy)
+            shifts = shifts.join(jammed, "employee_id", "left_anti").unionByName(all_shifts)
         self.timesheet.write_once(shifts, version)
 
     def read(self) -> DataFrame:
         return self.timesheet.read().where("punch_status <> 'no_punch'")
+
+
+def _on_days(shifts: DataFrame, days: DataFrame) -> DataFrame:
+    return Lookup.measured(days.withColumnRenamed("day", "shift_date"), SHIFT).attach(shifts, *SHIFT, how="left_semi")

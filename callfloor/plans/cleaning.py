@@ -1,18 +1,23 @@
 """Reports on the cleaning of the call log: each rule on its own, and the audit of all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfloor.jobs.clean_store import CleanStore
+from callfloor.jobs.rule_versions import propose_version
 from callfloor.operators.calls import audit
 from callfloor.operators.calls.cleaning import clean_calls
 from callfloor.operators.calls.dedup import TABLE_LINEAGE, rejected_records
+from callfloor.operators.calls.lookups import calendar_lookup
 from callfloor.operators.calls.rules import DURATIONS, flag_out_of_hours, normalize_agent_codes, resolve_agents
 from callfloor.operators.calls.tags import collect_rule_tags, review_lists
 from callfloor.operators.calls.validation import list_violations
+from callfloor.operators.calls.versions import RuleVersion
 from callfloor.plans.dataset import Dataset
+from callfloor.settings import CleaningRules
 from callfloor.sources.call_files import batch_of_day
 from callfloor.sources.scratch import materialize, scratch_folder
 from callfloor.vocabulary import OUTBOUND
@@ -20,6 +25,10 @@ from callfloor.vocabulary import OUTBOUND
 # Stuck lines, unconfirmed, unlisted and missing agents, and calls outside operating hours.
 REVIEW_TAGS = ("QT-06", "QT-08:NOI_DE_XUAT", "QT-08:NGOAI_DS", "QT-09:GAN_CO", "QT-10")
 
+PROPOSED_RULES = CleaningRules(version="v2", stuck_line_s=1800)
+PROPOSED_HOURS = {"TS-BH": "08:30-21:30, T2-T7"}
+PROPOSAL_REASON = "Lines count as stuck after half an hour, and sales hours move half an hour later."
+
 
 def clean_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean calls, straight from the table: one typed and tagged row per record that is no repeat."""
@@ -114,3 +123,19 @@ def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the failed checks with counts and example ids, for whoever writes the next rule version."""
     data = Dataset(spark, data_dir)
     return audit.summarize_violations(data.with_failed_checks(data.marked_calls))
+
+
+def compare_rule_versions(
+    spark: SparkSession,
+    data_dir: str,
+    rules: CleaningRules = PROPOSED_RULES,
+    open_hours: Mapping[str, str] = PROPOSED_HOURS,
+    reason: str = PROPOSAL_REASON,
+    output: str | None = None,
+) -> DataFrame:
+    """The calls that each rule would gain or lose under new settings and hours, and how handle time would move."""
+    data = Dataset(spark, data_dir)
+    changed_hours = [F.when(F.col("project") == project, hours) for project, hours in open_hours.items()]
+    calendar = calendar_lookup(data["projects"].withColumn("open_hours", F.coalesce(*changed_hours, "open_hours")))
+    old, new = RuleVersion(data.lookups, data.rules), RuleVersion(replace(data.lookups, calendar=calendar), rules)
+    return propose_version(data["call_log"], old, new, reason, output or scratch_folder(spark, "versions"))

@@ -12,13 +12,14 @@ from callfloor.cli import main
 from callfloor.errors import ExitCode, InputError
 from callfloor.jobs.clean_files import FILE_STATUS_SCHEMA, CleaningRun, clean_files
 from callfloor.jobs.clean_store import CleanStore
-from callfloor.jobs.daily import DayRange, run_daily, run_log
+from callfloor.jobs.daily import LOG_SCHEMA, DayRange, run_daily, run_log
 from callfloor.jobs.period import PeriodTable
 from callfloor.jobs.restate import restate_agents
 from callfloor.operators.calls.lookups import agent_lookup
+from callfloor.plans.cleaning import compare_rule_versions
 from callfloor.sources.headers import CLEAN_HEADERS, EXPORT_HEADERS
 from callfloor.sources.tables import CALL_COLUMNS
-from tests.support import LOOKUP_ROWS, call_log, call_records, day, frame, values, write_csv
+from tests.support import LOOKUP_ROWS, call_log, call_records, day, frame, values, write_csv, write_tables
 
 REPEAT = {"call_id": "CG000001", "note": ' a "b",\nc\\ ', "talk_s": "-5"}
 
@@ -42,6 +43,8 @@ def test_clean_command_with_vietnamese_settings_lists_and_output(spark, tmp_path
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     write_csv(tmp_path / "in" / "call_log_x.csv", call_records([{}, REPEAT, {"talk_s": "101", "customer_id": "?"}]))
     write_csv(tmp_path / "in" / "call_log_y.csv", call_records([{}]), CALL_COLUMNS[1:])
+    ragged = tmp_path / "in" / "call_log_x.csv"
+    ragged.write_text(ragged.read_text().removesuffix("\n") + ",surplus\n")
     inputs = files_in(tmp_path / "in")
 
     options = ["--settings", f"{tmp_path}/settings.json", "--output", f"{tmp_path}/out", "--vietnamese-headers"]
@@ -80,6 +83,7 @@ def test_clean_command_with_vietnamese_settings_lists_and_output(spark, tmp_path
             ("control_total", "sales_calls", 2),
             ("control_total", "violation_rows", 1),
             ("project_calls", "TS-BH", 2),
+            ("ragged_record", None, 1),
             ("rule", "QT-01", 1),
             ("rule", "QT-06", 1),
             ("rule_detail", "QT-01", 1),
@@ -87,6 +91,9 @@ def test_clean_command_with_vietnamese_settings_lists_and_output(spark, tmp_path
             ("violation", "ma_khach_hang_sai_mau", 1),
         ]
     ]
+    assert values(store.read_audit().where("section = 'ragged_record'"), "item") == ["4"]
+    described = values(store.read_audit().where("section = 'rule' AND code = 'QT-05'"), "rule_name", "rule_action")
+    assert described == [("A negative duration", "Set to zero")]
 
 
 def test_watch_restate_and_daily_commands_share_one_store(spark, tmp_path):
@@ -161,6 +168,41 @@ def test_a_day_without_any_file_is_logged_as_missing_by_each_run(spark, lookups,
     assert values(run_log(store).read(), "batch", "outcome") == [("2025-03-18", "missing")] * 2
 
 
+def test_a_site_that_falls_silent_is_missed_without_being_named(spark, lookups, tmp_path):
+    store = CleanStore(spark, f"{tmp_path}/out")
+    write_csv(tmp_path / "in" / "call_log_2025-03-17_2.csv", [])
+    earlier = [{"batch": "2025-03-01_3", "file_name": "since archived"}, {"batch": "2025-03-01"}]
+    run_log(store).write(frame(spark, LOG_SCHEMA, earlier), 1)
+    run = run_daily(f"{tmp_path}/in", DayRange.parse("2025-03-18"), store, lookups)
+    assert run.exit_code == ExitCode.BAD_INPUT
+    assert values(run.files, "site_id", "outcome") == [(2, "missing"), (3, "missing")]
+
+
+def test_comparing_rule_versions(spark, tmp_path):
+    early, late = ({"started_raw": f"2025-03-18 {time}"} for time in ("08:29:59", "21:00:00"))
+    calls = [{"talk_s": "1801"}, {"talk_s": "1801", "call_id": "CG000001"}, {"talk_s": "1800"}, early, late]
+    calls.append({"project": None, "talk_s": "0"})
+    folder = write_tables(spark, tmp_path, {**LOOKUP_ROWS, "call_log": call_records(calls)})
+    changes = compare_rule_versions(spark, folder, output=f"{tmp_path}/out")
+
+    assert values(changes.where("old_rows + new_rows > 0").drop("rule_name", "rule_action")) == [
+        ("", "QT-04", 1, 1, 0, 0, None, None),
+        ("TS-BH", "QT-01", 1, 1, 0, 0, 975.25, 690),
+        ("TS-BH", "QT-06", 0, 1, 1, 0, 975.25, 690),
+        ("TS-BH", "QT-10", 1, 1, 1, 1, 975.25, 690),
+    ]
+    assert changes.count() == 20 and len(set(values(changes.dropna(subset="rule_action"), "rule_name"))) == 10
+    (run,) = (tmp_path / "out").iterdir()
+    changed = spark.read.parquet(f"{run}/changed_calls")
+    assert values(changed, "row_id", "old.rule_tags", "new.rule_tags") == [
+        (1, "", "QT-06"),
+        (4, "", "QT-10"),
+        (5, "QT-10", ""),
+    ]
+    record = json.loads((run / "version.json").read_text())
+    assert (record["replaces"], record["version"]) == ("v1", "v2") and record["date"] and record["reason"]
+
+
 def test_day_ranges():
     yesterday = date.today() - timedelta(days=1)
     assert DayRange.parse() == DayRange(yesterday, yesterday)
@@ -205,3 +247,10 @@ def test_the_period_table_does_not_depend_on_order_or_repeats_of_loads(spark, tm
         (9, 1, 1, False),
         (10, 1, 1, False),
     ]
+
+
+def test_records_without_an_id_stay_apart_although_each_load_numbers_its_rows_from_one(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path))
+    for number in (18, 19):
+        table.load(call_log(spark, {"call_id": "", "file_date": day(number)}))
+    assert values(table.read(), "file_date", "row_id", "deliveries") == [(day(18), 1, 1), (day(19), 1, 1)]

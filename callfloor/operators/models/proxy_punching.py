@@ -1,87 +1,57 @@
 """Looking for people who clock in for each other.
 
 A proxy punch leaves two traces: the phone system shows no sign of the person around that time, and
-a colleague's punch sits right next to it on the same clock. Either alone is common. The same
-colleague again and again is not. The result is a lead for a shift lead to follow up, not proof.
+a colleague punched at the same clock within seconds. Either alone is common. The same colleague again
+and again is not. The result is a lead for a shift lead to follow up, not proof.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callfloor.functions.clock import period_of, seconds_between
-from callfloor.functions.columns import holds, ratio
+from callfloor.functions.clock import epoch_seconds
+from callfloor.functions.columns import ratio
 from callfloor.operators.core.joins import Lookup
 from callfloor.operators.workforce.facts import of_employees
 from callfloor.operators.workforce.states import keyed_states
 from callfloor.operators.workforce.timesheet import usable_punches
+from callfloor.settings import DEFAULT_ATTENDANCE
 from callfloor.sources.scratch import materialize
 
-
-def home_sites(states: DataFrame, agents: Lookup) -> DataFrame:
-    """The ``site_id`` at which each employee's extensions report most. Punches do not name their site."""
-    per_extension = keyed_states(states).groupBy("agent_code", "site_id").count()
-    return (
-        of_employees(per_extension, agents, "site_id")
-        .groupBy("employee_id")
-        .agg(F.max(F.struct("count", "site_id"))["site_id"].alias("site_id"))
-    )
+_VISIT = ["employee_id", "visit"]
+_CLOCK_PERIOD = ["site_id", "device", "period"]
 
 
-def back_to_back_punches(punches: DataFrame, sites: DataFrame, within_s: int) -> DataFrame:
-    """Each punch with the ``partner_id`` of the punch just before or after it on the same clock.
-
-    A punch has at most two such neighbors, so a crowded entrance does not pair everybody with
-    everybody. Time is cut into periods of ``within_s``, each sorted together with the two next to it.
-    """
-    distinct = usable_punches(punches).where("device IS NOT NULL").distinct()
-    placed = (
-        Lookup.measured(materialize(sites), ["employee_id"])
-        .attach(distinct, "punched_at", how="inner")
-        .withColumn("own_period", period_of("punched_at", within_s))
-        .withColumn("period", F.expr("explode(sequence(own_period - 1, own_period + 1))"))
-    )
-    queue = Window.partitionBy("site_id", "device", "period").orderBy("punched_at", "employee_id")
-    punch = F.struct("employee_id", "punched_at")
-    return (
-        placed.withColumn("neighbors", F.array(F.lag(punch).over(queue), F.lead(punch).over(queue)))
-        .where("period = own_period")
-        .select("employee_id", "punched_at", F.explode("neighbors").alias("neighbor"))
-        .where(F.abs(seconds_between("punched_at", "neighbor.punched_at")) <= within_s)
-        .where("neighbor.employee_id <> employee_id")
-        .selectExpr("employee_id", "punched_at", "neighbor.employee_id AS partner_id")
-        .distinct()
-    )
+def phone_activity(states: DataFrame, agents: Lookup) -> DataFrame:
+    """The ``employee_id`` and ``second`` of every state change on a linked extension."""
+    linked = of_employees(keyed_states(states), agents, "row_id")
+    return linked.select("employee_id", epoch_seconds("changed_at").alias("second"))
 
 
 def detect_proxy_punching(
-    shifts: DataFrame,
     punches: DataFrame,
-    sites: DataFrame,
+    activity: DataFrame,
     within_s: int = 30,
     away_s: int = 1800,
     min_repeats: int = 3,
     min_share: float = 0.5,
     habit_share: float = 0.4,
+    double_punch_s: int = DEFAULT_ATTENDANCE.double_punch_s,
 ) -> DataFrame:
-    """One row per employee with ``unbacked_punches``, naming the colleague most often next to them.
+    """One row per employee with ``unbacked_punches``, naming the colleague most often at the clock with them.
 
-    ``shifts`` is a timesheet with sessions. An entry or exit is unbacked if the shift has no login, or
-    if the first login comes ``away_s`` after the entry or the last logout that long before the exit.
-    ``suspected`` means that one colleague was next to at least ``min_repeats`` of those punches and
-    to at least ``min_share`` of them. ``habitual`` is the weaker lead that there are that many, making up
-    ``habit_share`` of the person's punches, whoever was nearby.
+    ``punches`` name their site, and double punches count as one. A punch is unbacked if its employee shows no
+    ``activity`` within ``away_s``, which is always so for someone who never logs in. Everyone who punched at
+    that clock within ``within_s`` is a possible partner, and counts in ``unbacked_together`` if their own punch
+    is backed. ``suspected`` means that one partner was there for at least ``min_repeats`` and ``min_share`` of
+    the unbacked punches. ``habitual`` is the weaker lead that there are that many, making up ``habit_share`` of
+    the person's punches, whoever was nearby.
     """
-    absent = F.col("sessions") == 0
-    sides = {"entry_at": ("entry_at", "first_login_at"), "exit_at": ("last_logout_at", "exit_at")}
-    edges = [
-        F.struct(F.col(side).alias("punched_at"), (absent | holds(seconds_between(*gap) >= away_s)).alias("unbacked"))
-        for side, gap in sides.items()
-    ]
-    rated = materialize(shifts.select("employee_id", F.inline(F.array(*edges))).where("punched_at IS NOT NULL"))
+    touches = materialize(_in_visits(punches, double_punch_s))
+    visits = materialize(_rate_visits(touches, activity, away_s))
     closest = (
-        rated.join(back_to_back_punches(punches, sites, within_s), ["employee_id", "punched_at"])
+        _meetings(touches.join(visits, _VISIT), within_s)
         .groupBy("employee_id", "partner_id")
-        .agg(F.count_if("unbacked").alias("unbacked_together"), F.count("*").alias("punches_together"))
+        .agg(F.count_if("covered").alias("unbacked_together"), F.count("*").alias("punches_together"))
         .where("unbacked_together > 0")
         .groupBy("employee_id")
         .agg(F.max(F.struct("unbacked_together", "punches_together", "partner_id")).alias("closest"))
@@ -89,8 +59,8 @@ def detect_proxy_punching(
     )
     unbacked = F.col("unbacked_punches")
     return (
-        rated.groupBy("employee_id")
-        .agg(F.count("*").alias("punches"), F.count_if("unbacked").alias("unbacked_punches"))
+        visits.groupBy("employee_id")
+        .agg(F.count("*").alias("punches"), F.count_if(~F.col("backed")).alias("unbacked_punches"))
         .where("unbacked_punches > 0")
         .join(closest, "employee_id", "left")
         .fillna(0, subset=["punches_together", "unbacked_together"])
@@ -98,3 +68,56 @@ def detect_proxy_punching(
         .withColumn("suspected", (F.col("unbacked_together") >= min_repeats) & (F.col("partner_share") >= min_share))
         .withColumn("habitual", (unbacked >= min_repeats) & (ratio(unbacked, "punches") >= habit_share))
     )
+
+
+def _in_visits(punches: DataFrame, double_punch_s: int) -> DataFrame:
+    """The distinct punches, each with its ``second`` and the number of the employee's ``visit`` to the clock.
+
+    As in the timesheet, only one row per employee and period is sorted, however many punches there are.
+    """
+    second = epoch_seconds("punched_at").alias("second")
+    touches = usable_punches(punches).select("employee_id", "site_id", "device", second)
+    in_order = Window.partitionBy("employee_id").orderBy("period")
+    visits = (
+        _spans(touches, double_punch_s, "employee_id")
+        .withColumn("is_new", F.col("first") - F.lag("last").over(in_order) >= double_punch_s)
+        .select("employee_id", "period", F.count_if("is_new").over(in_order).alias("visit"))
+    )
+    in_periods = touches.distinct().withColumn("period", F.floor(F.col("second") / double_punch_s))
+    return in_periods.join(visits, ["employee_id", "period"]).drop("period")
+
+
+def _rate_visits(touches: DataFrame, activity: DataFrame, away_s: int) -> DataFrame:
+    """Each visit, and whether it is ``backed`` by activity."""
+    near = _nearby(touches, away_s).join(_spans(activity, away_s, "employee_id"), ["employee_id", "period"], "left")
+    return near.groupBy(*_VISIT).agg(F.expr(f"count_if({_is_within(away_s)}) > 0 AS backed"))
+
+
+def _meetings(touches: DataFrame, within_s: int) -> DataFrame:
+    """A row per visit and ``partner_id``; ``covered`` if only the partner is backed.
+
+    A punch meets only the people at one clock in three short periods.
+    """
+    partners = touches.withColumnsRenamed({"employee_id": "partner_id", "backed": "partner_backed"})
+    return (
+        _nearby(touches, within_s)
+        .join(_spans(partners, within_s, "partner_id", "partner_backed", "site_id", "device"), _CLOCK_PERIOD)
+        .where(f"partner_id <> employee_id AND {_is_within(within_s)}")
+        .groupBy(*_VISIT, "partner_id")
+        .agg(F.expr("bool_or(partner_backed AND NOT backed) AS covered"))
+    )
+
+
+def _spans(moments: DataFrame, length_s: int, *keys: str) -> DataFrame:
+    """The ``first`` and ``last`` second per key and period. A time that near to any is that near to one of the two."""
+    period = F.floor(F.col("second") / length_s).alias("period")
+    return moments.groupBy(*keys, period).agg(F.min("second").alias("first"), F.max("second").alias("last"))
+
+
+def _nearby(moments: DataFrame, length_s: int) -> DataFrame:
+    own = F.floor(F.col("second") / length_s)
+    return moments.withColumn("period", F.explode(F.sequence(own - 1, own + 1)))
+
+
+def _is_within(seconds: int) -> str:
+    return f"second BETWEEN first - {seconds} AND last + {seconds}"

@@ -24,15 +24,18 @@ _IQR_SIGMAS = 1.349
 
 
 def score_shifts(facts: DataFrame, threshold: float = 3.5, min_shifts: int = 20) -> DataFrame:
-    """Score every shift with logged-in time by its most extreme feature.
+    """Score every shift with a punch or a login by its most extreme feature.
 
     A project's norm is the median and the interquartile range of each feature, which the odd shifts
     themselves hardly move. ``score`` is the distance from the median in robust standard deviations,
     ``feature``, ``value`` and ``usual_value`` explain it, and ``unusual`` marks scores above the
-    threshold. A feature known for fewer than ``min_shifts`` shifts of a project is not judged.
+    threshold. A feature known for fewer than ``min_shifts`` shifts of a project is not judged. A
+    shift that was punched but never logged in is 0% logged in, even if a missing punch hides its length.
     """
-    features = [ratio(top, bottom, scale).alias(name) for name, (top, bottom, scale, _) in FEATURES.items()]
-    shifts = materialize(facts.where("login_s > 0").select(*SHIFT, "team", "project", *features))
+    features = {name: ratio(top, bottom, scale) for name, (top, bottom, scale, _) in FEATURES.items()}
+    features["logged_in_pct"] = F.when(F.col("sessions") == 0, 0.0).otherwise(features["logged_in_pct"])
+    worked = facts.where("sessions > 0 OR punch_groups > 0").withColumns(features)
+    shifts = materialize(worked.select(*SHIFT, "team", "project", *features))
     quartiles = [
         F.when(F.count(name) >= min_shifts, F.percentile_approx(name, [0.25, 0.5, 0.75])).alias(f"{name}_quartiles")
         for name in FEATURES

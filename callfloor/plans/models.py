@@ -45,5 +45,5 @@ def detect_unusual_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_proxy_punching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose punches the phone system does not back up, and who was at the clock with them."""
     data = Dataset(spark, data_dir)
-    sites = proxy_punching.home_sites(data["agent_states"], data.agents)
-    return proxy_punching.detect_proxy_punching(data.with_sessions(data.timesheet), data["clock_punches"], sites)
+    activity = proxy_punching.phone_activity(data["agent_states"], data.agents)
+    return proxy_punching.detect_proxy_punching(data["site_punches"], activity)

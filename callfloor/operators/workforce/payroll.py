@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from callfloor.functions.clock import DAY_S, HOUR_S, add_seconds, midnight, overlap_seconds, seconds_between
 from callfloor.functions.columns import ColumnLike, as_column, total
+from callfloor.functions.text import canonical_code
+from callfloor.operators.core.joins import Lookup
 from callfloor.operators.workforce.attendance import employee_month
 from callfloor.settings import DEFAULT_PAY, PayRates
 
@@ -18,40 +20,72 @@ def price_seconds(seconds: ColumnLike, hourly: Decimal) -> Column:
     return F.round(as_column(seconds).cast("decimal(18,0)") * F.lit(hourly) / HOUR_S, 2).cast("decimal(18,2)")
 
 
-def pay_adjustments(assessed: DataFrame, rates: PayRates = DEFAULT_PAY) -> DataFrame:
+def with_hourly_pay(shifts: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``hourly_pay`` in force on the shift's date, or null.
+
+    Entries without a positive pay are ignored. Of several for one date, the last one entered corrects the others.
+    """
+    entries = (
+        history.where("hourly_pay > 0 AND valid_from IS NOT NULL")
+        .groupBy(canonical_code("employee_id").alias("employee_id"), "valid_from")
+        .agg(F.max_by("hourly_pay", "row_id").alias("pay"))
+        .groupBy("employee_id")
+        .agg(F.collect_list(F.struct("valid_from", "pay")).alias("entries"))
+    )
+    in_force = F.expr("array_max(filter(entries, entry -> entry.valid_from <= shift_date)).pay")
+    return shifts.join(entries, "employee_id", "left").withColumn("hourly_pay", in_force).drop("entries")
+
+
+def pay_adjustments(
+    assessed: DataFrame, history: DataFrame, holidays: DataFrame, rates: PayRates = DEFAULT_PAY
+) -> DataFrame:
     """Each employee's deductions and premiums per month, with the seconds behind each amount.
 
-    Deducted are late and early minutes, half a shift's paid time for a half workday, and the
-    working time of an unexcused absence. Added are approved overtime and the night premium. Leave
-    that is still pending costs nothing yet and is shown as ``pending_days``.
+    Deducted are late and early minutes, half a shift's paid time for a half workday, and the working time of
+    an unexcused absence. Added are approved overtime, the night premium, and a premium for the paid time present
+    in shifts that begin on a holiday. Leave that is still pending costs nothing yet and is shown as
+    ``pending_days``. Each shift is priced at the employee's pay on its date; the ``unrated_shifts`` without one
+    at the standard rate.
     """
-    working_s = seconds_between("shift_start", "shift_end") - F.col("break_s")
-    seconds = {
-        "lateness_s": total(F.col("deducted_min") * 60),
-        "half_workday_s": total(F.expr("paid_s DIV 2"), F.col("half_workday")),
-        "absence_s": total(working_s, F.col("absence") == "unexcused"),
-        "night_s": total(_night_seconds(rates)),
-        "overtime_s": total(F.col("approved_min") * 60),
-    }
-    amounts = {
-        "lateness_deduction": price_seconds("lateness_s", rates.hourly),
-        "half_workday_deduction": price_seconds("half_workday_s", rates.hourly),
-        "absence_deduction": price_seconds("absence_s", rates.hourly),
-        "night_premium": price_seconds("night_s", rates.hourly * rates.night_premium),
-        "overtime_pay": price_seconds("overtime_s", rates.hourly * rates.overtime_factor),
+    items = {
+        "lateness_deduction": ("lateness_s", F.col("deducted_min") * 60, 1),
+        "half_workday_deduction": ("half_workday_s", F.expr("IF(half_workday, paid_s DIV 2, 0)"), 1),
+        "absence_deduction": ("absence_s", F.when(F.col("absence") == "unexcused", _working_seconds()), 1),
+        "night_premium": ("night_s", _night_seconds(rates), rates.night_premium),
+        "holiday_premium": ("holiday_s", _holiday_seconds(), rates.holiday_premium),
+        "overtime_pay": ("overtime_s", F.col("approved_min") * 60, rates.overtime_factor),
     }
-    net = "night_premium + overtime_pay - lateness_deduction - half_workday_deduction - absence_deduction"
+    pay = F.coalesce("hourly_pay", F.lit(rates.hourly))
+
+    def amount(seconds: str, factor: Decimal | int) -> Column:
+        pay_seconds = total(F.col(seconds) * pay).cast("decimal(22,2)")
+        return F.round(pay_seconds * F.lit(factor) / HOUR_S, 2).cast("decimal(18,2)")
+
+    dates = holidays.selectExpr("holiday_date AS shift_date", "true AS holiday").distinct()
+    days_off = Lookup.measured(dates, ["shift_date"])
+    net = " ".join(f"{'-' if name.endswith('_deduction') else '+'} {name}" for name in items)
     return (
-        assessed.groupBy(*employee_month(), "team", "project")
+        days_off.attach(with_hourly_pay(assessed, history), "employee_id")
+        .withColumns({name: seconds for name, seconds, _ in items.values()})
+        .groupBy(*employee_month(), "team", "project")
         .agg(
-            *[value.alias(name) for name, value in seconds.items()],
+            *[total(name).alias(name) for name, _, _ in items.values()],
             total("days", F.col("absence") == "pending").alias("pending_days"),
+            F.count_if(F.col("hourly_pay").isNull()).alias("unrated_shifts"),
+            *[amount(seconds, factor).alias(name) for name, (seconds, _, factor) in items.items()],
         )
-        .withColumns(amounts)
         .withColumn("net_adjustment", F.expr(net).cast("decimal(18,2)"))
     )
 
 
+def _working_seconds() -> Column:
+    return seconds_between("shift_start", "shift_end") - F.col("break_s")
+
+
+def _holiday_seconds() -> Column:
+    return F.when(F.col("holiday") & F.col("presence_s").isNotNull(), F.least("presence_s", _working_seconds()))
+
+
 def _night_seconds(rates: PayRates) -> Column:
     """Clocked night time inside the shift and its approved overtime; null unless both sides are punched.
 

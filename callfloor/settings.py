@@ -89,11 +89,12 @@ class AttendancePolicy:
 
 @dataclass(frozen=True)
 class PayRates:
-    """An hourly rate with the premiums of Vietnam's Labor Code for overtime and night work."""
+    """A standard hourly rate, and the premiums of Vietnam's Labor Code for overtime, nights and holidays."""
 
     hourly: Decimal = Decimal(50000)
     overtime_factor: Decimal = Decimal("1.5")
     night_premium: Decimal = Decimal("0.3")
+    holiday_premium: Decimal = Decimal(3)
     night_start_hour: int = 22
     night_end_hour: int = 6
 

@@ -73,8 +73,17 @@ def test_shift(assessed, name):
     assert {column: shift[column] for column in expected} == expected
 
 
-def test_pay_adjustments(assessed):
-    net = dict(values(pay_adjustments(assessed), "employee_id", "net_adjustment"))
+def test_pay_follows_the_rate_in_force_and_holidays(spark, assessed):
+    entries = [(1, 10_000), (18, 20_000), (18, 30_000), (18, 0), (19, 90_000)]
+    history = [(row_id, "nv1", day(number), Decimal(pay)) for row_id, (number, pay) in enumerate(entries)]
+    shifts = assessed.where("employee_id = 'plain'").withColumn("employee_id", F.explode(F.lit(["NV1", "NV2"])))
+    pay = pay_adjustments(shifts, frame(spark, "pay_rates", history), frame(spark, "public_holidays", [(day(18),)] * 2))
+    assert values(pay, "unrated_shifts", "net_adjustment", order="employee_id") == [(0, 720_000), (1, 1_200_000)]
+
+
+def test_pay_adjustments(spark, assessed):
+    pay = pay_adjustments(assessed, frame(spark, "pay_rates", []), frame(spark, "public_holidays", []))
+    net = dict(values(pay, "employee_id", "net_adjustment"))
     assert {name: net[name] for name in ("plain", "excused", "waiting")} == {"plain": 0, "excused": 0, "waiting": 0}
     assert net["late"] == Decimal("-29166.67")
     assert net["very late"] == Decimal("-208333.33")

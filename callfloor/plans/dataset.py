@@ -142,6 +142,11 @@ class Dataset:
         """The agent states as intervals."""
         return state_intervals(self["agent_states"])
 
+    def sharing_intervals(self) -> "Dataset":
+        """Compute :attr:`intervals` now, for a report that reads them more than once."""
+        self.intervals = materialize(self.intervals)
+        return self
+
     def with_team(self, shifts: DataFrame) -> DataFrame:
         """Shifts with the employee's team and project."""
         return facts.with_team(shifts, self["staff"])

@@ -56,7 +56,7 @@ def shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each employee kept to the schedule."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir).sharing_intervals()
     return kpis.adherence(data.with_schedule_overlap(data.with_sessions(data.windows)))
 
 
@@ -75,13 +75,13 @@ def wasted_hours(spark: SparkSession, data_dir: str, hourly_cost: Decimal = DEFA
 
 def grade_kpis(spark: SparkSession, data_dir: str, bands: KpiBands = DEFAULT_BANDS) -> DataFrame:
     """The employee scorecard: each KPI colored by its project's band, impossible rates marked for checking."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir).sharing_intervals()
     return scorecard.grade_kpis(data.with_schedule_overlap(data.shift_facts), bands)
 
 
 def grade_team_kpis(spark: SparkSession, data_dir: str, bands: KpiBands = DEFAULT_BANDS) -> DataFrame:
     """The same scorecard for each team, from the team's sums rather than from its members' rates."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir).sharing_intervals()
     return scorecard.grade_kpis(data.with_schedule_overlap(data.shift_facts), bands, unit="team")
 
 

@@ -17,15 +17,19 @@ from callfloor.jobs.clean_files import CleaningRun, clean_files
 from callfloor.jobs.clean_store import FORMATS, CleanStore
 from callfloor.jobs.cleaning_settings import load_cleaning_settings
 from callfloor.jobs.daily import DayRange, run_daily
+from callfloor.jobs.load_tables import load_exports
 from callfloor.jobs.restate import restate_agents
-from callfloor.jobs.suggest_policy import profile_files, write_draft
+from callfloor.jobs.rule_versions import propose_version
+from callfloor.jobs.suggest_policy import Draft, profile_files, trial_files
 from callfloor.operators.calls.audit import with_grand_total
+from callfloor.operators.calls.versions import RuleVersion
 from callfloor.operators.privacy.policy import Policy
 from callfloor.plans.catalog import REPORTS
 from callfloor.session import session_builder
-from callfloor.sources.csv_tables import read_csv_table
+from callfloor.sources.csv_files import CsvFiles
 from callfloor.sources.filesystem import read_json, read_text
 from callfloor.sources.headers import EXPORT_HEADERS
+from callfloor.sources.tables import read_table
 from callfloor.streaming.cleaning import CallFileCleaner
 
 SECRET_VARIABLE = "CALLFLOOR_SECRET"
@@ -60,30 +64,51 @@ def restate(spark: SparkSession, args: Arguments) -> None:
     changes.groupBy("agent_code", "old_employee_id", "employee_id").count().show(SHOWN_ROWS, truncate=False)
 
 
-def anonymize(spark: SparkSession, args: Arguments) -> None:
+def compare_rules(spark: SparkSession, args: Arguments) -> None:
+    """Show what a new version of the cleaning settings would change in the call log, and put it on record."""
+    old, new = (RuleVersion(*load_cleaning_settings(spark, path)) for path in (args.old, args.new))
+    changes = propose_version(read_table(spark, args.tables, "call_log"), old, new, args.reason, args.output)
+    changes.where("gained + lost > 0").drop("rule_action").orderBy("project", "rule").show(SHOWN_ROWS, truncate=False)
+
+
+def anonymize(spark: SparkSession, args: Arguments) -> ExitCode:
     """Write anonymized copies of CSV and text files under a policy."""
     policy = Policy.from_dict(read_json(spark, args.policy))
     aliases = AliasStore(spark, args.aliases)
     run = anonymize_files(spark, args.patterns, policy, _secret(spark, args), args.output, aliases)
     run.files.select("file_name", "total_rows", "replacements.*", "skipped").show(SHOWN_ROWS, truncate=False)
+    return run.exit_code
+
+
+def adopt_aliases(spark: SparkSession, args: Arguments) -> None:
+    """Take over another tool's aliases, from CSV files with the columns prefix, key, number and spelling."""
+    columns = ["prefix", "key", "number", "spelling"]
+    mapping = CsvFiles.read(spark, args.patterns).requiring(columns).all_usable().select(columns)
+    AliasStore(spark, args.aliases).adopt(mapping.withColumnRenamed("key", "name_key"))
 
 
 def suggest_policy(spark: SparkSession, args: Arguments) -> None:
-    """Draft an anonymization policy from the column names and contents of CSV files."""
-    write_draft(profile_files(spark, args.patterns, args.first_records), args.output).show(SHOWN_ROWS, truncate=False)
+    """Draft an anonymization policy from the column names and contents of CSV files, and show its evidence."""
+    if args.trial:
+        evidence = trial_files(spark, args.patterns, args.output)
+    else:
+        evidence = Draft(profile_files(spark, args.patterns), args.output).evidence
+    evidence.orderBy("table_name", "column_name").show(SHOWN_ROWS, truncate=False)
     print("Read the draft before using it. Columns that are joined to each other need the same prefix.")
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Make a source table for the reports from CSV exports."""
-    table = read_csv_table(spark, args.patterns, args.table, args.site)
-    table.write.parquet(f"{args.tables}/{args.table}.parquet")
+    """Add CSV exports to a source table for the reports. A file whose name has been loaded before is left out."""
+    files = load_exports(spark, args.patterns, args.table, args.tables, args.site)
+    files.orderBy("added", "file_name").show(SHOWN_ROWS, truncate=False)
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Run a named report on the source tables, and show or save its rows."""
     function = REPORTS[args.name]
     accepted = inspect.signature(function).parameters
+    if "output" in accepted and not args.output:
+        raise InputError(f"{args.name} keeps files, so it needs --output")
     days = args.period and DayRange.parse(*args.period)
     options = {
         "output": args.output,
@@ -167,14 +192,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(restate, cleaning)
 
+    options = command(compare_rules)
+    options.add_argument("old", help="JSON file with the settings in force")
+    options.add_argument("new", help="JSON file with the proposed settings")
+    options.add_argument("--reason", required=True, help="why the rules should change")
+    options.add_argument("--tables", required=True, help="folder of the source tables")
+    options.add_argument("--output", required=True, help="folder for the record of versions and the changed calls")
+
     options = command(anonymize, files, secret)
     options.add_argument("--policy", required=True, help="JSON file with a method per column name")
     options.add_argument("--output", required=True, help="folder for the copies and the report")
     options.add_argument("--aliases", required=True, help="private folder that keeps pseudonyms stable between runs")
 
+    options = command(adopt_aliases, files)
+    options.add_argument("--aliases", required=True, help="private folder of the alias store")
+
     options = command(suggest_policy, files)
     options.add_argument("--output", required=True, help="new JSON file for the draft")
-    options.add_argument("--first-records", type=int, help="look at only this many records of each file")
+    options.add_argument("--trial", action="store_true", help="also apply the draft and count the data that survives")
 
     options = command(load, files)
     options.add_argument("--table", required=True, choices=list(EXPORT_HEADERS))
@@ -187,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=list(REPORTS), metavar="NAME", help="one of the reports below")
     options.add_argument("--tables", required=True, help="folder of the source tables")
     options.add_argument("--save", help="new folder for the rows as Parquet (default: show the first ones)")
-    options.add_argument("--output", help="folder for the files or state of a report that keeps any")
+    options.add_argument("--output", help="folder for the files or state; required by a report that keeps any")
     options.add_argument("--period", nargs=2, metavar=("FIRST", "LAST"), help="the reporting or training days")
     options.add_argument("--bands", help="JSON file with another version of the KPI bands")
     return parser

@@ -1,25 +1,36 @@
-"""Drafting an anonymization policy from CSV files of any columns."""
+"""Drafting an anonymization policy from CSV files of any columns, and trying the draft out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callfloor.operators.privacy.profiling import draft_policy, profile_cells, suggest_rules
-from callfloor.sources.csv_files import CsvFiles
+from callfloor.errors import InputError
+from callfloor.functions.columns import first_label
+from callfloor.operators.privacy.policy import ColumnRule
+from callfloor.operators.privacy.profiling import (
+    PROFILED_TYPES,
+    draft_policy,
+    hinted_method,
+    profile_cells,
+    suggest_rules,
+    table_cells,
+)
+from callfloor.operators.privacy.trial import surviving_data
+from callfloor.sources.csv_files import LINEAGE, CsvFiles
 from callfloor.sources.filesystem import write_json
+from callfloor.sources.reports import csv_writer, new_run_id
 from callfloor.sources.scratch import materialize
 
+_COLUMN = ["table_name", "column_name"]
 
-def profile_files(spark: SparkSession, patterns: Sequence[str], first_records: int | None = None) -> DataFrame:
-    """The personal-data profile of every column of every file, from all records or each file's first ones."""
+
+def profile_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The personal-data profile of every column of every file."""
     scanned = CsvFiles.read(spark, patterns)
-    records = scanned.records("header")
-    if first_records is not None:
-        records = records.where(F.col("record_no") <= first_records + 1)
     # A row without cells for each file lists the columns of those that have no records.
     headers = scanned.files.selectExpr("file_name", "header", "array() AS cells")
-    cells = records.unionByName(headers, allowMissingColumns=True).selectExpr(
+    cells = headers.unionByName(scanned.records("header"), allowMissingColumns=True).selectExpr(
         "file_name AS table_order",
         "file_name AS table_name",
         "inline(arrays_zip(header, cells)) AS (column_name, cell)",
@@ -27,8 +38,45 @@ def profile_files(spark: SparkSession, patterns: Sequence[str], first_records: i
     return profile_cells(cells.where("column_name IS NOT NULL"))
 
 
-def write_draft(profile: DataFrame, path: str) -> DataFrame:
-    """Write the policy that a profile suggests as a JSON file, and return the suggestions."""
-    suggestions = materialize(suggest_rules(profile))
-    write_json(profile.sparkSession, path, draft_policy(suggestions).to_dict())
-    return suggestions
+class Draft:
+    """The policy that a profile suggests, written as a JSON file with its evidence in a folder beside it.
+
+    Attributes:
+        suggestions: One row per column name that the policy lists.
+        evidence: Per table and column: the ``method``, its ``basis`` and the hit rates, but no cell values.
+    """
+
+    def __init__(self, profile: DataFrame, path: str, date_formats: Sequence[str] = ColumnRule.formats) -> None:
+        profile = materialize(profile)
+        self.suggestions = materialize(suggest_rules(profile))
+        self.policy = draft_policy(self.suggestions, date_formats)
+        basis = first_label({"name": hinted_method().isNotNull(), "cells": F.col("method").isNotNull()}, "unlisted")
+        self.evidence = profile.join(self.suggestions.select("column_name", "method"), "column_name", "left").select(
+            *_COLUMN, F.coalesce("method", F.lit("scan")).alias("method"), basis.alias("basis"), *PROFILED_TYPES
+        )
+        self._folder = f"{path.removesuffix('.json')}_evidence/{new_run_id()}"
+        write_json(profile.sparkSession, path, self.policy.to_dict())
+        csv_writer(self.evidence).save(f"{self._folder}/hit_rates")
+
+    def try_on(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The evidence for the tables' text columns, with the personal data that survives the policy."""
+        text_columns = table_cells({name: table.limit(0) for name, table in tables.items()}).select(*_COLUMN)
+        evidence = self.evidence.join(text_columns, _COLUMN, "left_semi")
+        report = materialize(evidence.join(surviving_data(tables, self.policy), _COLUMN, "left"))
+        csv_writer(report).save(f"{self._folder}/trial")
+        return report
+
+
+def trial_tables(
+    tables: Mapping[str, DataFrame], path: str, date_formats: Sequence[str] = ColumnRule.formats
+) -> DataFrame:
+    """Draft a policy from the tables and try it on all their rows."""
+    return Draft(profile_cells(table_cells(tables, text_only=False)), path, date_formats).try_on(tables)
+
+
+def trial_files(spark: SparkSession, patterns: Sequence[str], path: str) -> DataFrame:
+    """:func:`trial_tables` for CSV files. Those with one header are one table, named after the first of them."""
+    layouts = CsvFiles.read(spark, patterns).layouts()
+    if not layouts:
+        raise InputError("none of the files has a header")
+    return trial_tables({layout.first_file: layout.read().drop(*LINEAGE) for layout in layouts}, path)

@@ -1,9 +1,9 @@
 """Measuring where unseen exports hold personal data, and drafting a policy from that."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -86,6 +86,11 @@ def profile_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_COLUMN).agg(filled.alias("filled_cells"), *shares)
 
 
+def hinted_method() -> Column:
+    """The method that a ``column_name`` suggests, or null."""
+    return first_label({method: F.lower("column_name").rlike("|".join(hints)) for method, hints in NAME_HINTS.items()})
+
+
 def suggest_rules(profile: DataFrame) -> DataFrame:
     """A ``method`` with its options for each column name that needs one. The first table to suggest one wins.
 
@@ -93,7 +98,6 @@ def suggest_rules(profile: DataFrame) -> DataFrame:
     read by a person before it is used.
     """
     name = F.lower("column_name")
-    hinted = first_label({method: name.rlike("|".join(hints)) for method, hints in NAME_HINTS.items()})
     email, *others = (F.round(share, 1) for share in PROFILED_TYPES)
     highest = F.greatest(email, *others)
     dedicated = highest >= DEDICATED_COLUMN_PCT
@@ -102,7 +106,7 @@ def suggest_rules(profile: DataFrame) -> DataFrame:
     letters = F.regexp_replace(F.upper(F.regexp_replace(name, r"\A(?:ma|so|id)_", "")), "[^A-Z]", "")
     prefix = F.when(letters != "", F.substring(letters, 1, SUGGESTED_PREFIX_LENGTH)).otherwise(ColumnRule.prefix)
     return (
-        profile.withColumn("method", F.coalesce(hinted, measured))
+        profile.withColumn("method", F.coalesce(hinted_method(), measured))
         .where("method IS NOT NULL")
         .groupBy("column_name")
         .agg(F.min(F.struct("table_order", "table_name", "method")).alias("first"))
@@ -116,11 +120,13 @@ def suggest_rules(profile: DataFrame) -> DataFrame:
     )
 
 
-def draft_policy(suggestions: DataFrame) -> Policy:
+def draft_policy(suggestions: DataFrame, date_formats: Sequence[str] = ColumnRule.formats) -> Policy:
     """The suggestions, one row per column name, as a policy."""
     rules = {}
     for row in suggestions.drop("table_name").collect():
         options = {option: value for option, value in row.asDict().items() if value is not None}
         column = options.pop("column_name")
+        if row.method in ("year", "date_month"):
+            options["formats"] = date_formats
         rules[column] = ColumnRule(**options)
     return Policy(dict(sorted(rules.items())))

@@ -10,8 +10,9 @@ import pytest
 from callfloor.cli import SECRET_VARIABLE, main
 from callfloor.errors import ExitCode
 from callfloor.operators.privacy.policy import Policy
+from callfloor.sources.tables import read_table
 from tests.brute_force import token
-from tests.support import at, read_copy, values
+from tests.support import at, call_records, day, read_copy, values, write_csv
 
 SECRET = "only-for-this-test"
 EXAMPLE_POLICY = Path(__file__).parents[1] / "examples" / "policy.json"
@@ -23,7 +24,10 @@ def exports(tmp_path):
         "a.v1.CSV": 'employee_id,note,note,,output_name\nnv 1,"gặp Lỡm Vân,\n""0312000111""", ,x,y\n,,,,\n',
         "staff.csv": "\ufeffemployee_id,full_name,address\nNV2,Trẹm Hoẽ,1 ngõ Sỡm\nNV1,Lỡm Vân,2 ngõ Sỡm\n",
         "ragged.csv": "a,b\n1,2,Lỡm Vân\n",
-        "nobody.csv": "full_name\n",
+        "nobody.csv": "full_name,address\n",
+        "single.csv": 'a\nx\n""\ny\n',
+        "zero.csv": "",
+        "_notes.txt": "Trẹm Hoẽ\n",
         "ca trực.log": "Trẹm Hoẽ 192.0.2.7\r\n\r\nxong\r\n",
         "mail.eml": "Trẹm Hoẽ\n",
     }
@@ -45,7 +49,8 @@ def copied_table(tmp_path, name):
 
 def test_anonymize_keeps_joins_and_aliases_and_leaks_nothing(spark, tmp_path, exports, monkeypatch, capsys):
     monkeypatch.setenv(SECRET_VARIABLE, SECRET)
-    assert anonymize(tmp_path, exports) == ExitCode.OK
+    monkeypatch.setattr("callfloor.jobs.anonymize_files.LAYOUTS_AT_ONCE", 4)
+    assert anonymize(tmp_path, exports) == ExitCode.BAD_INPUT
 
     first, second = (token("NV", employee, SECRET) for employee in ("NV1", "NV2"))
     assert copied_table(tmp_path, "staff_anon.csv") == [
@@ -58,6 +63,9 @@ def test_anonymize_keeps_joins_and_aliases_and_leaks_nothing(spark, tmp_path, ex
         [""] * 5,
     ]
     assert read_copy(tmp_path / "out", "ca trực_anon.log") == ["Agent_001 [IP]\r\n\r\nxong\r\n"]
+    assert copied_table(tmp_path, "ragged_anon.csv") == [["a", "b"], ["1", "2"]]
+    assert copied_table(tmp_path, "nobody_anon.csv") == [["full_name"]]
+    assert copied_table(tmp_path, "single_anon.csv") == [["a"], ["x"], [""], ["y"]]
 
     (report,) = (tmp_path / "out" / "reports").iterdir()
     summary = json.loads((report / "summary.json").read_text())
@@ -68,10 +76,14 @@ def test_anonymize_keeps_joins_and_aliases_and_leaks_nothing(spark, tmp_path, ex
         "a.v1.CSV": 2,
         "staff.csv": 2,
         "ca trực.log": 3,
-        "ragged.csv": "a record has more cells than the header",
-        "nobody.csv": "no records",
+        "ragged.csv": 1,
+        "nobody.csv": 0,
+        "single.csv": 3,
+        "zero.csv": "the file is empty",
+        "_notes.txt": "a name that starts with '_' or '.' cannot be read",
         "mail.eml": "unsupported format",
     }
+    assert [entry["file_name"] for entry in entries if entry.get("ragged_records")] == ["ragged.csv"]
     shared = [path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file()] + [
         capsys.readouterr().out.encode()
     ]
@@ -96,15 +108,37 @@ def test_anonymize_refuses_bad_settings_before_writing(spark, tmp_path, exports,
     assert not (tmp_path / "out").exists()
 
 
-def test_suggest_policy_writes_a_draft_from_all_or_the_first_records(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("so_user_id,ghi_chu\n1,x\n2,x\n3,ai@thu.example\n")
+def test_anonymize_goes_on_from_adopted_aliases(spark, tmp_path, monkeypatch, capsys):
+    def adopt(name, *entries):
+        (tmp_path / name).write_text("\n".join(["prefix,key,number,spelling", *entries]))
+        return main(["adopt-aliases", f"{tmp_path}/{name}", "--aliases", f"{tmp_path}/aliases"])
+
+    assert adopt("saved.csv", "Agent,LỠMVÂN,41,Lỡm Vân") == ExitCode.OK
+    assert adopt("clash.csv", "Agent,TRẸMHOẼ,41,Trẹm Hoẽ") == ExitCode.BAD_INPUT
+    assert "1 alias(es) two keys" in capsys.readouterr().err
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
+    (tmp_path / "staff.csv").write_text("full_name,remark\nTrẹm Hoẽ,thay Lỡm Vân\n")
+    assert anonymize(tmp_path, tmp_path / "staff.csv") == ExitCode.OK
+    assert copied_table(tmp_path, "staff_anon.csv")[1:] == [["Agent_042", "thay Agent_041"]]
+
+
+def test_suggest_policy_writes_a_draft_with_its_evidence_and_tries_it(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("so_user_id,ghi_chu\n1,x\n2,số 123456789\n3,\n4,x\n5,ai@thu.example\n")
     (tmp_path / "b.csv").write_text("sdt\n")
-    drafts = []
-    for name, options in (("all.json", []), ("first.json", ["--first-records", "2"])):
-        assert main(["suggest-policy", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/{name}", *options]) == ExitCode.OK
-        drafts.append(Policy.from_dict(json.loads((tmp_path / name).read_text())).to_dict()["columns"])
-    by_name = {"so_user_id": {"method": "token", "prefix": "USERID"}, "sdt": {"method": "mask", "keep_last": 3}}
-    assert drafts == [{**by_name, "ghi_chu": {"method": "scan"}}, by_name]
+    assert main(["suggest-policy", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/draft.json", "--trial"]) == ExitCode.OK
+    assert Policy.from_dict(json.loads((tmp_path / "draft.json").read_text())).to_dict()["columns"] == {
+        "so_user_id": {"method": "token", "prefix": "USERID"},
+        "sdt": {"method": "mask", "keep_last": 3},
+        "ghi_chu": {"method": "scan"},
+    }
+    (evidence,) = (tmp_path / "draft_evidence").iterdir()
+    trial, rates = (spark.read.csv(f"{evidence}/{name}", header=True) for name in ("trial", "hit_rates"))
+    assert values(trial, "column_name", "basis", "email_pct", "cmnd_cells") == [
+        ("ghi_chu", "cells", "25.0", "1"),
+        ("sdt", "name", None, "0"),
+        ("so_user_id", "name", "0.0", None),
+    ]
+    assert values(rates) == values(trial, *rates.columns)
 
 
 def test_an_edited_draft_is_kept_and_can_be_used(spark, tmp_path, monkeypatch):
@@ -124,10 +158,20 @@ def test_load_a_table_and_save_a_report(spark, tmp_path, capsys):
         "ma_nv,thoi_diem_quet,thiet_bi\nNV1,2025-03-18 08:00:00,a\nNV1,2025-03-18 08:01:00,b\n"
     )
     load = ["load", f"{tmp_path}/punches.csv", "--table", "clock_punches", "--tables", str(tmp_path)]
-    assert [main(load), main(load)] == [ExitCode.OK, ExitCode.BAD_INPUT]
+    assert [main(load), main(load)] == [ExitCode.OK, ExitCode.OK]
+    assert spark.read.parquet(f"{tmp_path}/clock_punches.parquet").count() == 2
 
     report = ["report", "collapse_double_punches", "--tables", str(tmp_path), "--save", f"{tmp_path}/saved"]
     assert main(report) == ExitCode.OK
     assert values(spark.read.parquet(f"{tmp_path}/saved")) == [("NV1", at("18 08:00"), at("18 08:01"), 2)]
     assert main(["report", "call_volume", "--tables", str(tmp_path)]) == ExitCode.BAD_INPUT
     assert "call_log.parquet" in capsys.readouterr().err
+    assert main(["report", "monthly_attendance_close", "--tables", str(tmp_path)]) == ExitCode.BAD_INPUT
+    assert "needs --output" in capsys.readouterr().err
+
+
+def test_load_adds_a_day_and_numbers_its_rows_on(spark, tmp_path):
+    for number in (18, 19):
+        write_csv(tmp_path / "in" / f"call_log_2025-03-{number}.csv", call_records([{}]))
+        assert main(["load", f"{tmp_path}/in", "--table", "call_log", "--tables", str(tmp_path)]) == ExitCode.OK
+    assert values(read_table(spark, str(tmp_path), "call_log"), "row_id", "file_date") == [(1, day(18)), (2, day(19))]

@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import nullcontext
 from functools import partial
 from pathlib import PurePath
+from unicodedata import normalize
 
 import pytest
 
@@ -29,7 +30,8 @@ def output(folder, tmp_path_factory):
 def report(spark, folder, messy_dir, output):
     writing = ("anonymize_staff", "anonymize_call_log", "anonymize_text_files", "suggest_pii_policy")
     reports = {name: partial(getattr(privacy, name), output=str(output)) for name in writing}
-    reports |= {name: getattr(privacy, name) for name in ("scrub_documents", "scan_hit_counts", "profile_pii_columns")}
+    others = ("scrub_documents", "scan_hit_counts", "profile_pii_columns", "trial_policy_draft")
+    reports |= {name: getattr(privacy, name) for name in others}
     with nothing_fits_a_broadcast(spark) if folder == messy_dir else nullcontext():
         results = run_reports(spark, reports, folder)
     return lambda name: results[name].result().to_pylist()
@@ -106,3 +108,24 @@ def test_suggested_policy_can_be_loaded(report, output):
     policy = Policy.from_dict(json.loads((output / "policy.json").read_text()))
     assert policy.columns.keys() == suggested.keys()
     assert policy.columns["full_name"] == ColumnRule("pseudonym", prefix="FULLNAME")
+
+
+def test_trial_policy_draft(report, folder):
+    names = [(name, alias.replace("Agent", "FULLNAME")) for name, alias in StaffPolicy(folder).names]
+    methods = {row["column_name"]: row["method"] for row in report("suggest_pii_policy")}
+    by_name = {"employee_id", "customer_id", "full_name", "phone", "email", "address", "birth_date"}
+    hide = {"mask": "phone", "redact": "email", "year": "birth_date"}
+    policy, expected = StaffPolicy(folder), []
+    for profile in report("profile_pii_columns"):
+        table, column = profile["table_name"], profile["column_name"]
+        method, counts = methods.get(column, "scan"), (None, None)
+        if method not in ("token", "pseudonym"):
+            cells = [row[column] or "" for row in read_rows(folder, table)]
+            copies = [policy.cell(hide[method], cell) if method in hide else scan(cell, names)[0] for cell in cells]
+            named = sum(any(name.lower() in normalize("NFC", copy).lower() for name, _ in names) for copy in copies)
+            counts = named, sum(bool(re.search(r"(?<!\d)\d{9}(?!\d)", copy)) for copy in copies)
+        basis = "name" if column in by_name else "cells" if column in methods else "unlisted"
+        shares = [profile[share] for share in ("email_pct", "phone_pct", "cccd_pct")]
+        expected.append((table, column, method, basis, *shares, *counts))
+    assert sorted(tuple(row.values()) for row in report("trial_policy_draft")) == sorted(expected)
+    assert any(row[-1] for row in expected) and any(row[-2] for row in expected)

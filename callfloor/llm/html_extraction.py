@@ -130,13 +130,14 @@ def _subtree_totals(values: dict[Role, float]) -> dict[Role, float]:
 
 
 def _furniture(amounts: dict[Role, _Amounts]) -> set[Role]:
-    """The roles in marked elements. A mark is ignored on a wrapper around the headline and most of the prose."""
+    """The roles in marked elements. A mark is ignored on what holds the article and most of the prose."""
     prose = _subtree_totals({role: amount.prose for role, amount in amounts.items()})
     landmarks = _subtree_totals({role: role.tag in ("h1", "main") for role in amounts})
     half = max(prose.values()) / 2
     furniture: set[Role] = set()
-    for role in amounts:
-        if role.parent in furniture or role.is_furniture and not (landmarks[role] and prose[role] > half):
+    for role, amount in amounts.items():
+        holds_article = landmarks[role] or role.tag == "article" and not amount.repeats
+        if role.parent in furniture or role.is_furniture and not (holds_article and prose[role] > half):
             furniture.add(role)
     return furniture
 

@@ -3,14 +3,17 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of source tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfloor.llm.frames import bring_back, read_corpus_table, set_aside
 from callfloor.llm.near_duplicates import drop_near_duplicates
-from callfloor.llm.packing import pack_pieces
+from callfloor.llm.packing import assemble_sequences, pack_pieces
 from callfloor.llm.queries import SEQUENCE_TOKENS, judge_quality, mix_by_recipe, training_pieces
 from callfloor.llm.secret_scan import redact_secrets
+from callfloor.session import session_builder
 from callfloor.sources.scratch import stage_table
 
 MIXED_SHARE = 0.8
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_only(docs: DataFrame, *names: str) -> DataFrame:
     """Show an operator only the columns it reads, so that those it adds replace none of the caller's."""
     return set_aside(docs, **{name: F.col(name) for name in names})
+
+
+def main() -> None:
+    """Run the pipeline and save one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(session_builder("corpus-pipeline").getOrCreate(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -54,8 +54,9 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     """For each ``doc_id``: ``n_shingles``, ``component_id`` (the lowest id that links reach), ``kept`` and ``n_rows``.
 
     Equal sets are merged first. Each remaining document is then tried against the most typical one it shares a
-    band with, which settles a large group of near copies in linear time. Last, documents that share a band
-    but are not yet known to be connected are compared in tiles of bounded size, so no bucket is capped.
+    band with, which settles a large group of near copies in linear time. So does an exact bound for
+    many documents that merely share a long passage. Last, documents that share a band but are not yet known to
+    be connected are compared in tiles of bounded size, so no bucket is capped.
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has none and is linked with
     nothing. Long texts count in full. Rows that repeat an id are one document, with the largest of their sets;
@@ -72,8 +73,9 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
         return _verify(_screen(_tiles(labelled, settings.block_size), sketches, settings), texts, settings)
 
     pivot_links = links_between_labels(_around_pivots(members))
-    labelled = members.join(pivot_links.selectExpr("node AS doc_id", "target"), "doc_id", "left")
-    other_links = links_between_labels(labelled.withColumn("label", F.coalesce("target", "doc_id")))
+    linked = members.join(pivot_links.selectExpr("node AS doc_id", "target"), "doc_id", "left")
+    labelled = linked.select("bucket", "band", "doc_id", "n_shingles", F.coalesce("target", "doc_id").alias("label"))
+    other_links = links_between_labels(_without_loners(labelled, sketches, texts, settings))
 
     components = connected_components(copy_links.unionByName(pivot_links).unionByName(other_links))
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
@@ -143,6 +145,42 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     return around.withColumn("band", F.lit(0))
 
 
+def _without_loners(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """Take the documents that provably have no link there out of buckets with more labels than fit a block.
+
+    A shingle that occurs in just one of those buckets' documents is in no intersection. A document is a loner if
+    all its other shingles would not link it even with the smallest set in the bucket.
+    """
+    members = salted(members, "doc_id")
+    labels, smallest = F.count_if(F.col("label") == F.col("doc_id")), F.min("n_shingles")
+    buckets = members.groupBy("bucket").agg(labels.alias("labels"), smallest.alias("smallest"), salts_seen())
+    crowded = stage_table(buckets.where(F.col("labels") > settings.block_size))
+    if crowded.isEmpty():
+        return members
+
+    def elements(batch: Sequence[bytes]) -> pa.Array:
+        sets = shingles(batch, settings.shingle_words).distinct()
+        return pa.ListArray.from_arrays(np.append(0, sets.counts.cumsum()), sets.hashes.view(np.int64))
+
+    marked = join_salted(members, crowded, ["bucket"])
+    in_crowds = stage_table(marked.where("smallest IS NOT NULL").select("doc_id").distinct())
+    own_shingles = (
+        filter_by_id(texts, in_crowds, "left_semi")
+        .select("doc_id", F.explode(map_texts("text", elements, "array<long>")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .groupBy("doc_id")
+        .agg(F.count_if(F.col("holders") == 1).alias("own"))
+        .join(sketches.where("n_rows > 1"), "doc_id", "left_anti")
+    )
+    most_shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    least_union = F.col("n_shingles") + F.greatest("smallest", most_shared) - most_shared
+    could_link = F.col("smallest").isNull() | (100 * most_shared >= settings.min_percent * least_union)
+    return stage_table(marked.join(own_shingles, "doc_id", "left").where(could_link))
+
+
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Deal the members of each bucket into tiles, so that any two with different labels meet in exactly one.
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from callfloor.errors import InputError
+from callfloor.llm import near_duplicates
 from callfloor.llm.hashing import combine
 from callfloor.llm.near_duplicates import NearDuplicateSettings, _tiles, drop_near_duplicates, group_near_duplicates
 from callfloor.llm.queries import near_duplicate_groups
@@ -75,6 +76,23 @@ def test_groups_match_brute_force_across_blocks_chains_and_the_exact_threshold(s
     assert lowest[len(chain) - 1] == 0
 
 
+def test_documents_that_only_share_a_long_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(6, 170)} {prose(seed, 24)}" for seed in range(100, 500)]
+    texts.append(edited(texts[7], 1, 2))
+    screen, screened_rows = near_duplicates._screen, []
+
+    def count_and_screen(tiles, *others):
+        screened_rows.append(tiles.count())
+        return screen(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_screen", count_and_screen)
+    settings = NearDuplicateSettings(min_percent=85, block_size=10)
+    groups = group_near_duplicates(documents(spark, texts), settings)
+    assert assert_matches_brute_force(groups, dict(enumerate(texts)), 85)[400] == 7
+    # Tiling the crowded buckets would take several rows per document and band.
+    assert sum(screened_rows) < len(texts) * (SKETCH.registers // settings.band_size) / 2
+
+
 def test_tiles_stay_small_and_never_pair_the_largest_label_with_itself(spark):
     labels = {doc_id: doc_id if doc_id < 25 else -1 for doc_id in range(1000)}
     schema = "bucket bigint, band int, doc_id bigint, label bigint, n_shingles bigint"

@@ -44,9 +44,9 @@ def utf8(text: ColumnLike) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between rows into parts whose working arrays fit the processor's cache."""
-    parts = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES) // _CHUNK_BYTES
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between rows into parts of about that many bytes. By default, work on one fits the CPU's cache."""
+    parts = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES) // size
     starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 

@@ -1,13 +1,14 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, filterfalse
 from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,8 +21,10 @@ ID_BYTES = 4
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_CACHE_BYTES = 96 * 1024 * 1024
-_CACHE_ENTRY_BYTES = 130
+_CHUNK_BYTES = 8 * 1024 * 1024
+_CACHE_BYTES = 56 * 1024 * 1024
+_PLAIN_ENDINGS = (b"", b".", b",")
+_STEM_PROBES = (b"a", b"The", b"iPhone", b"NASA", b"etc", string.ascii_letters.encode())
 _SPACING_PROBE = b" Two  words,\tit's\n\n12 more\r\n! ?\x0b\x0cthe end "
 
 
@@ -36,13 +39,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ending = _encoder(definition), pack("<I", end_id)
+        encoder, ending = _encoder(definition), _packed([end_id])
         for batch in batches:
-            for part in chunks(batch["text"]):
-                doc_ids, texts = batch[part].to_pydict().values()
+            for part in chunks(batch["text"], _CHUNK_BYTES):
+                doc_ids, texts = batch[part].columns
                 pieces = [
                     (doc_id, number, number * max_tokens, len(piece) // ID_BYTES, piece)
-                    for doc_id, ids in zip(doc_ids, encoder.encode(texts))
+                    for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts).to_pylist())
                     for number, piece in enumerate(_split(ids + ending, max_tokens * ID_BYTES))
                 ]
                 yield pa.record_batch([list(column) for column in zip(*pieces)], _PIECES)
@@ -56,7 +59,11 @@ def _split(content: bytes, size: int) -> list[bytes]:
 
 
 class _Encoder:
-    """A tokenizer that remembers the ids of words, if its kind drops the white space between them."""
+    """A tokenizer with two shortcuts, each taken only if a probe shows that it gives that tokenizer's own ids.
+
+    If white space is dropped, the ids of words are remembered. If case is ignored and punctuation stands apart,
+    a new ASCII word goes straight to the vocabulary, past the costly normalizer and splitter.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task on each core.
@@ -64,36 +71,49 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._endings = dict(zip(_PLAIN_ENDINGS, self._tokenize(_PLAIN_ENDINGS)))
+        self._words = self._ids = pa.array([], pa.binary())
+
         self._by_word = self._tokenize([_SPACING_PROBE]) == [b"".join(self._tokenize(_SPACING_PROBE.split()))]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        plain = [stem + ending for stem in _STEM_PROBES for ending in _PLAIN_ENDINGS]
+        self._has_plain_words = self._tokenize(plain) == list(map(self._tokenize_plain, plain))
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each text."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each UTF-8 text."""
         if not self._by_word:
-            return self._tokenize(texts)
-        words = [text.split() for text in texts]
-        self._learn(list(set(filterfalse(self._known.__contains__, chain.from_iterable(words)))))
-        encoded = [b"".join(map(self._known.__getitem__, text)) for text in words]
-        if self._known_bytes > _CACHE_BYTES:
-            self._forget_newest()
-        return encoded
+            return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+        words, known = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string())), len(self._words)
+        # A dictionary lists values by first appearance, so the known words keep their numbers.
+        coded = pa.concat_arrays([self._words, words.values.view(pa.binary())]).dictionary_encode()
+        new_words = coded.dictionary[known:]
+        ids = pa.concat_arrays([self._ids, *[self._tokenize_words(new_words[part]) for part in chunks(new_words)]])
+        # Frequent words were met early, so the newest entries are the cheapest to lose.
+        kept = known * 3 // 4 if coded.dictionary.nbytes + ids.nbytes > _CACHE_BYTES else len(ids)
+        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices[known:])), b"")
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        found = {word: self._has_plain_words and self._tokenize_plain(word) for word in words.to_pylist()}
+        others = [word for word, ids in found.items() if not ids]
+        found.update(zip(others, self._tokenize(others)))
+        return pa.array(found.values(), pa.binary())
+
+    def _tokenize_plain(self, word: bytes) -> bytes | None:
+        stem = word.rstrip(b".,")
+        ending = self._endings.get(word[len(stem) :])
+        if ending is None or not stem.isalpha():
+            return None
+        return _packed([token.id for token in self._model.tokenize(stem.lower().decode())]) + ending
 
     def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._tokenize(words)
-        self._known.update(zip(words, ids))
-        self._known_bytes += sum(map(len, chain(words, ids))) + len(words) * _CACHE_ENTRY_BYTES
-
-    def _forget_newest(self) -> None:
-        """Frequent words were met early, so the newest entries are the cheapest to lose."""
-        while self._known_bytes > _CACHE_BYTES * 3 // 4:
-            word, ids = self._known.popitem()
-            self._known_bytes -= len(word) + len(ids) + _CACHE_ENTRY_BYTES
+        return [_packed(encoding.ids) for encoding in encodings]
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -10,6 +10,7 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,7 +22,7 @@ from callfloor.llm.tokenizing import _Encoder, cut_pieces
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import data_dir, frame, values
 
-ODD_TEXTS = [None, "", " \n", "It's 12 o'clock!!", "é ́x J̌ İ ΟΔΟΣ 😀 a\x1cb", "a<|endoftext|> b", "x" * 900]
+ODD_TEXTS = [None, "", " \n", "It's 12, Sir., OK.. so.", "é ́x J̌ İ ΟΔΟΣ 😀 a\x1cb", "a<|endoftext|> b", "x" * 900]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -87,7 +88,8 @@ def test_remembering_and_forgetting_words_never_changes_the_ids(name, monkeypatc
     monkeypatch.setattr("callfloor.llm.tokenizing._CACHE_BYTES", 5000)
     encoder = _Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     for text in [*ODD_TEXTS[1:], prose(1, 300), prose(2, 300), *ODD_TEXTS[1:]]:
-        assert encoder.encode([text.encode()]) == [plain_ids(text, tokenizer_file(name))]
+        expected = [plain_ids(text, tokenizer_file(name))]
+        assert encoder.encode(pa.array([b"skipped", text.encode()])[1:]).to_pylist() == expected
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark):

@@ -21,8 +21,8 @@ ID_BYTES = 4
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_CHUNK_BYTES = 8 * 1024 * 1024
-_CACHE_BYTES = 56 * 1024 * 1024
+_CHUNK_BYTES = 4 * 1024 * 1024
+_CACHE_BYTES = 30 * 1024 * 1024
 _PLAIN_ENDINGS = (b"", b".", b",")
 _STEM_PROBES = (b"a", b"The", b"iPhone", b"NASA", b"etc", string.ascii_letters.encode())
 _SPACING_PROBE = b" Two  words,\tit's\n\n12 more\r\n! ?\x0b\x0cthe end "
@@ -49,6 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
                     for number, piece in enumerate(_split(ids + ending, max_tokens * ID_BYTES))
                 ]
                 yield pa.record_batch([list(column) for column in zip(*pieces)], _PIECES)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))

@@ -47,7 +47,7 @@ def test_close_languages_are_separated_in_unseen_text(model):
 
 def test_odd_rows_get_defined_answers_and_long_texts_count_in_full(spark, model):
     late_turn = prose(1, 3000, SYLLABLES["es"]) + " " + prose(2, 60_000, SYLLABLES["sv"])
-    texts = [None, "", "12 + 3² ☃ ́", late_turn, "山", "山"]
+    texts = [None, "", "12 + 3² ☃ \u0301", late_turn, "山", "山"]
     result = identify_languages(with_clashing_columns(documents(spark, texts), "lang_pred"), model)
     answers = values(result, "lang_pred", "family", "score", order="doc_id")
     assert answers[:3] == [("und", None, 0.0)] * 3

@@ -63,7 +63,7 @@ def test_odd_rows_are_mixed_like_any_other(spark):
     once = [(None, 0), (1, 2), (1, 2), (2, 0), (3, 200_000)]
     assert values(mixed, "epoch", "doc_id", "n_tokens") == [(epoch, *row) for epoch in (0, 1) for row in once]
     assert_clashing_columns_survive(mixed)
-    assert mix_sources(documents(spark, []), TREE, word_count("text")).isEmpty()
+    assert mix_sources(documents(spark, []), [Level("source")], word_count("text")).isEmpty()
 
 
 def test_bad_weights_are_refused():

@@ -64,7 +64,8 @@ def test_groups_match_brute_force_across_blocks_chains_and_the_exact_threshold(s
     crowd = [edited(prose(2, 150), seed, seed % 4) for seed in range(70)]
     numbered = [f"w{number}" for number in range(24)]
     at_threshold = [" ".join(numbered), " ".join(numbered[:21]), " ".join(numbered[4:])]
-    short = [None, None, "", " \t\n", "One two", "one\n TWO", "two one", "É", "é", "a b", "a b", "x " * 5, "x " * 99]
+    short = [None, None, "", " \t\n", "One two", "one\n TWO", "two one", "É", "é", "a\u00a0b", "a b"]
+    short += ["x " * 5, "x " * 99]
     long = [prose(3, 60_000), prose(3, 58_000), prose(3, 2000) + " " + prose(4, 58_000)]
     texts = [*chain[::-1], *crowd, *at_threshold, *short, *long]
 

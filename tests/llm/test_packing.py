@@ -22,7 +22,8 @@ from callfloor.llm.tokenizing import _Encoder, cut_pieces
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import data_dir, frame, values
 
-ODD_TEXTS = [None, "", " \n", "It's 12, Sir., OK.. so.", "é ́x J̌ İ ΟΔΟΣ 😀 a\x1cb", "a<|endoftext|> b", "x" * 900]
+ODD_TEXTS = [None, "", " \n", "It's 12, Sir., OK.. so.", "a<|endoftext|> b", "x" * 900]
+ODD_TEXTS.append("e\u0301 \u0301x J\u030c İ ΟΔΟΣ 😀\u00a0a\x1cb")
 
 
 def tokenizer_file(name="word_bpe_49k.json"):

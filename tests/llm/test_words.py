@@ -8,7 +8,7 @@ from callfloor.llm.tasks import chunks
 from callfloor.llm.words import shingles
 from tests.llm.corpus import shingle_set, words_of
 
-TEXTS = st.lists(st.text("aAbÉé😀\0 \t\n\r\x0b\x0c\x1f ", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aAbÉé😀\0 \t\n\r\x0b\x0c\x1f\u00a0", max_size=40), min_size=1, max_size=6)
 
 
 @settings(database=None, deadline=None, derandomize=True)

@@ -99,7 +99,7 @@ class VersionedTable:
         return self._newest(found, len(folders)).select(*self._columns)
 
     def compact(self) -> None:
-        """Merge all versions into one folder. Folders of lower versions stay, but are no longer needed."""
+        """Merge all versions into one folder. The data files of the others stay, but are no longer needed."""
         if self.exists():
             self._merge(0, self.next_version() - 1)
 

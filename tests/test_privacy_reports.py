@@ -10,10 +10,11 @@ from unicodedata import normalize
 
 import pytest
 
+from callfloor.jobs.suggest_policy import trial_tables
 from callfloor.operators.privacy.policy import ColumnRule, Policy
 from callfloor.plans import privacy
 from tests.brute_force import StaffPolicy, read_rows, scan
-from tests.support import data_dir, nothing_fits_a_broadcast, read_copy, run_reports
+from tests.support import data_dir, frame, nothing_fits_a_broadcast, read_copy, run_reports, values
 
 
 @pytest.fixture(scope="module", params=["sample", "messy"])
@@ -128,4 +129,12 @@ def test_trial_policy_draft(report, folder):
         shares = [profile[share] for share in ("email_pct", "phone_pct", "cccd_pct")]
         expected.append((table, column, method, basis, *shares, *counts))
     assert sorted(tuple(row.values()) for row in report("trial_policy_draft")) == sorted(expected)
-    assert any(row[-1] for row in expected) and any(row[-2] for row in expected)
+
+
+def test_a_trial_finds_the_spellings_that_scanning_misses(spark, tmp_path):
+    # The names and numbers are made up.
+    remarks = ["Lỡm Vân", "LỠM VÂN", "LỠM VÂN", normalize("NFD", "gặp Lỡm Vân"), "hoẽ", "123456789", "1234567890", None]
+    rows = zip(["Lỡm Vân", "Hoẽ"] * 4, remarks)
+    trial = trial_tables({"staff": frame(spark, "full_name string, remark string", rows)}, f"{tmp_path}/policy.json")
+    counts = values(trial, "column_name", "name_cells", "cmnd_cells")
+    assert counts == [("full_name", None, None), ("remark", 3, 1)]

@@ -95,8 +95,8 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int, max
     the supply beneath it. What a child cannot take goes to its siblings, and reaches other parts of the tree
     only once they are all exhausted. Leaves without tokens or weight are left out.
     """
-    if budget < 0 or not max_epochs > 0:
-        raise InputError("the budget must not be negative, and the number of epochs must be positive")
+    if not levels or budget < 0 or not max_epochs > 0:
+        raise InputError("mixing needs a level, a budget that is not negative and a positive number of epochs")
     usable = leaves.where("supply > 0")
     for depth, level in enumerate(levels):
         usable = usable.where(level.weight_of(F.col("path")[depth]) > 0)
@@ -109,19 +109,20 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int, max
     # The tokens per unit of weight if just the scarcer siblings run out. The highest such rate is the true one.
     rate = (F.col("parent_budget") - F.coalesce(exhausted, F.lit(0))) / sharing
 
-    parents = leaves.sparkSession.range(1).select(
-        F.array().cast("array<string>").alias("path"), F.lit(float(budget)).alias("budget")
-    )
+    above = None
     for depth, level in enumerate(levels):
-        parents = (
+        nodes = (
             usable.groupBy(F.slice("path", 1, depth + 1).alias("path"))
             .agg(F.sum("supply").alias("supply"))
             .withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight_of(F.col("path")[depth])})
-            .join(parents.selectExpr("path AS parent", "budget AS parent_budget"), "parent")
-            .withColumn("rate", rate)
-            .withColumn("budget", F.least(capacity, F.col("weight") * F.max("rate").over(siblings)))
         )
-    return parents.select("path", "supply", F.round("budget").cast("long").alias("budget"))
+        if above is None:
+            nodes = nodes.withColumn("parent_budget", F.lit(float(budget)))
+        else:
+            nodes = nodes.join(above.selectExpr("path AS parent", "budget AS parent_budget"), "parent")
+        share = F.col("weight") * F.max("rate").over(siblings)
+        above = nodes.withColumn("rate", rate).withColumn("budget", F.least(capacity, share))
+    return above.select("path", "supply", F.round("budget").cast("long").alias("budget"))
 
 
 def _first_left_out(docs: DataFrame) -> DataFrame:

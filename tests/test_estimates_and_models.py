@@ -13,6 +13,7 @@ from callfloor.operators.calls.estimates import customer_reach
 from callfloor.operators.calls.notes import frequent_unmapped_notes
 from callfloor.operators.models.contact_chance import predict_contact_chance
 from callfloor.operators.models.forecast import forecast_support_calls
+from callfloor.operators.models.proxy_punching import detect_proxy_punching, phone_activity
 from callfloor.operators.models.unusual_shifts import score_shifts
 from callfloor.plans.catalog import REPORTS
 from callfloor.plans.dataset import Dataset
@@ -189,10 +190,15 @@ def test_every_later_attempt_gets_a_chance(results):
     assert all(0 < row["chance"] < 1 for row in results.rows("predict_contact_chance"))
 
 
-def test_detectors_are_quiet_on_ordinary_data_and_cope_with_messy_data(sample, messy):
+def test_detectors_are_quiet_on_ordinary_data_and_cope_with_messy_data(spark, sample, messy):
     shifts = sample.rows("detect_unusual_shifts")
     assert 0 < sum(row["unusual"] for row in shifts) < 0.15 * len(shifts)
-    assert sum(row["suspected"] for row in sample.rows("detect_proxy_punching")) <= 1
+    # Only the audit read-out holds proxy punches. The punches of the timesheet are ordinary.
+    assert any(row["suspected"] for row in sample.rows("detect_proxy_punching"))
+    data = Dataset(spark, data_dir("sf0.01"))
+    ordinary = data["clock_punches"].join(data["staff"].select("employee_id", "site_id"), "employee_id")
+    activity = phone_activity(data["agent_states"], data.agents)
+    assert detect_proxy_punching(ordinary, activity).where("suspected").count() <= 1
     assert messy.rows("detect_unusual_shifts") and messy.rows("detect_proxy_punching")
 
 
@@ -201,7 +207,7 @@ def test_pay_adjustments_add_up(results):
     assert len({(row["employee_id"], row["month"]) for row in rows}) == len(rows) > 0
     for row in rows:
         deductions = sum(amount for column, amount in row.items() if column.endswith("_deduction"))
-        assert row["net_adjustment"] == row["night_premium"] + row["overtime_pay"] - deductions
+        assert row["net_adjustment"] == row["night_premium"] + row["holiday_premium"] + row["overtime_pay"] - deductions
 
 
 def test_planted_shifts_are_all_found_without_false_alarms_and_only_against_their_own_project(spark):

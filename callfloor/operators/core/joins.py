@@ -22,6 +22,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALT = "_salt"
 SALTS = "_salts"
 _SALT_COUNT = 64
+_HOT_SHARE = 0.002
 _FIELD_BYTES = 16
 _SHORT_LIST_ROWS = 5000
 
@@ -47,8 +48,8 @@ def join_salted(facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 class Lookup:
     """A keyed table whose size has been measured: broadcast if small, else joined with salt.
 
-    Finding the salts that each key has takes a second pass over the facts. A hand-kept list is tiny next
-    to its facts even when it is too large to broadcast, so one that ``is_list`` is repeated for all salts.
+    Finding the salts that each key has takes a second pass over the facts. Every key of a hand-kept list
+    has many facts and so all salts; for one that ``is_list``, that pass finds the hot keys, and only they are salted.
     """
 
     rows: DataFrame
@@ -85,13 +86,22 @@ class Lookup:
         parked = {name: f"_outer{name}" for name in (SALT, SALTS)}
         facts = salted(facts.withColumnsRenamed(parked), *spread_by)
         if self.is_list:
-            # The hint keeps Spark from broadcasting all the copies because the compressed file looks small.
-            wanted = self.rows.withColumn(SALTS, F.expr("~0L")).hint("merge")
+            is_hot = _is_hot(facts, self.keys)
+            facts = facts.withColumn(SALT, F.when(is_hot, F.col(SALT)).otherwise(0))
+            # The hint keeps Spark from broadcasting the list because the compressed file looks small.
+            wanted = self.rows.withColumn(SALTS, F.when(is_hot, F.expr("~0L")).otherwise(1)).hint("merge")
         else:
             wanted = facts.groupBy(*self.keys).agg(salts_seen()).join(self.rows, list(self.keys))
         return join_salted(facts, wanted, self.keys, how).withColumnsRenamed({new: old for old, new in parked.items()})
 
 
+def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that holds for every key with the hot share of the facts, and for a bounded number of others."""
+    key_hash = F.xxhash64(*keys)
+    (frequent,) = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    return F.array_contains(F.from_json(F.lit(str(frequent)), "array<bigint>"), key_hash)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

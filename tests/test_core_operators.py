@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callfloor.errors import InputError
+from callfloor.operators.core import joins
 from callfloor.operators.core.graphs import connected_components, follow_pointers
 from callfloor.operators.core.joins import BROADCAST_SETTING, Lookup
 from callfloor.operators.core.ordering import count_before, position_among, rank_descending, total_before
@@ -120,3 +121,16 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     edges = [*zip(path, path[1:]), *[(200, leaf) for leaf in range(100, 120)], (300, 300)]
     labels = dict(values(connected_components(frame(spark, "node int, target int", edges))))
     assert labels == {**dict.fromkeys(range(1, 40), 0), **dict.fromkeys([*range(101, 120), 200], 100)}
+
+
+def test_a_large_list_is_repeated_only_for_hot_keys(spark, monkeypatch):
+    names = spark.range(5000).selectExpr("string(id) AS key", "-id AS value")
+    facts = spark.range(15_000).selectExpr("id", "string(IF(id < 10000, id % 5000, 7)) AS key")
+    join, sides = joins.join_salted, []
+    monkeypatch.setattr(joins, "join_salted", lambda *arguments: sides.extend(arguments[:2]) or join(*arguments))
+    with nothing_fits_a_broadcast(spark):
+        joined = Lookup.unique(names, ["key"], "names").attach(facts, "id")
+        assert joined.where("value = -bigint(key)").count() == joined.count() == 15_000
+    salted_facts, repeated = sides
+    assert salted_facts.where("key = '7'").select(joins.SALT).distinct().count() == 64
+    assert repeated.where(F.col(joins.SALTS) != 1).count() <= 500

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from callfloor.functions.columns import holds
 from callfloor.llm.hashing import seeded_uniform
-from callfloor.llm.tasks import ship_library
+from callfloor.llm.tasks import prepare_executors
 from callfloor.operators.core.parallelism import spread_out
 from callfloor.sources.scratch import stage_table
 
@@ -58,7 +58,7 @@ def nearest_neighbors(
     that is not finite. Repeated rows count once. Only vectors of one length are compared. If either table is
     empty, so is the result.
     """
-    ship_library(vectors.sparkSession)
+    prepare_executors(vectors.sparkSession)
     vectors, queries = stage_table(_usable(vectors)), stage_table(_usable(queries))
     row_blocks = max(ceil(vectors.count() / settings.block_rows), 1)
     query_blocks = max(ceil(queries.count() / settings.block_queries), 1)

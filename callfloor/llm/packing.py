@@ -12,23 +12,26 @@ from callfloor.errors import InputError
 from callfloor.functions.columns import holds
 from callfloor.llm.bin_completion import complete_bins
 from callfloor.llm.frames import bring_back, set_aside
-from callfloor.llm.tasks import ship_library
+from callfloor.llm.tasks import prepare_executors
 from callfloor.operators.core.parallelism import spread_out
 from callfloor.sources.scratch import stage_table
 
+# The part of a file's name that differs from run to run.
+_WRITE_ID = "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, group_size: int = 10_000, steps_per_piece: int = 20) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Pieces are dealt by a hash into groups of about ``group_size``, each a fair sample of all lengths.
     A task packs a group by bin completion, starting from the best-fit packing and searching for up to
-    ``steps_per_piece``. Every piece is placed wherever the search stops.
+    ``steps_per_piece``. Every piece is placed wherever the search stops. Only lengths enter those tasks.
 
     Repeated rows are separate pieces, and many copies of one are spread over groups. Equal lengths are
     placed in hash order. A ``length`` that is null or not from 1 to ``max_tokens`` is refused. All other
     columns pass through, nulls included, unless they have a result's name. No pieces give no rows.
     """
-    ship_library(pieces.sparkSession)
+    prepare_executors(pieces.sparkSession)
     staged = stage_table(set_aside(pieces, length=F.col("length").cast("long")))
     count, misfits = staged.agg(F.count("*"), F.count_if(~holds(F.col("length").between(1, max_tokens)))).first()
     if misfits:
@@ -45,15 +48,16 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, group_size: int = 10_000, st
         placed = np.empty((len(lengths), 3), np.int64)
         placed[np.lexsort([group["draw"].to_numpy(), lengths])] = places
         sequence_ids = (group["group"].to_numpy() << 32) + placed[:, 1]
-        return group.append_column("sequence_id", [sequence_ids]).append_column("offset", [placed[:, 2].copy()])
+        return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": placed[:, 2].copy()})
 
     # A row's place in the staged table tells copies apart, and is the same for a task that runs again.
-    part = F.regexp_extract("_metadata.file_name", r"\d+", 0)
-    drawn = staged.withColumn("draw", F.xxhash64(part, "_metadata.row_index"))
-    dealt = drawn.withColumn("group", F.pmod("draw", F.lit(max(ceil(count / group_size), 1))))
-    schema = dealt.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))).schema
-    packed = spread_out(dealt, "group").groupBy("group").applyInArrow(pack_group, schema)
-    return bring_back(packed, "sequence_id", "offset")
+    part = F.regexp_replace("_metadata.file_name", _WRITE_ID, "")
+    numbered = staged.withColumn("row", F.concat(part, F.lit(":"), "_metadata.row_index"))
+    draw, groups = F.xxhash64("row"), max(ceil(count / group_size), 1)
+    dealt = numbered.select("row", "length", draw.alias("draw"), F.pmod(draw, F.lit(groups)).alias("group"))
+    by_group = spread_out(dealt, "group").groupBy("group")
+    placements = by_group.applyInArrow(pack_group, "row string, sequence_id long, offset long")
+    return bring_back(numbered.join(placements, "row"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

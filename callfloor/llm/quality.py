@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callfloor.functions.columns import ColumnLike, holds
 from callfloor.llm.frames import bring_back, set_aside
 from callfloor.llm.hashing import combine
-from callfloor.llm.tasks import chunks, map_texts, ship_library, utf8
+from callfloor.llm.tasks import chunks, map_texts, prepare_executors, utf8
 from callfloor.llm.words import Terms, Words, positions_within
 from callfloor.operators.core.ordering import count_before
 from callfloor.sources.scratch import stage_table
@@ -90,7 +90,7 @@ def resample(
 
 def _count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
     """Each task adds up its own texts, so that only one row per bucket and task is shuffled."""
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)

@@ -18,12 +18,21 @@ from callfloor.functions.columns import ColumnLike, as_column
 from callfloor.sources.filesystem import write_bytes
 from callfloor.sources.scratch import scratch_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
 _CHUNK_BYTES = 256 * 1024
 _ROW_BYTES = 256
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Ship the library, and unless the session says otherwise keep Arrow batches of long texts small."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     """Make the library importable on executors. If it came in an archive, they have that already."""
     package, context = Path(callfloor.__file__).parent, spark.sparkContext
     if context in _supplied or not package.is_dir():
@@ -53,7 +62,7 @@ def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
 
 def map_texts(text: ColumnLike, function: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """One result per text, from a function of a list of whole UTF-8 texts. Null counts as empty."""
-    ship_library(SparkSession.active())
+    prepare_executors(SparkSession.active())
 
     def per_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].to_pylist()) for part in chunks(texts)])

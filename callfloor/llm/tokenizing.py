@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from callfloor.llm.tasks import chunks, ship_library, utf8
+from callfloor.llm.tasks import chunks, prepare_executors, utf8
 
 ID_BYTES = 4
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_CHUNK_BYTES = 4 * 1024 * 1024
+_CHUNK_BYTES = 5 * 1024 * 1024
 _CACHE_BYTES = 30 * 1024 * 1024
 _PLAIN_ENDINGS = (b"", b".", b",")
 _STEM_PROBES = (b"a", b"The", b"iPhone", b"NASA", b"etc", string.ascii_letters.encode())
@@ -35,7 +35,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     as little-endian unsigned 32-bit numbers. A null or empty text gives one piece that holds just
     ``end_id``. Every row is cut, also a repeated one or one with a null id. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

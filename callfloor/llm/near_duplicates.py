@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from callfloor.errors import InputError
-from callfloor.llm.frames import filter_by_id
+from callfloor.llm.frames import bring_back, filter_by_id, set_aside
 from callfloor.llm.set_sketch import SetSketch
 from callfloor.llm.tasks import binary_rows, map_texts, utf8
 from callfloor.llm.words import shingles
@@ -65,6 +65,7 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).where("doc_id IS NOT NULL")
     sketches = stage_table(_sketch(texts, settings))
+    texts = _one_row_per_id(texts, sketches.where("n_rows > 1").select("doc_id"), settings)
     copy_links = stage_table(_links_between_equal_sets(sketches))
     distinct = filter_by_id(sketches.where("n_shingles > 0"), copy_links.selectExpr("node AS doc_id"), "left_anti")
     members = stage_table(_shared_buckets(distinct, settings))
@@ -75,7 +76,7 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     pivot_links = links_between_labels(_around_pivots(members))
     linked = members.join(pivot_links.selectExpr("node AS doc_id", "target"), "doc_id", "left")
     labelled = linked.select("bucket", "band", "doc_id", "n_shingles", F.coalesce("target", "doc_id").alias("label"))
-    other_links = links_between_labels(_without_loners(labelled, sketches, texts, settings))
+    other_links = links_between_labels(_without_loners(labelled, texts, settings))
 
     components = connected_components(copy_links.unionByName(pivot_links).unionByName(other_links))
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
@@ -84,23 +85,38 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """Keep one row of each group of :func:`group_near_duplicates`, with all its columns. Rows with a null id stay."""
+    """Keep one row of each group of :func:`group_near_duplicates`, with all its columns. Rows with a null id stay.
+
+    Of rows that repeat a kept id, the one whose set stood for it stays, so the text that made the links is never lost.
+    """
     groups = stage_table(group_near_duplicates(docs, settings).where("NOT kept OR n_rows > 1"))
-    unrepeated = filter_by_id(docs, groups.select("doc_id"), "left_anti")
-    repeated = filter_by_id(docs, groups.where("kept").select("doc_id"), "left_semi")
-    return unrepeated.union(repeated.dropDuplicates(["doc_id"]))
+    kept = filter_by_id(docs, groups.where("NOT kept").select("doc_id"), "left_anti")
+    return _one_row_per_id(kept, groups.where("kept").select("doc_id"), settings)
 
 
-def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _one_row_per_id(rows: DataFrame, repeated_ids: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Reduce each repeated id to its row with the largest set. Each task does so first, and content breaks ties."""
+    if repeated_ids.isEmpty():
+        return rows
+    repeated = set_aside(filter_by_id(rows, repeated_ids, "left_semi"), id=F.col("doc_id"), summary=_summary(settings))
+    largest = F.max_by("original", F.struct("summary", F.xxhash64(F.to_json("original"))))
+    chosen = stage_table(repeated.groupBy("id").agg(largest.alias("original")))
+    return filter_by_id(rows, repeated_ids, "left_anti").union(bring_back(chosen))
+
+
+def _summary(settings: NearDuplicateSettings) -> Column:
     def summarize(batch: Sequence[bytes]) -> pa.Array:
         sets = shingles(batch, settings.shingle_words).distinct()
         digests = pa.array([_digest(elements) for elements in sets.per_text()], pa.binary())
         fields = {"n_shingles": sets.counts, "digest": digests, "registers": binary_rows(settings.sketch.of_sets(sets))}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    summary = map_texts("text", summarize, "n_shingles long, digest binary, registers binary")
+    return map_texts("text", summarize, "n_shingles long, digest binary, registers binary")
+
+
+def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return (
-        texts.select("doc_id", summary.alias("summary"))
+        texts.select("doc_id", _summary(settings).alias("summary"))
         .groupBy("doc_id")
         .agg(F.max("summary").alias("summary"), F.count("*").alias("n_rows"))
         .select("doc_id", "summary.*", "n_rows")
@@ -145,9 +161,7 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     return around.withColumn("band", F.lit(0))
 
 
-def _without_loners(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
-) -> DataFrame:
+def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Take the documents that provably have no link there out of buckets with more labels than fit a block.
 
     A shingle that occurs in just one of those buckets' documents is in no intersection. A document is a loner if
@@ -173,7 +187,6 @@ def _without_loners(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         .groupBy("doc_id")
         .agg(F.count_if(F.col("holders") == 1).alias("own"))
-        .join(sketches.where("n_rows > 1"), "doc_id", "left_anti")
     )
     most_shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest("smallest", most_shared) - most_shared
@@ -257,8 +270,7 @@ def _verify(requests: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
     def verify_tile(tile: pa.Table) -> pa.Table:
         ids = tile["doc_id"].to_pylist()
         labels = dict(zip(ids, tile["label"].to_pylist()))
-        found = shingles(tile["text"].to_pylist(), settings.shingle_words).distinct().per_text()
-        sets = dict(sorted(zip(ids, found), key=lambda entry: (len(entry[1]), _digest(entry[1]))))
+        sets = dict(zip(ids, shingles(tile["text"].to_pylist(), settings.shingle_words).distinct().per_text()))
         connected = {label: {label} for label in labels.values()}
         links = []
         for doc_id, partners in sorted(zip(ids, tile["partners"].to_pylist())):
@@ -271,7 +283,7 @@ def _verify(requests: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
                     connected.update(dict.fromkeys(smaller, larger))
         return pa.Table.from_pylist(links, _LINKS)
 
-    wanted = filter_by_id(texts, requests.select("doc_id").distinct(), "left_semi").distinct()
+    wanted = filter_by_id(texts, requests.select("doc_id").distinct(), "left_semi")
     tiles = wanted.join(requests, "doc_id").groupBy("tile")
     return stage_table(tiles.applyInArrow(verify_tile, from_arrow_schema(_LINKS)))
 

@@ -120,6 +120,15 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_an_id_with_many_texts_keeps_the_one_that_made_its_links_in_any_row_order(spark):
+    text = prose(1, 200)
+    versions = [(1, None, "a"), *[(1, prose(seed, 20), "a") for seed in range(2, 300)], (1, text, "b"), (1, text, "c")]
+    rows = [*versions, (1, "", "a"), (2, edited(text, 1, 1), "a"), (3, text, "a")]
+    forward, backward = (values(drop_near_duplicates(frame(spark, DOCUMENTS, each))) for each in (rows, rows[::-1]))
+    assert [row[:2] for row in forward] == [(1, text)]
+    assert forward == backward
+
+
 def test_the_sample_corpus_matches_brute_force(spark):
     texts = dict(values(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet"), "doc_id", "text"))
     lowest = assert_matches_brute_force(near_duplicate_groups(spark, data_dir("sf0.001")), texts, 85)

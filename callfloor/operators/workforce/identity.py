@@ -1,19 +1,15 @@
-"""Who is behind each extension: coverage of the crosswalk, missing links and tangled ones."""
+"""Who is behind each extension: coverage of the crosswalk, and tangled links."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.clock import HOUR_S, epoch_seconds
 from callfloor.functions.columns import first_label
 from callfloor.functions.text import canonical_code, or_empty, strip
-from callfloor.operators.calls.lookups import agent_lookup, normalize_crosswalk
+from callfloor.operators.calls.lookups import agent_lookup
 from callfloor.operators.calls.rules import resolve_agents
 from callfloor.operators.core.graphs import connected_components
 from callfloor.operators.core.joins import Lookup, join_salted, salted, salts_seen
-from callfloor.operators.core.parallelism import spread_out
-from callfloor.operators.workforce.states import state_events
 from callfloor.sources.scratch import materialize
-from callfloor.vocabulary import LOGIN
 
 
 def identity_coverage(raw_calls: DataFrame, states: DataFrame, punches: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -50,60 +46,6 @@ def identity_coverage(raw_calls: DataFrame, states: DataFrame, punches: DataFram
     )
 
 
-def propose_matches(
-    states: DataFrame, crosswalk: DataFrame, punches: DataFrame, staff: DataFrame, lead_s: int = HOUR_S
-) -> DataFrame:
-    """For each unlinked extension, the unlinked employee who most often punched shortly before it logged in.
-
-    ``support`` counts the logins with such a punch at the same site. A login is compared only with
-    the unlinked people who punched there in its own or the previous period of ``lead_s`` seconds.
-    """
-    events = resolve_agents(state_events(states).where(F.col("agent_state") == LOGIN), agent_lookup(crosswalk))
-    logins = materialize(
-        events.where("no_employee")
-        .select("agent_code", "site_id", epoch_seconds("started_at").alias("login_s"))
-        .withColumn("period", F.floor(F.col("login_s") / lead_s))
-    )
-    linked = normalize_crosswalk(crosswalk).select("employee_id").distinct()
-    candidates = staff.select("employee_id", "site_id").join(linked, "employee_id", "left_anti")
-    covers = materialize(_covered_seconds(punches, materialize(candidates), lead_s))
-    best = (
-        Lookup.measured(covers, ["site_id", "period"])
-        .attach(spread_out(logins, "agent_code", "login_s"), "agent_code", "login_s", how="inner")
-        .where("login_s >= covered_from OR login_s <= covered_until")
-        .groupBy("agent_code", "employee_id")
-        .agg(F.count("*").alias("support"))
-        .groupBy("agent_code")
-        .agg(
-            F.expr("min_by(employee_id, struct(-support, employee_id)) AS employee_id"),
-            F.max("support").alias("support"),
-        )
-    )
-    login_counts = logins.groupBy("agent_code").agg(F.count("*").alias("logins"))
-    return login_counts.join(best, "agent_code", "left").fillna(0, subset=["support"])
-
-
-def _covered_seconds(punches: DataFrame, candidates: DataFrame, lead_s: int) -> DataFrame:
-    """Per candidate and period, the login times that some punch of theirs supports.
-
-    A punch supports the rest of its own period and the same stretch of the next. So one row says it
-    all: the period is covered from its first punch on, and until the previous period's last punch
-    runs out. A login therefore meets a candidate once, however many punches fit.
-    """
-    second = epoch_seconds("punched_at")
-    period = F.floor(second / lead_s)
-    return (
-        Lookup.measured(candidates, ["employee_id"])
-        .attach(punches.where("punched_at IS NOT NULL"), "punched_at", how="inner")
-        .select("employee_id", "site_id", second.alias("second"), F.posexplode(F.array(period, period + 1)))
-        .groupBy("employee_id", "site_id", F.col("col").alias("period"))
-        .agg(
-            F.expr("min(IF(pos = 0, second, NULL)) AS covered_from"),
-            F.expr(f"max(IF(pos = 1, second + {lead_s}, NULL)) AS covered_until"),
-        )
-    )
-
-
 def identity_clusters(crosswalk: DataFrame, staff: DataFrame) -> DataFrame:
     """The groups of extensions and employees that the two lists link, however indirectly.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfloor.operators.workforce import checks, identity, states
+from callfloor.operators.workforce import checks, identity, matching, states
 from callfloor.plans.dataset import Dataset
 
 
@@ -45,7 +45,7 @@ def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_crosswalk_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely employee for each unlinked extension, from who clocked in before it logged in."""
     data = Dataset(spark, data_dir)
-    return identity.propose_matches(data["agent_states"], data["agent_crosswalk"], data["clock_punches"], data["staff"])
+    return matching.propose_matches(data["agent_states"], data["agent_crosswalk"], data["clock_punches"], data["staff"])
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

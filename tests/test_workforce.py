@@ -9,7 +9,8 @@ from callfloor.functions.grading import DEFAULT_BANDS, KpiBands
 from callfloor.operators.workforce import kpis
 from callfloor.operators.workforce.checks import check_state_log
 from callfloor.operators.workforce.facts import with_sessions
-from callfloor.operators.workforce.identity import identity_clusters, propose_matches
+from callfloor.operators.workforce.identity import identity_clusters
+from callfloor.operators.workforce.matching import propose_matches
 from callfloor.operators.workforce.scorecard import rank_agents
 from callfloor.operators.workforce.shifts import shift_windows
 from callfloor.operators.workforce.states import login_sessions, state_intervals

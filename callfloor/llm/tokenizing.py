@@ -3,10 +3,12 @@
 import os
 import string
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -55,6 +57,30 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer in the form that travels to executors. ``id_type`` is the narrowest type that holds its ids."""
+
+    definition: str
+    end_id: int
+    id_type: np.dtype
+
+    @classmethod
+    def read(cls, tokenizer_file: str, end_id: int) -> "Vocabulary":
+        """Read the file, which only the driver has to reach."""
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        return cls(definition, end_id, np.min_scalar_type(highest).newbyteorder("<"))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the UTF-8 texts, each followed by ``end_id``, and how many belong to each."""
+        encoder, ending = _encoder(self.definition), _packed([self.end_id])
+        each = [ids + ending for part in chunks(texts, _CHUNK_BYTES) for ids in encoder.encode(texts[part]).to_pylist()]
+        pa.default_memory_pool().release_unused()
+        lengths = np.array([len(ids) // ID_BYTES for ids in each], np.int64)
+        return np.frombuffer(b"".join(each), "<u4").astype(self.id_type), lengths
+
+
 def _split(content: bytes, size: int) -> list[bytes]:
     return [content[start : start + size] for start in range(0, len(content), size)]
 

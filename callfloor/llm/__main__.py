@@ -1,18 +1,27 @@
 """Run one corpus operator on a folder of Parquet tables and save its result."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from callfloor.llm import queries
+from callfloor.llm.fill_in_middle import FillInMiddle
 from callfloor.llm.fingerprints import fingerprint_documents
 from callfloor.llm.frames import read_corpus_table
+from callfloor.llm.packing import assemble_sequences
 from callfloor.llm.sharding import write_shards
 from callfloor.session import session_builder
 
+
+def _on_documents(operator: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    return lambda spark, tables: operator(read_corpus_table(spark, tables, "documents"))
+
+
 JOBS = {
     "pack": queries.packed_documents,
     "near-duplicates": queries.near_duplicate_groups,
-    "fingerprint": lambda spark, tables: fingerprint_documents(read_corpus_table(spark, tables, "documents")),
+    "fingerprint": _on_documents(fingerprint_documents),
     "shard": queries.sharded_documents,
     "languages": queries.document_languages,
     "extract": queries.page_texts,
@@ -20,6 +29,9 @@ JOBS = {
     "neighbors": queries.embedding_neighbors,
     "secrets": queries.document_secrets,
     "quality": queries.document_quality,
+    "pack-mixture": _on_documents(lambda docs: assemble_sequences(queries.mixture_pieces(docs))),
+    "fill-in-middle": _on_documents(FillInMiddle().apply),
+    "prefixes": queries.conversation_prefixes,
 }
 
 

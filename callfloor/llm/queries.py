@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from callfloor.errors import InputError
 from callfloor.functions.columns import first_label
+from callfloor.llm.fill_in_middle import FillInMiddle
 from callfloor.llm.frames import filter_by_id, read_corpus_table
 from callfloor.llm.html_extraction import extract_main_text
 from callfloor.llm.language import LanguageModel, identify_languages
 from callfloor.llm.mixing import Level, mix_sources, word_count
+from callfloor.llm.mixture_packing import pack_mixture
 from callfloor.llm.near_duplicates import NearDuplicateSettings, group_near_duplicates
 from callfloor.llm.neighbors import nearest_neighbors
 from callfloor.llm.packing import pack_pieces
+from callfloor.llm.prefix_trie import build_prefix_trie
 from callfloor.llm.quality import ImportanceModel, resample
 from callfloor.llm.secret_scan import ENTROPY_KIND, KNOWN_SHAPES, find_secrets
 from callfloor.llm.sharding import assign_shards, numbered_shards
@@ -22,6 +25,7 @@ from callfloor.llm.tokenizing import cut_pieces
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
+MIXTURE_END_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 SHARD_COUNT = 256
 
@@ -102,6 +106,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "log_weight", "sampling_key", F.col("selected").alias("kept"))
 
 
+def mixture_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece lies when every sequence holds all sources in the corpus's proportions, with a checksum."""
+    pieces = mixture_pieces(read_corpus_table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests that prove it can be undone."""
+    transformation = FillInMiddle()
+    return transformation.apply(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        transformation.described("text", "pieces").sha256().alias("output_sha256"),
+        transformation.restored("output", "form").sha256().alias("restored_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with what sharing it saves."""
+    return build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")).nodes
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Resample the documents towards those of them whose ``quality`` label is 1."""
     target = filter_by_id(docs.select("doc_id", "text"), labels.where("quality = 1").select("doc_id"), "left_semi")
@@ -121,8 +150,17 @@ def mix_by_recipe(docs: DataFrame, budget_share: float, max_epochs: float) -> Da
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces with ``ids`` and ``ids_crc32``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = cut_pieces(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def mixture_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with their ``ids``, placed so that every sequence mirrors the shares of the sources."""
+    return pack_mixture(docs, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, MIXTURE_END_ID)
+
+
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
-    pieces = cut_pieces(docs, str(Path(folder, TOKENIZER_NAME)), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return str(Path(folder, TOKENIZER_NAME))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.operators.core.joins import join_salted, salted, salts_seen
+from callfloor.operators.core.joins import SALTS, Lookup, join_salted, salted, salts_seen
 from callfloor.operators.core.ordering import position_among
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import CALL_COLUMNS
@@ -16,14 +16,18 @@ FIRST_RECORD_NO = 2
 
 @dataclass(frozen=True)
 class Lineage:
-    """The columns that tell which file a record came from and where in it the record stands."""
+    """The columns that tell which file a record came from and where in it the record stands.
+
+    ``has_statistics`` says whether Spark can estimate the records' size, as it can for a table.
+    """
 
     file: Sequence[str]
     position: str
+    has_statistics: bool = True
 
 
 TABLE_LINEAGE = Lineage(("site_id", "file_date"), "row_id")
-FILE_LINEAGE = Lineage(("batch",), "record_no")
+FILE_LINEAGE = Lineage(("batch",), "record_no", has_statistics=False)
 
 
 def content_fingerprint() -> Column:
@@ -60,11 +64,12 @@ def mark_repeats(raw: DataFrame, lineage: Lineage = TABLE_LINEAGE) -> DataFrame:
     )
     is_repeat = F.expr(f"coalesce({lineage.position} > kept_position, false)")
     differs = is_repeat & (content_fingerprint() != F.col("_kept_content"))
-    return (
-        join_salted(records, repeated_ids, key)
-        .withColumns({"is_repeat": is_repeat, "differs": differs})
-        .drop("_copies", "_kept_content")
-    )
+    if lineage.has_statistics:
+        joined = join_salted(records, repeated_ids, key)
+    else:
+        # Spark would shuffle all records before it found out that the repeated ids are few.
+        joined = Lookup.measured(materialize(repeated_ids.drop(SALTS)), key).attach(raw, lineage.position)
+    return joined.withColumns({"is_repeat": is_repeat, "differs": differs}).drop("_copies", "_kept_content")
 
 
 def keep_first(raw: DataFrame, lineage: Lineage = TABLE_LINEAGE) -> DataFrame:

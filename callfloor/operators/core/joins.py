@@ -79,9 +79,11 @@ class Lookup:
         return cls(rows, keys, size <= _broadcast_limit(rows), is_list=True)
 
     def attach(self, facts: DataFrame, *spread_by: ColumnLike, how: str = "left") -> DataFrame:
-        """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key."""
+        """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key, if there can be one."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
+        if not spread_by:
+            return facts.join(self.rows, list(self.keys), how)
         # The facts may carry salt columns of the caller's own, which have to survive this join.
         parked = {name: f"_outer{name}" for name in (SALT, SALTS)}
         facts = salted(facts.withColumnsRenamed(parked), *spread_by)

@@ -1,6 +1,7 @@
 """CSV exports read as the typed source tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def read_csv_table(spark: SparkSession, patterns: Sequence[str], table: str, sit
 
     Where the table has them, ``row_id`` numbers the records by file name and position, ``file_date``
     comes from the file's name, and ``site_id`` from a column, the file's name or the argument. Text
-    that does not fit its type becomes null. Raises ``InputError`` if a file cannot be used.
+    that does not fit its type becomes null. Raises ``InputError`` if a file is damaged or cannot be used.
     """
     return typed_records(CsvFiles.read(spark, patterns), table, site_id)
 
@@ -35,7 +36,7 @@ def typed_records(scanned: CsvFiles, table: str, site_id: int, last_row_id: int
     files = scanned.files.withColumn("earlier_records", F.lit(0))
     if "row_id" in schema.names:
         files = total_before(scanned.files, [], ["file_name", "file_id"], "records", "earlier_records")
-    records = CsvFiles(files, scanned.rows).select(schema.names, batch_of_file(), "earlier_records", *per_file)
+    records = replace(scanned, files=files).select(schema.names, batch_of_file(), "earlier_records", *per_file)
     named = day_of_batch()
     lineage = {
         "row_id": F.expr("earlier_records + record_no - 1") + last_row_id,

@@ -3,7 +3,9 @@
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,11 +16,21 @@ from callfloor.errors import InputError
 
 @dataclass(frozen=True)
 class FileEntry:
-    """A file or folder found by :func:`glob`."""
+    """A file or folder in a listing."""
 
     path: str
+    size: int
     modified_ms: int
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
+def _entry(status: Any) -> FileEntry:
+    return FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,14 +54,21 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(hadoop_path))
 
 
+def first_missing(exists: Callable[[int], bool]) -> int:
+    """The next number of files that are numbered from 1 without gaps, found without listing them all."""
+    limit = 1
+    while exists(limit):
+        limit *= 2
+    return bisect_left(range(limit), True, lo=limit // 2 + 1, key=lambda number: not exists(number))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[FileEntry]:
     """The files and folders that match the pattern."""
     filesystem, hadoop_path = _resolve(spark, pattern)
-    statuses = filesystem.globStatus(hadoop_path) or []
-    return [FileEntry(status.getPath().toString(), status.getModificationTime()) for status in statuses]
+    return list(map(_entry, filesystem.globStatus(hadoop_path) or []))
 
 
-def file_paths(spark: SparkSession, pattern: str, name_filter: str = "*") -> list[str]:
+def file_entries(spark: SparkSession, pattern: str, name_filter: str = "*") -> list[FileEntry]:
     """The files that match the pattern or lie directly in a folder that does, empty and hidden ones too."""
     filesystem, hadoop_path = _resolve(spark, pattern)
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -57,7 +76,14 @@ def file_paths(spark: SparkSession, pattern: str, name_filter: str = "*") -> lis
     if not matches:
         return []
     statuses = filesystem.listStatus(hadoop.FileUtil.stat2Paths(matches), hadoop.GlobFilter(name_filter))
-    return [status.getPath().toString() for status in statuses if status.isFile()]
+    return [_entry(status) for status in statuses if status.isFile()]
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readNBytes(size))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -92,6 +118,14 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_bytes(spark, path, (json.dumps(content, ensure_ascii=False, indent=2) + "\n").encode())
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> bool:
+    """Make a small JSON file appear whole or not at all. Returns false if there is one already."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, content)
+    filesystem, hadoop_path = _resolve(spark, path)
+    return not filesystem.exists(hadoop_path) and filesystem.rename(_resolve(spark, draft)[1], hadoop_path)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -44,7 +44,7 @@ def test_clean_command_with_vietnamese_settings_lists_and_output(spark, tmp_path
     write_csv(tmp_path / "in" / "call_log_x.csv", call_records([{}, REPEAT, {"talk_s": "101", "customer_id": "?"}]))
     write_csv(tmp_path / "in" / "call_log_y.csv", call_records([{}]), CALL_COLUMNS[1:])
     ragged = tmp_path / "in" / "call_log_x.csv"
-    ragged.write_text(ragged.read_text().removesuffix("\n") + ",surplus\n")
+    ragged.write_text(ragged.read_text() + "," * len(CALL_COLUMNS) + "surplus\n")
     inputs = files_in(tmp_path / "in")
 
     options = ["--settings", f"{tmp_path}/settings.json", "--output", f"{tmp_path}/out", "--vietnamese-headers"]
@@ -82,8 +82,11 @@ def test_clean_command_with_vietnamese_settings_lists_and_output(spark, tmp_path
             ("control_total", "rejected_rows", 1),
             ("control_total", "sales_calls", 2),
             ("control_total", "violation_rows", 1),
+            ("line_total", "bad_records", 1),
+            ("line_total", "file_lines", 4 + 1),
+            ("line_total", "quarantined_lines", 1),
+            ("line_total", "record_lines", 4),
             ("project_calls", "TS-BH", 2),
-            ("ragged_record", None, 1),
             ("rule", "QT-01", 1),
             ("rule", "QT-06", 1),
             ("rule_detail", "QT-01", 1),
@@ -91,7 +94,7 @@ def test_clean_command_with_vietnamese_settings_lists_and_output(spark, tmp_path
             ("violation", "ma_khach_hang_sai_mau", 1),
         ]
     ]
-    assert values(store.read_audit().where("section = 'ragged_record'"), "item") == ["4"]
+    assert values(store.read_quarantine(), "batch", "record_no", "line_no", "problem") == [("x", 5, 6, "extra_cells")]
     described = values(store.read_audit().where("section = 'rule' AND code = 'QT-05'"), "rule_name", "rule_action")
     assert described == [("A negative duration", "Set to zero")]
 

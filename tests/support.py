@@ -163,6 +163,14 @@ def nothing_fits_a_broadcast(spark: SparkSession) -> AbstractContextManager[None
     return session_settings(spark, dict.fromkeys([BROADCAST_SETTING, *limits], -1))
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """The number of Spark jobs that an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
 def run_reports(
     spark: SparkSession, reports: Mapping[str, Callable[[SparkSession, str], DataFrame]], folder: str
 ) -> dict[str, Future[pa.Table]]:

@@ -23,7 +23,7 @@ def exports(tmp_path):
     files = {
         "a.v1.CSV": 'employee_id,note,note,,output_name\nnv 1,"gặp Lỡm Vân,\n""0312000111""", ,x,y\n,,,,\n',
         "staff.csv": "\ufeffemployee_id,full_name,address\nNV2,Trẹm Hoẽ,1 ngõ Sỡm\nNV1,Lỡm Vân,2 ngõ Sỡm\n",
-        "ragged.csv": "a,b\n1,2,Lỡm Vân\n",
+        "ragged.csv": "a,b\n1,2\n3,4,Lỡm Vân\n",
         "nobody.csv": "full_name,address\n",
         "single.csv": 'a\nx\n""\ny\n',
         "zero.csv": "",
@@ -49,7 +49,6 @@ def copied_table(tmp_path, name):
 
 def test_anonymize_keeps_joins_and_aliases_and_leaks_nothing(spark, tmp_path, exports, monkeypatch, capsys):
     monkeypatch.setenv(SECRET_VARIABLE, SECRET)
-    monkeypatch.setattr("callfloor.jobs.anonymize_files.LAYOUTS_AT_ONCE", 4)
     assert anonymize(tmp_path, exports) == ExitCode.BAD_INPUT
 
     first, second = (token("NV", employee, SECRET) for employee in ("NV1", "NV2"))
@@ -83,7 +82,7 @@ def test_anonymize_keeps_joins_and_aliases_and_leaks_nothing(spark, tmp_path, ex
         "_notes.txt": "a name that starts with '_' or '.' cannot be read",
         "mail.eml": "unsupported format",
     }
-    assert [entry["file_name"] for entry in entries if entry.get("ragged_records")] == ["ragged.csv"]
+    assert [entry["file_name"] for entry in entries if entry.get("bad_records")] == ["ragged.csv"]
     shared = [path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file()] + [
         capsys.readouterr().out.encode()
     ]

@@ -7,6 +7,10 @@ class InputError(ValueError):
     """An input file, lookup table or setting cannot be used as given."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another run added to the same table first. Nothing of this write counts; run again."""
+
+
 class ExitCode(IntEnum):
     """The status of a job. A run over many files ends with the highest status of any file."""
 

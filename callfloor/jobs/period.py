@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from callfloor.operators.calls.dedup import call_key, content_fingerprint
 from callfloor.operators.core.joins import Lookup
+from callfloor.sources.bucketed import BucketedTable
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import CALL_COLUMNS, SCHEMAS
-from callfloor.sources.versioned import VersionedTable
 
 _FILE = ["site_id", "file_date"]
 
@@ -20,11 +20,12 @@ _FILE_ENTRY = "concat('file:', file_date, '_', site_id)"
 class PeriodTable:
     """Of all records with one call id, the one from the earliest file stays, ties going to the lowest ``row_id``.
 
-    The order of loads does not matter, and a file that is loaded again is ignored.
+    The order of loads does not matter, and a file that is loaded again is ignored. ``buckets`` sizes a new
+    table; see :class:`BucketedTable`.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, keys=["entry"], partition="file_date")
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self._table = BucketedTable(spark, path, _SCHEMA, ["entry"], buckets, replaces=True, sort_by=["file_date"])
 
     def read(self) -> DataFrame:
         """The staying records, with how many ``deliveries`` in how many ``files`` their id had.
@@ -36,11 +37,12 @@ class PeriodTable:
     def load(self, raw: DataFrame) -> None:
         """Merge whole files of raw calls in. Only the ids that they mention are written.
 
-        Of the stored table, the key column is searched; whole rows are read only from the days with a known id.
+        Bloom filters pass over the row groups that hold none of a small load's ids, and a large load is joined
+        to the keys bucket by bucket. Whole rows are then read only for the known ids, from their own days.
         """
-        version = self._table.next_version()
+        last = self._table.latest()
         files = materialize(raw.select(*_FILE).distinct().withColumn("entry", F.expr(_FILE_ENTRY)))
-        loaded = self._table.matching(files, before=version)
+        loaded = self._table.matching(files, last).select("entry")
         new_files = materialize(files.join(loaded, "entry", "left_anti"))
         if new_files.isEmpty():
             return
@@ -50,9 +52,10 @@ class PeriodTable:
             .withColumn("entry", call_key())
             .selectExpr("*", "1L AS deliveries", "1L AS files", "false AS conflicting")
         )
-        places = self._table.matching(fresh.select("entry"), before=version).select("entry", "file_date")
-        known = materialize(self._table.matching(places, before=version))
-        self._table.write(_merge(fresh, known).unionByName(new_files, allowMissingColumns=True), version)
+        places = materialize(self._table.matching(fresh, last).select("entry", "file_date"))
+        (days,) = places.agg(F.collect_set("file_date")).first()
+        known = materialize(self._table.matching(places, last, within=F.col("file_date").isin(days)))
+        self._table.append(_merge(fresh, known).unionByName(new_files, allowMissingColumns=True), last)
 
 
 def _merge(fresh: DataFrame, known: DataFrame) -> DataFrame:

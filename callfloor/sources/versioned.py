@@ -5,7 +5,6 @@ that stops halfway therefore leaves the table as it was, and no write touches an
 """
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,22 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callfloor.errors import ConcurrentWriteError
 from callfloor.operators.core.joins import Lookup
-from callfloor.sources.filesystem import escape_glob, glob
+from callfloor.sources.filesystem import escape_glob, first_missing, glob
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import empty_table
 
 VERSIONS_PER_MERGE = 8
-BUCKETS = 16
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another run wrote the same version first. Nothing of this write counts; run again."""
-
-
-def bucket_of(*columns: str) -> Column:
-    """A ``bucket`` to partition by, for tables whose keys have no day."""
-    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 @dataclass(frozen=True)
@@ -52,10 +42,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number for the next write, from 1."""
-        limit = 1
-        while self.has_version(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=lambda version: not self.has_version(version))
+        return first_missing(self.has_version)
 
     def has_version(self, version: int) -> bool:
         """Whether that version has been written in full."""
@@ -98,11 +85,6 @@ class VersionedTable:
         found = Lookup.measured(wanted, wanted.columns).attach(rows, *self.keys or rows.columns, how="left_semi")
         return self._newest(found, len(folders)).select(*self._columns)
 
-    def compact(self) -> None:
-        """Merge all versions into one folder. The data files of the others stay, but are no longer needed."""
-        if self.exists():
-            self._merge(0, self.next_version() - 1)
-
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

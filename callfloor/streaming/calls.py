@@ -12,8 +12,8 @@ from callfloor.operators.calls.rules import flag_out_of_hours, parse_calls
 from callfloor.operators.calls.transfers import MAX_HANDOVER_S, call_links, transfer_pairs
 from callfloor.operators.core.joins import Lookup
 from callfloor.settings import DEFAULT_RULES, CleaningRules
+from callfloor.sources.bucketed import BucketedTable
 from callfloor.sources.scratch import materialize
-from callfloor.sources.versioned import bucket_of
 from callfloor.streaming.base import StreamingJob, days_around, touched_groups
 from callfloor.vocabulary import ABANDONED, ANSWERED, SUPPORT
 
@@ -114,6 +114,7 @@ class TransferPairs(StreamingJob):
         folder: str,
         rules: CleaningRules = DEFAULT_RULES,
         max_handover_s: int = MAX_HANDOVER_S,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.rules, self.max_handover_s = rules, max_handover_s
@@ -123,7 +124,7 @@ class TransferPairs(StreamingJob):
             partition="day",
         )
         pair = "site_id bigint, leg_call_id string, parent_call_id string, handover_s bigint"
-        self.pairs = self.table("pairs", f"{pair}, bucket int", partition="bucket")
+        self.pairs = BucketedTable(spark, f"{folder}/pairs", pair, ["site_id", "leg_call_id", "handover_s"], buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return call_links(parse_calls(stream, self.rules)).withColumn("day", date_of("started_at"))
@@ -135,8 +136,9 @@ class TransferPairs(StreamingJob):
             earlier = self.ledger.matching(days_around(added, "site_id", self.max_handover_s // DAY_S + 1), version)
             for legs, parents in ((added, earlier), (earlier, added)):
                 pairs = pairs.unionByName(transfer_pairs(legs, parents, self.max_handover_s))
-        pairs = materialize(pairs.select("*", bucket_of("site_id", "leg_call_id")))
-        self.pairs.write_once(pairs.subtract(self.pairs.matching(pairs, before=version)), version)
+        # A batch that is replayed finds its pairs stored already.
+        pairs, last = materialize(pairs), self.pairs.latest()
+        self.pairs.append(pairs.subtract(self.pairs.matching(pairs, last)), last)
 
     def read(self) -> DataFrame:
-        return self.pairs.read().drop("bucket")
+        return self.pairs.read()

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from callfloor.functions.clock import DAY_S, date_of, seconds_between
 from callfloor.operators.core.joins import Lookup
+from callfloor.operators.workforce import session_days
 from callfloor.operators.workforce.shifts import SHIFT
-from callfloor.operators.workforce.states import keyed_states, login_sessions, state_intervals
+from callfloor.operators.workforce.states import keyed_states
 from callfloor.operators.workforce.timesheet import build_timesheet, collapse_double_punches, usable_punches
 from callfloor.settings import DEFAULT_ATTENDANCE, AttendancePolicy
 from callfloor.sources.scratch import materialize
-from callfloor.sources.tables import SCHEMAS
-from callfloor.sources.versioned import bucket_of
-from callfloor.streaming.base import StreamingJob, days_around
+from callfloor.streaming.base import StreamingJob, days_around, store_updates
 from callfloor.vocabulary import AGENT_STATES, LOGIN
 
 
@@ -46,11 +45,7 @@ class AgentStatusBoard(StreamingJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        if self.board.has_version(version):
-            # The aggregation saves its state only while its output is being read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.board.write(batch, version)
+        store_updates(self.board, batch, version)
 
     def read(self) -> DataFrame:
         return self.board.read()
@@ -59,62 +54,24 @@ class AgentStatusBoard(StreamingJob):
 class SessionRecorder(StreamingJob):
     """Finished login sessions. A late event can change, close or split a session that was recorded before.
 
-    A calendar per agent lists the days with events and those with a login. A touched day is recomputed
-    from the login day before it to the login day after it.
+    Spark's keyed state holds the events of each agent and day, and hands a micro-batch the days that it changed.
+    Each of those replaces its stored row of sessions. So a batch reads nothing that earlier ones stored.
     """
 
-    SESSION = ("agent_code", "login_at")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ledger = self.table("events", f"{SCHEMAS['agent_states']}, day date", partition="day")
-        calendar = "agent_code string, days array<date>, login_days array<date>, bucket int"
-        self.calendars = self.table("calendars", calendar, ["agent_code"], partition="bucket")
-        self.sessions = self.table(
-            "sessions",
-            "agent_code string, login_at timestamp_ntz, logout_at timestamp_ntz, closed boolean, "
-            "session_s bigint, ready_s bigint",
-            self.SESSION,
-        )
+        self.sessions = self.table("sessions", session_days.DAY_SCHEMA, session_days.AGENT_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return keyed_states(stream).withColumn("day", date_of("changed_at"))
+        return session_days.gather_days(stream)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        added = self.ledger.write_once(batch, version)
-        touched = added.groupBy("agent_code", bucket_of("agent_code")).agg(F.collect_set("day").alias("touched"))
-        stored = self.calendars.matching(touched.drop("touched"), before=version)
-        # A login on a touched day may lose a tie to a new event, so only the other days are sure to have one.
-        calendars = materialize(
-            touched.join(stored, ["agent_code", "bucket"], "left")
-            .withColumn("days", F.expr("array_union(touched, coalesce(days, touched))"))
-            .withColumn("login_days", F.expr("array_except(coalesce(login_days, touched), touched)"))
-        )
-        stretches = calendars.withColumn("own", F.explode("touched")).selectExpr(
-            "agent_code",
-            "days",
-            "own",
-            "coalesce(array_max(filter(login_days, day -> day < own)), own) AS first",
-            "coalesce(array_min(filter(login_days, day -> day > own)), array_max(days)) AS last",
-        )
-        needed, changed = (
-            stretches.selectExpr("agent_code", f"explode(filter(days, day -> day BETWEEN first AND {end})) AS day")
-            for end in ("last", "own")
-        )
-        events = added.unionByName(self.ledger.matching(needed, before=version))
-        # Every LOGIN row gets an entry, so that one which no longer makes a session blanks its old one.
-        logins = events.where(F.col("agent_state") == LOGIN).selectExpr("agent_code", "day", "changed_at AS login_at")
-        entries = logins.distinct().join(changed.distinct(), ["agent_code", "day"], "left_semi")
-        sessions = entries.join(login_sessions(state_intervals(events)), list(self.SESSION), "left")
-
-        begun = self.sessions.write_once(sessions, version).where("closed IS NOT NULL")
-        found = begun.groupBy("agent_code").agg(F.collect_set(date_of("login_at")).alias("found"))
-        login_days = F.expr("array_union(login_days, coalesce(found, login_days))")
-        updated = calendars.join(found, "agent_code", "left").withColumn("login_days", login_days)
-        self.calendars.write_once(updated, version)
+        store_updates(self.sessions, session_days.summarize_days(batch), version)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().where("closed").drop("closed")
+        return session_days.closed_sessions(self.sessions.read())
 
 
 class LiveTimesheet(StreamingJob):

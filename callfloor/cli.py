@@ -20,6 +20,7 @@ from callfloor.jobs.daily import DayRange, run_daily
 from callfloor.jobs.load_tables import load_exports
 from callfloor.jobs.restate import restate_agents
 from callfloor.jobs.rule_versions import propose_version
+from callfloor.jobs.screen_files import screen_files
 from callfloor.jobs.suggest_policy import Draft, profile_files, trial_files
 from callfloor.operators.calls.audit import with_grand_total
 from callfloor.operators.calls.versions import RuleVersion
@@ -38,6 +39,14 @@ SHOWN_ROWS = 50
 Arguments = argparse.Namespace
 
 
+def screen(spark: SparkSession, args: Arguments) -> ExitCode:
+    """Check CSV files of any columns for physical damage, saving their good records and quarantining the others."""
+    run = screen_files(spark, args.patterns, args.output)
+    run.files.orderBy(run.files.exit_code.desc(), "file_name").show(SHOWN_ROWS, truncate=False)
+    print(f"Good records, the quarantine and the report are in {run.folder}")
+    return run.exit_code
+
+
 def clean(spark: SparkSession, args: Arguments) -> ExitCode:
     """Clean call-log files, writing clean rows, rejects and an audit for each."""
     return _show(clean_files(args.patterns, _store(spark, args), *load_cleaning_settings(spark, args.settings)))
@@ -51,10 +60,13 @@ def daily(spark: SparkSession, args: Arguments) -> ExitCode:
     return _show(run_daily(args.input, days, _store(spark, args), lookups, rules, sites, args.run_id))
 
 
-def watch(spark: SparkSession, args: Arguments) -> None:
+def watch(spark: SparkSession, args: Arguments) -> ExitCode:
     """Clean call-log files as they land in a folder."""
     job = CallFileCleaner(_store(spark, args), *load_cleaning_settings(spark, args.settings))
+    first_batch = job.next_batch()
     job.start(job.watch(args.input), args.every).awaitTermination()
+    run = job.run_since(first_batch)
+    return ExitCode.OK if run.files.isEmpty() else _show(run)
 
 
 def restate(spark: SparkSession, args: Arguments) -> None:
@@ -74,9 +86,10 @@ def compare_rules(spark: SparkSession, args: Arguments) -> None:
 def anonymize(spark: SparkSession, args: Arguments) -> ExitCode:
     """Write anonymized copies of CSV and text files under a policy."""
     policy = Policy.from_dict(read_json(spark, args.policy))
-    aliases = AliasStore(spark, args.aliases)
+    aliases = AliasStore(spark, args.aliases, args.buckets)
     run = anonymize_files(spark, args.patterns, policy, _secret(spark, args), args.output, aliases)
-    run.files.select("file_name", "total_rows", "replacements.*", "skipped").show(SHOWN_ROWS, truncate=False)
+    shown = run.files.select("file_name", "total_rows", "replacements.*", "bad_records", "damage", "skipped")
+    shown.show(SHOWN_ROWS, truncate=False)
     return run.exit_code
 
 
@@ -84,7 +97,7 @@ def adopt_aliases(spark: SparkSession, args: Arguments) -> None:
     """Take over another tool's aliases, from CSV files with the columns prefix, key, number and spelling."""
     columns = ["prefix", "key", "number", "spelling"]
     mapping = CsvFiles.read(spark, args.patterns).requiring(columns).all_usable().select(columns)
-    AliasStore(spark, args.aliases).adopt(mapping.withColumnRenamed("key", "name_key"))
+    AliasStore(spark, args.aliases, args.buckets).adopt(mapping.withColumnRenamed("key", "name_key"))
 
 
 def suggest_policy(spark: SparkSession, args: Arguments) -> None:
@@ -144,7 +157,7 @@ def _show(run: CleaningRun) -> ExitCode:
     cleaned = with_grand_total(run.files.where("balanced IS NOT NULL"))
     cleaned.orderBy(cleaned.batch != "TOTAL", "batch").show(SHOWN_ROWS, truncate=False)
     if run.exit_code != ExitCode.OK:
-        failed = run.files.where("exit_code > 0").select("batch", "outcome", "problem")
+        failed = run.files.where("exit_code > 0").select("batch", "outcome", "problem", "bad_records", "swallowed_rows")
         failed.orderBy("batch").show(SHOWN_ROWS, truncate=False)
     return run.exit_code
 
@@ -175,6 +188,13 @@ def build_parser() -> argparse.ArgumentParser:
     secret = argparse.ArgumentParser(add_help=False)
     secret.add_argument("--secret-file", help=f"file with the token secret (default: ${SECRET_VARIABLE})")
 
+    aliases = argparse.ArgumentParser(add_help=False)
+    aliases.add_argument("--aliases", required=True, help="private folder that keeps pseudonyms stable between runs")
+    aliases.add_argument("--buckets", type=int, help="buckets of a new alias store (default: the shuffle partitions)")
+
+    options = command(screen, files)
+    options.add_argument("--output", required=True, help="folder in which each run gets a folder of its own")
+
     command(clean, files, cleaning)
 
     options = command(daily, cleaning)
@@ -199,13 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--tables", required=True, help="folder of the source tables")
     options.add_argument("--output", required=True, help="folder for the record of versions and the changed calls")
 
-    options = command(anonymize, files, secret)
+    options = command(anonymize, files, secret, aliases)
     options.add_argument("--policy", required=True, help="JSON file with a method per column name")
     options.add_argument("--output", required=True, help="folder for the copies and the report")
-    options.add_argument("--aliases", required=True, help="private folder that keeps pseudonyms stable between runs")
 
-    options = command(adopt_aliases, files)
-    options.add_argument("--aliases", required=True, help="private folder of the alias store")
+    command(adopt_aliases, files, aliases)
 
     options = command(suggest_policy, files)
     options.add_argument("--output", required=True, help="new JSON file for the draft")

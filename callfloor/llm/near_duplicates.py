@@ -54,7 +54,7 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     """For each ``doc_id``: ``n_shingles``, ``component_id`` (the lowest id that links reach), ``kept`` and ``n_rows``.
 
     Equal sets are merged first. Each remaining document is then tried against the most typical one it shares a
-    band with, which settles a large group of near copies in linear time. So does an exact bound for
+    band with, which settles any number of near copies of that one in linear time. So does an exact bound for
     many documents that merely share a long passage. Last, documents that share a band but are not yet known to
     be connected are compared in tiles of bounded size, so no bucket is capped.
 
@@ -70,13 +70,14 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     distinct = filter_by_id(sketches.where("n_shingles > 0"), copy_links.selectExpr("node AS doc_id"), "left_anti")
     members = stage_table(_shared_buckets(distinct, settings))
 
-    def links_between_labels(labelled: DataFrame) -> DataFrame:
-        return _verify(_screen(_tiles(labelled, settings.block_size), sketches, settings), texts, settings)
+    def screened(labelled: DataFrame) -> DataFrame:
+        return _screen(_tiles(labelled, settings.block_size), sketches, settings)
 
-    pivot_links = links_between_labels(_around_pivots(members))
+    # Followers share a label only so that they are not paired with each other. Each needs a link of its own.
+    pivot_links = _verify(screened(_around_pivots(members)).withColumn("label", F.col("doc_id")), texts, settings)
     linked = members.join(pivot_links.selectExpr("node AS doc_id", "target"), "doc_id", "left")
     labelled = linked.select("bucket", "band", "doc_id", "n_shingles", F.coalesce("target", "doc_id").alias("label"))
-    other_links = links_between_labels(_without_loners(labelled, texts, settings))
+    other_links = _verify(screened(_without_loners(labelled, texts, settings)), texts, settings)
 
     components = connected_components(copy_links.unionByName(pivot_links).unionByName(other_links))
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(

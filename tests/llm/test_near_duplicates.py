@@ -94,6 +94,21 @@ def test_documents_that_only_share_a_long_passage_are_not_compared_pair_by_pair(
     assert sum(screened_rows) < len(texts) * (SKETCH.registers // settings.band_size) / 2
 
 
+def test_20000_near_copies_take_about_as_many_comparisons(spark, monkeypatch):
+    original, screen, pairs = prose(7, 120), near_duplicates._screen, []
+
+    def screen_and_count(*arguments):
+        requests = screen(*arguments)
+        pairs.append(requests.selectExpr("coalesce(sum(size(partners)), 0)").first()[0])
+        assert sum(pairs) < 30_000
+        return requests
+
+    monkeypatch.setattr(near_duplicates, "_screen", screen_and_count)
+    groups = group_near_duplicates(documents(spark, [edited(original, seed, 1) for seed in range(20_000)]))
+    assert values(groups.groupBy("component_id").count()) == [(0, 20_000)]
+    assert pairs[0] > 19_900
+
+
 def test_tiles_stay_small_and_never_pair_the_largest_label_with_itself(spark):
     labels = {doc_id: doc_id if doc_id < 25 else -1 for doc_id in range(1000)}
     schema = "bucket bigint, band int, doc_id bigint, label bigint, n_shingles bigint"

@@ -21,29 +21,30 @@ from callfloor.sources.scratch import stage_table
 _REGION_SHARE = 2 / 3
 # How much the template's own text, and text in repeated records such as comments, count in that search.
 _FIXED_WEIGHT, _RECORD_WEIGHT = 0.05, 0.25
-# An element whose text is linked to this degree is a menu.
+# An element whose text is linked to this degree is a menu, unless it is a heading or a paragraph of an article.
 _MENU_LINK_SHARE = 0.7
-# If this share of a region never changes, the host's pages are copies of one article rather than a template.
-_MIRROR_SHARE = 0.75
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = frozenset("blockquote caption figcaption p pre".split())
 
 
 def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """Replace ``html`` by ``text``: the article's blocks in page order, one per line, with white space collapsed.
 
     The host's template tells which elements recur, how much prose each usually holds and which texts are
-    the same on every page. The slots of the region that holds most of the prose are extracted, but for those
-    that are marked as page furniture or filled with links. Where a host has too few pages for a template,
-    every block is a slot and the page's own amounts are used.
+    fixed. The region that holds most of the prose is extracted, without the fixed texts of its own class and of
+    those around it. A class nested inside the region is an optional or repeated part of a slot, so its texts
+    stay. Only marked page furniture and lists of links are left out of a slot. Where a host has too few
+    pages for a template, every block is a slot and the page's own amounts are used.
 
     Null or empty ``html``, or a page without an article, gives an empty text. Long, cut-off and deeply nested
     pages are read to their end. Pages whose ``url`` is null or has no host get no template. Repeated rows
-    all stay and get the same text. If two regions tie, the one around both is taken. Other columns pass
-    through, except one named ``text``. An empty table stays empty.
+    all stay, get the same text and change no other page's. If two regions tie, the one around both is taken.
+    Other columns pass through, except one named ``text``. An empty table stays empty.
     """
     keyed = set_aside(pages, host=host_of("url"), page=F.xxhash64("url", "html"), html=utf8("html"))
     keyed = keyed.withColumn("original", F.col("original").dropFields("html"))
     tokens = deduce_templates(keyed.where("host IS NOT NULL"), settings)
-    entries = F.sort_array(F.collect_list(F.array("token", "element", "support", "total", "prose", "linked")))
+    entries = F.sort_array(F.collect_list(F.array(*tokens.drop("host").columns)))
     templates = stage_table(tokens.groupBy("host").agg(F.to_json(entries).alias("template")))
 
     def extract(htmls: pa.Array, encoded: pa.Array) -> pa.Array:
@@ -77,22 +78,30 @@ class _Amounts:
 @dataclass(frozen=True)
 class _Template:
     elements: dict[int, _Amounts] = field(default_factory=dict)
-    fixed_texts: set[int] = field(default_factory=set)
+    classes: dict[int, int] = field(default_factory=dict)
 
     @staticmethod
     @lru_cache(maxsize=256)
     def decode(encoded: str | None) -> "_Template":
         template, entries = _Template(), json.loads(encoded or "[]")
-        for token, element, support, total, prose, linked in entries:
+        for token, element, support, total, vector, prose, linked in entries:
+            template.classes[token] = vector
             if element is None:
                 template.elements[token] = _Amounts(prose / support, linked / support, repeats=total > support)
         supports = {token: support for token, _, support, *_ in entries}
-        for token, element, _, _, prose, _ in entries:
+        for _, element, *_, prose, _ in entries:
             if element is not None:
-                template.fixed_texts.add(token)
                 template.elements[element].fixed += prose / supports[element]
         return template
 
+    def classes_around(self, role: Role | None) -> set[int]:
+        """The class of an element and those in which it is nested."""
+        around = set()
+        while role:
+            around.add(self.classes.get(role.token))
+            role = role.parent
+        return around - {None}
+
 
 def _article(tokens: list[Token], template: _Template) -> list[str]:
     blocks = [token for token in tokens if token.text]
@@ -109,10 +118,14 @@ def _article(tokens: list[Token], template: _Template) -> list[str]:
     for role in amounts:
         if role.parent in inside and role not in furniture:
             inside.add(role)
-    inside = {role for role in inside if role.tag == "h1" or not _is_menu(amounts[role])}
-
-    is_mirror = sum(amounts[role].fixed - _MIRROR_SHARE * amounts[role].prose for role in amounts if role in inside) > 0
-    slots = [block for block in blocks if is_mirror or block.token not in template.fixed_texts]
+    running_text = _HEADINGS | _PARAGRAPHS if region.parent else _HEADINGS
+    inside = {role for role in inside if role.tag in running_text or not _is_menu(amounts[role])}
+
+    frame = template.classes_around(region)
+    slots = [block for block in blocks if template.classes.get(block.token) not in frame]
+    if not any(block.role in inside for block in slots):
+        # A region without any slot is one article that the host shows in changing surroundings.
+        slots = blocks
     body = [position for position, block in enumerate(slots) if block.role in inside]
     if body and all(slots[position].role.tag != "h1" for position in body):
         # The headline often stands just outside the element that holds the paragraphs.

@@ -32,10 +32,16 @@ _ENDED_BY = {
 
 # The tags, and the words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "breadcrumb breadcrumbs byline comment comments complementary consent contentinfo footer masthead nav navbar "
+    "navigation newsletter pagination popup related replies sidebar subscribe".split()
+)
+# Words that also name parts of articles. They count only if the rest of their name says no more than a place or a box.
+_DOUBTFUL_WORDS = frozenset("banner cookie cookies header menu notice reply share social sponsor widget".split())
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons container global icons item left links list main page right site "
+    "tools top wrap wrapper".split()
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,6 +85,19 @@ def _number(seed: int, content: str) -> int:
     return xxhash.xxh3_64_intdigest(content.encode(errors="replace"), seed) >> 1
 
 
+def _labels(attributes: dict[str, str]) -> list[str]:
+    return [label for key in ("class", "id", "role") for label in attributes.get(key, "").split()]
+
+
+def _words(label: str) -> set[str]:
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
+
+
+def _names_furniture(label: str) -> bool:
+    words = _words(label) - _LAYOUT_WORDS
+    return bool(words & _FURNITURE_WORDS or words and words <= _DOUBTFUL_WORDS)
+
+
 @dataclass(slots=True)
 class _OpenElement:
     start: Token
@@ -115,6 +134,8 @@ class _PageReader(HTMLParser):
             self._unread.append(tag)
         elif is_block:
             self._enter(self._role_of(tag, attributes))
+        elif any(_words(label) & _ADVERT_WORDS for label in _labels(attributes)):
+            self._unread.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes
 
@@ -150,13 +171,13 @@ class _PageReader(HTMLParser):
     def _role_of(self, tag: str, attributes: dict[str, str]) -> Role:
         """Siblings differ by their first class or id without digits; unnamed layout elements by position."""
         parent = self._open[-1]
-        labels = [label for key in ("class", "id", "role") for label in attributes.get(key, "").split()]
+        labels = _labels(attributes)
         name = re.sub(r"\d", "", labels[0]) if labels else ""
         if not labels and tag in _LAYOUT_TAGS:
             parent.children[tag] += 1
             name = str(parent.children[tag])
-        words = {word.lower() for label in labels for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-        is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+        is_own_header = tag == "header" and self._open_tags["article"] > 0
+        is_furniture = not is_own_header and (tag in _FURNITURE_TAGS or any(map(_names_furniture, labels)))
         token = _number(parent.start.token, f"<{tag} {name} {is_furniture}")
         if token not in self._roles:
             self._roles[token] = Role(token, parent.start.role, tag, bool(labels), is_furniture)

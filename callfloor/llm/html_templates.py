@@ -4,10 +4,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callfloor.llm.html_pages import read_page
+from callfloor.llm.html_pages import Role, Token, read_page
 from callfloor.llm.tasks import map_texts
 from callfloor.operators.core.joins import Lookup
 from callfloor.sources.scratch import stage_table
@@ -35,17 +36,21 @@ class TemplateSettings:
 
 
 def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """From ``host``, ``page`` (a hash that tells pages apart) and ``html``: the tokens of each host's template.
+    """From ``host`` and ``html``: the tokens of each host's template.
 
+    Pages with the same prose count once, so an article never passes for template because it was copied.
     Tokens that occur equally often on every page of a host form a class. A class is cut wherever its tokens
     are out of order on some page, or overlap another class without nesting. The template consists of the
     frequent elements, and of the texts that share what is left of a class with a tag. All else is a slot.
 
     Each row has the ``token``, its ``element`` if it is a text, the pages that have it (``support``), its
-    ``total`` of occurrences, and its characters outside links (``prose``) and inside them (``linked``).
+    ``total`` of occurrences, its class's occurrence ``vector``, and its characters outside links (``prose``) and
+    inside them (``linked``).
     """
     schema = "array<struct<token: long, element: long, is_first: boolean, prose: int, linked: int>>"
-    sequences = stage_table(pages.select("host", "page", map_texts("html", _token_sequences, schema).alias("tokens")))
+    read = pages.select("host", map_texts("html", _token_sequences, f"page long, tokens {schema}").alias("read"))
+    distinct = read.select("host", "read.*").groupBy("page", "host").agg(F.min("tokens").alias("tokens"))
+    sequences = stage_table(distinct)
     classes = stage_table(_equivalence_classes(sequences, settings))
     part = F.count("is_cut").over(Window.partitionBy(*_CLASS).orderBy("position", "token"))
     has_tag = F.bool_or(F.col("element").isNull()).over(Window.partitionBy(*_CLASS, "part"))
@@ -56,7 +61,7 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
         .withColumn("part", part)
         .withColumn("has_tag", has_tag)
         .where(F.when(F.col("element").isNull(), F.col("token") >= 0).otherwise(F.col("has_tag") & is_widespread))
-        .select("host", "token", "element", "support", "total", "prose", "linked")
+        .select("host", "token", "element", "support", "total", "vector", "prose", "linked")
     )
 
 
@@ -85,14 +90,27 @@ def invalid_joints(tokens: Iterable[int], classes: Sequence[Sequence[int]]) -> s
 
 
 def _token_sequences(pages: Sequence[bytes]) -> pa.Array:
-    sequences = []
+    sequences, contents = [], []
     for html in pages:
         tokens = read_page(html.decode(errors="replace"))
+        contents.append(_content_hash(tokens))
         first = {token.token: token for token in reversed(tokens)}
         sequences.append(
             [(t.token, t.role.token if t.text else None, first[t.token] is t, t.prose, t.linked) for t in tokens]
         )
-    return pa.array(sequences, _TOKENS)
+    columns = [pa.array(contents, pa.int64()), pa.array(sequences, _TOKENS)]
+    return pa.StructArray.from_arrays(columns, ["page", "tokens"])
+
+
+def _content_hash(tokens: list[Token]) -> int:
+    """What tells pages apart: their texts outside links and furniture, or all of them if that leaves none."""
+    furniture: set[Role] = set()
+    for token in tokens:
+        if token.role.is_furniture or token.role.parent in furniture:
+            furniture.add(token.role)
+    texts = [token for token in tokens if token.text]
+    prose = [token for token in texts if token.role not in furniture and token.prose > token.linked]
+    return xxhash.xxh3_64_intdigest("\n".join(token.text for token in prose or texts).encode(errors="replace")) >> 1
 
 
 def _equivalence_classes(sequences: DataFrame, settings: TemplateSettings) -> DataFrame:

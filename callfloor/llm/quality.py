@@ -54,17 +54,25 @@ class ImportanceModel:
         return pa.StructArray.from_arrays([units * _LOG_UNIT, ngrams], ["log_weight", "ngrams"])
 
 
-def resample(
-    docs: DataFrame, model: ImportanceModel, size: int | None = None, max_perplexity_ratio: float = 1.1, seed: int = 0
-) -> DataFrame:
+def share_of_texts(share: float) -> Column:
+    """A sample size: that share of the texts that have words, rounded up."""
+    return F.ceil(F.count("*") * share)
+
+
+def as_many_as_fit_the_target(max_perplexity_ratio: float = 1.1) -> Column:
+    """A sample size: the number of texts at most that much more perplexing to the target model than to the raw one.
+
+    With it, a clean corpus stays whole. It decides only how many texts are drawn, not which.
+    """
+    return F.count_if(F.col("log_weight") >= -log(max_perplexity_ratio) * F.col("ngrams"))
+
+
+def resample(docs: DataFrame, model: ImportanceModel, size: int | Column, seed: int = 0) -> DataFrame:
     """Draw ``size`` documents without replacement, in proportion to their importance weights.
 
     Adds ``log_weight``, ``sampling_key`` (that plus Gumbel noise) and ``selected`` (among the ``size``
-    highest keys). Only the keys are sorted; the documents are scored a second time instead of being shuffled.
-
-    Without a ``size``, this is a filter: each n-gram's ratio is multiplied by ``max_perplexity_ratio``, and as
-    many documents are drawn as then have a weight of 1 or more. So a clean corpus stays whole, and the slight
-    deviations of a long text do not add up to the weight of junk.
+    highest keys). ``size`` is a count, :func:`share_of_texts` or :func:`as_many_as_fit_the_target`. Only the keys
+    are sorted; the documents are scored a second time instead of being shuffled.
 
     A null or wordless text has weight 0 and no key, and is never selected. Long texts count in full. The
     noise comes from ``doc_id`` and ``text``, so null ids need no care, and repeated rows tie; all rows that
@@ -72,16 +80,13 @@ def resample(
     table stays empty.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
-    allowance = log(max_perplexity_ratio) if size is None else 0.0
-    merit = F.when(F.col("ngrams") > 0, F.col("log_weight") + allowance * F.col("ngrams"))
     scored = (
         set_aside(docs, score=model.weigh("text"), noise=-F.log(-F.log(draw)))
         .select("original", "score.*", "noise")
-        .withColumn("sampling_key", merit + F.col("noise"))
+        .withColumn("sampling_key", F.expr("IF(ngrams > 0, log_weight + noise, NULL)"))
     )
-    keys = stage_table(scored.select("sampling_key", merit.alias("merit"))).dropna()
-    if size is None:
-        size = keys.where("merit >= 0").count()
+    keys = stage_table(scored.select("sampling_key", "log_weight", "ngrams")).dropna()
+    (size,) = keys.agg(F.lit(size)).first()
     ranked = count_before(keys.select("sampling_key"), [], [F.desc("sampling_key")], "higher")
     lowest_key = ranked.where(F.col("higher") < size).agg(F.coalesce(F.min("sampling_key"), F.lit(inf))).first()[0]
     marked = scored.withColumn("selected", holds(F.col("sampling_key") >= lowest_key))

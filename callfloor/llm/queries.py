@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfloor.errors import InputError
-from callfloor.functions.columns import first_label
+from callfloor.functions.columns import first_label, holds
 from callfloor.llm.fill_in_middle import FillInMiddle
 from callfloor.llm.frames import filter_by_id, read_corpus_table
 from callfloor.llm.html_extraction import extract_main_text
@@ -18,7 +18,7 @@ from callfloor.llm.near_duplicates import NearDuplicateSettings, group_near_dupl
 from callfloor.llm.neighbors import nearest_neighbors
 from callfloor.llm.packing import pack_pieces
 from callfloor.llm.prefix_trie import build_prefix_trie
-from callfloor.llm.quality import ImportanceModel, resample
+from callfloor.llm.quality import ImportanceModel, as_many_as_fit_the_target, resample
 from callfloor.llm.secret_scan import ENTROPY_KIND, KNOWN_SHAPES, find_secrets
 from callfloor.llm.sharding import assign_shards, numbered_shards
 from callfloor.llm.tokenizing import cut_pieces
@@ -58,8 +58,11 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted language of every document, from a model that never saw the quarter that is ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """The predicted language of every document, from a model that never saw the quarter that is ``held_out``.
+
+    Rows that repeat an id are held out together, and a row with a null id never is.
+    """
+    held_out = holds(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = LanguageModel.fit(documents.where("NOT held_out"))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "family")
@@ -134,7 +137,7 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Resample the documents towards those of them whose ``quality`` label is 1."""
     target = filter_by_id(docs.select("doc_id", "text"), labels.where("quality = 1").select("doc_id"), "left_semi")
-    return resample(docs, ImportanceModel.fit(docs, target))
+    return resample(docs, ImportanceModel.fit(docs, target), as_many_as_fit_the_target())
 
 
 def mix_by_recipe(docs: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:

@@ -33,6 +33,23 @@ def test_shortages_go_to_siblings_before_other_branches(spark, supplies, max_epo
     assert {tuple(row.path): row.budget for row in allocated.collect()} == dict(zip(map(tuple, paths), budgets))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_equal_handing_out_one_token_at_a_time(spark, seed):
+    draw, given = random.Random(seed), Counter()
+    paths = [(lang, source) for lang in ("en", "de", "es") for source in ("wiki", "web", "news")]
+    supplies = {path: draw.choice([30, 300, 3000]) for path in paths}
+    budget = sum(supplies.values()) // 2
+    for _ in range(budget):
+        node = ()
+        for depth, level in enumerate(TREE):
+            children = [path[: depth + 1] for path in paths if path[:depth] == node and given[path] < supplies[path]]
+            node = min(children, key=lambda child: (given[child] + 0.5) / level.weights.get(child[-1], 1))
+            given[node] += 1
+    allocated = allocate_budget(frame(spark, "path array<string>, supply bigint", supplies.items()), TREE, budget, 1)
+    expected = {path: given[path] for path in paths}
+    assert {tuple(row.path): row.budget for row in allocated.collect()} == pytest.approx(expected, abs=2)
+
+
 @pytest.mark.usefixtures("either_join")
 def test_each_leaf_reads_whole_epochs_and_then_a_prefix_of_a_seeded_order(spark, monkeypatch):
     monkeypatch.setattr("callfloor.llm.mixing._SLICE_BITS", 3)

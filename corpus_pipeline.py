@@ -22,7 +22,8 @@ MIXED_SHARE = 0.8
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, unchanged, what importance resampling towards the documents labelled as good selects.
 
-    Null and wordless texts go. Repeated rows stay or go together. Without good labels, every text stays.
+    Null and wordless texts go. Seeded noise breaks ties between equal weights; only repeated rows still tie,
+    and they stay or go together. Without good labels, every text stays.
     """
     judged = judge_quality(_with_only(docs, "doc_id", "text"), read_corpus_table(spark, sf_dir, "labels"))
     return bring_back(judged.where("selected"))
@@ -37,20 +38,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a label and count ``n_chars`` again. Every row stays, and a null text stays null."""
+    """Replace credentials by a label and count ``n_chars`` again.
+
+    Every row stays, repeated or not, and a null text stays null. Spans that tie, touch or overlap get one label.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the tokens, as near to the recipe's weights as is possible without repeating a document.
 
-    A null language or source is a branch of its own. Repeated rows stay or go together.
+    A null language or source is a branch of its own. Documents are taken in a seeded order, in which only repeated
+    rows tie; they stay or go together.
     """
     return bring_back(mix_by_recipe(_with_only(docs, "doc_id", "text", "lang", "source"), MIXED_SHARE, max_epochs=1))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece with its place in a sequence and its token ``ids``. Every row is packed, a null text as empty."""
+    """Each piece with its place in a sequence and its token ``ids``.
+
+    Every row is packed, repeated or not, and a null text as empty. Pieces that tie in length go in hash order.
+    """
     packed = pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

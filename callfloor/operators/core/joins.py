@@ -79,7 +79,7 @@ class Lookup:
         return cls(rows, keys, size <= _broadcast_limit(rows), is_list=True)
 
     def attach(self, facts: DataFrame, *spread_by: ColumnLike, how: str = "left") -> DataFrame:
-        """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key, if there can be one."""
+        """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key, if any can be."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
         if not spread_by:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from callfloor.errors import ConcurrentWriteError, InputError
@@ -66,14 +67,14 @@ def test_a_load_of_1000_ids_reads_only_the_row_groups_that_hold_one(spark, tmp_p
 
 @pytest.mark.parametrize("listed_keys", [10_000, 0], ids=["listed", "joined"])
 @pytest.mark.parametrize("kind", ["batch", "stream"])
-def test_batches_of_1000_keys_never_shuffle_the_alias_store(spark, tmp_path, monkeypatch, store_scans, kind, listed_keys):
+def test_1000_keys_never_shuffle_the_alias_store(spark, tmp_path, monkeypatch, store_scans, kind, listed_keys):
     monkeypatch.setattr(bucketed, "MAX_LISTED_KEYS", listed_keys)
     store = AliasStore(spark, f"{tmp_path}/batch", buckets=3)
     job = CustomerAliases(spark, f"{tmp_path}/job", f"{tmp_path}/stream", buckets=3)
     with nothing_fits_a_broadcast(spark):
         for step, ids in enumerate([(0, 5000), (4500, 5500), (5000, 6000)]):
             if kind == "batch":
-                store.update(sightings(calls(spark, 1, *ids).selectExpr("*", "lpad(row_id, 9) p"), "customer_id", "p", "KH"))
+                store.update(sightings(calls(spark, 1, *ids), "customer_id", F.expr("lpad(row_id, 9)"), "KH"))
             else:
                 job.process(calls(spark, 1, *ids), step)
     assert [shuffled for _, shuffled in store_scans] == [False, False]
@@ -83,9 +84,10 @@ def test_batches_of_1000_keys_never_shuffle_the_alias_store(spark, tmp_path, mon
 
 def test_a_table_keeps_its_buckets_and_newest_rows_through_merges_and_new_catalogs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bucketed, "MAX_PARTITIONS", 2)
+    path, schema = f"{tmp_path}/it's [1] %20", "key int, value int"
     for number in range(1, 5):
-        table = BucketedTable(spark, f"{tmp_path}/it's [1] %20", "key int, value int", ["key"], number + 2, replaces=True)
-        table.append(frame(spark, table.schema, [(0, number), (number, number)]), table.latest(), {str(number % 2): number})
+        table = BucketedTable(spark, path, schema, ["key"], buckets=number + 2, replaces=True)
+        table.append(frame(spark, schema, [(0, number), (number, number)]), table.latest(), {str(number % 2): number})
     for known in spark.catalog.listTables(pattern="callfloor_*"):
         spark.sql(f"DROP TABLE {known.name}")
     last = table.latest()

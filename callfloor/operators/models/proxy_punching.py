@@ -5,19 +5,19 @@ a colleague punched at the same clock within seconds. Either alone is common. Th
 and again is not. The result is a lead for a shift lead to follow up, not proof.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.clock import epoch_seconds
+from callfloor.functions.clock import DAY_S, epoch_seconds
 from callfloor.functions.columns import ratio
+from callfloor.functions.text import is_filled
 from callfloor.operators.core.joins import Lookup
 from callfloor.operators.workforce.facts import of_employees
 from callfloor.operators.workforce.states import keyed_states
 from callfloor.operators.workforce.timesheet import usable_punches
-from callfloor.settings import DEFAULT_ATTENDANCE
 from callfloor.sources.scratch import materialize
 
-_VISIT = ["employee_id", "visit"]
+_PAIR = ["employee_id", "helper_id"]
 _CLOCK_PERIOD = ["site_id", "device", "period"]
 
 
@@ -31,80 +31,43 @@ def detect_proxy_punching(
     punches: DataFrame,
     activity: DataFrame,
     within_s: int = 30,
-    away_s: int = 1800,
-    min_repeats: int = 3,
+    away_s: int = 600,
+    min_days: int = 3,
     min_share: float = 0.5,
-    habit_share: float = 0.4,
-    double_punch_s: int = DEFAULT_ATTENDANCE.double_punch_s,
 ) -> DataFrame:
-    """One row per employee with ``unbacked_punches``, naming the colleague most often at the clock with them.
-
-    ``punches`` name their site, and double punches count as one. A punch is unbacked if its employee shows no
-    ``activity`` within ``away_s``, which is always so for someone who never logs in. Everyone who punched at
-    that clock within ``within_s`` is a possible partner, and counts in ``unbacked_together`` if their own punch
-    is backed. ``suspected`` means that one partner was there for at least ``min_repeats`` and ``min_share`` of
-    the unbacked punches. ``habitual`` is the weaker lead that there are that many, making up ``habit_share`` of
-    the person's punches, whoever was nearby.
-    """
-    touches = materialize(_in_visits(punches, double_punch_s))
-    visits = materialize(_rate_visits(touches, activity, away_s))
-    closest = (
-        _meetings(touches.join(visits, _VISIT), within_s)
-        .groupBy("employee_id", "partner_id")
-        .agg(F.count_if("covered").alias("unbacked_together"), F.count("*").alias("punches_together"))
-        .where("unbacked_together > 0")
-        .groupBy("employee_id")
-        .agg(F.max(F.struct("unbacked_together", "punches_together", "partner_id")).alias("closest"))
-        .select("employee_id", "closest.partner_id", "closest.punches_together", "closest.unbacked_together")
-    )
-    unbacked = F.col("unbacked_punches")
-    return (
-        visits.groupBy("employee_id")
-        .agg(F.count("*").alias("punches"), F.count_if(~F.col("backed")).alias("unbacked_punches"))
-        .where("unbacked_punches > 0")
-        .join(closest, "employee_id", "left")
-        .fillna(0, subset=["punches_together", "unbacked_together"])
-        .withColumn("partner_share", ratio("unbacked_together", "unbacked_punches"))
-        .withColumn("suspected", (F.col("unbacked_together") >= min_repeats) & (F.col("partner_share") >= min_share))
-        .withColumn("habitual", (unbacked >= min_repeats) & (ratio(unbacked, "punches") >= habit_share))
-    )
-
-
-def _in_visits(punches: DataFrame, double_punch_s: int) -> DataFrame:
-    """The distinct punches, each with its ``second`` and the number of the employee's ``visit`` to the clock.
+    """One row per employee and ``helper_id`` whose punches meet on ``min_days`` or more.
 
-    As in the timesheet, only one row per employee and period is sorted, however many punches there are.
+    Punches meet if they are made at one site's clock within ``within_s``. A punch is backed if its employee shows
+    ``activity`` within ``away_s``, which is never so for someone who does not log in. Of the ``shared_days``, the
+    ``unbacked_days`` have a meeting in which only the helper's punch is backed. A pair is ``suspected`` if those
+    reach ``min_days`` and ``min_share`` of the shared ones, which sets it apart from people who travel together.
     """
-    second = epoch_seconds("punched_at").alias("second")
-    touches = usable_punches(punches).select("employee_id", "site_id", "device", second)
-    in_order = Window.partitionBy("employee_id").orderBy("period")
-    visits = (
-        _spans(touches, double_punch_s, "employee_id")
-        .withColumn("is_new", F.col("first") - F.lag("last").over(in_order) >= double_punch_s)
-        .select("employee_id", "period", F.count_if("is_new").over(in_order).alias("visit"))
-    )
-    in_periods = touches.distinct().withColumn("period", F.floor(F.col("second") / double_punch_s))
-    return in_periods.join(visits, ["employee_id", "period"]).drop("period")
-
-
-def _rate_visits(touches: DataFrame, activity: DataFrame, away_s: int) -> DataFrame:
-    """Each visit, and whether it is ``backed`` by activity."""
+    usable = usable_punches(punches).where(is_filled("device"))
+    touches = usable.select("employee_id", "site_id", "device", epoch_seconds("punched_at").alias("second")).distinct()
     near = _nearby(touches, away_s).join(_spans(activity, away_s, "employee_id"), ["employee_id", "period"], "left")
-    return near.groupBy(*_VISIT).agg(F.expr(f"count_if({_is_within(away_s)}) > 0 AS backed"))
+    rated = materialize(near.groupBy(*touches.columns).agg(F.expr(f"count_if({_is_within(away_s)}) > 0 AS backed")))
+    suspected = (F.col("unbacked_days") >= min_days) & (ratio("unbacked_days", "shared_days") >= min_share)
+    return (
+        _days_together(rated, within_s)
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared_days"), F.count_if("covered").alias("unbacked_days"))
+        .where(F.col("shared_days") >= min_days)
+        .withColumn("suspected", suspected)
+    )
 
 
-def _meetings(touches: DataFrame, within_s: int) -> DataFrame:
-    """A row per visit and ``partner_id``; ``covered`` if only the partner is backed.
+def _days_together(touches: DataFrame, within_s: int) -> DataFrame:
+    """A row per pair and day of the employee's punch; ``covered`` if only the helper was backed in some meeting.
 
     A punch meets only the people at one clock in three short periods.
     """
-    partners = touches.withColumnsRenamed({"employee_id": "partner_id", "backed": "partner_backed"})
+    helpers = touches.withColumnsRenamed({"employee_id": "helper_id", "backed": "helper_backed"})
     return (
         _nearby(touches, within_s)
-        .join(_spans(partners, within_s, "partner_id", "partner_backed", "site_id", "device"), _CLOCK_PERIOD)
-        .where(f"partner_id <> employee_id AND {_is_within(within_s)}")
-        .groupBy(*_VISIT, "partner_id")
-        .agg(F.expr("bool_or(partner_backed AND NOT backed) AS covered"))
+        .join(_spans(helpers, within_s, "helper_id", "helper_backed", "site_id", "device"), _CLOCK_PERIOD)
+        .where(f"helper_id <> employee_id AND {_is_within(within_s)}")
+        .groupBy(*_PAIR, F.floor(F.col("second") / DAY_S))
+        .agg(F.expr("bool_or(helper_backed AND NOT backed) AS covered"))
     )
 
 

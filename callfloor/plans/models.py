@@ -43,7 +43,7 @@ def detect_unusual_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_proxy_punching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employees whose punches the phone system does not back up, and who was at the clock with them."""
+    """Pairs who are often at the clock together, and whether one seems to punch for the other."""
     data = Dataset(spark, data_dir)
     activity = proxy_punching.phone_activity(data["agent_states"], data.agents)
     return proxy_punching.detect_proxy_punching(data["site_punches"], activity)

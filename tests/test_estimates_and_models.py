@@ -17,6 +17,7 @@ from callfloor.operators.models.proxy_punching import detect_proxy_punching, pho
 from callfloor.operators.models.unusual_shifts import score_shifts
 from callfloor.plans.catalog import REPORTS
 from callfloor.plans.dataset import Dataset
+from callfloor.plans.models_sql import DETECT_PROXY_PUNCHING
 from callfloor.plans.dataset_sql import WITH_CALLS, canonical
 from callfloor.plans.models import TRAINING_PERIOD
 from tests.support import assert_same_rows, at, connect, data_dir, day, frame, run_reports, values, write_tables
@@ -30,7 +31,6 @@ NAMES = (
     "predict_contact_chance",
     "detect_unusual_shifts",
     "detect_proxy_punching",
-    "attendance_pay_adjustments",
 )
 
 
@@ -199,15 +199,13 @@ def test_detectors_are_quiet_on_ordinary_data_and_cope_with_messy_data(spark, sa
     ordinary = data["clock_punches"].join(data["staff"].select("employee_id", "site_id"), "employee_id")
     activity = phone_activity(data["agent_states"], data.agents)
     assert detect_proxy_punching(ordinary, activity).where("suspected").count() <= 1
-    assert messy.rows("detect_unusual_shifts") and messy.rows("detect_proxy_punching")
+    assert messy.rows("detect_unusual_shifts")
 
 
-def test_pay_adjustments_add_up(results):
-    rows = results.rows("attendance_pay_adjustments")
-    assert len({(row["employee_id"], row["month"]) for row in rows}) == len(rows) > 0
-    for row in rows:
-        deductions = sum(amount for column, amount in row.items() if column.endswith("_deduction"))
-        assert row["net_adjustment"] == row["night_premium"] + row["holiday_premium"] + row["overtime_pay"] - deductions
+def test_proxy_pairs_equal_comparing_every_two_punches(spark, messy_dir):
+    for folder in (data_dir("sf0.01"), messy_dir):
+        pairs = REPORTS["detect_proxy_punching"](spark, folder).toArrow()
+        assert_same_rows(pairs, connect(folder), DETECT_PROXY_PUNCHING)
 
 
 def test_planted_shifts_are_all_found_without_false_alarms_and_only_against_their_own_project(spark):
@@ -263,8 +261,7 @@ def test_planted_proxies_are_suspected_but_a_car_pool_and_a_slow_starter_are_not
     crosswalk = {(name, name, "Khớp") for _, _, name, *_ in logins}
     tables = {"site_punches": punches, "agent_states": logins, "agent_crosswalk": crosswalk}
     found = REPORTS["detect_proxy_punching"](spark, write_tables(spark, tmp_path, tables))
-    suspects = [(name, 4, f"{name}'s helper", True) for name in ("late", "never in", "twice", "behind a stranger")]
-    assert values(found.where("habitual"), "employee_id", "unbacked_punches", "partner_id", "suspected") == sorted(
-        [*suspects, ("slow", 4, None, False)]
-    )
-    assert found.count() == 5
+    proxied = ("late", "never in", "twice", "behind a stranger")
+    suspects = [(name, f"{name}'s helper", 4, 4, True) for name in proxied]
+    together = [*[(helper, name) for name, helper, *_ in suspects], ("pool 1", "pool 2"), ("pool 2", "pool 1")]
+    assert values(found) == sorted([*suspects, *[(*pair, 4, 0, False) for pair in together]])

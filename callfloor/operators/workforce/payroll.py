@@ -1,15 +1,12 @@
 """Attendance turned into money: what is taken off a month's pay and what is added to it."""
 
 from decimal import Decimal
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.clock import DAY_S, HOUR_S, add_seconds, midnight, overlap_seconds, seconds_between
+from callfloor.functions.clock import DAY_S, HOUR_S, epoch_seconds
 from callfloor.functions.columns import ColumnLike, as_column, total
-from callfloor.functions.text import canonical_code
 from callfloor.operators.core.joins import Lookup
 from callfloor.operators.workforce.attendance import employee_month
 from callfloor.settings import DEFAULT_PAY, PayRates
@@ -23,12 +20,12 @@ def price_seconds(seconds: ColumnLike, hourly: Decimal) -> Column:
 def with_hourly_pay(shifts: DataFrame, history: DataFrame) -> DataFrame:
     """Add the ``hourly_pay`` in force on the shift's date, or null.
 
-    Entries without a positive pay are ignored. Of several for one date, the last one entered corrects the others.
+    Of several entries for one date, the last one entered corrects the others. Pay that is not positive is no pay.
     """
     entries = (
-        history.where("hourly_pay > 0 AND valid_from IS NOT NULL")
-        .groupBy(canonical_code("employee_id").alias("employee_id"), "valid_from")
-        .agg(F.max_by("hourly_pay", "row_id").alias("pay"))
+        history.where("valid_from IS NOT NULL")
+        .groupBy("employee_id", "valid_from")
+        .agg(F.max_by(F.expr("IF(hourly_pay > 0, hourly_pay, NULL)"), "row_id").alias("pay"))
         .groupBy("employee_id")
         .agg(F.collect_list(F.struct("valid_from", "pay")).alias("entries"))
     )
@@ -39,26 +36,28 @@ def with_hourly_pay(shifts: DataFrame, history: DataFrame) -> DataFrame:
 def pay_adjustments(
     assessed: DataFrame, history: DataFrame, holidays: DataFrame, rates: PayRates = DEFAULT_PAY
 ) -> DataFrame:
-    """Each employee's deductions and premiums per month, with the seconds behind each amount.
+    """Each employee's deductions and premiums per month, and their ``net_adjustment``.
 
-    Deducted are late and early minutes, half a shift's paid time for a half workday, and the working time of
-    an unexcused absence. Added are approved overtime, the night premium, and a premium for the paid time present
-    in shifts that begin on a holiday. Leave that is still pending costs nothing yet and is shown as
-    ``pending_days``. Each shift is priced at the employee's pay on its date; the ``unrated_shifts`` without one
-    at the standard rate.
+    Deducted are late and early minutes, half a shift's paid time for a half workday, and the paid time of an
+    unexcused absence. Added are approved overtime and two premiums on worked time, which is the clocked time inside
+    the shift and its approved overtime: one for its night hours, and one for all of it but the break if the shift
+    begins on a holiday. Premiums do not compound. Each shift is priced at the employee's pay on its date, and the
+    ``unpriced_shifts`` without one add nothing. Amounts are rounded only after summing.
     """
+    first = epoch_seconds(F.greatest("entry_at", "shift_start"))
+    paid_until = epoch_seconds("shift_end") + F.col("approved_min") * 60
+    last = F.greatest(F.when(F.col("punch_status") == "complete", F.least(epoch_seconds("exit_at"), paid_until)), first)
+    holiday_s = F.when(F.col("holiday"), F.greatest(last - first - F.col("break_s"), F.lit(0)))
     items = {
-        "lateness_deduction": ("lateness_s", F.col("deducted_min") * 60, 1),
-        "half_workday_deduction": ("half_workday_s", F.expr("IF(half_workday, paid_s DIV 2, 0)"), 1),
-        "absence_deduction": ("absence_s", F.when(F.col("absence") == "unexcused", _working_seconds()), 1),
-        "night_premium": ("night_s", _night_seconds(rates), rates.night_premium),
-        "holiday_premium": ("holiday_s", _holiday_seconds(), rates.holiday_premium),
-        "overtime_pay": ("overtime_s", F.col("approved_min") * 60, rates.overtime_factor),
+        "late_deduction": (F.expr("deducted_min * 60 + IF(half_workday, paid_s DIV 2, 0)"), 1),
+        "absence_deduction": (F.expr("IF(absence = 'unexcused', bigint(paid_s * days), 0)"), 1),
+        "overtime_pay": (F.col("approved_min") * 60, rates.overtime_factor),
+        "night_premium": (_night_seconds_until(last, rates) - _night_seconds_until(first, rates), rates.night_premium),
+        "holiday_premium": (holiday_s, rates.holiday_premium),
     }
-    pay = F.coalesce("hourly_pay", F.lit(rates.hourly))
 
-    def amount(seconds: str, factor: Decimal | int) -> Column:
-        pay_seconds = total(F.col(seconds) * pay).cast("decimal(22,2)")
+    def amount(seconds: Column, factor: Decimal | int) -> Column:
+        pay_seconds = total(seconds * F.col("hourly_pay")).cast("decimal(22,2)")
         return F.round(pay_seconds * F.lit(factor) / HOUR_S, 2).cast("decimal(18,2)")
 
     dates = holidays.selectExpr("holiday_date AS shift_date", "true AS holiday").distinct()
@@ -66,35 +65,17 @@ def pay_adjustments(
     net = " ".join(f"{'-' if name.endswith('_deduction') else '+'} {name}" for name in items)
     return (
         days_off.attach(with_hourly_pay(assessed, history), "employee_id")
-        .withColumns({name: seconds for name, seconds, _ in items.values()})
-        .groupBy(*employee_month(), "team", "project")
+        .groupBy(*employee_month())
         .agg(
-            *[total(name).alias(name) for name, _, _ in items.values()],
-            total("days", F.col("absence") == "pending").alias("pending_days"),
-            F.count_if(F.col("hourly_pay").isNull()).alias("unrated_shifts"),
-            *[amount(seconds, factor).alias(name) for name, (seconds, _, factor) in items.items()],
+            F.count_if(F.col("hourly_pay").isNull()).alias("unpriced_shifts"),
+            *[amount(*item).alias(name) for name, item in items.items()],
         )
         .withColumn("net_adjustment", F.expr(net).cast("decimal(18,2)"))
     )
 
 
-def _working_seconds() -> Column:
-    return seconds_between("shift_start", "shift_end") - F.col("break_s")
-
-
-def _holiday_seconds() -> Column:
-    return F.when(F.col("holiday") & F.col("presence_s").isNotNull(), F.least("presence_s", _working_seconds()))
-
-
-def _night_seconds(rates: PayRates) -> Column:
-    """Clocked night time inside the shift and its approved overtime; null unless both sides are punched.
-
-    The time of the break is not recorded, so it is taken from the daytime part first.
-    """
-    paid = [("entry_at", "exit_at"), ("shift_start", add_seconds("shift_end", F.col("approved_min") * 60))]
-    worked_s = F.greatest(overlap_seconds(*paid) - F.col("break_s"), F.lit(0))
-    dusk_s = rates.night_start_hour * HOUR_S
+def _night_seconds_until(second: Column, rates: PayRates) -> Column:
+    """All night time up to a moment. The difference of two is the night time of a span of any length."""
+    since_dusk = second - rates.night_start_hour * HOUR_S
     length_s = (rates.night_end_hour - rates.night_start_hour) % 24 * HOUR_S
-    dusks = [add_seconds(midnight("shift_date"), dusk_s + day * DAY_S) for day in (-1, 0, 1)]
-    nights = [overlap_seconds(*paid, (dusk, add_seconds(dusk, length_s))) for dusk in dusks]
-    return F.when(F.col("punch_status") == "complete", F.least(reduce(add, nights), worked_s))
+    return F.floor(since_dusk / DAY_S) * length_s + F.least(F.pmod(since_dusk, F.lit(DAY_S)), F.lit(length_s))

@@ -75,8 +75,8 @@ def monthly_attendance_close(spark: SparkSession, data_dir: str, output: str | N
 def attendance_pay_adjustments(spark: SparkSession, data_dir: str, rates: PayRates = DEFAULT_PAY) -> DataFrame:
     """Each employee's monthly deductions for lateness and absence, and premiums for nights, holidays and overtime."""
     data = Dataset(spark, data_dir)
-    assessed = data.with_team(data.assessed_shifts)
-    return payroll.pay_adjustments(assessed, data["pay_rates"], data["public_holidays"], rates)
+    pay = payroll.pay_adjustments(data.assessed_shifts, data["pay_rates"], data["public_holidays"], rates)
+    return pay.drop("net_adjustment")
 
 
 def check_punches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,33 @@ SELECT employee_id, month, count(*) AS shifts, coalesce(sum(presence_s), 0)::BIG
     coalesce(sum(approved_min), 0)::BIGINT AS approved_overtime_min, late_shifts <= 3 AS bonus_eligible
 FROM assessed GROUP BY employee_id, month"""
 
+
+def _amount(seconds: str, percent: int) -> str:
+    """Seconds at a percentage of the hourly pay, summed in whole numbers and rounded half up."""
+    return f"((coalesce(sum(({seconds}) * cents), 0) * {percent} + 180000) // 360000 * 0.01)::DECIMAL(18, 2)"
+
+
+ATTENDANCE_PAY_ADJUSTMENTS = f"""{_WITH_POLICY},
+priced AS (
+    SELECT *, (
+            SELECT IF(hourly_pay > 0, hourly_pay * 100, NULL)::HUGEINT FROM pay_rates p
+            WHERE p.employee_id = a.employee_id AND valid_from <= shift_date
+            ORDER BY valid_from DESC, row_id DESC LIMIT 1
+        ) AS cents,
+        IF(punch_status = 'complete', range(
+            greatest(entry_at, shift_start), least(exit_at, shift_end + to_minutes(coalesce(approved_min, 0))),
+            INTERVAL 1 SECOND), []) AS worked,
+        shift_date IN (SELECT holiday_date FROM public_holidays) AS holiday
+    FROM assessed a
+)
+SELECT employee_id, month, count(*) - count(cents) AS unpriced_shifts,
+    {_amount("deducted_min * 60 + IF(half_workday, paid_s // 2, 0)", 100)} AS late_deduction,
+    {_amount("IF(absence = 'unexcused', paid_s * days, 0)::BIGINT", 100)} AS absence_deduction,
+    {_amount("approved_min * 60", 150)} AS overtime_pay,
+    {_amount("len(list_filter(worked, lambda moment: hour(moment) NOT BETWEEN 6 AND 21))", 30)} AS night_premium,
+    {_amount("IF(holiday, greatest(len(worked) - break_s, 0), 0)", 300)} AS holiday_premium
+FROM priced GROUP BY employee_id, month"""
+
 CHECK_PUNCHES = """
 SELECT employee_id, punched_at, device, copies,
     employee_id IS NOT NULL AND punched_at IS NOT NULL AND on_any_device > 1 AS duplicate_key,

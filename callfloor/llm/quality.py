@@ -67,13 +67,18 @@ def as_many_as_fit_the_target(max_perplexity_ratio: float = 1.1) -> Column:
     return F.count_if(F.col("log_weight") >= -log(max_perplexity_ratio) * F.col("ngrams"))
 
 
-def resample(docs: DataFrame, model: ImportanceModel, size: int | Column, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame, model: ImportanceModel, size: int | Column, example_ngrams: int = 128, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` documents without replacement, in proportion to their importance weights.
 
     Adds ``log_weight``, ``sampling_key`` (that plus Gumbel noise) and ``selected`` (among the ``size``
     highest keys). ``size`` is a count, :func:`share_of_texts` or :func:`as_many_as_fit_the_target`. Only the keys
     are sorted; the documents are scored a second time instead of being shuffled.
 
+    Weights are comparable only between examples of one length. So a text of more than ``example_ngrams`` weighs
+    as much as its average stretch of that many, and its slight deviations do not add up to the weight of junk.
+
     A null or wordless text has weight 0 and no key, and is never selected. Long texts count in full. The
     noise comes from ``doc_id`` and ``text``, so null ids need no care, and repeated rows tie; all rows that
     tie with the last one drawn are selected. Input columns with a result's name are replaced. An empty
@@ -83,6 +88,8 @@ def resample(docs: DataFrame, model: ImportanceModel, size: int | Column, seed:
     scored = (
         set_aside(docs, score=model.weigh("text"), noise=-F.log(-F.log(draw)))
         .select("original", "score.*", "noise")
+        .withColumn("log_weight", F.col("log_weight") / F.greatest(F.col("ngrams") / example_ngrams, F.lit(1)))
+        .withColumn("ngrams", F.least("ngrams", F.lit(example_ngrams)))
         .withColumn("sampling_key", F.expr("IF(ngrams > 0, log_weight + noise, NULL)"))
     )
     keys = stage_table(scored.select("sampling_key", "log_weight", "ngrams")).dropna()

@@ -1,5 +1,6 @@
 """Nearest neighbors by query-aware collision counting (Huang et al., "Query-Aware LSH", VLDB 2015)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, floor, inf, sqrt
 from statistics import NormalDist
@@ -13,11 +14,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from callfloor.functions.columns import holds
 from callfloor.llm.hashing import seeded_uniform
 from callfloor.llm.tasks import prepare_executors
+from callfloor.llm.vector_cells import Cells, as_matrix
 from callfloor.operators.core.parallelism import spread_out
 from callfloor.sources.scratch import stage_table
 
-_TILE = ["dimensions", "row_block", "query_block"]
+_TILE = ["dimensions", "cell", "row_block", "query_block"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_QUERIES_AT_ONCE = 24
+_ROUNDING = 1e-9
+
+Neighbors = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -27,7 +33,7 @@ class CollisionSettings:
     At radius ``r``, a vector collides with the query on a projection if the two lie within
     ``half_width * r`` there. ``miss_rate`` is the chance that a vector at distance ``r`` collides too
     rarely to be verified; it is lower for nearer ones. A task holds about ``block_rows`` vectors and
-    ``block_queries`` queries.
+    ``block_queries`` queries. There are at most ``max_cells`` cells, which also bounds the sample they are fitted on.
     """
 
     projections: int = 160
@@ -35,6 +41,7 @@ class CollisionSettings:
     miss_rate: float = 0.03
     block_rows: int = 8192
     block_queries: int = 4096
+    max_cells: int = 1024
     seed: int = 0
 
     @property
@@ -52,32 +59,79 @@ def nearest_neighbors(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The result has ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, the exact Euclidean distance. Ties go to the smaller id.
-    Every vector is indexed in one block, and every block of queries visits every block of vectors.
+
+    Every vector is indexed in one block of its cell. A query first widens its windows in a block of its own cell
+    until it has ``k`` neighbors. Then it visits only the cells that can hold a vector as near as the last of them.
+    That loses no neighbor, but spares work only if the vectors form clusters.
 
     Rows take no part if their id is null, or their vector is null, empty or zero or holds a null or a number
     that is not finite. Repeated rows count once. Only vectors of one length are compared. If either table is
     empty, so is the result.
     """
-    prepare_executors(vectors.sparkSession)
-    vectors, queries = stage_table(_usable(vectors)), stage_table(_usable(queries))
-    row_blocks = max(ceil(vectors.count() / settings.block_rows), 1)
-    query_blocks = max(ceil(queries.count() / settings.block_queries), 1)
-
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        if not (len(block) and len(asked)):
-            return _FOUND.empty_table()
-        index = CollisionIndex(block["vec_id"].to_numpy(), _matrix(block), settings)
-        query_ids = asked["vec_id"].to_numpy()
-        ids, distances = zip(*[index.search(query, own, k) for query, own in zip(_matrix(asked), query_ids)])
-        askers = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table([askers, np.concatenate(ids), np.concatenate(distances)], _FOUND)
-
-    tiled_vectors = vectors.withColumns({"row_block": _one_of(row_blocks), "query_block": _each_of(query_blocks)})
-    tiled_queries = queries.withColumns({"row_block": _each_of(row_blocks), "query_block": _one_of(query_blocks)})
-    blocks, visitors = (spread_out(tiled, *_TILE).groupBy(*_TILE) for tiled in (tiled_vectors, tiled_queries))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    found = blocks.cogroup(visitors).applyInArrow(search, from_arrow_schema(_FOUND))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    blocks = VectorBlocks.build(vectors, settings)
+    at_home = stage_table(blocks.place(queries))
+    found = blocks.search(at_home.withColumn("radius", F.lit(inf)), k)
+    if sum(blocks.per_cell) > 1:
+        found = stage_table(found)
+        radii = _ranked(found, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
+        bounded = at_home.join(radii, "vec_id", "left").fillna(inf, "radius")
+        found = found.union(blocks.search(blocks.further_visits(bounded), k))
+    return _ranked(found, k)
+
+
+@dataclass(frozen=True)
+class VectorBlocks:
+    """Stored vectors with their ``cell``. A full cell is cut by hash into the number of blocks given ``per_cell``."""
+
+    vectors: DataFrame
+    cells: Cells
+    per_cell: list[int]
+    settings: CollisionSettings
+
+    @classmethod
+    def build(cls, vectors: DataFrame, settings: CollisionSettings) -> "VectorBlocks":
+        """Fit about one cell for each block of rows, and place all usable vectors."""
+        prepare_executors(vectors.sparkSession)
+        rows = vectors.count()
+        cells = Cells.fit(_usable(vectors), rows, min(ceil(rows / settings.block_rows), settings.max_cells))
+        placed = stage_table(_usable(vectors).withColumn("cell", cells.home()))
+        per_cell = [max(round(size / settings.block_rows), 1) for size in _rows_per_cell(placed, cells)]
+        return cls(placed, cells, per_cell, settings)
+
+    def place(self, queries: DataFrame) -> DataFrame:
+        """The usable queries with the ``cell`` and ``row_block`` that they would be indexed in."""
+        return _usable(queries).withColumn("cell", self.cells.home()).withColumn("row_block", _one_of(self.per_cell))
+
+    def further_visits(self, placed: DataFrame) -> DataFrame:
+        """A row for each placed query and each block but its own that lies within its ``radius``."""
+        routes = stage_table(placed.withColumn("reached", self.cells.reached()))
+        return (
+            routes.withColumnsRenamed({"cell": "home", "row_block": "home_block"})
+            .withColumn("cell", F.explode("reached"))
+            .withColumn("row_block", _each_of(self.per_cell))
+            .where("cell <> home OR row_block <> home_block")
+            .select(*placed.columns)
+        )
+
+    def search(self, visits: DataFrame, k: int) -> DataFrame:
+        """For each visit of a query to a block, up to ``k`` neighbors within its ``radius``."""
+        settings = self.settings
+
+        def search_tile(block: pa.Table, asked: pa.Table) -> pa.Table:
+            if not (len(block) and len(asked)):
+                return _FOUND.empty_table()
+            vectors, queries = (as_matrix(rows["embedding"].combine_chunks()) for rows in (block, asked))
+            index, query_ids = CollisionIndex(block["vec_id"].to_numpy(), vectors, settings), asked["vec_id"].to_numpy()
+            ids, distances = zip(*index.search(queries, query_ids, asked["radius"].to_numpy(), k))
+            askers = np.repeat(query_ids, list(map(len, ids)))
+            return pa.table([askers, np.concatenate(ids), np.concatenate(distances)], _FOUND)
+
+        visitors = zip(_rows_per_cell(visits, self.cells), self.per_cell)
+        query_blocks = [ceil(count / blocks / settings.block_queries) for count, blocks in visitors]
+        indexed = self.vectors.withColumns({"row_block": _one_of(self.per_cell), "query_block": _each_of(query_blocks)})
+        asking = visits.withColumn("query_block", F.pmod(F.hash("vec_id", "embedding"), _in_cell(query_blocks)))
+        left, right = (spread_out(tiled, *_TILE).groupBy(*_TILE) for tiled in (indexed, asking))
+        return left.cogroup(right).applyInArrow(search_tile, from_arrow_schema(_FOUND))
 
 
 class CollisionIndex:
@@ -88,56 +142,83 @@ class CollisionIndex:
         self._half_width, self._min_collisions = settings.half_width, settings.min_collisions
         radii, angles = np.split(seeded_uniform(settings.seed, 2 * settings.projections, vectors.shape[1]), 2)
         self._directions = np.sqrt(-2 * np.log(radii)) * np.cos(2 * np.pi * angles)
-        projected = self._directions @ vectors.T
-        order = projected.argsort(axis=1)
-        ordered = np.take_along_axis(projected, order, axis=1)
-        self._quartiles = ordered[:, [len(ids) // 4, 3 * len(ids) // 4]]
-        self._members, self._keys = order.ravel(), _keys(ordered).ravel()
+        self._sorted = self._directions @ vectors.T
+        self._places = np.empty(self._sorted.shape, np.min_scalar_type(len(ids)))
+        for projected, places in zip(self._sorted, self._places):
+            order = projected.argsort()
+            projected[:], places[order] = projected[order], np.arange(len(ids))
         self.verified = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest vectors found, nearest first.
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, limits: np.ndarray, k: int) -> Iterator[Neighbors]:
+        """For each query, the ids and distances of the nearest vectors found within its limit, nearest first.
 
-        Windows around the query widen with the radius, which stands in for hashing again with wider buckets.
-        Only the entries that a window newly covers are counted. The search ends when ``k`` verified vectors
-        lie within the radius.
+        Windows around a query widen with the radius, which stands in for hashing again with wider buckets. The
+        search ends when ``k`` verified vectors lie within the radius. A finite limit is a radius that the query
+        has reached in another block, so its windows start there.
         """
-        center = self._directions @ query[:, None]
-        window = self._keys.searchsorted(_keys(center + [0, 0]))
-        collisions, unverified = np.zeros(len(self._ids), np.int64), self._ids != own_id
-        ids, distances = self._ids[:0], np.empty(0)
-        radius = float(max(np.median(np.abs(self._quartiles - center)) / 16, np.abs(center).max() * 1e-9)) or inf
-        while unverified.any():
-            wider = self._keys.searchsorted(_keys(center + np.array([-radius, radius]) * self._half_width))
-            strips = np.sort(np.hstack([window, wider])).reshape(-1, 2).tolist()
-            newly_covered = np.concatenate([self._members[start:stop] for start, stop in strips])
-            collisions += np.bincount(newly_covered, minlength=len(collisions))
-            window = wider
-
-            frequent = np.flatnonzero(unverified & ((collisions >= self._min_collisions) | (not radius < inf)))
-            unverified[frequent] = False
-            self.verified += len(frequent)
-            ids = np.append(ids, self._ids[frequent])
-            distances = np.append(distances, np.sqrt(np.square(self._vectors[frequent] - query).sum(axis=1)))
-            nearest = np.lexsort([ids, distances])[:k]
-            ids, distances = ids[nearest], distances[nearest]
-            farthest = distances[-1] if len(ids) == k else inf
-            if farthest <= radius:
-                break
-            radius = min(radius * self._growth(collisions, k), farthest)
-        return ids, distances
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            yield from self._search_together(queries[some], own_ids[some], limits[some], k)
+
+    def _search_together(self, queries: np.ndarray, own_ids: np.ndarray, limits: np.ndarray, k: int) -> list[Neighbors]:
+        centers = self._directions @ queries.T
+        radii = np.where(limits < inf, limits, self._first_radii(centers))
+        unverified = self._ids != own_ids[:, None]
+        found = [(self._ids[:0], np.empty(0))] * len(queries)
+        searching = np.ones(len(queries), bool)
+        while searching.any():
+            counted = self._collisions(centers[:, searching], radii[searching])
+            for number, collisions in zip(np.flatnonzero(searching), counted):
+                is_frequent = (collisions >= self._min_collisions) | (not radii[number] < inf)
+                frequent = np.flatnonzero(unverified[number] & is_frequent)
+                unverified[number, frequent] = False
+                _, distances = found[number] = self._verify(frequent, queries[number], found[number], limits[number], k)
+                farthest = distances[-1] if len(distances) == k else limits[number]
+                searching[number] = farthest > radii[number] and unverified[number].any()
+                if searching[number]:
+                    radii[number] = min(radii[number] * self._growth(collisions, k), farthest)
+        return found
+
+    def _first_radii(self, centers: np.ndarray) -> np.ndarray:
+        """A small part of each query's usual distance from the block's quartiles, so that scale does not matter."""
+        quartiles = self._sorted[:, [len(self._ids) // 4, 3 * len(self._ids) // 4], None]
+        usual = np.median(np.abs(quartiles - centers[:, None]), axis=(0, 1))
+        radii = np.maximum(usual / 16, np.abs(centers).max(axis=0) * _ROUNDING)
+        return np.where(radii > np.finfo(float).tiny, radii, inf)
+
+    def _collisions(self, centers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each query and vector, the number of sorted arrays in which the vector lies in the query's window."""
+        reach = radii * self._half_width + np.abs(centers).max(axis=0) * _ROUNDING
+        counts = np.zeros((len(radii), len(self._ids)), np.min_scalar_type(len(centers)))
+        offsets, inside = np.empty(counts.shape, self._places.dtype), np.empty(counts.shape, bool)
+        for projected, places, edges in zip(self._sorted, self._places, np.stack([centers - reach, centers + reach], 1)):
+            first, end = projected.searchsorted(edges).astype(places.dtype)[:, :, None]
+            # Places are unsigned, so those before the window wrap around and land beyond it.
+            np.less(np.subtract(places, first, out=offsets), end - first, out=inside)
+            counts += inside.view(np.uint8)
+        return counts
+
+    def _verify(self, rows: np.ndarray, query: np.ndarray, so_far: Neighbors, limit: float, k: int) -> Neighbors:
+        """The best ``k`` within the limit, of these rows and the neighbors so far."""
+        self.verified += len(rows)
+        gaps = self._vectors.take(rows, axis=0)
+        gaps -= query
+        measured = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+        near = measured <= limit
+        ids, distances = np.append(so_far[0], self._ids[rows[near]]), np.append(so_far[1], measured[near])
+        nearest = np.lexsort([ids, distances])[:k]
+        return ids[nearest], distances[nearest]
 
     def _growth(self, collisions: np.ndarray, k: int) -> float:
         """Collisions grow at most in step with the radius, so this factor does not overshoot the k-th best vector."""
         rank = max(len(collisions) - k - 1, 0)
-        return min(max(self._min_collisions / max(np.partition(collisions, rank)[rank], 1), 1.1), 8.0)
+        kth_best = np.partition(collisions.astype(np.int32), rank)[rank]
+        return min(max(self._min_collisions / max(kth_best, 1), 1.1), 8.0)
 
 
-def _keys(projected: np.ndarray) -> np.ndarray:
-    """Complex numbers sort by their real part first, so all projections can share one sorted array."""
-    keys = np.empty(projected.shape, complex)
-    keys.real, keys.imag = np.arange(len(projected))[:, None], projected
-    return keys
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -147,13 +228,18 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), embedding, F.size(embedding).alias("dimensions")).distinct()
 
 
-def _one_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
+def _rows_per_cell(rows: DataFrame, cells: Cells) -> list[int]:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return [counts.get(cell, 0) for cell in range(len(cells.centers))]
+
+
+def _in_cell(per_cell: list[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, per_cell))})[cell]")
 
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _one_of(blocks: list[int]) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), _in_cell(blocks)).cast("int")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _each_of(blocks: list[int]) -> Column:
+    return F.explode(F.when(_in_cell(blocks) > 0, F.sequence(F.lit(0), _in_cell(blocks) - 1)))

@@ -5,8 +5,9 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from callfloor.llm.neighbors import CollisionIndex, CollisionSettings, nearest_neighbors
+from callfloor.llm.neighbors import CollisionIndex, CollisionSettings, VectorBlocks, nearest_neighbors
 from callfloor.llm.queries import embedding_neighbors
+from callfloor.llm.vector_cells import Cells
 from tests.llm.corpus import with_clashing_columns
 from tests.support import data_dir, frame, values
 
@@ -38,26 +39,52 @@ def test_an_index_verifies_few_vectors_at_any_scale(scale):
     draw = np.random.default_rng(2)
     vectors = scale * (np.repeat(draw.normal(size=(50, 32)), 80, axis=0) + 0.3 * draw.normal(size=(4000, 32)) + 100)
     index, hits = CollisionIndex(np.arange(4000), vectors, CollisionSettings()), 0
-    for query_id in range(0, 4000, 100):
+    query_ids = np.arange(0, 4000, 100)
+    for query_id, (ids, _) in zip(query_ids, index.search(vectors[query_ids], query_ids, np.full(40, inf), 10)):
         nearest = np.argsort(np.linalg.norm(vectors - vectors[query_id], axis=1))[1:11]
-        hits += len(set(index.search(vectors[query_id], query_id, 10)[0]) & set(nearest))
+        hits += len(set(ids) & set(nearest))
     assert hits >= 0.95 * 400 and index.verified < 0.03 * 40 * 4000
 
 
+def test_queries_visit_few_blocks_of_clustered_vectors(spark):
+    draw = np.random.default_rng(3)
+    vectors = np.repeat(draw.normal(size=(40, 16)), 100, axis=0) + 0.05 * draw.normal(size=(4000, 16))
+    rows, settings = frame(spark, VECTORS, enumerate(vectors.tolist())), CollisionSettings(block_rows=200)
+    queries = rows.where("vec_id % 50 = 0")
+    found = nearest_neighbors(rows, queries, 10, settings)
+    assert recall(found, vectors, range(0, 4000, 50)) >= 0.97
+
+    blocks = VectorBlocks.build(rows, settings)
+    radii = found.where("rank = 10").selectExpr("query_id AS vec_id", "score AS radius")
+    visits = blocks.further_visits(blocks.place(queries).join(radii, "vec_id"))
+    assert blocks.vectors.count() == 4000 and sum(blocks.per_cell) >= 15 and visits.count() <= 2 * 80
+
+
+@pytest.mark.parametrize("radius", [0.0, 0.3, 1.0, inf])
+def test_no_vector_within_the_radius_lies_in_a_skipped_cell(radius):
+    draw = np.random.default_rng(4)
+    cells, vectors = Cells(draw.normal(size=(30, 3))), draw.normal(size=(2000, 3))
+    homes = np.linalg.norm(vectors[:, None] - cells.centers, axis=2).argmin(axis=1)
+    for query in vectors[:200]:
+        assert set(homes[np.linalg.norm(vectors - query, axis=1) <= radius]) <= set(cells.within(query, radius))
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     rows = frame(spark, VECTORS, [(vec_id, [1.0, 2.0]) for vec_id in range(500, 0, -1)])
     found = nearest_neighbors(rows, rows.where("vec_id = 2"), 3, CollisionSettings(block_rows=100))
     assert values(found) == [(2, 1, 1, 0.0), (2, 2, 3, 0.0), (2, 3, 4, 0.0)]
 
 
-def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
+@pytest.mark.parametrize("settings", [CollisionSettings(), CollisionSettings(block_rows=2)])
+def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, settings):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
     usable = [(10, [3.0, 0.0]), (11, [0.0, 4.0]), (11, [0.0, 4.0]), (12, [3.0, 1e30]), (13, [1.0]), (None, [3.0, 0.0])]
     rows = with_clashing_columns(frame(spark, VECTORS, [*enumerate(unusable), *usable]))
-    found = nearest_neighbors(rows, rows.where("vec_id NOT IN (11, 12)"), 10)
+    found = nearest_neighbors(rows, rows.where("vec_id NOT IN (11, 12)"), 10, settings)
     assert values(found) == [(10, 1, 11, 5.0), (10, 2, 12, 1e30)]
     empty = frame(spark, VECTORS, [])
-    assert nearest_neighbors(rows, empty, 10).isEmpty() and nearest_neighbors(empty, rows, 10).isEmpty()
+    assert nearest_neighbors(rows, empty, 10, settings).isEmpty()
+    assert nearest_neighbors(empty, rows, 10, settings).isEmpty()
 
 
 def test_recall_on_the_sample_embeddings(spark):

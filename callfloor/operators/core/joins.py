@@ -82,7 +82,8 @@ class Lookup:
         """Join the facts to the lookup. ``spread_by`` names columns that vary within a hot key, if any can be."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        if not spread_by:
+        # A stream cannot be passed over twice to find its salts.
+        if not spread_by or facts.isStreaming:
             return facts.join(self.rows, list(self.keys), how)
         # The facts may carry salt columns of the caller's own, which have to survive this join.
         parked = {name: f"_outer{name}" for name in (SALT, SALTS)}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfloor.functions.clock import DAY_S, HALF_HOUR_S, date_of, period_of, period_start
-from callfloor.functions.columns import ratio
+from callfloor.functions.columns import first_label, ratio
 from callfloor.functions.grading import DEFAULT_BANDS, KpiBands
 from callfloor.operators.calls.dedup import call_key
 from callfloor.operators.calls.metrics import original_calls
@@ -14,95 +14,92 @@ from callfloor.operators.core.joins import Lookup
 from callfloor.settings import DEFAULT_RULES, CleaningRules
 from callfloor.sources.bucketed import BucketedTable
 from callfloor.sources.scratch import materialize
-from callfloor.streaming.base import StreamingJob, days_around, touched_groups
+from callfloor.streaming.base import StreamingJob, days_around, store_updates
 from callfloor.vocabulary import ABANDONED, ANSWERED, SUPPORT
 
 
 class QueueMonitor(StreamingJob):
     """Support calls per site and half hour, with an ``alert`` while the answer rate is in the red band.
 
-    A call that is delivered several times counts once.
+    A call that is delivered several times counts once. Spark's keyed state remembers the counts that each call
+    has gone into, so a batch reads nothing that earlier ones stored.
     """
 
     SLOT = ("site_id", "slot_start")
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES, bands: KpiBands = DEFAULT_BANDS
     ) -> None:
         super().__init__(spark, folder)
         self.rules, self.bands = rules, bands
-        slot = "site_id bigint, slot_start timestamp_ntz"
-        facts = "day date, call_key string, answered boolean, abandoned boolean"
-        self.ledger = self.table("calls", f"{slot}, {facts}", partition="day")
+        counts = "offered bigint, answered bigint, abandoned bigint"
         self.slots = self.table(
-            "slots", f"{slot}, offered bigint, answered bigint, abandoned bigint, alert boolean", self.SLOT
+            "slots", f"site_id bigint, slot_start timestamp_ntz, {counts}, alert boolean", self.SLOT
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         calls = original_calls(parse_calls(stream.where(F.col("project") == SUPPORT), self.rules))
-        return calls.where("started_at IS NOT NULL").select(
-            "site_id",
-            period_start(period_of("started_at", HALF_HOUR_S), HALF_HOUR_S).alias("slot_start"),
-            F.col("call_date").alias("day"),
-            call_key(),
-            (F.col("status") == ANSWERED).alias("answered"),
-            (F.col("status") == ABANDONED).alias("abandoned"),
-        )
-
-    def process(self, batch: DataFrame, version: int) -> None:
+        slot_start = period_start(period_of("started_at", HALF_HOUR_S), HALF_HOUR_S)
+        ending = first_label({"answered": F.col("status") == ANSWERED, "abandoned": F.col("status") == ABANDONED})
+        counts_as = F.when(ending.isNull(), F.array(F.lit("offered"))).otherwise(F.array(F.lit("offered"), ending))
+        counts = [F.count_if(F.col("counts_as") == name).alias(name) for name in ("offered", "answered", "abandoned")]
         grade = self.bands.grade("answer_rate", ratio("answered", "offered", 100), F.lit(SUPPORT))
-        slots = (
-            touched_groups(self.ledger, batch, version, self.SLOT)
-            .groupBy(*self.SLOT, "call_key")
-            .agg(F.bool_or("answered").alias("answered"), F.bool_or("abandoned").alias("abandoned"))
+        return (
+            calls.where("started_at IS NOT NULL")
+            .select("site_id", slot_start.alias("slot_start"), call_key(), F.explode(counts_as).alias("counts_as"))
+            .dropDuplicates()
             .groupBy(*self.SLOT)
-            .agg(
-                F.count("*").alias("offered"),
-                F.count_if("answered").alias("answered"),
-                F.count_if("abandoned").alias("abandoned"),
-            )
+            .agg(*counts)
+            .withColumn("alert", grade.eqNullSafe("red"))
         )
-        self.slots.write_once(slots.withColumn("alert", grade.eqNullSafe("red")), version)
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        store_updates(self.slots, batch, version)
 
     def read(self) -> DataFrame:
         return self.slots.read()
 
 
 class ComplianceAlerts(StreamingJob):
-    """One alert per agent, project and day with outbound calls outside the project's operating hours."""
+    """One alert per agent, project and day with outbound calls outside the project's operating hours.
 
-    ALERT = ("agent_code", "project", "day")
+    A call that is delivered several times counts once, but each start time that it comes with widens the alert.
+    """
+
+    ALERT = ("agent_code", "project", "call_date")
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folder: str, calendar: Lookup, rules: CleaningRules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, folder)
         self.calendar, self.rules = calendar, rules
-        alert = "agent_code string, project string, day date"
-        self.ledger = self.table("calls", f"{alert}, call_key string, started_at timestamp_ntz", partition="day")
+        alert = "agent_code string, project string, call_date date"
         self.alerts = self.table(
             "alerts", f"{alert}, calls bigint, first_at timestamp_ntz, last_at timestamp_ntz", self.ALERT
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = ["row_id", "agent_code", "project", "direction", "started_at", "call_date"]
-        return parse_calls(stream, self.rules).select(*columns, call_key())
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        breaches = flag_out_of_hours(batch, self.calendar).where("out_of_hours").withColumnRenamed("call_date", "day")
-        alerts = (
-            touched_groups(self.ledger, breaches, version, self.ALERT)
+        breaches = flag_out_of_hours(parse_calls(stream, self.rules), self.calendar).where("out_of_hours")
+        call_then_time = F.expr("stack(2, call_key, NULL, NULL, started_at) AS (call_key, started_at)")
+        return (
+            breaches.select(*self.ALERT, call_key(), "started_at")
+            .select(*self.ALERT, call_then_time)
+            .dropDuplicates()
             .groupBy(*self.ALERT)
             .agg(
-                F.count_distinct("call_key").alias("calls"),
+                F.count("call_key").alias("calls"),
                 F.min("started_at").alias("first_at"),
                 F.max("started_at").alias("last_at"),
             )
         )
-        self.alerts.write_once(alerts, version)
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        store_updates(self.alerts, batch, version)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().withColumnRenamed("day", "call_date")
+        return self.alerts.read()
 
 
 class TransferPairs(StreamingJob):

@@ -1,6 +1,7 @@
 """Language identification on held-out text. The languages here are made up from a few syllables each."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -34,6 +35,33 @@ def test_a_machine_reaches_the_optimum_worked_out_by_hand():
     assert Duels.fit({"b": [one], "a": [other]}, 2, 2.0).choose(np.ones(2, np.float32)) == ("a", 0.5)
 
 
+def best_weights(signed, cost):
+    """The exact optimum: the best of the least-squares fits to every possible set of support vectors."""
+
+    def fit(support):
+        rows = signed[list(support)]
+        return np.linalg.solve(np.eye(signed.shape[1]) + 2 * cost * rows.T @ rows, 2 * cost * rows.sum(axis=0))
+
+    def objective(weights):
+        return weights @ weights / 2 + cost * np.square(np.maximum(1 - signed @ weights, 0)).sum()
+
+    return min(map(fit, product([False, True], repeat=len(signed))), key=objective)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_machines_and_their_votes_equal_an_exhaustive_search(monkeypatch, seed):
+    monkeypatch.setattr("callfloor.llm.svm._TOLERANCE", 1e-7)
+    monkeypatch.setattr("callfloor.llm.svm._MAX_PASSES", 2000)
+    draw = np.random.default_rng(seed)
+    points = {name: draw.normal(size=(4, 5)).astype(np.float32) for name in "abc"}
+    duels = Duels.fit({name: [(np.arange(5), row) for row in rows] for name, rows in points.items()}, 5, 2.0)
+    exact = {a + b: best_weights(np.vstack([points[a], -points[b]]), 2.0) for a in points for b in points if a != b}
+    assert duels.weights == pytest.approx(np.array([exact["ab"], exact["ac"], exact["bc"]]), abs=1e-4)
+    for point in draw.normal(size=(50, 5)):
+        margins = {a: np.array([exact[a + b] @ point for b in points if b != a]) for a in points}
+        assert duels.choose(point)[0] == max(points, key=lambda name: ((margins[name] > 0).sum(), margins[name].min()))
+
+
 def test_families_are_told_apart_first_and_then_each_pair_within_them(model):
     assert model.families.classes == ["germanic", "romance", "zz"]
     machines = {family: len(duels.weights) for family, duels in model.languages.items()}

@@ -21,6 +21,7 @@ from callfloor.llm.prefix_trie import build_prefix_trie
 from callfloor.llm.quality import ImportanceModel, as_many_as_fit_the_target, resample
 from callfloor.llm.secret_scan import ENTROPY_KIND, KNOWN_SHAPES, find_secrets
 from callfloor.llm.sharding import assign_shards, numbered_shards
+from callfloor.llm.shared_turns import shared_turns
 from callfloor.llm.tokenizing import cut_pieces
 
 SEQUENCE_TOKENS = 2048
@@ -130,8 +131,9 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct beginning of a conversation, with what sharing it saves."""
-    return build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")).nodes
+    """Every distinct beginning of a conversation, with its last turn and what sharing it saves."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return shared_turns(build_prefix_trie(turns), turns)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _store(spark: SparkSession, args: Arguments) -> CleanStore:
-    return CleanStore(spark, args.output, args.format, args.keep, args.vietnamese_headers)
+    return CleanStore(spark, args.output, args.format, args.keep, args.vietnamese_headers, args.gzip)
 
 
 def _secret(spark: SparkSession, args: Arguments) -> str:
@@ -184,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--keep", action="append", default=[], metavar="COLUMN", help="an extra column to carry along"
     )
     cleaning.add_argument("--vietnamese-headers", action="store_true", help="name the clean columns in Vietnamese")
+    cleaning.add_argument("--gzip", action="store_true", help="compress the clean rows and the rejects")
 
     secret = argparse.ArgumentParser(add_help=False)
     secret.add_argument("--secret-file", help=f"file with the token secret (default: ${SECRET_VARIABLE})")

@@ -6,10 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from callfloor.errors import InputError
-from callfloor.operators.calls.versions import RuleVersion, changed_calls, clean_under_both, rule_changes
+from callfloor.operators.calls.versions import (
+    RuleVersion,
+    changed_calls,
+    clean_under_both,
+    rule_changes,
+    without_equal_rows,
+)
+from callfloor.session import COMPILABLE_METHODS, default_settings
 from callfloor.sources.filesystem import write_json
 from callfloor.sources.reports import csv_writer, new_run_id
-from callfloor.sources.scratch import materialize
+from callfloor.sources.scratch import materialize, temporary_table
 
 
 def propose_version(raw: DataFrame, old: RuleVersion, new: RuleVersion, reason: str, output: str) -> DataFrame:
@@ -20,9 +27,10 @@ def propose_version(raw: DataFrame, old: RuleVersion, new: RuleVersion, reason:
     """
     if not reason.strip() or old.rules.version == new.rules.version:
         raise InputError("a new version of the rules needs a reason and a name of its own")
-    folder, compared = f"{output}/{new_run_id()}", clean_under_both(raw, old, new)
-    changed_calls(compared).write.parquet(f"{folder}/changed_calls")
-    changes = materialize(rule_changes(compared))
+    folder, both = f"{output}/{new_run_id()}", without_equal_rows(clean_under_both(raw, old, new))
+    with default_settings(raw.sparkSession, COMPILABLE_METHODS), temporary_table(both) as compared:
+        changed_calls(compared).write.parquet(f"{folder}/changed_calls")
+        changes = materialize(rule_changes(compared))
     csv_writer(changes).save(f"{folder}/rule_changes")
     record = {"replaces": old.rules.version, "date": date.today().isoformat(), "reason": reason, **asdict(new.rules)}
     write_json(raw.sparkSession, f"{folder}/version.json", record)

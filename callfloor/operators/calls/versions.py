@@ -6,7 +6,7 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callfloor.functions.columns import ratio, total
+from callfloor.functions.columns import holds, ratio, total
 from callfloor.operators.calls.audit import RULE_CONDITIONS
 from callfloor.operators.calls.cleaning import CLEAN_COLUMNS, apply_rules
 from callfloor.operators.calls.dedup import TABLE_LINEAGE, Lineage, mark_repeats
@@ -16,6 +16,7 @@ from callfloor.settings import CleaningRules
 from callfloor.sources.tables import CALL_COLUMNS
 
 _SIDES = ("old", "new")
+_CHANGED = "NOT is_repeat AND old.clean <> new.clean"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ def clean_under_both(raw: DataFrame, old: RuleVersion, new: RuleVersion, lineage
     """
     text = F.struct(*CALL_COLUMNS).alias("raw")
     rows = mark_repeats(raw, lineage).select(lineage.position, *lineage.file, "is_repeat", text)
-    touched = F.array(*map(F.expr, RULE_CONDITIONS.values())).alias("touch")
+    # A lambda ends a stage of generated code. Both versions in one would be too large for the JVM to compile.
+    touched = F.transform(F.array(*map(F.expr, RULE_CONDITIONS.values())), holds).alias("touch")
     result = F.struct(F.struct(*CLEAN_COLUMNS).alias("clean"), "handle_s", touched)
     for side, version in zip(_SIDES, (old, new)):
         examined = apply_rules(rows.select("*", "raw.*"), version.lookups, version.rules, lineage)
@@ -41,9 +43,23 @@ def clean_under_both(raw: DataFrame, old: RuleVersion, new: RuleVersion, lineage
     return rows.drop("raw")
 
 
+def without_equal_rows(compared: DataFrame) -> DataFrame:
+    """Shrink a comparison for storing: of a clean row that is no change, only what :func:`rule_changes` reads stays."""
+    counted = ("project", "aht_eligible")
+
+    def shrunk(side: str) -> Column:
+        cells = [
+            F.col(f"{side}.clean.{name}") if name in counted else F.lit(None).cast(kind).alias(name)
+            for name, kind in CLEAN_COLUMNS.items()
+        ]
+        return F.when(F.expr(_CHANGED), F.col(side)).otherwise(F.col(side).withField("clean", F.struct(*cells)))
+
+    return compared.withColumns({side: shrunk(side) for side in _SIDES})
+
+
 def changed_calls(compared: DataFrame) -> DataFrame:
     """The kept records whose clean row differs, with both rows as ``old`` and ``new``."""
-    changed = compared.where("NOT is_repeat AND old.clean <> new.clean").drop("is_repeat")
+    changed = compared.where(_CHANGED).drop("is_repeat")
     return changed.withColumns({side: F.col(f"{side}.clean") for side in _SIDES})
 
 

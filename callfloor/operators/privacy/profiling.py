@@ -78,7 +78,8 @@ def table_cells(tables: Mapping[str, DataFrame], text_only: bool = True) -> Data
 
 def profile_cells(cells: DataFrame) -> DataFrame:
     """Per column, its ``filled_cells`` and the percentage of them with an email, a phone or a citizen id."""
-    filled = F.count_if(is_filled("cell"))
+    # Most cells start with a visible ASCII character, and need no search to count as filled.
+    filled = F.count_if(F.col("cell").between("!", "~") | is_filled("cell"))
     shares = [
         ratio(F.count_if(contains_pii("cell", [pii_type])), filled, 100).alias(name)
         for name, pii_type in PROFILED_TYPES.items()

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from secrets import token_bytes
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callfloor.functions.columns import total
@@ -31,15 +31,23 @@ def surviving_data(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame
     secrets = Secrets.of(token_bytes(32), spellings)
     replaced = [name for name, rule in policy.columns.items() if rule.method in ("token", "pseudonym")]
     copies = {name: apply_policy(table.drop(*replaced), policy, secrets).copy() for name, table in tables.items()}
-    cells = table_cells(copies).groupBy(*_COLUMN, "cell").count()
     searchable = {"has_id": contains_pii("cell", ["CMND"]), "texts": F.array(F.lower(nfc("cell")))}
     names = spellings.where(F.length("spelling") >= MIN_NAME_LENGTH).withColumn("spelling", F.lower("spelling"))
-    searched = KnownNames(names).replace_in(materialize(cells.withColumns(searchable).drop("cell")), "texts")
+    known = KnownNames(names)
+    cells = table_cells(copies).groupBy(*_COLUMN, _if_suspect(F.col("cell"), known).alias("cell")).count()
+    searched = known.replace_in(materialize(cells.withColumns(searchable).drop("cell")), "texts")
     return searched.groupBy(*_COLUMN).agg(
         total("count", F.col("name_hits") > 0).alias("name_cells"), total("count", F.col("has_id")).alias("cmnd_cells")
     )
 
 
+def _if_suspect(cell: Column, known: KnownNames) -> Column:
+    """Null for a cell that can hold neither a name nor a number, so that ids and times stay out of the shuffle."""
+    size = F.octet_length(cell)
+    suspect = (size > F.length(cell)) | known.may_occur_in(F.lower(cell)) | contains_pii(cell, ["CMND"])
+    return F.when((size >= MIN_NAME_LENGTH) & suspect, cell)
+
+
 def _spellings(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     """A throwaway alias table for the pseudonym columns, numbered in the order of each table's first column."""
     seen = []

@@ -94,8 +94,12 @@ def transfer_pairs(legs: DataFrame, parents: DataFrame, max_handover_s: int = MA
         F.col("started_at").alias("leg_started_at"),
     )
     offered = parents.withColumns({"parent_call_id": F.col("call_id"), "bucket": bucket})
-    wanted = Lookup.measured(searching.select(*key).distinct(), key)
-    found = materialize(wanted.attach(offered, "row_id", how="left_semi").select(*key, "started_at").distinct())
+    # Hashes narrow the calls down, and the join below is exact. Salting this step would mean grouping all calls
+    # by their ids, which hardly repeat; adaptive execution splits a hot id instead.
+    id_hash = F.xxhash64("site_id", "parent_call_id").alias("id_hash")
+    wanted = Lookup.measured(searching.select(id_hash).distinct(), ["id_hash"])
+    candidates = wanted.attach(offered.select(*key, "started_at", id_hash), how="left_semi")
+    found = materialize(candidates.drop("id_hash").distinct())
     return (
         Lookup.measured(found, key)
         .attach(searching, "leg_call_id", "leg_started_at", how="inner")

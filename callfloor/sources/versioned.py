@@ -14,12 +14,16 @@ from pyspark.sql.types import StructType
 
 from callfloor.errors import ConcurrentWriteError
 from callfloor.operators.core.joins import Lookup
+from callfloor.session import default_settings
 from callfloor.sources.filesystem import escape_glob, first_missing, glob
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import empty_table
 
 VERSIONS_PER_MERGE = 8
 
+# A task sorts what it writes, and narrow rows take about ten times their shuffled size in memory.
+_SMALL_SORTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -118,7 +122,8 @@ class VersionedTable:
         writer = rows.write
         if self.partition:
             writer = rows.select("*", self._partition_name).hint("rebalance", "part").write.partitionBy("part")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
+        with default_settings(rows.sparkSession, _SMALL_SORTS if self.partition else {}):
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{folder}")
         return folder
 
     def _covering(self, first: int, last: int) -> list[str]:

@@ -1,9 +1,12 @@
 """Spreading work that is far larger than its input, which Spark sizes tasks by."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callfloor.functions.columns import ColumnLike
 
+GROUPED_ROWS_PER_TASK = 500_000
+
 
 def spread_out(rows: DataFrame, *columns: ColumnLike) -> DataFrame:
     """Shuffle to the configured number of partitions. A fixed number keeps Spark from merging them again."""
@@ -14,3 +17,15 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread out a scan of few splits. A large input has many and is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def count_copies(rows: DataFrame, size: int) -> DataFrame:
+    """Each distinct row with its ``count``, for up to ``size`` narrow rows of which few are alike.
+
+    Grouping them where they are read would hold a whole split in memory. They are first counted per split in
+    tasks of a bounded size, so that a very frequent row does not meet all its copies in one of them either.
+    """
+    tasks = max(size // GROUPED_ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    piece = [*rows.columns, "_split"]
+    pieces = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *piece).groupBy(*piece).count()
+    return pieces.repartition(tasks, *rows.columns).groupBy(*rows.columns).agg(F.sum("count").alias("count"))

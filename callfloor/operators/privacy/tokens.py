@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callfloor.functions.masking import TOKEN_DIGITS, TokenKey
 from callfloor.functions.text import identity_key, is_filled
 from callfloor.operators.core.joins import Lookup
+from callfloor.operators.core.parallelism import count_copies
 from callfloor.sources.scratch import materialize
 
 
@@ -34,15 +35,12 @@ def activity_by_employee(calls: DataFrame, states: DataFrame, punches: DataFrame
         .distinct()
     )
     owners = Lookup.measured(links, ["agent_code"])
-    contacts = calls.selectExpr("agent_raw AS agent_code", "customer_id").groupBy("agent_code", "customer_id").count()
+    contacts = owners.attach(calls.selectExpr("agent_raw AS agent_code", "customer_id"), "customer_id", how="inner")
     activities = [
         links.groupBy("employee_id").agg(F.count("agent_code").alias("extensions")),
-        owners.attach(contacts, "customer_id", how="inner")
+        count_copies(contacts.select("employee_id", "customer_id"), calls.count())
         .groupBy("employee_id")
-        .agg(
-            F.sum("count").alias("call_rows"),
-            F.count_distinct(F.when(is_filled("customer_id"), F.col("customer_id"))).alias("customers"),
-        ),
+        .agg(F.sum("count").alias("call_rows"), F.count_if(is_filled("customer_id")).alias("customers")),
         owners.attach(states.groupBy("agent_code").count(), "agent_code", how="inner")
         .groupBy("employee_id")
         .agg(F.sum("count").alias("state_rows")),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callfloor.operators.calls.dedup import call_key, content_fingerprint
-from callfloor.operators.core.joins import Lookup
-from callfloor.sources.bucketed import BucketedTable
+from callfloor.operators.core.joins import Lookup, split_by_hash
+from callfloor.session import even_scan_settings
+from callfloor.sources.bucketed import BucketedTable, Load
 from callfloor.sources.scratch import materialize
 from callfloor.sources.tables import CALL_COLUMNS, SCHEMAS
 
@@ -40,11 +41,15 @@ class PeriodTable:
         Bloom filters pass over the row groups that hold none of a small load's ids, and a large load is joined
         to the keys bucket by bucket. Whole rows are then read only for the known ids, from their own days.
         """
-        last = self._table.latest()
-        files = materialize(raw.select(*_FILE).distinct().withColumn("entry", F.expr(_FILE_ENTRY)))
+        with even_scan_settings(raw.sparkSession):
+            self._load(raw, self._table.latest())
+
+    def _load(self, raw: DataFrame, last: Load) -> None:
+        files = materialize(raw.groupBy(*_FILE).count().withColumn("entry", F.expr(_FILE_ENTRY)))
         loaded = self._table.matching(files, last).select("entry")
         new_files = materialize(files.join(loaded, "entry", "left_anti"))
-        if new_files.isEmpty():
+        (size,) = new_files.agg(F.sum(F.col("count") + 1)).first()
+        if not size:
             return
         fresh = (
             Lookup.measured(new_files.select(*_FILE), _FILE)
@@ -52,23 +57,23 @@ class PeriodTable:
             .withColumn("entry", call_key())
             .selectExpr("*", "1L AS deliveries", "1L AS files", "false AS conflicting")
         )
-        places = materialize(self._table.matching(fresh, last).select("entry", "file_date"))
+        repeats = self._table.repeats(fresh, size, last)
+        places = repeats.where("stored")
         (days,) = places.agg(F.collect_set("file_date")).first()
-        known = materialize(self._table.matching(places, last, within=F.col("file_date").isin(days)))
-        self._table.append(_merge(fresh, known).unionByName(new_files, allowMissingColumns=True), last)
+        known = materialize(self._table.matching_hashes(places, last, within=F.col("file_date").isin(days)))
+        # Most ids occur once, and those records go straight from the scan to their buckets.
+        repeated, single = split_by_hash(fresh.select("*", self._table.key_hash), repeats, "key_hash")
+        records = single.drop("key_hash").unionByName(_merge(repeated.drop("key_hash"), known))
+        self._table.append(records.unionByName(new_files.drop("count"), allowMissingColumns=True), last, size=size)
 
 
 def _merge(fresh: DataFrame, known: DataFrame) -> DataFrame:
     """Combine new records with each other and with the stored rows of the same ids.
 
-    Most ids occur once, and those records pass straight through. The others are aggregated, so many
-    copies of one call shrink before the shuffle.
+    They are aggregated, so many copies of one call shrink before the shuffle. A lone record stays as it is.
     """
-    records = fresh.unionByName(known)
-    counts = records.groupBy("entry").count()
-    repeated = Lookup.measured(materialize(counts.where("count > 1").select("entry")), ["entry"])
-    merged = (
-        repeated.attach(records, "row_id", how="left_semi")
+    return (
+        fresh.unionByName(known)
         .groupBy("entry", *_FILE)
         .agg(
             F.min(F.struct("file_date", "row_id", "site_id", *CALL_COLUMNS)).alias("first"),
@@ -87,4 +92,3 @@ def _merge(fresh: DataFrame, known: DataFrame) -> DataFrame:
         )
         .select("entry", "first.*", "deliveries", "files", "conflicting")
     )
-    return repeated.attach(records, "row_id", how="left_anti").unionByName(merged)
